@@ -28,11 +28,10 @@ def hour_start(timestamp: str) -> Column:
 def hours_between(start: str, end: str) -> Column:
     """Wall-clock hours between two zone-less timestamps, each cut down to the minute."""
 
-    def minute_number(timestamp: str) -> Column:
-        days = F.unix_date(F.col(timestamp).cast("date")).cast("long")
-        return days * 1440 + F.hour(timestamp) * 60 + F.minute(timestamp)
+    def minute_number(timestamp: str) -> str:
+        return f"bigint({timestamp} - timestamp_ntz '0001-01-01') div 60"
 
-    return (minute_number(end) - minute_number(start)) / 60
+    return F.expr(f"({minute_number(end)} - {minute_number(start)}) / 60")
 
 
 def weekday_list(text: str) -> Column:

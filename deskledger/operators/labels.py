@@ -17,8 +17,6 @@ from deskledger.operators.timelines import employee_days
 from deskledger.settings import LabelRules
 from deskledger.sources.schemas import UNIT
 
-_SEATING_ORDER = [*UNIT, "emp_id"]
-
 LABEL_COLUMNS = [
     "emp_id",
     "local_date",
@@ -78,7 +76,8 @@ def seated_together(timelines: DataFrame, tasks: int) -> DataFrame:
 
     Totals per unit and day then combine map-side, instead of shuffling the whole panel.
     """
-    return timelines.repartitionByRange(tasks, *_SEATING_ORDER)
+    hashed = timelines.withColumn("unit_hash", F.xxhash64(*UNIT))
+    return hashed.repartitionByRange(tasks, "unit_hash", "emp_id")
 
 
 def weekday_habits(first_pass_days: DataFrame, rules: LabelRules) -> DataFrame:
@@ -170,7 +169,7 @@ def is_recurring(min_no_shows: int, baseline_multiple: Column | float) -> Column
     )
 
 
-def excuse_shifted_days(first_pass_days: DataFrame) -> DataFrame:
+def _excuse_shifted_days(first_pass_days: DataFrame) -> DataFrame:
     """Add ``label``: the first-pass label, with no-shows on an excused weekday turned into P8."""
     label = F.col("label_first_pass")
     is_excused = F.expr("bit_get(excused_weekday_bits, weekday_mon0) = 1")
@@ -178,7 +177,7 @@ def excuse_shifted_days(first_pass_days: DataFrame) -> DataFrame:
     return first_pass_days.withColumn("label", shifted.otherwise(label))
 
 
-def count_recent_no_shows(days: DataFrame, window_days: int) -> DataFrame:
+def _count_recent_no_shows(days: DataFrame, window_days: int) -> DataFrame:
     """Count no-shows over each employee's latest expected office days; 0 on all other days."""
     label = F.col("label")
     days = days.withColumns(
@@ -188,8 +187,10 @@ def count_recent_no_shows(days: DataFrame, window_days: int) -> DataFrame:
             "is_no_show": label.isin(*taxonomy.MISSED),
         }
     )
-    # The unit is implied by the employee. Naming it lets the window use the existing partitions.
-    in_order = Window.partitionBy("emp_id", "is_expected", *UNIT).orderBy("local_date")
+    # Neither hash changes the groups. The first makes the sort compare numbers rather than ids,
+    # and the second lets the window use the partitions that `seated_together` made.
+    series = ["emp_id", "is_expected"]
+    in_order = Window.partitionBy(F.xxhash64(*series), "unit_hash", *series).orderBy("local_date")
     recent = in_order.rowsBetween(1 - window_days, Window.currentRow)
     sequence = F.when(F.col("is_expected"), F.row_number().over(in_order)).otherwise(0)
     return days.withColumns(
@@ -210,8 +211,8 @@ def label_days(
     timelines = timelines.join(shifts, "emp_id", "left").join(baselines, "dept_l4", "left")
     timelines = seated_together(timelines.fillna({"team_no_show_rate": 0.0}), tasks)
 
-    days = excuse_shifted_days(first_pass(employee_days(timelines), rules))
-    days = count_recent_no_shows(days, rules.window_days)
+    days = _excuse_shifted_days(first_pass(employee_days(timelines), rules))
+    days = _count_recent_no_shows(days, rules.window_days)
     label = F.col("label")
     recurs = (label == taxonomy.NO_SHOW) & is_recurring(rules.min_no_shows, rules.baseline_multiple)
     # O1 and O2 share a class. Deriving it first spares class-level reports the window.
@@ -221,4 +222,5 @@ def label_days(
             "label_class": taxonomy.class_of(label),
         }
     )
-    return days.withColumn("label_reason", taxonomy.reason_for(label)).drop("excused_weekday_bits")
+    days = days.withColumn("label_reason", taxonomy.reason_for(label))
+    return days.drop("excused_weekday_bits", "unit_hash")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -81,12 +81,14 @@ def attach_daily_facts(timelines: DataFrame, facts: DataFrame, how: str = "left"
 
     Each of its other columns reappears on the unfolded days, null where a day has no fact.
     """
-    names = [name for name in facts.columns if name not in EMPLOYEE_DAY]
-    folded = facts.groupBy("emp_id").agg(
-        F.collect_list(F.struct("local_date", *names)).alias("facts")
-    )
-    maps = (f"map_from_arrays(facts.local_date, facts.`{name}`) as `{name}`" for name in names)
-    return timelines.join(folded.selectExpr("emp_id", *maps).hint("merge"), "emp_id", how)
+
+    def by_date(name: str) -> Column:
+        # Both lists skip the same rows and are filled in the same order.
+        dates = F.collect_list(F.when(F.isnotnull(name), F.col("local_date")))
+        return F.map_from_arrays(dates, F.collect_list(name)).alias(name)
+
+    folded = facts.groupBy("emp_id").agg(*map(by_date, facts.drop(*EMPLOYEE_DAY).columns))
+    return timelines.join(folded.hint("merge"), "emp_id", how)
 
 
 def evidence_on_date(dated_timelines: DataFrame) -> DataFrame:

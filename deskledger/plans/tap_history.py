@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskledger.operators import presence
 from deskledger.operators.local_time import localize, utc_offsets
 from deskledger.period import Period
-from deskledger.runtime import spread
+from deskledger.runtime import materialize, spread
 from deskledger.sources.readers import Sources
 
 
@@ -34,7 +34,7 @@ class TapHistory:
 
     @cached_property
     def _offsets(self) -> DataFrame:
-        return utc_offsets(self.floors, Period.spanning(self.taps, "tap_ts_utc"))
+        return materialize(utc_offsets(self.floors, Period.spanning(self.taps, "tap_ts_utc")))
 
     @cached_property
     def _badge_days(self) -> presence.BadgeDays:

@@ -13,10 +13,14 @@ _FOLDER = files(__package__) / "sql"
 _TABLE_NAME = re.compile(r"\b(?:from|join)\s+(\w+)")
 
 
+def has_statement(name: str) -> bool:
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def _gather(name: str, steps: dict[str, str]) -> None:
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     for table in _TABLE_NAME.findall(text):
-        if table not in steps and (_FOLDER / f"{table}.sql").is_file():
+        if table not in steps and has_statement(table):
             _gather(table, steps)
     steps[name] = text
 

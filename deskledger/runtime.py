@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Long-running streams would otherwise keep the checkpoints of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates several hundred classes, and streams reuse theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

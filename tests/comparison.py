@@ -9,14 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deskledger.sources.schemas import SOURCES, TRUTH
-
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each table in a folder."""
     connection = duckdb.connect()
-    for name in SOURCES | TRUTH:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 
