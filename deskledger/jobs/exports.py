@@ -97,8 +97,11 @@ def read_grade(store: Store) -> DataFrame:
     """One row per estimator, each carrying both accuracies."""
     record = ", ".join(map(": ".join, _GRADE_RECORD.items()))
     schema = f"label_accuracy double, class_accuracy double, recovery array<struct<{record}>>"
-    rows = _read_document(store, GRADE, schema).selectExpr("* except (recovery)", "inline(recovery)")
-    return rows.selectExpr("estimator", "* except (estimator)")
+    return (
+        _read_document(store, GRADE, schema)
+        .selectExpr("* except (recovery)", "inline(recovery)")
+        .selectExpr("estimator", "* except (estimator)")
+    )
 
 
 def export_truth_summary(store: Store, day_truth: DataFrame, desk_audits: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from deskledger.quality.schema import column_drift, conform
 from deskledger.quality.values import is_invalid, stacked
 from deskledger.runtime import concurrently
 from deskledger.sources.landing import write_table
-from deskledger.sources.readers import Sources, is_delivered, read_as_delivered
+from deskledger.sources.readers import Sources, expected_tables, read_as_delivered
 from deskledger.sources.schemas import SOURCES, TRUTH, TableSpec
 from deskledger.sources.store import Store
 
@@ -69,7 +69,7 @@ def load_sources(landing_dir: str, store: Store, strict: bool = False) -> DataFr
     raw, truth = Store(spark, store.path(RAW_ZONE)), Store(spark, store.path(TRUTH_ZONE))
     if Store(spark, landing_dir).location() in (raw.location(), truth.location()):
         raise ValueError(f"loading into {store.root} would overwrite the input in {landing_dir}")
-    specs = SOURCES | {name: TRUTH[name] for name in TRUTH if is_delivered(spark, landing_dir, name)}
+    specs = expected_tables(spark, landing_dir)
     opened = concurrently(spark, lambda name: read_as_delivered(spark, landing_dir, name), specs)
     deliveries = dict(zip(specs, opened, strict=True))
     tables = {name: conform(deliveries[name], spec) for name, spec in specs.items()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.functions.numbers import total
@@ -14,7 +14,6 @@ from deskledger.operators.roles import Role
 from deskledger.runtime import concurrently, materialize
 from deskledger.sources.store import Store, clustered
 
-PREVIEW_ROWS = 60
 _HEADLINE_SCHEMA = "scope_value string, metric string, value double, role string, scope string"
 
 
@@ -24,10 +23,14 @@ def _folder_name(scope_value: Column) -> Column:
     return F.concat(readable, F.lit("_"), F.substring(F.sha2(scope_value, 256), 1, 16))
 
 
+def _filed(rows: DataFrame, scope_value: Column) -> DataFrame:
+    return clustered(rows.withColumn("scope", _folder_name(scope_value)), "scope")
+
+
 class RoleReports:
     """The reports of one date. Each reader's data lies in folders that can be shared on their own:
 
-    ``reports/report_date=D/rows/role=R/scope=S`` and ``.../headlines/role=R/scope=S``.
+    ``reports/report_date=D/{rows,previews,headlines}/role=R/scope=S``
     """
 
     def __init__(self, store: Store, report_date: date | None) -> None:
@@ -35,42 +38,51 @@ class RoleReports:
         self.report_date = report_date
         self._folder = f"reports/report_date={report_date or 'undated'}"
 
-    def publish(self, profiles: DataFrame, scopes: DataFrame) -> None:
-        """Replace this date's reports. A row whose scope value isn't in ``scopes`` goes nowhere."""
+    def publish(self, profiles: DataFrame, scopes: DataFrame, preview_rows: int = 60) -> None:
+        """Replace this date's reports. A row whose scope isn't in ``scopes`` goes into none."""
         profiles, scopes = materialize(profiles), materialize(scopes)
-        scope_value = F.col("scope_value")
-        tables = {"headlines": (roles.all_headlines(profiles, scopes), scope_value, ["role"])}
-        for role in roles.ROLES:
-            listed = roles.readers(role, scopes)
-            rows = roles.view(role, profiles).join(listed, role.scope() == scope_value, "left_semi")
-            tables[f"rows/role={role.name}"] = (rows, role.scope(), [])
 
-        def write(name: str) -> None:
-            rows, owner, outer = tables[name]
-            filed = clustered(rows.withColumn("scope", _folder_name(owner)), "scope")
-            self.store.replace(f"{self._folder}/{name}", filed, [*outer, "scope"])
+        def publish_role(role: Role) -> None:
+            view = roles.view(role, profiles)
+            is_listed = role.scope() == F.col("scope_value")
+            rows = _filed(view.join(roles.readers(role, scopes), is_listed, "semi"), role.scope())
+            self._write("rows", role, rows, role.order())
+
+            # Spark cuts each task's rows down to the preview's length before it shuffles them.
+            position = F.row_number().over(Window.partitionBy("scope").orderBy(role.order()))
+            numbered = self._stored("rows", role).withColumn("position", position)
+            previews = numbered.where(F.col("position") <= preview_rows).drop("position")
+            self._write("previews", role, previews, role.order())
+
+            headlines = roles.headlines(role, view, scopes).drop("role")
+            self._write("headlines", role, _filed(headlines, F.col("scope_value")), ["metric"])
+
+        concurrently(self.store.spark, publish_role, roles.ROLES)
+
+    def _write(self, part: str, role: Role, rows: DataFrame, order: list[Column | str]) -> None:
+        ordered = rows.sortWithinPartitions("scope", *order)
+        self.store.replace(f"{self._folder}/{part}/role={role.name}", ordered, ["scope"])
 
-        concurrently(self.store.spark, write, tables)
+    def _stored(self, part: str, role: Role) -> DataFrame:
+        table = f"{self._folder}/{part}/role={role.name}"
+        return self.store.read(table, f"{role.ddl}, scope string")
 
-    def _rows(self, role: Role) -> DataFrame:
-        return self.store.read(f"{self._folder}/rows/role={role.name}", f"{role.ddl}, scope string")
+    def _served(self, part: str, role: Role, scope_value: str | None) -> DataFrame:
+        rows = self._stored(part, role)
+        if role.scope_column and scope_value is not None:
+            rows = rows.where(F.col("scope") == _folder_name(F.lit(scope_value)))
+        return role.serve(rows, scope_value)
 
     def _headlines(self) -> DataFrame:
         return self.store.read(f"{self._folder}/headlines", _HEADLINE_SCHEMA)
 
     def read(self, role: Role, scope_value: str | None = None) -> DataFrame:
         """One reader's rows. Only that reader's folder is opened."""
-        rows = self._rows(role)
-        if role.scope_column and scope_value is not None:
-            rows = rows.where(F.col("scope") == _folder_name(F.lit(scope_value)))
-        return role.serve(rows, scope_value)
+        return self._served("rows", role, scope_value)
 
-    def preview(
-        self, role: Role, scope_value: str | None = None, rows: int = PREVIEW_ROWS
-    ) -> DataFrame:
-        """The top of a report: its rows with the most recoverable desks."""
-        report = self.read(role, scope_value)
-        return report.orderBy(F.desc("recoverable_workstations"), *role.columns).limit(rows)
+    def preview(self, role: Role, scope_value: str | None = None) -> DataFrame:
+        """The first rows of one reader's report."""
+        return self._served("previews", role, scope_value)
 
     def headlines(self, role: Role, scope_value: str = roles.WHOLE_ESTATE) -> DataFrame:
         own = (F.col("role") == role.name) & (F.col("scope") == _folder_name(F.lit(scope_value)))
@@ -85,7 +97,7 @@ class RoleReports:
             total("recoverable_workstations").alias("recoverable_workstations"),
         )
         per_role = (
-            roles.summarise_reports(role, self._rows(role), published, *figures)
+            roles.summarise_reports(role, self._stored("rows", role), published, *figures)
             for role in roles.ROLES
         )
         return reduce(DataFrame.union, per_role)

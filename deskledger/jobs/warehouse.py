@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.operators import labels, marts, sizing
+from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.operators.spans import IS_EFFECTIVE, assignment_days, leave_days, travel_days
 from deskledger.operators.timelines import roster_office_weekdays
 from deskledger.period import Period
@@ -100,10 +101,11 @@ class Warehouse:
             }
         )
         estate = Estate(sources, settings, KnownVisits(self.read("daily_presence"), history.period))
+        first_pass = estate.first_pass_days.select(*EMPLOYEE_DAY, "label_first_pass")
         self._publish(
             {
                 "reporting_calendar": marts.reporting_calendar(self.spark, estate.period),
-                "first_pass_labels": estate.first_pass_days.select(*EMPLOYEE_DAY, "label_first_pass"),
+                "first_pass_labels": first_pass,
                 "weekday_patterns": estate.weekday_patterns,
             }
         )
@@ -123,7 +125,7 @@ class Warehouse:
         for name, is_effective in IS_EFFECTIVE.items():
             views[name] = views[name].withColumn("is_effective", F.expr(is_effective))
         views["roster_office_weekdays"] = roster_office_weekdays(sources["hr_roster"])
-        views["tap_business_dates"] = history.dated_taps
+        views["tap_business_dates"] = history.dated_taps.select(*TAP_COLUMNS, "business_date")
         for name, rows in views.items():
             rows.createOrReplaceTempView(f"staging_{name}")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskledger import taxonomy
 from deskledger.learning import training
+from deskledger.operators.joins import lookup
 from deskledger.operators.labels import team_no_show_rates
 from deskledger.plans.estate import Estate
 from deskledger.runtime import materialize
@@ -43,11 +44,9 @@ def _weekday_inputs(estate: Estate) -> DataFrame:
             "is_inferred_shift_offset and not is_habitual_weekday",
         ]
     )
-    return (
-        habits.where("unexplained_days > 0")
-        .join(team_no_show_rates(estate.attendance_records), "dept_l4", "left")
-        .select("emp_id", "weekday_mon0", inputs.alias("inputs"))
-    )
+    team_rates = team_no_show_rates(estate.attendance_records)
+    weekdays = lookup(habits.where("unexplained_days > 0"), team_rates, ["dept_l4"], "left")
+    return weekdays.select("emp_id", "weekday_mon0", inputs.alias("inputs"))
 
 
 def learn_absence_cause(estate: Estate, day_truth: DataFrame) -> training.Learned:

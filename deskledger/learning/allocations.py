@@ -1,4 +1,4 @@
-"""Learning from the desk audits how many desks a unit needs, and why it holds a different number."""
+"""Learning from desk audits how many desks a unit needs, and why it holds another number."""
 
 from __future__ import annotations
 
@@ -83,7 +83,10 @@ def learn_required_desks(estate: Estate, desk_audits: DataFrame) -> training.Lea
     )
     ridge = LinearRegression(regParam=0.05, solver="normal", weightCol="weight")
     model = training.fit(ridge, examples, UNIT)
-    corrected = training.predict(model, units) if model else units.withColumn("prediction", F.lit(0.0))
+    if model is None:
+        corrected = units.withColumn("prediction", F.lit(0.0))
+    else:
+        corrected = training.predict(model, units)
     predictions = corrected.selectExpr(
         *UNIT,
         "is_holdout",

@@ -1,8 +1,8 @@
 """Clustering employees by the weekdays on which they really come in.
 
 This is k-means, with Lloyd's steps run as Spark aggregations over all employees. Good starting
-centres keep those steps few: Spark first sums everyone up on a fixed grid, and many starts are tried
-on that summary. Unlike a sampled start, this gives the same clusters under any partitioning.
+centres keep those steps few: Spark first sums everyone up on a fixed grid, and many starts are
+tried on that summary. Unlike a sampled start, this gives the same clusters under any partitioning.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def _settle(profiles: DataFrame, seeds: np.ndarray, clusters: int) -> tuple[np.n
 
 
 def attendance_archetypes(patterns: DataFrame, clusters: int = 6) -> DataFrame:
-    """Each employee's Monday-to-Friday attendance profile, its cluster and that cluster's centre."""
+    """Each employee's Monday-to-Friday attendance profile, with its cluster and centre."""
     shares = (
         F.expr(f"max(if(weekday_mon0 = {number}, attend_share, 0)) as {day}")
         for number, day in enumerate(WEEKDAYS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.dates import weekday_list
 from deskledger.learning import training
+from deskledger.operators.joins import lookup
 from deskledger.operators.spans import IS_EFFECTIVE
 from deskledger.period import Period
 from deskledger.plans.estate import Estate
@@ -76,8 +77,7 @@ def _examples(estate: Estate, held_out: Period) -> DataFrame:
         )
     )
     return (
-        bookings.distinct()
-        .join(person_days, EMPLOYEE_DAY)
+        lookup(bookings.distinct(), person_days.hint("merge"), EMPLOYEE_DAY)
         .withColumn("inputs", training.feature_array(_INPUTS))
         .selectExpr(*bookings.columns, "is_known", "inputs", "double(not came) as label")
     )

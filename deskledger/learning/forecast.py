@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.learning import training
+from deskledger.operators.joins import lookup
 from deskledger.plans.estate import Estate
 from deskledger.runtime import materialize
 from deskledger.sources.schemas import UNIT
@@ -26,12 +27,12 @@ def _expected_desks(days: DataFrame, is_ahead: Column) -> DataFrame:
     A person's rate on a weekday leans on their rate over all days of that kind (office day or not),
     which in turn leans on their team's. No presence on the coming dates is used.
     """
-    was_free = F.col("is_available") & ~is_ahead
+    was_free, will_be_free = F.col("is_available") & ~is_ahead, F.col("is_available") & is_ahead
     tallies = materialize(
         days.groupBy(*UNIT, "emp_id", "is_team_office_day", "weekday_mon0").agg(
             F.count_if(was_free).alias("could_come"),
             F.count_if(was_free & F.col("attended")).alias("came"),
-            F.max(F.when(F.col("is_available") & is_ahead, F.col("local_date"))).alias("local_date"),
+            F.max(F.when(will_be_free, F.col("local_date"))).alias("local_date"),
         )
     )
     came, could_come = F.sum("came"), F.sum("could_come")
@@ -45,7 +46,7 @@ def _expected_desks(days: DataFrame, is_ahead: Column) -> DataFrame:
     )
     chance = _shrunk(F.col("came"), F.col("could_come"), own_rate, WEEKDAY_PRIOR_DAYS)
     return (
-        tallies.join(team_rates, ["dept_l4", "is_team_office_day"])
+        lookup(tallies, team_rates, ["dept_l4", "is_team_office_day"])
         .withColumn("millionths", F.rint(chance * 1e6))
         .groupBy(*UNIT, "local_date")
         .agg((F.sum("millionths") / 1e6).alias("predicted_desks"))

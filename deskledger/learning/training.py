@@ -100,6 +100,8 @@ def accuracy(model: str, held_out: DataFrame, truth: str, guess: str, baseline:
     return Quality(model, "accuracy", *held_out.agg(F.count("*"), *hits).first())
 
 
-def absolute_error(model: str, held_out: DataFrame, truth: str, guess: str, baseline: str) -> Quality:
+def absolute_error(
+    model: str, held_out: DataFrame, truth: str, guess: str, baseline: str
+) -> Quality:
     errors = (F.expr(f"avg(abs({side} - {truth}))") for side in (guess, baseline))
     return Quality(model, "mean_absolute_error", *held_out.agg(F.count("*"), *errors).first())

@@ -12,19 +12,20 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskledger.operators.joins import lookup
 from deskledger.sources.store import Store
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node in its neighbourhood."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) as low")
+    return lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "high").selectExpr(
+    return lookup(edges, lowest, ["high"]).selectExpr(
         "if(low = lowest, high, low) as high", "lowest as low"
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskledger import taxonomy
 from deskledger.functions.dates import SATURDAY
 from deskledger.functions.numbers import or_zero, ratio
+from deskledger.operators.joins import lookup
 from deskledger.operators.timelines import employee_days
 from deskledger.settings import LabelRules
 from deskledger.sources.schemas import UNIT
@@ -208,7 +209,7 @@ def label_days(
     """
     baselines = team_no_show_rates(records).select("dept_l4", "team_no_show_rate")
     shifts = records.where("excused_weekday_bits != 0").select("emp_id", "excused_weekday_bits")
-    timelines = timelines.join(shifts, "emp_id", "left").join(baselines, "dept_l4", "left")
+    timelines = lookup(timelines.join(shifts, "emp_id", "left"), baselines, ["dept_l4"], "left")
     timelines = seated_together(timelines.fillna({"team_no_show_rate": 0.0}), tasks)
 
     days = _excuse_shifted_days(first_pass(employee_days(timelines), rules))

@@ -50,7 +50,7 @@ def employee_dimension(roster: DataFrame, patterns: DataFrame) -> DataFrame:
     return (
         roster.select(*SOURCES["hr_roster"].types)
         .drop("team_scheduled_weekdays")
-        .join(inferred, "emp_id", "left")
+        .join(inferred.hint("merge"), "emp_id", "left")
         .fillna({"is_inferred_shift_offset": False, "attended_days": 0, "off_pattern_share": 0.0})
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskledger.functions.numbers import ratio, total
 from deskledger.operators.components import connected_components
+from deskledger.operators.joins import lookup
 from deskledger.operators.ranking import rank_within
 from deskledger.operators.sizing import DESK_COUNTS
 from deskledger.period import Period
@@ -51,6 +52,7 @@ def desks_needed(allocations: DataFrame, units: DataFrame) -> DataFrame:
 def releasable_floors(floors: DataFrame, needs: DataFrame) -> DataFrame:
     """Floors, counted from the top, that a workplace can do without if teams may be split."""
     needed = needs.groupBy("workplace_code").agg(F.sum("desks_needed").alias("desks_needed"))
+    # One row per storey of a building, however many people or teams it holds.
     below = (
         Window.partitionBy("workplace_code")
         .orderBy("floor")
@@ -78,10 +80,10 @@ def seating_clusters(seating: DataFrame) -> DataFrame:
     seats = seating.where("seat_share > 0").select(UNIT)
     # Linking each team to its floor's first team connects the floor without listing its pairs.
     floors = seats.groupBy(FLOOR).agg(F.min("dept_l4").alias("first_team"))
-    links = seats.join(floors, FLOOR).select("dept_l4", "first_team")
+    links = lookup(seats, floors, FLOOR).select("dept_l4", "first_team")
     roots = connected_components(links).toDF("dept_l4", "root")
 
-    seats = seats.join(roots, "dept_l4", "left")
+    seats = lookup(seats, roots, ["dept_l4"], "left")
     seats = seats.withColumn("cluster_id", F.coalesce("root", "dept_l4"))
     teams = seats.select("dept_l4", "cluster_id").distinct()
     team_counts = teams.groupBy("cluster_id").agg(F.count("*").alias("cluster_teams"))
@@ -91,6 +93,6 @@ def seating_clusters(seating: DataFrame) -> DataFrame:
         .groupBy("cluster_id")
         .agg(total("floors").alias("cluster_floors"), F.count("*").alias("cluster_workplaces"))
     )
-    return teams.join(team_counts.join(place_counts, "cluster_id"), "cluster_id").select(
+    return lookup(teams, team_counts.join(place_counts, "cluster_id"), ["cluster_id"]).select(
         "dept_l4", "cluster_id", "cluster_teams", "cluster_floors", "cluster_workplaces"
     )

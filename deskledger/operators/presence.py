@@ -15,14 +15,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.functions.dates import hours_between
+from deskledger.operators.joins import lookup
 from deskledger.period import Period
-from deskledger.runtime import broadcast_if_small, materialize
+from deskledger.runtime import materialize
 from deskledger.sources.schemas import EMPLOYEE_DAY
 
 # Anything else, a missing direction included, acts as an exit.
 IS_ENTRY = "direction <=> 'in'"
 _OPENS_WITH_EXIT = "not first_tap_ts <=> first_entry_ts"
 
+TAP_COLUMNS = [
+    "emp_id",
+    "workplace_code",
+    "floor",
+    "direction",
+    "tap_ts_utc",
+    "tap_ts_local",
+    "local_date",
+]
 VISIT_SCHEMA = (
     "emp_id string, local_date date, first_tap_ts timestamp_ntz, last_tap_ts timestamp_ntz, "
     "tap_count bigint, tap_workplace string, tap_floor bigint, hours_present double"
@@ -83,9 +93,9 @@ def business_dates(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
         .select(*EMPLOYEE_DAY, "first_entry_ts", "carried_to")
     )
     business_date = F.when(F.expr("tap_ts_local >= first_entry_ts"), F.col("local_date"))
+    badged = local_taps.where("emp_id is not null")
     return (
-        local_taps.where("emp_id is not null")
-        .join(broadcast_if_small(carried, days.carried_bytes), EMPLOYEE_DAY, "left")
+        lookup(badged, carried, EMPLOYEE_DAY, "left", days.carried_bytes)
         .withColumn("business_date", F.coalesce(business_date, "carried_to", "local_date"))
         .drop("first_entry_ts", "carried_to")
     )
@@ -95,10 +105,9 @@ def _legs(local_taps: DataFrame, days: BadgeDays, arrivals: bool) -> DataFrame:
     """Cut each badge-day at its first entry. A leg then belongs to exactly one business day."""
     split_days = days.rows.where("first_tap_ts < first_entry_ts")
     split_days = split_days.select(*EMPLOYEE_DAY, "first_entry_ts")
-    # Grouping on other columns than the join's leaves Spark free to split a hot join key.
+    exits = local_taps.where(f"not {IS_ENTRY}")
     early_exits = (
-        local_taps.where(f"not {IS_ENTRY}")
-        .join(broadcast_if_small(split_days, days.carried_bytes), EMPLOYEE_DAY)
+        lookup(exits, split_days, EMPLOYEE_DAY, table_bytes=days.carried_bytes)
         .where("tap_ts_local < first_entry_ts")
         .groupBy("emp_id", "first_entry_ts")
         .agg(*_tap_summary(arrivals))

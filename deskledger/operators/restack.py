@@ -1,8 +1,8 @@
 """A move plan that empties whole floors, since leases end by the floor.
 
-Each building is planned in stacks of consecutive floors, and a floor's teams are hashed into a fixed
-number of lots that each move as one. Nearly every lot is a single team, but the two limits bound
-what one task sees, however many teams a building holds.
+Each building is planned in stacks of consecutive floors, and a floor's teams are hashed into a
+fixed number of lots that each move as one. Nearly every lot is a single team, but the two limits
+bound what one task sees, however many teams a building holds.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def restack_plan(needs: DataFrame, floors: DataFrame, seating: DataFrame) -> Dat
 
 
 def floors_after_restack(plan: DataFrame, floors: DataFrame) -> DataFrame:
-    """Each registered floor before and after the plan, and the rent saved where it is left empty."""
+    """Each registered floor before and after the plan, and the rent saved if it ends empty."""
     use = (
         plan.selectExpr(
             "workplace_code",

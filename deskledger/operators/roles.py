@@ -55,6 +55,11 @@ class Role:
         """The scope value that a row of this role's view belongs to."""
         return F.col(self.scope_column) if self.scope_column else F.lit(WHOLE_ESTATE)
 
+    def order(self) -> list[Column | str]:
+        """How a report is sorted: by its leading columns, or for the executive by spare desks."""
+        lead = [] if self.scope_column else [F.desc("recoverable_workstations")]
+        return [*lead, *self.columns]
+
     def authorize(self, dataset: DataFrame, has_scope_value: bool) -> list[str]:
         """The columns of ``dataset`` to serve. Raises rather than fall back to showing all rows."""
         if self.scope_column and not has_scope_value:
@@ -116,7 +121,8 @@ def _workplace_totals(profiles: DataFrame) -> DataFrame:
     avoidable = F.sum(F.expr(" + ".join(AVOIDABLE_COUNTS))).alias("avoidable_days")
     totals = recovery_by(profiles, ["region", "city", "workplace_code"], avoidable)
     in_workplace = F.sum("avoidable_days").over(Window.partitionBy("workplace_code"))
-    weighed = totals.withColumn("optimizable_share", ratio(in_workplace, "allocated_workstations", 3))
+    weight = ratio(in_workplace, "allocated_workstations", 3)
+    weighed = totals.withColumn("optimizable_share", weight)
     return weighed.withColumn("planned_share", round_even(1 - F.col("optimizable_share"), 3))
 
 
@@ -154,7 +160,9 @@ def readers(role: Role, scopes: DataFrame) -> DataFrame:
     return scopes.where(F.col("role") == role.name).select("scope_value")
 
 
-def summarise_reports(role: Role, rows: DataFrame, scopes: DataFrame, *figures: Column) -> DataFrame:
+def summarise_reports(
+    role: Role, rows: DataFrame, scopes: DataFrame, *figures: Column
+) -> DataFrame:
     """Aggregate a role's rows per report. A report without rows is aggregated over none."""
     listed = readers(role, scopes).withColumn("is_listed", F.lit(True))
     rows = rows.withColumns({"scope_value": role.scope(), "is_row": F.lit(True)})
@@ -192,7 +200,8 @@ def headlines(role: Role, role_view: DataFrame, scopes: DataFrame) -> DataFrame:
 
 def all_headlines(profiles: DataFrame, scopes: DataFrame) -> DataFrame:
     """:func:`headlines` of all four roles. It reads ``profiles`` once per role."""
-    return reduce(DataFrame.union, (headlines(role, view(role, profiles), scopes) for role in ROLES))
+    per_role = (headlines(role, view(role, profiles), scopes) for role in ROLES)
+    return reduce(DataFrame.union, per_role)
 
 
 def access_matrix(datasets: Mapping[str, DataFrame], scopes: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def demand_statistics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
                    desk_days / days as weekday_mean, demands as weekday_demands),
             struct(desk_days / days, -weekday)
         ) as busiest"""
-    squared_deviations = "aggregate(weekday_demands, 0D, (sum, x) -> sum + pow(x - weekday_mean, 2))"
+    sum_of_squares = "aggregate(weekday_demands, 0D, (sum, x) -> sum + pow(x - weekday_mean, 2))"
     return (
         weekdays.groupBy(*keys)
         .agg(
@@ -72,7 +72,7 @@ def demand_statistics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
             *map(F.expr, carried),
         )
         .selectExpr("* except (busiest)", "busiest.*")
-        .selectExpr("*", f"sqrt({squared_deviations} / greatest(weekday_n - 1, 1)) as weekday_sd")
+        .selectExpr("*", f"sqrt({sum_of_squares} / greatest(weekday_n - 1, 1)) as weekday_sd")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger import taxonomy
+from deskledger.operators.joins import lookup
 from deskledger.operators.labels import away_label, is_recurring
 from deskledger.operators.local_time import on_unknown_floors
 from deskledger.operators.timelines import evidence_on_date
@@ -139,7 +140,7 @@ def reconcile_taps(history: TapHistory, schedules: DataFrame, allocations: DataF
         .when(F.col("is_allocated").isNull(), "no_allocation")
         .otherwise("counted")
     )
-    judged = evidence_on_date(badge_days.join(staff.hint("merge"), "emp_id", "left"))
+    judged = evidence_on_date(lookup(badge_days, staff.hint("merge"), ["emp_id"], "left"))
     return (
         lost.union(judged.select("tapped", outcome, "taps", "late_taps"))
         .groupBy(F.col("tapped").alias("workplace_code"), "outcome")

@@ -24,7 +24,8 @@ def _conversion(name: str, delivered: T.DataType, declared: str) -> str:
     """SQL for a column under its declared type, null wherever a value can't be converted."""
     if delivered.simpleString() == declared:
         return name
-    if declared in ("date", "timestamp_ntz") and isinstance(delivered, T.LongType | T.TimestampType):
+    is_instant = isinstance(delivered, T.LongType | T.TimestampType)
+    if is_instant and declared in ("date", "timestamp_ntz"):
         # Nanosecond Parquet timestamps arrive as whole numbers. Either kind is an instant in UTC.
         micros = f"{name} div 1000" if delivered == T.LongType() else f"unix_micros({name})"
         instant = f"timestamp_ntz '1970-01-01' + ({micros}) * interval 1 microsecond"
@@ -33,6 +34,9 @@ def _conversion(name: str, delivered: T.DataType, declared: str) -> str:
         return f"cast(null as {declared})"
     if declared == "bigint" and isinstance(delivered, T.FractionalType):
         return f"if({name} = rint({name}), try_cast({name} as bigint), null)"
+    if declared == "bigint" and isinstance(delivered, T.StringType):
+        # try_cast throws and catches an exception per failure, so screen out the obvious ones.
+        return f"if({name} = '' or {name} rlike '[A-Za-z]', null, try_cast({name} as bigint))"
     return f"try_cast({name} as {declared})"
 
 

@@ -1,7 +1,7 @@
 """Plain DuckDB SQL for the queries whose answer can be stated exactly.
 
-The files in ``sql/`` say row by row what each query returns, with no regard for speed. They serve as
-an executable specification: the tests compare the Spark results with them.
+The files in ``sql/`` say row by row what each query returns, with no regard for speed. They serve
+as an executable specification: the tests compare the Spark results with them.
 """
 
 from __future__ import annotations

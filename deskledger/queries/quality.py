@@ -52,7 +52,8 @@ def audit_label_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     estate = Estate.open(spark, data_dir)
     days = estate.labelled_days_with(read_truth(spark, data_dir, "employee_day_truth"))
     findings = materialize(audits.audit_labels(days, estate.settings.rules))
-    checks = [*audits.label_checks(findings), audits.check_business_dates(estate.history.dated_taps)]
+    checks = audits.label_checks(findings)
+    checks.append(audits.check_business_dates(estate.history.dated_taps))
     record_checks(Store.scratch(spark, "audit"), checks)
     return findings.where("rule != 'class'")
 
@@ -60,4 +61,5 @@ def audit_label_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw taps reach desk demand, why the others are lost, and how many came late."""
     estate = Estate.open(spark, data_dir)
-    return audits.reconcile_taps(estate.history, estate.schedules, estate.sources["desk_allocation"])
+    allocations = estate.sources["desk_allocation"]
+    return audits.reconcile_taps(estate.history, estate.schedules, allocations)

@@ -20,7 +20,8 @@ select estimator,
        (select coalesce(round_even(of_classes, 0), 0) / 1e4 from accuracies) as class_accuracy,
        planted as planted_workstations,
        coalesce(sum(recoverable_workstations), 0)::bigint as recovered_workstations,
-       round_even((recovered_workstations - planted) * 1e4 / greatest(planted, 1), 0) / 1e4 as error,
+       round_even((recovered_workstations - planted) * 1e4 / greatest(planted, 1), 0) / 1e4
+           as error,
        planted_saving as planted_monthly_saving,
        round(coalesce(sum(monthly_saving), 0), 2) as recovered_monthly_saving,
        round_even(recovered_workstations * 1e4 / nullif(sum(allocated_workstations), 0), 0) / 1e4

@@ -15,7 +15,9 @@ pool_peaks as (
     select workplace_code, sum(demand) / count(*) as mean, coalesce(stddev_samp(demand), 0) as sd
     from pool_days
     group by workplace_code, isodow(local_date)
-    qualify row_number() over (partition by workplace_code order by mean desc, isodow(local_date)) = 1
+    qualify row_number() over (
+        partition by workplace_code order by mean desc, isodow(local_date)
+    ) = 1
 )
 select workplace_code, count(*) as units,
        sum(allocated_workstations)::bigint as allocated_workstations,

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.operators import marts, occupancy
+from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.period import Period
 from deskledger.plans.tap_history import TapHistory
 from deskledger.settings import LabelRules
@@ -14,8 +15,6 @@ from deskledger.sources.landing import write_table
 from deskledger.sources.readers import read_source, read_tap_folders
 from deskledger.sources.store import Store
 
-_TAP = ["emp_id", "workplace_code", "floor", "direction", "tap_ts_utc", "tap_ts_local", "local_date"]
-
 
 def read_tap_partitions(
     spark: SparkSession, data_dir: str, filed: Period | None = None
@@ -32,13 +31,14 @@ def read_tap_partitions(
 
 def localize_taps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tap on a registered floor, in that floor's local time."""
-    return TapHistory.open(spark, data_dir).local_taps.select(*_TAP, "city", "region", "country")
+    history = TapHistory.open(spark, data_dir)
+    return history.local_taps.select(*TAP_COLUMNS, "city", "region", "country")
 
 
 def tap_business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tap with the business day of the entry it follows, so a night shift is one day."""
     history = TapHistory.open(spark, data_dir, arrivals=False)
-    return history.dated_taps.select(*_TAP, "business_date")
+    return history.dated_taps.select(*TAP_COLUMNS, "business_date")
 
 
 def daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:

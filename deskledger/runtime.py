@@ -11,12 +11,10 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 CONCURRENT_JOBS = 6
 
 SESSION_DEFAULTS = {
@@ -68,11 +66,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Broadcast a join side whose size was measured; above the limit the join shuffles."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
-
-
 def task_count(rows: DataFrame) -> int:
     """The partitions of a scan or checkpoint, but no fewer than there are cores."""
     return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
@@ -87,7 +80,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit one Spark action per item side by side, so small tables don't wait for large ones."""
+    """Submit one Spark action per item side by side, so small tables don't wait for large ones.
+
+    The actions may share scans and checkpoints, but not column expressions: Spark evaluates
+    constant expressions while it plans, and some of them keep state that is not thread-safe.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

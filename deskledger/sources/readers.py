@@ -31,11 +31,15 @@ def is_delivered(spark: SparkSession, root: str, name: str) -> bool:
         return False
 
 
+def expected_tables(spark: SparkSession, root: str) -> dict[str, TableSpec]:
+    """All ten sources, and those of the optional truth tables that the folder holds."""
+    return SOURCES | {name: TRUTH[name] for name in TRUTH if is_delivered(spark, root, name)}
+
+
 def delivery_fingerprint(spark: SparkSession, root: str) -> str:
     """A value that changes whenever a table's files do. It lists the files and opens none."""
     folder = Store(spark, root)
-    names = [*SOURCES, *(name for name in TRUTH if is_delivered(spark, root, name))]
-    paths = [folder.path(locate(folder, name)) for name in names]
+    paths = [folder.path(locate(folder, name)) for name in expected_tables(spark, root)]
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
     return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 

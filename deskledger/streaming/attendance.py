@@ -1,4 +1,4 @@
-"""Live tables that follow from labelling: desks in use, and the watch list of recurring no-shows."""
+"""Live tables that follow from labelling: desks in use, and a watch list of no-shows."""
 
 from __future__ import annotations
 

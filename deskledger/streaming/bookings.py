@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskledger.operators.joins import lookup
 from deskledger.operators.presence import IS_ENTRY
 from deskledger.operators.spans import IS_EFFECTIVE
 from deskledger.period import Period
@@ -50,16 +51,10 @@ class LiveUnusedBookings(StreamJob):
             return
         events = self._events.read(since=dates.first)
         entries = events.groupBy(_PERSON_DAY).agg(F.min("first_entry_ts").alias("first_entry_ts"))
-        settled = (
-            events.where("booking_id is not null")
-            .drop("first_entry_ts")
-            .join(entries.join(mentioned.distinct(), _PERSON_DAY).hint("merge"), _PERSON_DAY)
-        )
-        self._bookings.upsert(
-            settled.groupBy("booking_id")
-            .agg(*(F.min(name).alias(name) for name in (*_PERSON_DAY, "first_entry_ts")))
-            .withColumn("is_unused", F.isnull("first_entry_ts"))
-        )
+        entries = entries.join(mentioned.distinct().hint("merge"), _PERSON_DAY)
+        bookings = events.where("booking_id is not null").drop("first_entry_ts").distinct()
+        settled = lookup(bookings, entries.hint("merge"), _PERSON_DAY)
+        self._bookings.upsert(settled.withColumn("is_unused", F.isnull("first_entry_ts")))
 
     def current(self) -> DataFrame:
         return self._bookings.read()

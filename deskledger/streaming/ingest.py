@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskledger.operators.joins import lookup
 from deskledger.operators.local_time import localize, on_unknown_floors
 from deskledger.quality.values import is_invalid
 from deskledger.runtime import concurrently, materialize
@@ -35,7 +36,8 @@ class TapIngest(StreamJob):
         return self.store.read_or_empty("accepted", schema)
 
     def quarantined(self) -> DataFrame:
-        return self.store.read_or_empty("quarantine", f"{_TAP_SCHEMA}, outcome string, batch bigint")
+        schema = f"{_TAP_SCHEMA}, outcome string, batch bigint"
+        return self.store.read_or_empty("quarantine", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         floors, invalid = self.sources["estate_floor"], is_invalid(SOURCES["badge_taps"])
@@ -66,7 +68,8 @@ class TapIngest(StreamJob):
         """Add ``is_repeat``: false for one copy of each tap that no earlier batch accepted."""
         taps = materialize(local_taps.withColumn("copy", F.monotonically_increasing_id()))
         dates = [row.local_date for row in taps.select("local_date").distinct().collect()]
-        earlier = self.accepted().where(F.col("local_date").isin(dates) & (F.col("batch") < batch_id))
+        could_match = F.col("local_date").isin(dates) & (F.col("batch") < batch_id)
+        earlier = self.accepted().where(could_match)
         contested = (
             taps.select(*_TAP, "copy")
             .union(earlier.selectExpr(*_TAP, "-1L"))
@@ -75,7 +78,7 @@ class TapIngest(StreamJob):
             .where("copies > 1")
         )
         return materialize(
-            taps.join(contested, _TAP, "left").selectExpr(
+            lookup(taps, contested, _TAP, "left").selectExpr(
                 *local_taps.columns, "(copy > first_copy) is true as is_repeat"
             )
         )

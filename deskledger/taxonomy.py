@@ -38,7 +38,6 @@ REASONS = {
 LABELS = tuple(REASONS)
 CLASSES = ("attended", "planned", "optimizable")
 
-AT_DESK = (ATTENDED, SHORT_VISIT)
 NOT_EMPLOYED = (NOT_YET_HIRED, HAS_LEFT)
 MISSED = (NO_SHOW, RECURRING_NO_SHOW, UNUSED_BOOKING)
 

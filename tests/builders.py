@@ -118,7 +118,7 @@ ZONED_FLOORS = [
 
 
 def erratic_taps(seed: int, size: int = 900) -> list[dict]:
-    """Taps around a clock change, full of ties, repeats and nulls; one badge has a third of them."""
+    """Taps around a clock change, full of ties, repeats and nulls; a third on one badge."""
     chance = random.Random(seed)
     badges = ["pass"] * 20 + [None] + [f"b{number}" for number in range(40)]
     places = [(row["workplace_code"], row["floor"]) for row in ZONED_FLOORS] * 3

@@ -111,7 +111,7 @@ def test_a_merge_that_is_stopped_and_repeated_equals_a_rebuild(store, office, da
         upsert(self, rows.where(F.col("local_date") == day(3)))
         raise InterruptedError
 
-    merge(taps.where(~is_late), 0)
+    restate.start_extract(store, office.sources.replacing(badge_taps=taps.where(~is_late)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DailyExtract, "upsert", upsert_one_date_then_stop)
         merge(taps.where(is_late), 1)

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import zlib
-from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -22,11 +21,12 @@ def desk_audits(spark, data_dir):
 
 
 def with_held_out(truth, key, column, value):
-    return truth.withColumn(column, F.when(training.is_holdout(key), value).otherwise(F.col(column)))
+    replaced = F.when(training.is_holdout(key), value).otherwise(F.col(column))
+    return truth.withColumn(column, replaced)
 
 
 def without_recent_visits(estate, days):
-    earlier = estate.history.visits.where(F.col("local_date") <= estate.period.last - timedelta(days))
+    earlier = estate.history.visits.where(~estate.period.tail(days).covers("local_date"))
     return Estate(estate.sources, history=KnownVisits(earlier, estate.period))
 
 
@@ -43,7 +43,8 @@ def test_absence_model_beats_the_rules_without_seeing_held_out_truth(
     assert all(row.predicted_label in absences.CAUSES and 0 < row.confidence <= 1 for row in rows)
 
     configure("spark.sql.shuffle.partitions", "3")
-    again = absences.learn_absence_cause(estate, with_held_out(truth, "emp_id", "truth_label", "P8"))
+    altered = with_held_out(truth, "emp_id", "truth_label", "P8")
+    again = absences.learn_absence_cause(estate, altered)
     assert_same_rows(again.predictions.drop("truth_label"), learned.predictions.drop("truth_label"))
 
 
@@ -51,7 +52,8 @@ def test_excess_cause_model_beats_the_commonest_cause(estate, desk_audits):
     truth = "truth_excess_cause"
     learned = allocations.learn_excess_cause(estate, desk_audits)
     assert learned.quality.score >= learned.quality.baseline_score + 0.15
-    again = allocations.learn_excess_cause(estate, with_held_out(desk_audits, "dept_l4", truth, "new"))
+    altered = with_held_out(desk_audits, "dept_l4", truth, "new")
+    again = allocations.learn_excess_cause(estate, altered)
     assert_same_rows(again.predictions.drop(truth), learned.predictions.drop(truth))
 
 
@@ -59,7 +61,8 @@ def test_learned_requirement_is_about_as_good_as_the_rule(estate, desk_audits):
     truth = "truth_required_workstations"
     learned = allocations.learn_required_desks(estate, desk_audits)
     assert learned.quality.score <= 1.25 * learned.quality.baseline_score
-    again = allocations.learn_required_desks(estate, with_held_out(desk_audits, "dept_l4", truth, 99))
+    altered = with_held_out(desk_audits, "dept_l4", truth, 99)
+    again = allocations.learn_required_desks(estate, altered)
     assert_same_rows(again.predictions.drop(truth), learned.predictions.drop(truth))
 
 
@@ -112,7 +115,7 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, first_week)
 
 def test_models_cope_with_a_single_example(spark, first_week):
     verdict = {"truth_required_workstations": 4, "truth_excess_cause": "O6"}
-    audits = make.frame(spark, "allocation_truth", [make.allocation(**verdict)])
+    audits = make.frame(spark, "allocation_truth", [make.allocation(dept_l4="Herons", **verdict)])
     cause = allocations.learn_excess_cause(first_week, audits).predictions.first()
     assert (cause.predicted_cause, cause.confidence) == ("O6", 1.0)
     desks = allocations.learn_required_desks(first_week, audits).predictions.first()

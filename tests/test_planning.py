@@ -79,7 +79,8 @@ def test_restack_of_a_whole_estate_is_feasible(estate):
     allocations, floors = estate.sources["desk_allocation"], estate.sources["estate_floor"]
     needs = planning.desks_needed(allocations, estate.units)
     plan = restack.restack_plan(needs, floors, estate.sources["team_seating"]).collect()
-    built = {(row.workplace_code, row.floor): row.delivered_workstations for row in floors.collect()}
+    register = floors.collect()
+    built = {(row.workplace_code, row.floor): row.delivered_workstations for row in register}
     load = Counter()
     for unit in plan:
         load[unit.workplace_code, unit.to_floor] += unit.desks_needed

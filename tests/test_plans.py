@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from deskledger import Period, TapHistory, runtime
+from deskledger.operators import joins
 from deskledger.sources.landing import write_table
 from deskledger.sources.readers import read_tap_folders
 from tests import builders as make
@@ -52,7 +53,7 @@ def test_the_core_runs_no_python_and_no_nested_loop(estate, plan_of):
 
 
 def test_raw_taps_are_never_gathered_by_badge(spark, data_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     history = TapHistory.open(spark, data_dir)
     for rows in (history.dated_taps, history.visits):
         above_the_taps = plan_of(rows).partition("FileScan parquet [emp_id")[0]
@@ -60,6 +61,19 @@ def test_raw_taps_are_never_gathered_by_badge(spark, data_dir, plan_of, monkeypa
         assert "local_date" in keys
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(50_000).selectExpr("if(id % 4 > 0, 0, id) team", "sha(string(id)) name")
+    joined = joins.lookup(rows, rows.groupBy("team").count(), ["team"])
+    result = joined.groupBy("team").agg({"name": "max", "count": "max"})
+    assert len(result.collect()) == 12_500
+    result.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 def test_a_date_range_prunes_the_tap_folders(spark, store, plan_of):
     write_table(store, "badge_taps", make.frame(spark, "badge_taps", make.visits("ann", range(5))))
     taps = read_tap_folders(spark, store.root, Period(day(1), day(2)))

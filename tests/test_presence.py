@@ -7,7 +7,8 @@ from zoneinfo import ZoneInfo
 import numpy as np
 import pytest
 
-from deskledger import Period, TapHistory, runtime
+from deskledger import Period, TapHistory
+from deskledger.operators import joins
 from deskledger.operators.local_time import localize, utc_offsets
 from deskledger.queries import taps as queries
 from deskledger.queries.duckdb_sql import statement
@@ -49,7 +50,7 @@ def walk_through(taps):
 def test_visits_equal_a_tap_by_tap_walk(spark, monkeypatch, configure, seed, may_broadcast):
     configure("spark.sql.session.timeZone", "America/Santiago")
     if not may_broadcast:
-        monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", -1)
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     taps = erratic_taps(seed)
     found = history(spark, taps, ZONED_FLOORS)
@@ -94,7 +95,8 @@ def test_offset_table_never_changes_a_local_time(spark):
     taps = frame(spark, "badge_taps", erratic_taps(3))
     floors = frame(spark, "estate_floor", ZONED_FLOORS)
     some_dates = Period.spanning(taps, "tap_ts_utc").tail(7)
-    assert_same_rows(localize(taps, floors, utc_offsets(floors, some_dates)), localize(taps, floors))
+    offsets = utc_offsets(floors, some_dates)
+    assert_same_rows(localize(taps, floors, offsets), localize(taps, floors))
 
 
 def test_dwell_ignores_a_clock_change_in_the_session_zone(spark, configure):

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from deskledger import LabelRules
 from deskledger.functions.literals import literal_frame
 from deskledger.quality import audits, values
-from deskledger.quality.checks import Check, CheckFailedError, read_check_log, record_checks
+from deskledger.quality.checks import (
+    Check,
+    CheckFailedError,
+    blocking_failures,
+    read_check_log,
+    record_checks,
+)
 from deskledger.quality.schema import check_schema, conform
 from deskledger.sources.schemas import SOURCES, TableSpec
 from tests import builders as make
@@ -66,7 +72,7 @@ def test_seat_shares_may_be_off_by_a_thousandth(spark):
 
 
 def test_the_audit_catches_tampered_labels(estate):
-    swapped = "case label when 'O3' then 'P5' when 'P5' then 'O4' when 'P3' then null else label end"
+    swapped = "decode(label, 'O3', 'P5', 'P5', 'O4', 'P3', null, label)"
     tampered = estate.labelled_days.withColumn("label", F.expr(swapped))
     checks = audits.label_checks(audits.audit_labels(tampered, LabelRules()))
     assert {check.name: check.blocking for check in checks if not check.passed} == {
@@ -80,7 +86,7 @@ def test_the_audit_catches_tampered_labels(estate):
 
 def test_an_empty_table_fails_the_coverage_check(spark):
     checks = audits.check_label_coverage(literal_frame(spark, [], "label string"))
-    assert [check.name for check in checks if check.blocking and not check.passed] == ["employee_days"]
+    assert [check.name for check in blocking_failures(checks)] == ["employee_days"]
 
 
 def test_only_blocking_failures_stop_an_enforcing_run(store):

@@ -52,7 +52,7 @@ def planner_scopes(spark, cities):
 def test_reports_keep_awkward_scope_values_apart(spark, store, profiles):
     listed = [*AWKWARD_CITIES[:-1], "Nowhere"]
     reports = RoleReports(store, day(0))
-    reports.publish(profiles, planner_scopes(spark, listed))
+    reports.publish(profiles, planner_scopes(spark, listed), preview_rows=3)
 
     sizes = dict(profiles.groupBy("city").count().collect())
     index = reports.index().where(F.col("role") == SPACE_PLANNER.name).collect()
@@ -62,7 +62,7 @@ def test_reports_keep_awkward_scope_values_apart(spark, store, profiles):
     assert dict(reports.headlines(SPACE_PLANNER, "a/b=c").collect())["units"] == sizes["a/b=c"]
 
     best = sorted(row.recoverable_workstations for row in reports.read(EXECUTIVE).collect())[::-1]
-    preview = reports.preview(EXECUTIVE, rows=3).collect()
+    preview = reports.preview(EXECUTIVE).collect()
     assert [row.recoverable_workstations for row in preview] == best[:3]
     for role in (EXECUTIVE, SPACE_PLANNER):
         files = data_files(store.path(f"reports/report_date={day(0)}/rows/role={role.name}"))

@@ -104,7 +104,8 @@ def test_interval_matches_plain_resampling(spark, monkeypatch, pairs_per_block):
 
 def test_each_scope_is_resampled_by_itself(spark):
     rows = [("Alder", 1, 4), ("Birch", 0, 0), ("Cedar", 0, 10), ("Cedar", 10, 10)]
-    intervals = bootstrap.scoped_recovery_intervals(literal_frame(spark, rows, UNIT_SCHEMA), ("city",))
+    units = literal_frame(spark, rows, UNIT_SCHEMA)
+    intervals = bootstrap.scoped_recovery_intervals(units, ("city",))
     assert sorted(row[1:] for row in intervals.collect()) == [
         ("Alder", 1, 0.25, 0.25, 0.25),
         ("Birch", 1, 0.0, 0.0, 0.0),
@@ -113,4 +114,5 @@ def test_each_scope_is_resampled_by_itself(spark):
 
 
 def test_interval_without_units_is_all_zeros(spark):
-    assert bootstrap.recovery_interval(literal_frame(spark, [], UNIT_SCHEMA)).first() == (0, 0, 0, 0)
+    no_units = literal_frame(spark, [], UNIT_SCHEMA)
+    assert bootstrap.recovery_interval(no_units).first() == (0, 0, 0, 0)
