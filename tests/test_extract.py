@@ -60,6 +60,18 @@ def test_a_stopped_backfill_is_finished_by_the_next(store, days):
         assert pq.ParquetFile(file).read()["emp_id"].to_pylist() == ["ann", "bo", "cy"]
 
 
+def test_a_very_large_date_is_cut_into_files_that_follow_one_another(
+    store, days, monkeypatch, configure
+):
+    monkeypatch.setattr("deskledger.jobs.extract.MAX_ROWS_IN_ONE_TASK", 1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    extract = DailyExtract(store)
+    extract.rewrite(days, [day(0)])
+    extract.upsert(extract.read().where("emp_id = 'bo'"))
+    files = [pq.ParquetFile(file).read() for file in sorted(files_of(extract))]
+    assert [file["emp_id"].to_pylist() for file in files] == [["ann"], ["bo"], ["cy"]]
+
+
 def test_a_change_to_any_value_makes_its_date_due(extract, days):
     one_row = (F.col("emp_id") == "bo") & (F.col("local_date") == day(3))
     changed = days.withColumn("dept_l3", F.when(one_row, "Moved").otherwise(F.col("dept_l3")))
