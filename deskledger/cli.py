@@ -16,10 +16,11 @@ from deskledger.jobs.freshness import refresh_if_stale
 from deskledger.jobs.refresh import STAGES, run_refresh
 from deskledger.jobs.warehouse import Warehouse
 from deskledger.plans.estate import Estate
+from deskledger.quality.checks import CheckFailedError
 from deskledger.queries.catalogue import QUERIES
 from deskledger.runtime import build_session
 from deskledger.settings import Settings
-from deskledger.sources.readers import Sources
+from deskledger.sources.readers import MissingSourceError, Sources
 from deskledger.sources.store import Store
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
 from deskledger.streaming.bookings import LiveUnusedBookings
@@ -117,4 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deskledger").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (MissingSourceError, CheckFailedError) as error:
+        raise SystemExit(f"deskledger: {error}") from error

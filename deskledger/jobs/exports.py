@@ -47,7 +47,7 @@ _SUMMARY_SECTIONS = ["label", "cause", "city", "total"]
 
 
 def _write_document(store: Store, name: str, one_row: DataFrame) -> None:
-    one_row.coalesce(1).write.mode("overwrite").json(store.path(name))
+    one_row.write.mode("overwrite").json(store.path(name))
 
 
 def _read_document(store: Store, name: str, schema: str) -> DataFrame:
@@ -56,6 +56,7 @@ def _read_document(store: Store, name: str, schema: str) -> DataFrame:
 
 def export_city_recovery(store: Store, units: DataFrame) -> DataFrame:
     """Publish each city's recoverable desks and their value, most desks first."""
+    # Only the finished totals, one row per city, go through the single task.
     cities = sizing.recovery_by_city(units).repartition(1)
     cities = cities.sortWithinPartitions(F.desc("recoverable_workstations"), "city")
     cities.write.mode("overwrite").options(**_CSV_DIALECT).csv(store.path(CITY_RECOVERY))

@@ -153,7 +153,7 @@ def run_refresh(
             try:
                 figures = getattr(stages, stage)()
             except Exception as error:
-                journal.record(stage, f"failed: {error}")
+                journal.record(stage, f"failed: {type(error).__name__}")
                 raise
             journal.record(stage, "completed", figures)
         summary |= figures

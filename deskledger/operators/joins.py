@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
+def row_bytes(*columns: str) -> Column:
+    """A generous size for one row of a lookup table. Sum it to get ``table_bytes``."""
+    return F.octet_length(F.concat_ws("", *columns)) + 8 * (len(columns) + 1)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from deskledger.functions.dates import hour_start, iso_year_week, week_start
 from deskledger.sources.schemas import FLOOR
 
-# 2^14 buckets give a standard error below 1% and take at most 16 kB per sketch.
-SKETCH_BITS = 14
+# Keeping the 2^13 lowest hashes gives a standard error near 1%, and exact counts below that many.
+SKETCH_BITS = 13
 QUANTILE_ACCURACY = 1000
 
 
@@ -81,15 +81,16 @@ def floor_peak_occupancy(visits: DataFrame, floors: DataFrame) -> DataFrame:
 def approx_distinct_badges(local_taps: DataFrame) -> DataFrame:
     """Different badges per workplace, city and region, by ISO week and over the whole input.
 
-    Each tap enters one HyperLogLog sketch, that of its workplace and week. The other five figures
-    it counts towards come from merging sketches.
+    Each tap enters one theta sketch, that of its workplace and week, and all six figures it counts
+    towards come from merging sketches. A merged sketch depends only on the set of badges, so
+    neither repeats nor row order move an estimate.
     """
     sketches = (
         local_taps.where("emp_id is not null")
         .groupBy("workplace_code", "city", "region", week_start("local_date").alias("monday"))
         .agg(
             F.count("*").alias("taps"),
-            F.hll_sketch_agg(F.xxhash64("emp_id"), SKETCH_BITS).alias("sketch"),
+            F.theta_sketch_agg(F.xxhash64("emp_id"), SKETCH_BITS).alias("sketch"),
         )
     )
     scopes = "stack(3, 'workplace_code', workplace_code, 'city', city, 'region', region)"
@@ -99,7 +100,7 @@ def approx_distinct_badges(local_taps: DataFrame) -> DataFrame:
         .groupBy("scope_column", "scope_value", "period")
         .agg(
             F.sum("taps").alias("taps"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("badges"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("badges"),
         )
     )
 

@@ -13,6 +13,8 @@ from deskledger.operators.sizing import DESK_COUNTS
 from deskledger.period import Period
 from deskledger.sources.schemas import FLOOR, UNIT
 
+STALE_DECLINE = 0.10
+
 
 def resize_candidates(units: DataFrame, min_desks: int = 3) -> DataFrame:
     """Per city, all units that can give up at least ``min_desks``, largest first."""
@@ -21,10 +23,8 @@ def resize_candidates(units: DataFrame, min_desks: int = 3) -> DataFrame:
     return rank_within(worthwhile, "city", [F.desc("recoverable_workstations"), *UNIT])
 
 
-def stale_allocations(
-    unit_days: DataFrame, units: DataFrame, period: Period, min_decline: float = 0.10
-) -> DataFrame:
-    """Units whose headcount fell by ``min_decline`` or more over the period."""
+def headcount_change(unit_days: DataFrame, period: Period) -> DataFrame:
+    """Each unit's headcount on the period's first and last date, and the share of it that went."""
     first, last = period.bounds()
     day, headcount = F.col("local_date"), F.col("headcount")
     return (
@@ -35,9 +35,61 @@ def stale_allocations(
             F.max(F.when(day == last, headcount)).alias("last_headcount"),
         )
         .withColumn("decline", ratio(F.expr("first_headcount - last_headcount"), "first_headcount"))
-        .where(F.col("decline") >= min_decline)
         .select(*UNIT, "first_headcount", "last_headcount", "decline", "allocated_workstations")
-        .join(units.select(*UNIT, "recoverable_workstations", "monthly_saving"), UNIT, "left")
+    )
+
+
+def stale_allocations(
+    headcounts: DataFrame, units: DataFrame, min_decline: float = STALE_DECLINE
+) -> DataFrame:
+    """Units whose headcount fell by ``min_decline`` or more, with what they could hand back."""
+    shrunken = headcounts.where(F.col("decline") >= min_decline)
+    return shrunken.join(
+        units.select(*UNIT, "recoverable_workstations", "monthly_saving"), UNIT, "left"
+    )
+
+
+def attribute_excess_desks(
+    headcounts: DataFrame, units: DataFrame, min_decline: float = STALE_DECLINE
+) -> DataFrame:
+    """Divide each unit's recoverable desks among three causes, which call for different remedies.
+
+    First come the desks of people that a shrinking team lost (O7), then desks beyond one per
+    person (O6). The rest belong to people who are never all in at once (O5).
+    """
+    desks_of_leavers = F.expr("first_headcount - last_headcount")
+    stale = F.when(F.col("decline") >= min_decline, desks_of_leavers).otherwise(0)
+    ownerless = "greatest(allocated_workstations - stale_desks - last_headcount, 0)"
+    return (
+        units.where("recoverable_workstations > 0")
+        .join(headcounts.drop("allocated_workstations"), UNIT)
+        .withColumn("stale_desks", F.least(stale, "recoverable_workstations"))
+        .selectExpr("*", "recoverable_workstations - stale_desks as unexplained")
+        .selectExpr(
+            *UNIT,
+            "city",
+            "recoverable_workstations",
+            "stale_desks",
+            f"least({ownerless}, unexplained) as oversupplied_desks",
+            f"greatest(unexplained - {ownerless}, 0) as off_schedule_desks",
+        )
+    )
+
+
+def regional_peer_benchmark(demand: DataFrame) -> DataFrame:
+    """Each workplace's share of desk-days in use, beside that of the rest of its region."""
+    workplaces = demand.groupBy("region", "workplace_code").agg(
+        F.expr("sum(allocated_workstations * eligible_days) as desk_days_held"),
+        F.expr("sum(bigint(rint(mean_demand * eligible_days))) as desk_days_used"),
+    )
+    regions = workplaces.groupBy("region").agg(
+        F.sum("desk_days_held").alias("region_held"), F.sum("desk_days_used").alias("region_used")
+    )
+    peers = ratio(F.expr("region_used - desk_days_used"), F.expr("region_held - desk_days_held"))
+    return lookup(workplaces, regions, ["region"]).select(
+        *workplaces.columns,
+        ratio("desk_days_used", "desk_days_held").alias("utilisation"),
+        peers.alias("peer_utilisation"),
     )
 
 

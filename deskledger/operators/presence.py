@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.functions.dates import hours_between
-from deskledger.operators.joins import lookup
+from deskledger.functions.numbers import total
+from deskledger.operators.joins import lookup, row_bytes
 from deskledger.period import Period
 from deskledger.runtime import materialize
 from deskledger.sources.schemas import EMPLOYEE_DAY
@@ -71,12 +72,9 @@ def summarise_badge_days(local_taps: DataFrame, arrivals: bool = True) -> BadgeD
     """Reduce the taps. Leaving out the place of arrival spares a sort of all of them."""
     first_entry = F.expr(f"min(if({IS_ENTRY}, tap_ts_local, null)) as first_entry_ts")
     rows = materialize(local_taps.groupBy(EMPLOYEE_DAY).agg(first_entry, *_tap_summary(arrivals)))
-    first, last, carried_bytes = rows.selectExpr(
-        "min(local_date)",
-        "max(local_date)",
-        f"coalesce(sum(octet_length(emp_id) + 40) filter (where {_OPENS_WITH_EXIT}), 0)",
-    ).first()
-    return BadgeDays(rows.where("emp_id is not null"), Period(first, last), carried_bytes)
+    carried = F.when(F.expr(_OPENS_WITH_EXIT), row_bytes(*EMPLOYEE_DAY, "first_tap_ts"))
+    first, last, size = rows.agg(F.min("local_date"), F.max("local_date"), total(carried)).first()
+    return BadgeDays(rows.where("emp_id is not null"), Period(first, last), size)
 
 
 def business_dates(local_taps: DataFrame, days: BadgeDays) -> DataFrame:

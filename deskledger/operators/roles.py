@@ -13,20 +13,12 @@ from deskledger.functions.literals import literal_frame
 from deskledger.functions.numbers import money_total, ratio, round_even, total
 from deskledger.operators.ranking import rank_within
 from deskledger.operators.sizing import DESK_COUNTS, recovery_by
-from deskledger.sources.schemas import DEPARTMENTS, FLOOR, UNIT
+from deskledger.sources.schemas import UNIT, TableSpec
 from deskledger.taxonomy import AVOIDABLE_COUNTS
 
 WHOLE_ESTATE = "all"
 NO_SCOPE_GIVEN = "(none)"
 
-# The columns of the views that are not whole numbers.
-_COLUMN_TYPES = {
-    **dict.fromkeys([*DEPARTMENTS, "workplace_code", "city", "region"], "string"),
-    **dict.fromkeys(["has_sufficient_evidence", "is_undersized"], "boolean"),
-    **dict.fromkeys(["monthly_saving", "percentile_demand", "mean_demand"], "double"),
-    **dict.fromkeys(["recovery_rate", "planned_share", "optimizable_share"], "double"),
-}
-
 
 class ScopeError(PermissionError):
     """A request whose scope cannot be enforced. Nothing is served."""
@@ -38,18 +30,18 @@ class Role:
 
     Attributes:
         scope_column: the column that limits a reader to their own rows; ``None`` for no limit.
-        columns: the only columns the role may see, in the order of its view.
+        ddl: the only columns the role may see, with their types, in the order of its view.
         headline: the figures at the top of its report.
     """
 
     name: str
     scope_column: str | None
-    columns: tuple[str, ...]
+    ddl: str
     headline: tuple[str, ...]
 
     @property
-    def ddl(self) -> str:
-        return ", ".join(f"{name} {_COLUMN_TYPES.get(name, 'bigint')}" for name in self.columns)
+    def columns(self) -> tuple[str, ...]:
+        return tuple(TableSpec(self.ddl).types)
 
     def scope(self) -> Column:
         """The scope value that a row of this role's view belongs to."""
@@ -78,40 +70,40 @@ class Role:
         return own_rows.select(visible)
 
 
-_MONEY = (*DESK_COUNTS, "monthly_saving", "recovery_rate")
-
-EXECUTIVE = Role("executive", None, ("city", "region", *_MONEY), _MONEY)
+# The access policy: each role's scope column, the columns it may see, and its headline figures.
+EXECUTIVE = Role(
+    "executive",
+    scope_column=None,
+    ddl="city string, region string, allocated_workstations bigint, required_workstations bigint, "
+    "recoverable_workstations bigint, monthly_saving double, recovery_rate double",
+    headline=(*DESK_COUNTS, "monthly_saving", "recovery_rate"),
+)
 REGIONAL_LEAD = Role(
     "regional_lead",
-    "region",
-    ("city", "region", "workplace_code", *_MONEY, "planned_share", "optimizable_share"),
-    _MONEY,
+    scope_column="region",
+    ddl="city string, region string, workplace_code string, allocated_workstations bigint, "
+    "required_workstations bigint, recoverable_workstations bigint, monthly_saving double, "
+    "recovery_rate double, planned_share double, optimizable_share double",
+    headline=(*DESK_COUNTS, "monthly_saving", "recovery_rate"),
 )
 DEPARTMENT_LEAD = Role(
     "department_lead",
-    "dept_l1",
-    (*DEPARTMENTS, *FLOOR, "headcount", *DESK_COUNTS, *AVOIDABLE_COUNTS, "recovery_rate"),
-    ("units", "o1_no_show", "o2_unreported", "o4_booked_not_used"),
+    scope_column="dept_l1",
+    ddl="dept_l1 string, dept_l2 string, dept_l3 string, dept_l4 string, workplace_code string, "
+    "floor bigint, headcount bigint, allocated_workstations bigint, required_workstations bigint, "
+    "recoverable_workstations bigint, o1_no_show bigint, o2_unreported bigint, o3_partial bigint, "
+    "o4_booked_not_used bigint, recovery_rate double",
+    headline=("units", "o1_no_show", "o2_unreported", "o4_booked_not_used"),
 )
 SPACE_PLANNER = Role(
     "space_planner",
-    "city",
-    (
-        *UNIT,
-        "city",
-        "region",
-        "headcount",
-        *DESK_COUNTS,
-        "percentile_demand",
-        "peak_demand",
-        "mean_demand",
-        "weeks_observed",
-        "has_sufficient_evidence",
-        "is_undersized",
-        "monthly_saving",
-        "recovery_rate",
-    ),
-    ("units", "units_to_resize", "undersized_units", "recoverable_workstations"),
+    scope_column="city",
+    ddl="dept_l4 string, workplace_code string, floor bigint, city string, region string, "
+    "headcount bigint, allocated_workstations bigint, required_workstations bigint, "
+    "recoverable_workstations bigint, percentile_demand double, peak_demand bigint, "
+    "mean_demand double, weeks_observed bigint, has_sufficient_evidence boolean, "
+    "is_undersized boolean, monthly_saving double, recovery_rate double",
+    headline=("units", "units_to_resize", "undersized_units", "recoverable_workstations"),
 )
 ROLES = (EXECUTIVE, REGIONAL_LEAD, DEPARTMENT_LEAD, SPACE_PLANNER)
 
@@ -204,20 +196,25 @@ def all_headlines(profiles: DataFrame, scopes: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, per_role)
 
 
+def _granted_columns(role: Role, dataset: DataFrame, has_scope_value: bool) -> list[str] | None:
+    try:
+        return role.authorize(dataset, has_scope_value)
+    except ScopeError:
+        return None
+
+
 def access_matrix(datasets: Mapping[str, DataFrame], scopes: DataFrame) -> DataFrame:
     """What every role would be served from each dataset, with each scope value and with none."""
     decisions, rows_in_scope = [], []
     for role in ROLES:
         for name, dataset in datasets.items():
-            for has_value in (False, True):
-                try:
-                    visible = ",".join(role.authorize(dataset, has_value))
-                except ScopeError:
-                    visible = None
-                decisions.append((role.name, has_value, name, visible))
+            visible = _granted_columns(role, dataset, True)
+            decisions.append((role.name, True, name, visible))
+            decisions.append((role.name, False, name, _granted_columns(role, dataset, False)))
             if visible is not None:
                 scope = role.scope() if role.scope_column else F.lit(NO_SCOPE_GIVEN)
-                rows_in_scope.append(dataset.select(F.lit(role.name), F.lit(name), scope))
+                served = dataset.select(visible)
+                rows_in_scope.append(served.select(F.lit(role.name), F.lit(name), scope))
 
     spark, request = scopes.sparkSession, ["role", "dataset", "scope_value"]
     unscoped = literal_frame(
@@ -226,7 +223,7 @@ def access_matrix(datasets: Mapping[str, DataFrame], scopes: DataFrame) -> DataF
         "role string, scope_value string, has_value boolean",
     )
     decided = literal_frame(
-        spark, decisions, "role string, has_value boolean, dataset string, visible_columns string"
+        spark, decisions, "role string, has_value boolean, dataset string, visible array<string>"
     )
     counts = reduce(DataFrame.union, rows_in_scope).toDF(*request).groupBy(request).count()
     return (
@@ -235,9 +232,9 @@ def access_matrix(datasets: Mapping[str, DataFrame], scopes: DataFrame) -> DataF
         .join(counts, request, "left")
         .selectExpr(
             *request,
-            "visible_columns is not null as granted",
-            "if(visible_columns is not null, coalesce(count, 0), null) as row_count",
-            "visible_columns",
+            "visible is not null as granted",
+            "if(visible is not null, coalesce(count, 0), null) as row_count",
+            "array_join(visible, ',') as visible_columns",
         )
     )
 

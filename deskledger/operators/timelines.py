@@ -4,6 +4,9 @@ The employee-by-date panel is the largest dataset here, so it is never joined or
 of evidence is folded into a set of dates, or a map from date to value, that holds at most one entry
 per calendar day. Joins and shuffles move these compact rows, and :func:`employee_days` unfolds the
 panel inside the task that consumes it.
+
+Spark takes a collected array for a single element when it estimates sizes, so the joins here carry
+a ``merge`` hint that keeps it from broadcasting a side that grows with the roster.
 """
 
 from __future__ import annotations

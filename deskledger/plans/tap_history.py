@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from deskledger.operators import presence
 from deskledger.operators.local_time import localize, utc_offsets
 from deskledger.period import Period
-from deskledger.runtime import materialize, spread
+from deskledger.runtime import core_count, materialize
 from deskledger.sources.readers import Sources
 
+FEW_SPLITS = 3
+
 
 class TapHistory:
     """Local times, business days and visits of a table of raw taps.
@@ -33,17 +35,25 @@ class TapHistory:
         return cls.of(Sources.open(spark, data_dir), arrivals)
 
     @cached_property
-    def _offsets(self) -> DataFrame:
-        return materialize(utc_offsets(self.floors, Period.spanning(self.taps, "tap_ts_utc")))
+    def local_taps(self) -> DataFrame:
+        offsets = materialize(utc_offsets(self.floors, Period.spanning(self.taps, "tap_ts_utc")))
+        return localize(self.taps, self.floors, offsets)
 
     @cached_property
-    def _badge_days(self) -> presence.BadgeDays:
-        local_taps = localize(spread(self.taps, "local_date"), self.floors, self._offsets)
-        return presence.summarise_badge_days(local_taps, self._arrivals)
+    def _taps_to_reread(self) -> DataFrame:
+        """The local taps, for the two passes that business days take.
+
+        A large table is simply scanned twice. A small one would leave most cores idle both times,
+        so it is read once and shared out.
+        """
+        if self.taps.rdd.getNumPartitions() > FEW_SPLITS:
+            return self.local_taps
+        shared_out = self.taps.repartition(core_count(self.taps.sparkSession), "local_date")
+        return materialize(localize(shared_out, self.floors))
 
     @cached_property
-    def local_taps(self) -> DataFrame:
-        return localize(self.taps, self.floors, self._offsets)
+    def _badge_days(self) -> presence.BadgeDays:
+        return presence.summarise_badge_days(self._taps_to_reread, self._arrivals)
 
     @property
     def period(self) -> Period:
@@ -52,8 +62,8 @@ class TapHistory:
 
     @cached_property
     def dated_taps(self) -> DataFrame:
-        return presence.business_dates(self.local_taps, self._badge_days)
+        return presence.business_dates(self._taps_to_reread, self._badge_days)
 
     @cached_property
     def visits(self) -> DataFrame:
-        return presence.daily_presence(self.local_taps, self._badge_days)
+        return presence.daily_presence(self._taps_to_reread, self._badge_days)

@@ -144,7 +144,20 @@ def resize_candidates(spark: SparkSession, data_dir: str, min_desks: int = 3) ->
 def stale_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units whose headcount fell by a tenth or more while their desks stayed."""
     estate = Estate.open(spark, data_dir)
-    return planning.stale_allocations(estate.desk_use, estate.units, estate.period)
+    headcounts = planning.headcount_change(estate.desk_use, estate.period)
+    return planning.stale_allocations(headcounts, estate.units)
+
+
+def attribute_excess_desks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's recoverable desks split into stale, oversupplied and off-schedule ones."""
+    estate = Estate.open(spark, data_dir)
+    headcounts = planning.headcount_change(estate.desk_use, estate.period)
+    return planning.attribute_excess_desks(headcounts, estate.units)
+
+
+def regional_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fully each workplace uses its desks, compared with the others in its region."""
+    return planning.regional_peer_benchmark(Estate.open(spark, data_dir).demand)
 
 
 def _needs(estate: Estate) -> DataFrame:

@@ -66,15 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(rows: DataFrame) -> int:
-    """The partitions of a scan or checkpoint, but no fewer than there are cores."""
-    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan of very few splits among all cores. A larger scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() < cores else rows
+def task_count(rows: DataFrame) -> int:
+    """The partitions of a scan or checkpoint, but no fewer than there are cores."""
+    return max(rows.rdd.getNumPartitions(), core_count(rows.sparkSession))
 
 
 def concurrently(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from deskledger.functions.literals import literal_frame
 from deskledger.runtime import scratch_dir
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Store:
@@ -22,7 +25,9 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
         """A new, empty store under ``spark.checkpoint.dir``."""
-        return cls(spark, scratch_dir(spark, purpose))
+        root = scratch_dir(spark, purpose)
+        logger.info("writing to %s", root)
+        return cls(spark, root)
 
     def path(self, table: str) -> str:
         if not table.strip("/"):

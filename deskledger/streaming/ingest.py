@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.operators.joins import lookup
+from deskledger.functions.numbers import total
+from deskledger.operators.joins import lookup, row_bytes
 from deskledger.operators.local_time import localize, on_unknown_floors
 from deskledger.quality.values import is_invalid
 from deskledger.runtime import concurrently, materialize
@@ -70,17 +71,16 @@ class TapIngest(StreamJob):
         dates = [row.local_date for row in taps.select("local_date").distinct().collect()]
         could_match = F.col("local_date").isin(dates) & (F.col("batch") < batch_id)
         earlier = self.accepted().where(could_match)
-        contested = (
+        contested = materialize(
             taps.select(*_TAP, "copy")
             .union(earlier.selectExpr(*_TAP, "-1L"))
             .groupBy(_TAP)
             .agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        return materialize(
-            lookup(taps, contested, _TAP, "left").selectExpr(
-                *local_taps.columns, "(copy > first_copy) is true as is_repeat"
-            )
+        (size,) = contested.agg(total(row_bytes(*contested.columns))).first()
+        return lookup(taps, contested, _TAP, "left", size).selectExpr(
+            *local_taps.columns, "(copy > first_copy) is true as is_repeat"
         )
 
     def current(self) -> DataFrame:

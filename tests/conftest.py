@@ -55,3 +55,11 @@ def configure(spark: SparkSession) -> Iterator:
     yield set_value
     for key, value in previous.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch, configure) -> None:
+    """Make small input take the paths meant for large input: scan again, and broadcast nothing."""
+    monkeypatch.setattr("deskledger.plans.tap_history.FEW_SPLITS", 0)
+    monkeypatch.setattr("deskledger.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

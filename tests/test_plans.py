@@ -31,8 +31,21 @@ def after_unfolding(plan):
     return head
 
 
-def test_the_panel_is_labelled_without_being_shuffled(estate, plan_of, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def shuffles_of_raw_taps(plan):
+    """The exchanges on the way from the scan of the taps up to their first aggregation."""
+    *above, scan = plan.partition("FileScan parquet [emp_id")[0].split("\n")
+    depth = len(scan)
+    for line in reversed(above):
+        operator = line.lstrip(" :+-")
+        if len(line) - len(operator) < depth:
+            depth = len(line) - len(operator)
+            if "Aggregate" in operator:
+                return
+            if operator.startswith("Exchange"):
+                yield operator
+
+
+def test_the_panel_is_labelled_without_being_shuffled(estate, plan_of, as_if_huge):
     plan = after_unfolding(plan_of(estate.labelled_days))
     assert "Exchange" not in plan and plan.count("Window [") == 1
 
@@ -52,13 +65,11 @@ def test_the_core_runs_no_python_and_no_nested_loop(estate, plan_of):
         assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(rows))
 
 
-def test_raw_taps_are_never_gathered_by_badge(spark, data_dir, plan_of, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+def test_raw_taps_are_never_gathered_by_badge(spark, data_dir, plan_of, as_if_huge):
     history = TapHistory.open(spark, data_dir)
     for rows in (history.dated_taps, history.visits):
-        above_the_taps = plan_of(rows).partition("FileScan parquet [emp_id")[0]
-        keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", above_the_taps)[-1]
-        assert "local_date" in keys
+        by_badge = [line for line in shuffles_of_raw_taps(plan_of(rows)) if "emp_id" in line]
+        assert by_badge and all("local_date" in line for line in by_badge)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, capsys):

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from deskledger import Period, TapHistory
-from deskledger.operators import joins
 from deskledger.operators.local_time import localize, utc_offsets
+from deskledger.operators.occupancy import approx_distinct_badges
 from deskledger.queries import taps as queries
 from deskledger.queries.duckdb_sql import statement
 from tests.builders import ZONED_FLOORS, at, day, erratic_taps, floor, frame, tap
@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows
 
 def history(spark, taps, floors=None):
     floors = frame(spark, "estate_floor", floors or [floor(), floor(floor=2)])
-    return TapHistory(frame(spark, "badge_taps", taps), floors)
+    return TapHistory(frame(spark, "badge_taps", taps).coalesce(1), floors)
 
 
 def walk_through(taps):
@@ -46,12 +46,11 @@ def walk_through(taps):
     return dated, visits
 
 
-@pytest.mark.parametrize(("seed", "may_broadcast"), [(1, True), (2, False)])
-def test_visits_equal_a_tap_by_tap_walk(spark, monkeypatch, configure, seed, may_broadcast):
+@pytest.mark.parametrize(("seed", "is_huge"), [(1, False), (2, True)])
+def test_visits_equal_a_tap_by_tap_walk(spark, request, configure, seed, is_huge):
     configure("spark.sql.session.timeZone", "America/Santiago")
-    if not may_broadcast:
-        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
     taps = erratic_taps(seed)
     found = history(spark, taps, ZONED_FLOORS)
     dated, visits = walk_through(taps)
@@ -128,6 +127,20 @@ def test_badge_estimates_are_close_to_exact_counts(spark, data_dir, duck):
         assert abs(estimates[tuple(key)].badges - badges) <= max(0.05 * badges, 2)
 
 
+def test_large_badge_estimates_ignore_repeats_and_row_order(spark):
+    taps = spark.range(90_000).selectExpr(
+        "string(id) as emp_id",
+        "string(id % 3) as workplace_code",
+        "'Alder' as city",
+        "'EMEA' as region",
+        "date '2025-06-02' + int(id % 14) as local_date",
+    )
+    once = approx_distinct_badges(taps)
+    assert all(row.badges == pytest.approx(row.taps, rel=0.05) for row in once.collect())
+    twice = approx_distinct_badges(taps.union(taps).repartition(3))
+    assert_same_rows(twice.drop("taps"), once.drop("taps"))
+
+
 def test_dwell_quantiles_are_within_one_percent_in_rank(spark, data_dir, duck):
     exact = duck.sql(
         f"""
