@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 from deskledger.jobs.extract import DailyExtract
 from deskledger.jobs.freshness import refresh_if_stale
 from deskledger.jobs.refresh import STAGES, run_refresh
+from deskledger.jobs.restate import merge_tap_batch, start_extract
 from deskledger.jobs.warehouse import Warehouse
 from deskledger.plans.estate import Estate
 from deskledger.quality.checks import CheckFailedError
 from deskledger.queries.catalogue import QUERIES
 from deskledger.runtime import build_session
 from deskledger.settings import Settings
-from deskledger.sources.readers import MissingSourceError, Sources
+from deskledger.sources.readers import MissingSourceError, Sources, read_source
 from deskledger.sources.store import Store
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
 from deskledger.streaming.bookings import LiveUnusedBookings
@@ -58,6 +59,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"dates written: {len(written)}")
 
 
+def _merge_taps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the daily extract current with batches of taps. Batch 0 is the history so far."""
+    store, sources = Store(spark, args.output), Sources.open(spark, args.input)
+    taps = read_source(spark, args.delivery, "badge_taps")
+    if args.batch == 0:
+        start_extract(store, sources.replacing(badge_taps=taps), args.settings)
+    else:
+        restated = merge_tap_batch(store, sources, taps, args.batch, args.settings)
+        restated.groupBy("change").count().show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job: continuously with --every, else until it has caught up."""
     store = Store(spark, Store(spark, args.output).path(f"live/{args.job}"))
@@ -101,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh).add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     command("poll", _poll).add_argument("--as-of", type=date.fromisoformat, default=date.today())
     command("backfill", _backfill).add_argument("--dates", type=date.fromisoformat, nargs="+")
+    merge = command("merge-taps", _merge_taps)
+    merge.add_argument("--delivery", required=True, help="folder with this batch's badge_taps")
+    merge.add_argument("--batch", required=True, type=int, help="a number no other batch has")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--feed", required=True, help="folder with a subfolder per streamed source")

@@ -39,14 +39,16 @@ class RoleReports:
         self._folder = f"reports/report_date={report_date or 'undated'}"
 
     def publish(self, profiles: DataFrame, scopes: DataFrame, preview_rows: int = 60) -> None:
-        """Replace this date's reports. A row whose scope isn't in ``scopes`` goes into none."""
+        """Replace this date's reports.
+
+        A row whose scope isn't in ``scopes`` goes nowhere. A scope without rows gets empty files.
+        """
         profiles, scopes = materialize(profiles), materialize(scopes)
 
         def publish_role(role: Role) -> None:
-            view = roles.view(role, profiles)
-            is_listed = role.scope() == F.col("scope_value")
-            rows = _filed(view.join(roles.readers(role, scopes), is_listed, "semi"), role.scope())
-            self._write("rows", role, rows, role.order())
+            view, readers = roles.view(role, profiles), roles.readers(role, scopes)
+            rows = view.join(readers, role.scope() == F.col("scope_value"), "semi")
+            self._write("rows", role, _filed(rows, role.scope()), role.order())
 
             # Spark cuts each task's rows down to the preview's length before it shuffles them.
             position = F.row_number().over(Window.partitionBy("scope").orderBy(role.order()))
@@ -54,18 +56,26 @@ class RoleReports:
             previews = numbered.where(F.col("position") <= preview_rows).drop("position")
             self._write("previews", role, previews, role.order())
 
+            folders = readers.select(_folder_name(F.col("scope_value")).alias("scope"))
+            unused = folders.subtract(self._stored("previews", role).select("scope")).collect()
+            for part in ("rows", "previews"):
+                table = self._table(part, role)
+                self.store.empty_partitions(table, view, "scope", [row.scope for row in unused])
+
             headlines = roles.headlines(role, view, scopes).drop("role")
             self._write("headlines", role, _filed(headlines, F.col("scope_value")), ["metric"])
 
         concurrently(self.store.spark, publish_role, roles.ROLES)
 
+    def _table(self, part: str, role: Role) -> str:
+        return f"{self._folder}/{part}/role={role.name}"
+
     def _write(self, part: str, role: Role, rows: DataFrame, order: list[Column | str]) -> None:
         ordered = rows.sortWithinPartitions("scope", *order)
-        self.store.replace(f"{self._folder}/{part}/role={role.name}", ordered, ["scope"])
+        self.store.replace(self._table(part, role), ordered, ["scope"])
 
     def _stored(self, part: str, role: Role) -> DataFrame:
-        table = f"{self._folder}/{part}/role={role.name}"
-        return self.store.read(table, f"{role.ddl}, scope string")
+        return self.store.read(self._table(part, role), f"{role.ddl}, scope string")
 
     def _served(self, part: str, role: Role, scope_value: str | None) -> DataFrame:
         rows = self._stored(part, role)

@@ -56,7 +56,8 @@ def _expected_desks(days: DataFrame, is_ahead: Column) -> DataFrame:
 def forecast_unit_demand(estate: Estate) -> training.Learned:
     """Forecast the period's last seven dates from the earlier ones.
 
-    The baseline repeats each unit's latest earlier office day on the same weekday.
+    The baseline repeats each unit's latest earlier office day on the same weekday. To forecast a
+    week that is still to come, set a period that ends seven days after the last tap.
     """
     week_ahead = estate.period.tail(7)
     is_ahead = week_ahead.covers("local_date")

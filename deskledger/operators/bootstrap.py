@@ -8,6 +8,8 @@ kind as for one. A scope's pairs are dealt into blocks that are resampled in sep
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,7 +51,7 @@ def _resample_block(block: pd.DataFrame, replicates: int) -> pd.DataFrame:
 
 def _replicate_rates(pairs: DataFrame, replicates: int, seed: int) -> DataFrame:
     most_pairs = pairs.groupBy(SCOPE).count().agg(F.max("count")).first()[0] or 1
-    block_count = -(-most_pairs // PAIRS_PER_BLOCK)
+    block_count = math.ceil(most_pairs / PAIRS_PER_BLOCK)
     dealt = pairs.withColumn("block", F.pmod(F.xxhash64("recoverable", "allocated"), block_count))
     layouts = (
         dealt.groupBy(*SCOPE, "block")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,19 @@ def utc_offsets(floors: DataFrame, utc_dates: Period) -> DataFrame:
     )
 
 
-def localize(taps: DataFrame, floors: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+def localize(
+    taps: DataFrame,
+    floors: DataFrame,
+    offsets: DataFrame | None = None,
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = DataFrame.join,
+) -> DataFrame:
     """Add ``tap_ts_local`` and the tapped floor's city, region and country.
 
     ``local_date`` becomes the date on the site's clock, and the date that the feed filed the tap
     under is kept as ``filed_date``. Taps on floors missing from the register are dropped.
     ``offsets`` (see :func:`utc_offsets`) only saves time: taps it lacks are converted one by one.
     """
-    placed = taps.join(floors.select(*FLOOR, "timezone", "city", "region", "country"), FLOOR)
+    placed = join(taps, floors.select(*FLOOR, "timezone", "city", "region", "country"), FLOOR)
     local_time = F.expr("convert_timezone('UTC', timezone, tap_ts_utc)")
     if offsets is not None:
         placed = placed.selectExpr("*", "cast(tap_ts_utc as date) as utc_date")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.functions.numbers import round_even, total
+from deskledger.operators.joins import lookup
 from deskledger.runtime import materialize, task_count, task_function
 from deskledger.sources.schemas import FLOOR
 
@@ -21,62 +22,96 @@ FLOORS_PER_STACK = 64
 LOTS_PER_FLOOR = 509
 
 
-def _rehouse(lots: list, free: dict, team_share: dict) -> dict | None:
-    """Find every lot a floor with room, largest lot first; ``None`` if one doesn't fit.
+class _Stack:
+    """The floors of one stack and the lots on them, while the plan is being made."""
 
-    A lot goes where most of its team already sits, and otherwise where it fits most tightly.
-    """
-    free, destinations = dict(free), {}
-    for lot in sorted(lots, key=lambda lot: (-lot.desks_needed, lot.floor, lot.lot)):
+    def __init__(self, lots: pd.DataFrame, floors: pd.DataFrame) -> None:
+        self.built = dict(zip(floors["floor"], floors["delivered_workstations"], strict=True))
+        self.occupants = {floor: [] for floor in sorted(self.built)}
+        self.team_share = defaultdict(float)
+        for lot in lots.itertuples(index=False):
+            self.team_share[lot.floor, lot.lot] = lot.seat_share
+            if lot.units and lot.floor in self.built:
+                self.occupants[lot.floor].append(lot)
+
+    def load(self, floor: int) -> int:
+        return sum(lot.desks_needed for lot in self.occupants[floor])
+
+    def room(self, floor: int) -> int:
+        return self.built[floor] - self.load(floor)
+
+    def _largest_first(self, floor: int) -> list:
+        lots = self.occupants[floor]
+        return sorted(lots, key=lambda lot: (-lot.desks_needed, lot.floor, lot.lot))
+
+    def _best_floor(self, lot: tuple, room: dict[int, int]) -> int | None:
+        """Of the floors with room: one in use, then where its team sits, then the tightest fit."""
         options = [
-            (-team_share[floor, lot.lot], desks, floor)
-            for floor, desks in free.items()
+            (not self.occupants[floor], -self.team_share[floor, lot.lot], desks, floor)
+            for floor, desks in room.items()
             if desks >= lot.desks_needed
         ]
-        if not options:
-            return None
-        destinations[lot] = min(options)[-1]
-        free[destinations[lot]] -= lot.desks_needed
-    return destinations
+        return min(options)[-1] if options else None
+
+    def _move(self, lot: tuple, source: int, destination: int) -> None:
+        self.occupants[source].remove(lot)
+        self.occupants[destination].append(lot)
+        self.team_share[source, lot.lot] -= lot.seat_share
+        self.team_share[destination, lot.lot] += lot.seat_share
+
+    def relieve(self, floor: int) -> None:
+        """Move as little as possible off an overfull floor, for as long as anything fits."""
+        while (excess := -self.room(floor)) > 0:
+            room = {other: self.room(other) for other in self.occupants if other != floor}
+            limit = max(room.values(), default=0)
+            movable = [lot for lot in self._largest_first(floor) if 0 < lot.desks_needed <= limit]
+            if not movable:
+                return
+            sufficient = [lot for lot in movable if lot.desks_needed >= excess]
+            lot = sufficient[-1] if sufficient else movable[0]
+            self._move(lot, floor, self._best_floor(lot, room))
+
+    def try_to_empty(self, floor: int) -> None:
+        """Move everyone on a floor to the other floors in use, or no one if that can't be done."""
+        in_use = [other for other, lots in self.occupants.items() if lots and other != floor]
+        room, moves = {other: self.room(other) for other in in_use}, []
+        for lot in self._largest_first(floor):
+            destination = self._best_floor(lot, room)
+            if destination is None:
+                return
+            room[destination] -= lot.desks_needed
+            moves.append((lot, destination))
+        for lot, destination in moves:
+            self._move(lot, floor, destination)
 
 
 def _plan_stack(lots: pd.DataFrame, floors: pd.DataFrame) -> pd.DataFrame:
-    """Try to empty each floor in turn, starting where a moved desk saves the most rent."""
-    built = dict(zip(floors["floor"], floors["delivered_workstations"], strict=True))
-    rent = dict(zip(floors["floor"], floors["rent"], strict=True))
-    occupants, team_share = defaultdict(list), defaultdict(float)
-    for lot in lots.itertuples(index=False):
-        team_share[lot.floor, lot.lot] = lot.seat_share
-        if lot.units and lot.floor in built:
-            occupants[lot.floor].append(lot)
-
-    def load(floor: int) -> int:
-        return sum(lot.desks_needed for lot in occupants[floor])
-
-    for floor in sorted(occupants, key=lambda floor: (-rent[floor] / max(load(floor), 1), -floor)):
-        free = {other: built[other] - load(other) for other in occupants if other != floor}
-        destinations = _rehouse(occupants[floor], free, team_share)
-        if destinations is not None:
-            del occupants[floor]
-            for lot, destination in destinations.items():
-                occupants[destination].append(lot)
-                team_share[destination, lot.lot] += lot.seat_share
+    """Relieve overfull floors, then empty floors, starting where a moved desk saves most rent."""
+    stack = _Stack(lots, floors)
+    for floor in stack.occupants:
+        stack.relieve(floor)
+    rent_per_desk_moved = floors["rent"] / [max(stack.load(floor), 1) for floor in floors["floor"]]
+    for _, floor in sorted(zip(rent_per_desk_moved, floors["floor"], strict=True), reverse=True):
+        stack.try_to_empty(floor)
+
+    fits = {floor: stack.room(floor) >= 0 for floor in stack.occupants}
+    empty = {floor for floor, housed in stack.occupants.items() if not housed}
     return pd.DataFrame(
         [
-            (lot.workplace_code, lot.floor, lot.lot, floor)
-            for floor, housed in occupants.items()
+            (lot.workplace_code, lot.floor, lot.lot, floor, lot.floor in empty, fits[floor])
+            for floor, housed in stack.occupants.items()
             for lot in housed
-            if lot.floor != floor
         ],
-        columns=["workplace_code", "floor", "lot", "to_floor"],
+        columns=["workplace_code", "floor", "lot", "to_floor", "vacates_floor", "has_room"],
     )
 
 
 def restack_plan(needs: DataFrame, floors: DataFrame, seating: DataFrame) -> DataFrame:
     """Where each allocated unit sits after the restack.
 
-    A unit moves only if its whole floor is being emptied. It is never split, stays in its building,
-    and goes to an occupied floor that has room. Units on floors missing from the register stay.
+    A unit moves only to empty its floor (``vacates_floor``) or to relieve an overfull one. It is
+    never split, stays in its building, and goes to a floor with room. ``has_room`` is false where a
+    floor stays overfull, and null for floors missing from the register, whose units are left alone.
     """
     lot = F.pmod(F.xxhash64("dept_l4"), LOTS_PER_FLOOR).alias("lot")
     stack = F.floor(F.col("floor") / FLOORS_PER_STACK).alias("stack")
@@ -94,22 +129,25 @@ def restack_plan(needs: DataFrame, floors: DataFrame, seating: DataFrame) -> Dat
     floors = floors.select(*FLOOR, stack, "delivered_workstations", rent)
 
     keys, tasks = ["workplace_code", "stack"], task_count(needs)
-    moves = (
+    placed = (
         lots.repartition(tasks, *keys)
         .groupBy(keys)
         .cogroup(floors.repartition(tasks, *keys).groupBy(keys))
         .applyInPandas(
             task_function(_plan_stack),
-            "workplace_code string, floor bigint, lot bigint, to_floor bigint",
+            "workplace_code string, floor bigint, lot bigint, to_floor bigint, "
+            "vacates_floor boolean, has_room boolean",
         )
     )
-    return needs.join(moves, [*FLOOR, "lot"], "left").selectExpr(
+    return lookup(needs, placed, [*FLOOR, "lot"], "left").selectExpr(
         "dept_l4",
         "workplace_code",
         "floor as from_floor",
         "coalesce(to_floor, floor) as to_floor",
         "desks_needed",
-        "to_floor is not null as is_moved",
+        "(to_floor != floor) is true as is_moved",
+        "vacates_floor is true as vacates_floor",
+        "has_room",
     )
 
 

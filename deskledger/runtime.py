@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -71,8 +72,9 @@ def core_count(spark: SparkSession) -> int:
 
 
 def task_count(rows: DataFrame) -> int:
-    """The partitions of a scan or checkpoint, but no fewer than there are cores."""
-    return max(rows.rdd.getNumPartitions(), core_count(rows.sparkSession))
+    """The partitions of a scan or checkpoint, rounded up so that the last wave fills all cores."""
+    cores = core_count(rows.sparkSession)
+    return cores * max(math.ceil(rows.rdd.getNumPartitions() / cores), 1)
 
 
 def concurrently(
@@ -80,8 +82,8 @@ def concurrently(
 ) -> list[Result]:
     """Submit one Spark action per item side by side, so small tables don't wait for large ones.
 
-    The actions may share scans and checkpoints, but not column expressions: Spark evaluates
-    constant expressions while it plans, and some of them keep state that is not thread-safe.
+    The actions must not share a constant regular-expression or JSON column. Spark evaluates those
+    while it plans, and they keep state that is not thread-safe.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

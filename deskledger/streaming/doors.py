@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from deskledger.jobs.visits import VisitLedger
+from deskledger.operators.joins import salted_lookup
+from deskledger.operators.local_time import localize
 from deskledger.operators.occupancy import hourly_floor_traffic
 from deskledger.sources.incremental import KeyedTable
 from deskledger.sources.schemas import FLOOR
@@ -39,7 +41,8 @@ class LiveFloorTraffic(StreamJob):
         return KeyedTable(self.store, "floor_traffic", schema, [*FLOOR, "hour_start"], "hour_start")
 
     def stream(self) -> DataFrame:
-        return hourly_floor_traffic(super().stream())
+        taps, floors = self.read_feed("badge_taps"), self.sources["estate_floor"]
+        return hourly_floor_traffic(localize(taps, floors, join=salted_lookup))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._traffic.upsert(batch)

@@ -26,7 +26,7 @@ def office(spark):
 
 @pytest.fixture(scope="module")
 def days(office):
-    return materialize(office.labelled_days.select(*EXTRACT.types))
+    return materialize(office.labelled_days.select(*EXTRACT.types).sort(F.desc("emp_id")))
 
 
 @pytest.fixture
@@ -139,6 +139,11 @@ def test_a_merge_that_is_stopped_and_repeated_equals_a_rebuild(store, office, da
     assert files_of(extract) == before
 
 
+def test_taps_cannot_be_merged_without_the_history_behind_the_extract(extract, office):
+    with pytest.raises(FileNotFoundError, match="start with batch 0"):
+        restate.merge_tap_batch(extract.store, office.sources, office.sources["badge_taps"], 1)
+
+
 def test_restatements_are_the_difference_of_two_rebuilds(spark, data_dir):
     duck = duckdb_over(data_dir)
     duck.sql(f"create table new as {statement('label_employee_days')}")

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskledger import Estate
+from deskledger import Estate, Period, Settings
 from deskledger.functions.literals import literal_frame
 from deskledger.learning import absences, allocations, archetypes, bookings, forecast, training
 from deskledger.plans.estate import KnownVisits
+from deskledger.queries.duckdb_sql import statement
 from deskledger.sources.readers import read_truth
 from tests import builders as make
 from tests.comparison import assert_same_rows
@@ -66,16 +67,46 @@ def test_learned_requirement_is_about_as_good_as_the_rule(estate, desk_audits):
     assert_same_rows(again.predictions.drop(truth), learned.predictions.drop(truth))
 
 
-def test_forecast_beats_last_week_without_seeing_the_week_ahead(estate):
+def test_forecast_beats_last_week_without_seeing_the_week_ahead(estate, duck):
     learned = forecast.forecast_unit_demand(estate)
+    known = duck.sql(
+        f"""
+        select dept_l4, workplace_code, floor, local_date, desks_consumed,
+               lag(desks_consumed, 1, 0) over (
+                   partition by dept_l4, workplace_code, floor, isodow(local_date)
+                   order by local_date
+               ) as baseline_desks
+        from ({statement("unit_daily_demand")})
+        where is_demand_eligible_day
+        qualify local_date > date '{estate.period.last}' - 7"""
+    )
+    assert_same_rows(learned.predictions.drop("predicted_desks"), known)
     assert learned.quality.held_out_rows > 200
     assert learned.quality.score <= 0.9 * learned.quality.baseline_score
     blind = forecast.forecast_unit_demand(without_recent_visits(estate, 7)).predictions
     assert_same_rows(blind.drop("desks_consumed"), learned.predictions.drop("desks_consumed"))
 
 
-def test_booking_model_beats_lead_time_without_seeing_the_held_out_days(estate):
+def test_a_future_week_is_forecast_around_known_leave(spark):
+    tables = make.small_estate() | {"leave_requests": [make.leave("ann", 15, 15)]}
+    settings = Settings(period=Period(make.day(0), make.day(18)))
+    week = forecast.forecast_unit_demand(Estate(make.sources(spark, tables), settings)).predictions
+    desks = dict(week.select("local_date", "predicted_desks").collect())
+    assert [round(desks[make.day(offset)]) for offset in range(14, 19)] == [2, 1, 2, 2, 2]
+
+
+def test_booking_model_beats_lead_time_without_seeing_the_held_out_days(estate, duck):
     learned = bookings.predict_unused_bookings(estate)
+    known = duck.sql(
+        f"""
+        select distinct booking_id, b.emp_id, booking_date, p.emp_id is null as is_unused
+        from desk_bookings b
+        left join ({statement("daily_presence")}) p
+            on p.emp_id = b.emp_id and p.local_date = booking_date
+        where status = 'confirmed' and date '{estate.period.last}' - booking_date between 0 and 13
+        """
+    )
+    assert_same_rows(learned.predictions.drop("p_unused"), known)
     assert learned.quality.held_out_rows > 300
     assert learned.quality.score > learned.quality.baseline_score
     blind = bookings.predict_unused_bookings(without_recent_visits(estate, 14)).predictions

@@ -17,6 +17,8 @@ from tests import builders as make
 from tests.builders import at, day
 from tests.comparison import assert_same_rows
 
+NEEDS = "dept_l4 string, workplace_code string, floor bigint, desks_needed bigint"
+
 
 def test_ranking_across_tasks_equals_a_window(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -61,7 +63,7 @@ def test_restack_empties_a_floor_and_reunites_a_team(spark):
             ("Newts", "W1", 9, 1),
             ("Pikes", "W2", 1, 1),
         ],
-        "dept_l4 string, workplace_code string, floor bigint, desks_needed bigint",
+        NEEDS,
     )
     floors = make.frame(spark, "estate_floor", [make.floor(floor=level) for level in (1, 2, 3, 4)])
     seating = make.frame(spark, "team_seating", [make.seat(0.9), make.seat(0.1, floor=3)])
@@ -75,18 +77,42 @@ def test_restack_empties_a_floor_and_reunites_a_team(spark):
     ]
 
 
+def test_restack_relieves_an_overfull_floor_before_giving_one_up(spark):
+    rows = [
+        ("Otters", "W1", 1, 45),
+        ("Herons", "W1", 1, 8),
+        ("Voles", "W1", 1, 2),
+        ("Pikes", "W2", 1, 70),
+    ]
+    floors = [make.floor(), make.floor(floor=2), make.floor(workplace_code="W2")]
+    plan = restack.restack_plan(
+        literal_frame(spark, rows, NEEDS),
+        make.frame(spark, "estate_floor", floors),
+        make.frame(spark, "team_seating", []),
+    )
+    assert sorted(plan.select("dept_l4", "to_floor", "vacates_floor", "has_room").collect()) == [
+        ("Herons", 2, False, True),
+        ("Otters", 1, False, True),
+        ("Pikes", 1, False, False),
+        ("Voles", 1, False, True),
+    ]
+
+
 def test_restack_of_a_whole_estate_is_feasible(estate):
     allocations, floors = estate.sources["desk_allocation"], estate.sources["estate_floor"]
     needs = planning.desks_needed(allocations, estate.units)
     plan = restack.restack_plan(needs, floors, estate.sources["team_seating"]).collect()
     register = floors.collect()
     built = {(row.workplace_code, row.floor): row.delivered_workstations for row in register}
-    load = Counter()
+    load, load_before = Counter(), Counter()
     for unit in plan:
+        load_before[unit.workplace_code, unit.from_floor] += unit.desks_needed
         load[unit.workplace_code, unit.to_floor] += unit.desks_needed
     moves = [unit for unit in plan if unit.is_moved]
     assert len(plan) == allocations.count() and moves
     for unit in moves:
         destination = unit.workplace_code, unit.to_floor
         assert load[destination] <= built[destination]
-        assert (unit.workplace_code, unit.from_floor) not in load
+        source = unit.workplace_code, unit.from_floor
+        assert unit.vacates_floor == (source not in load)
+        assert unit.vacates_floor or load_before[source] > built[source]

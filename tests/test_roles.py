@@ -61,6 +61,9 @@ def test_reports_keep_awkward_scope_values_apart(spark, store, profiles):
     assert reports.read(SPACE_PLANNER, AWKWARD_CITIES[-1]).isEmpty()
     assert dict(reports.headlines(SPACE_PLANNER, "a/b=c").collect())["units"] == sizes["a/b=c"]
 
+    written = data_files(store.path(f"reports/report_date={day(0)}/rows/role=space_planner"))
+    assert len({file.parent for file in written}) == len(listed)
+
     best = sorted(row.recoverable_workstations for row in reports.read(EXECUTIVE).collect())[::-1]
     preview = reports.preview(EXECUTIVE).collect()
     assert [row.recoverable_workstations for row in preview] == best[:3]
