@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger import taxonomy
@@ -16,6 +16,8 @@ from deskledger.plans.estate import Estate
 from deskledger.runtime import materialize
 from deskledger.sources.schemas import EMPLOYEE_DAY
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 CAUSES = (taxonomy.NO_SHOW, taxonomy.RECURRING_NO_SHOW, taxonomy.SHIFTED_WEEK)
 
 
@@ -78,7 +80,7 @@ class Mixture(NamedTuple):
     chronic_rate: float = 0.8
     chronic_weight: float = 0.1
 
-    def log_odds(self, office_days, no_shows):
+    def log_odds(self, office_days: Counts, no_shows: Counts) -> Counts:
         """The evidence for "chronic", for NumPy arrays and Spark columns alike."""
         ordinary, chronic, weight = self
         prior = float(np.log(weight / (1 - weight)))

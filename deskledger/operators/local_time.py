@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from deskledger.period import Period
 from deskledger.sources.schemas import FLOOR
 
-# With about 600 zone names in existence, this keeps the offset table under half a million rows.
-OFFSET_TABLE_DAYS = 800
+# About 600 zone names exist, so the broadcast offset table can't pass 1.1 million narrow rows.
+OFFSET_TABLE_DAYS = 5 * 366
 
 
 def utc_offsets(floors: DataFrame, utc_dates: Period) -> DataFrame:

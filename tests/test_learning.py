@@ -171,6 +171,14 @@ def test_mixture_equals_a_fit_employee_by_employee(estate):
     np.testing.assert_allclose(rows.p_chronic, chronic_share(*fit), rtol=1e-8)
 
 
+def test_mixture_survives_extreme_and_missing_records(spark):
+    schema = "emp_id string, office_days bigint, no_show_days bigint"
+    rows = [("always", 3000, 0), ("never", 3000, 3000), ("not expected", 0, 0)]
+    fitted = absences.chronic_absence_mixture(literal_frame(spark, rows, schema)).collect()
+    assert [row[3:] for row in fitted] == [(0.0, 1e-6, 1 - 1e-6, 0.5), (1.0, 1e-6, 1 - 1e-6, 0.5)]
+    assert absences.chronic_absence_mixture(literal_frame(spark, [], schema)).isEmpty()
+
+
 def test_archetypes_are_a_settled_k_means_split(estate):
     clustered = archetypes.attendance_archetypes(estate.weekday_patterns)
     rows = clustered.toPandas()
