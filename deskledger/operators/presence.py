@@ -18,7 +18,7 @@ from deskledger.functions.dates import hours_between
 from deskledger.functions.numbers import total
 from deskledger.operators.joins import lookup, row_bytes
 from deskledger.period import Period
-from deskledger.runtime import materialize
+from deskledger.runtime import materialize, task_count
 from deskledger.sources.schemas import EMPLOYEE_DAY
 
 # Anything else, a missing direction included, acts as an exit.
@@ -117,7 +117,8 @@ def _legs(local_taps: DataFrame, days: BadgeDays, arrivals: bool) -> DataFrame:
             "first_tap_ts": F.expr("coalesce(first_entry_ts, first_tap_ts)"),
         }
     )
-    return rest_of_day.unionByName(early_exits).drop("first_entry_ts")
+    legs = rest_of_day.unionByName(early_exits).drop("first_entry_ts")
+    return legs.repartition(task_count(days.rows), "emp_id")
 
 
 def daily_presence(local_taps: DataFrame, days: BadgeDays) -> DataFrame:

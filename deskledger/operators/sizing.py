@@ -47,39 +47,40 @@ def demand_statistics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     carried = [f"sum({name}) as {name}" for name in AVOIDABLE_COUNTS if name in days.columns]
     if "headcount" in days.columns:
         carried.append("max(headcount) as headcount")
-    weekdays = days.groupBy(*keys, F.weekday("local_date").alias("weekday")).agg(
-        F.expr("count(*) as days"),
-        F.expr("sum(desks_consumed) as desk_days"),
-        F.expr("sort_array(collect_list(desks_consumed)) as demands"),
-        F.collect_list(week_start("local_date")).alias("weeks"),
-        *map(F.expr, carried),
+    per_weekday = ", ".join(
+        f"collect_list(if(weekday(local_date) = {day}, desks_consumed, null))" for day in range(7)
     )
-    busiest = """
-        max_by(
-            struct(weekday as peak_weekday, days as weekday_n,
-                   desk_days / days as weekday_mean, demands as weekday_demands),
-            struct(desk_days / days, -weekday)
-        ) as busiest"""
+    means = "transform(series, s -> try_divide(aggregate(s, 0L, (sum, x) -> sum + x), size(s)))"
     sum_of_squares = "aggregate(weekday_demands, 0D, (sum, x) -> sum + pow(x - weekday_mean, 2))"
     return (
-        weekdays.groupBy(*keys)
+        days.groupBy(*keys)
         .agg(
-            F.expr("sum(days) as eligible_days"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(weeks))))) as weeks_observed"),
-            F.expr("sum(desk_days) / sum(days) as mean_demand"),
-            F.expr("max(array_max(demands)) as peak_demand"),
-            F.expr(busiest),
+            F.count("*").alias("eligible_days"),
+            F.size(F.collect_set(week_start("local_date"))).cast("long").alias("weeks_observed"),
+            F.avg("desks_consumed").alias("mean_demand"),
+            F.max("desks_consumed").alias("peak_demand"),
+            F.expr(f"array({per_weekday}) as series"),
             *map(F.expr, carried),
         )
-        .selectExpr("* except (busiest)", "busiest.*")
-        .selectExpr("*", f"sqrt({sum_of_squares} / greatest(weekday_n - 1, 1)) as weekday_sd")
+        .selectExpr(
+            "*",
+            f"{means} as means",
+            "array_max(means) as weekday_mean",
+            "int(array_position(means, weekday_mean) - 1) as peak_weekday",
+            "sort_array(series[peak_weekday]) as weekday_demands",
+            "bigint(size(weekday_demands)) as weekday_n",
+            f"sqrt({sum_of_squares} / greatest(weekday_n - 1, 1)) as weekday_sd",
+        )
+        .drop("series", "means")
     )
 
 
-def unit_demand(unit_days: DataFrame) -> DataFrame:
+def unit_demand(unit_days: DataFrame, tasks: int | None = None) -> DataFrame:
     """:func:`demand_statistics` per unit, over the days on which its office was open."""
-    eligible = unit_days.where("is_demand_eligible_day").repartition(*UNIT)
-    return demand_statistics(eligible, [*UNIT, *UNIT_ATTRIBUTES])
+    eligible = unit_days.where("is_demand_eligible_day")
+    # A unit has at most a row per date, so there is little to combine before the shuffle.
+    by_unit = eligible.repartition(tasks, *UNIT) if tasks else eligible.repartition(*UNIT)
+    return demand_statistics(by_unit, [*UNIT, *UNIT_ATTRIBUTES])
 
 
 def _policy_row(policy: SizingPolicy) -> tuple:

@@ -121,7 +121,7 @@ class Estate:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return sizing.unit_demand(self.desk_use)
+        return sizing.unit_demand(self.desk_use, self._tasks)
 
     @cached_property
     def units(self) -> DataFrame:
@@ -131,4 +131,5 @@ class Estate:
     @cached_property
     def unit_profiles(self) -> DataFrame:
         """``units`` with the counts of avoidable absence."""
-        return sizing.size_units(sizing.unit_demand(self.unit_days), self.settings.sizing)
+        demand = sizing.unit_demand(self.unit_days, self._tasks)
+        return sizing.size_units(demand, self.settings.sizing)

@@ -27,7 +27,7 @@ def unit_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's demand and avoidable absence over the days its office was open."""
-    return sizing.unit_demand(Estate.open(spark, data_dir).unit_days).select(
+    return Estate.open(spark, data_dir).unit_profiles.select(
         *UNIT,
         *sizing.UNIT_ATTRIBUTES,
         "headcount",
