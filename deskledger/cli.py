@@ -111,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("refresh", _refresh).add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
-    command("poll", _poll).add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    poll = command("poll", _poll)
+    poll.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    poll.set_defaults(stop_after=STAGES[-1])
     command("backfill", _backfill).add_argument("--dates", type=date.fromisoformat, nargs="+")
     merge = command("merge-taps", _merge_taps)
     merge.add_argument("--delivery", required=True, help="folder with this batch's badge_taps")

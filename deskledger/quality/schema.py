@@ -26,8 +26,10 @@ def _conversion(name: str, delivered: T.DataType, declared: str) -> str:
         return name
     is_instant = isinstance(delivered, T.LongType | T.TimestampType)
     if is_instant and declared in ("date", "timestamp_ntz"):
-        # Nanosecond Parquet timestamps arrive as whole numbers. Either kind is an instant in UTC.
-        micros = f"{name} div 1000" if delivered == T.LongType() else f"unix_micros({name})"
+        # Nanosecond Parquet timestamps arrive as whole numbers. A number that would land within
+        # a year of 1970 is in some other unit, and is refused rather than misread.
+        from_nanos = f"if({name} between -3e16 and 3e16, null, {name} div 1000)"
+        micros = from_nanos if delivered == T.LongType() else f"unix_micros({name})"
         instant = f"timestamp_ntz '1970-01-01' + ({micros}) * interval 1 microsecond"
         return f"cast({instant} as {declared})"
     if not isinstance(delivered, _CONVERTIBLE_FROM[declared]):

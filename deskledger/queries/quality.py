@@ -36,25 +36,25 @@ def check_seat_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.check_seat_shares(read_source(spark, data_dir, "team_seating"))
 
 
-def orphan_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_allocations(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """Allocated units that never enter the demand model. Their count is a blocking check."""
     sources = Sources.open(spark, data_dir)
     # One tap is enough to open the calendar, and from then on every staffed unit has demand rows.
     has_no_dates = localize(sources["badge_taps"], sources["estate_floor"]).isEmpty()
     staffed = sources["hr_roster"].limit(0) if has_no_dates else sources["hr_roster"]
     orphans = materialize(audits.orphan_allocations(sources["desk_allocation"], staffed))
-    record_checks(Store.scratch(spark, "audit"), [audits.check_orphans(orphans)])
+    record_checks(Store.scratch(spark, "audit"), [audits.check_orphans(orphans)], enforce)
     return orphans
 
 
-def audit_label_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_label_invariants(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """Computed and audited labels held against the rules of precedence and evidence."""
     estate = Estate.open(spark, data_dir)
     days = estate.labelled_days_with(read_truth(spark, data_dir, "employee_day_truth"))
     findings = materialize(audits.audit_labels(days, estate.settings.rules))
     checks = audits.label_checks(findings)
     checks.append(audits.check_business_dates(estate.history.dated_taps))
-    record_checks(Store.scratch(spark, "audit"), checks)
+    record_checks(Store.scratch(spark, "audit"), checks, enforce)
     return findings.where("rule != 'class'")
 
 

@@ -97,7 +97,8 @@ class Sources:
         if name not in SOURCES:
             raise KeyError(f"{name} is not one of the source extracts")
         if name not in self._tables:
-            self._tables[name] = self._open_table(name)
+            table, declared = self._open_table(name), list(SOURCES[name].types)
+            self._tables[name] = table if table.columns == declared else table.select(declared)
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> Sources:

@@ -128,6 +128,12 @@ def test_sources_serve_no_truth(office):
         office.sources["employee_day_truth"]
 
 
+def test_sources_drop_columns_that_are_not_declared(office):
+    roster = office.sources["hr_roster"]
+    wider = office.sources.replacing(hr_roster=roster.selectExpr("'XB' as country", "*"))
+    assert wider["hr_roster"].columns == roster.columns
+
+
 def test_the_earliest_request_owns_a_day_of_overlapping_leave(spark):
     early = make.leave("ann", 2, 3, leave_id="L2", leave_type=None, applied_ts=at(-20, "08:00"))
     requests = [

@@ -41,6 +41,11 @@ def test_instants_are_conformed_to_utc_in_any_session_zone(spark, configure, see
     assert conform(spark.sql(f"select {seen} as seen"), SPEC).first().seen == at(0, "09:00")
 
 
+def test_whole_numbers_that_are_not_nanoseconds_are_uncoercible(spark):
+    delivery = spark.sql("select 1L as id, 20250602L as day, 1748854800000L as seen, '' as note")
+    assert check_schema(delivery, SPEC).first().uncoercible_values == 2
+
+
 def test_each_bad_value_breaks_exactly_one_rule(spark):
     rows = [
         make.seat(0.0),

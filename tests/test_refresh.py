@@ -102,6 +102,14 @@ def test_freshness_rebuilds_once_per_state(spark, store):
     assert [row.lag_days for row in store.read(freshness.ALERTS).collect()] == [3, 3]
 
 
+def test_polling_stale_labels_starts_a_whole_refresh(spark, store, monkeypatch):
+    runs = []
+    monkeypatch.setattr(cli, "run_refresh", lambda *args: runs.append(args[1:]) or spark.range(1))
+    store.replace(f"intermediate/{LABELS}", literal_frame(spark, [[day(0)]], "local_date date"))
+    cli.main(["poll", "--input", "extracts", "--output", store.root, "--as-of", str(day(3))])
+    assert runs == [("extracts", store.root, None, "report")]
+
+
 def test_the_command_line_lists_and_writes_queries(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "size_units" in capsys.readouterr().out
