@@ -46,10 +46,11 @@ class TapHistory:
         A large table is simply scanned twice. A small one would leave most cores idle both times,
         so it is read once and shared out.
         """
+        needed = [*presence.TAP_COLUMNS, "filed_date"]
         if self.taps.rdd.getNumPartitions() > FEW_SPLITS:
-            return self.local_taps
+            return self.local_taps.select(needed)
         shared_out = self.taps.repartition(core_count(self.taps.sparkSession), "local_date")
-        return materialize(localize(shared_out, self.floors))
+        return materialize(localize(shared_out, self.floors).select(needed))
 
     @cached_property
     def _badge_days(self) -> presence.BadgeDays:
