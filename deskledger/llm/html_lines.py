@@ -83,6 +83,7 @@ class _Parser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
+        if tag in _BLOCKS and tag != "br":
             while (block := self._open[-1].block) == "p" or block in _ENDS.get(tag, ()):
                 self.handle_endtag(block)
         if tag not in _VOID:
@@ -104,7 +105,7 @@ class _Parser(HTMLParser):
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         return _Element(
             tag=tag,
-            block=tag if tag in _BLOCKS else outer.block,
+            block=tag if tag in _BLOCKS or tag in _UNSEEN else outer.block,
             box=self._opened if tag in ("article", "div", "main", "section") else outer.box,
             furniture=(*outer.furniture[-7:], self._opened) if is_furniture else outer.furniture,
             is_prose=(tag in _PROSE or is_article) if tag in _BLOCKS else outer.is_prose,
