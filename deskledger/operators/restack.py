@@ -1,13 +1,14 @@
 """A move plan that empties whole floors, since leases end by the floor.
 
-Each building is planned in stacks of consecutive floors, and a floor's teams are hashed into a
-fixed number of lots that each move as one. Nearly every lot is a single team, but the two limits
-bound what one task sees, however many teams a building holds.
+Buildings are planned independently, each in one task. That task sees one short row per team and
+floor, never people or days, and its work grows with the number of those rows times the floors.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,93 +17,89 @@ from pyspark.sql import functions as F
 from deskledger.functions.numbers import round_even, total
 from deskledger.operators.joins import lookup
 from deskledger.runtime import materialize, task_count, task_function
-from deskledger.sources.schemas import FLOOR
+from deskledger.sources.schemas import FLOOR, UNIT
 
-FLOORS_PER_STACK = 64
-LOTS_PER_FLOOR = 509
 
+class _Unit(NamedTuple):
+    desks: int
+    home: int
+    team: str
+    seat_share: float
 
-class _Stack:
-    """The floors of one stack and the lots on them, while the plan is being made."""
 
-    def __init__(self, lots: pd.DataFrame, floors: pd.DataFrame) -> None:
-        self.built = dict(zip(floors["floor"], floors["delivered_workstations"], strict=True))
-        self.occupants = {floor: [] for floor in sorted(self.built)}
-        self.team_share = defaultdict(float)
-        for lot in lots.itertuples(index=False):
-            self.team_share[lot.floor, lot.lot] = lot.seat_share
-            if lot.units and lot.floor in self.built:
-                self.occupants[lot.floor].append(lot)
-
-    def load(self, floor: int) -> int:
-        return sum(lot.desks_needed for lot in self.occupants[floor])
-
-    def room(self, floor: int) -> int:
-        return self.built[floor] - self.load(floor)
-
-    def _largest_first(self, floor: int) -> list:
-        lots = self.occupants[floor]
-        return sorted(lots, key=lambda lot: (-lot.desks_needed, lot.floor, lot.lot))
+class _Building:
+    """The floors of one workplace and the units on them, while the plan is being made."""
 
-    def _best_floor(self, lot: tuple, room: dict[int, int]) -> int | None:
+    def __init__(self, seats: pd.DataFrame, floors: pd.DataFrame) -> None:
+        self.built = dict(zip(floors["floor"], floors["delivered_workstations"], strict=True))
+        self.room = dict(self.built)
+        self.occupants: dict[int, set[_Unit]] = {floor: set() for floor in sorted(self.built)}
+        self.team_share = Counter()
+        for seat in seats.itertuples(index=False):
+            self.team_share[seat.floor, seat.dept_l4] = seat.seat_share
+            if seat.is_allocated and seat.floor in self.built:
+                unit = _Unit(seat.desks_needed, seat.floor, seat.dept_l4, seat.seat_share)
+                self.occupants[seat.floor].add(unit)
+                self.room[seat.floor] -= unit.desks
+
+    def _best_floor(self, unit: _Unit, room: dict[int, int]) -> int | None:
         """Of the floors with room: one in use, then where its team sits, then the tightest fit."""
         options = [
-            (not self.occupants[floor], -self.team_share[floor, lot.lot], desks, floor)
+            (not self.occupants[floor], -self.team_share[floor, unit.team], desks, floor)
             for floor, desks in room.items()
-            if desks >= lot.desks_needed
+            if desks >= unit.desks
         ]
         return min(options)[-1] if options else None
 
-    def _move(self, lot: tuple, source: int, destination: int) -> None:
-        self.occupants[source].remove(lot)
-        self.occupants[destination].append(lot)
-        self.team_share[source, lot.lot] -= lot.seat_share
-        self.team_share[destination, lot.lot] += lot.seat_share
+    def _move(self, unit: _Unit, source: int, destination: int) -> None:
+        self.occupants[source].remove(unit)
+        self.occupants[destination].add(unit)
+        for floor, sign in ((source, -1), (destination, 1)):
+            self.room[floor] -= sign * unit.desks
+            self.team_share[floor, unit.team] += sign * unit.seat_share
 
     def relieve(self, floor: int) -> None:
         """Move as little as possible off an overfull floor, for as long as anything fits."""
-        while (excess := -self.room(floor)) > 0:
-            room = {other: self.room(other) for other in self.occupants if other != floor}
-            limit = max(room.values(), default=0)
-            movable = [lot for lot in self._largest_first(floor) if 0 < lot.desks_needed <= limit]
-            if not movable:
+        movable = sorted(unit for unit in self.occupants[floor] if unit.desks > 0)
+        while (excess := -self.room[floor]) > 0:
+            fitting = bisect_left(movable, (max(self.room.values()) + 1,))
+            if not fitting:
                 return
-            sufficient = [lot for lot in movable if lot.desks_needed >= excess]
-            lot = sufficient[-1] if sufficient else movable[0]
-            self._move(lot, floor, self._best_floor(lot, room))
+            smallest_sufficient = bisect_left(movable, (excess,))
+            unit = movable.pop(min(smallest_sufficient, fitting - 1))
+            self._move(unit, floor, self._best_floor(unit, self.room))
 
     def try_to_empty(self, floor: int) -> None:
         """Move everyone on a floor to the other floors in use, or no one if that can't be done."""
-        in_use = [other for other, lots in self.occupants.items() if lots and other != floor]
-        room, moves = {other: self.room(other) for other in in_use}, []
-        for lot in self._largest_first(floor):
-            destination = self._best_floor(lot, room)
+        in_use = [other for other, units in self.occupants.items() if units and other != floor]
+        room, moves = {other: self.room[other] for other in in_use}, []
+        for unit in sorted(self.occupants[floor], reverse=True):
+            destination = self._best_floor(unit, room)
             if destination is None:
                 return
-            room[destination] -= lot.desks_needed
-            moves.append((lot, destination))
-        for lot, destination in moves:
-            self._move(lot, floor, destination)
+            room[destination] -= unit.desks
+            moves.append((unit, destination))
+        for unit, destination in moves:
+            self._move(unit, floor, destination)
 
 
-def _plan_stack(lots: pd.DataFrame, floors: pd.DataFrame) -> pd.DataFrame:
+def _plan_building(seats: pd.DataFrame, floors: pd.DataFrame) -> pd.DataFrame:
     """Relieve overfull floors, then empty floors, starting where a moved desk saves most rent."""
-    stack = _Stack(lots, floors)
-    for floor in stack.occupants:
-        stack.relieve(floor)
-    rent_per_desk_moved = floors["rent"] / [max(stack.load(floor), 1) for floor in floors["floor"]]
-    for _, floor in sorted(zip(rent_per_desk_moved, floors["floor"], strict=True), reverse=True):
-        stack.try_to_empty(floor)
-
-    fits = {floor: stack.room(floor) >= 0 for floor in stack.occupants}
-    empty = {floor for floor, housed in stack.occupants.items() if not housed}
+    building = _Building(seats, floors)
+    for floor in building.occupants:
+        building.relieve(floor)
+    loads = [max(building.built[floor] - building.room[floor], 1) for floor in floors["floor"]]
+    for _, floor in sorted(zip(floors["rent"] / loads, floors["floor"], strict=True), reverse=True):
+        building.try_to_empty(floor)
+
+    fits = {floor: room >= 0 for floor, room in building.room.items()}
     return pd.DataFrame(
         [
-            (lot.workplace_code, lot.floor, lot.lot, floor, lot.floor in empty, fits[floor])
-            for floor, housed in stack.occupants.items()
-            for lot in housed
+            (unit.team, workplace, unit.home, floor, not building.occupants[unit.home], fits[floor])
+            for workplace, floor in zip(floors["workplace_code"], floors["floor"], strict=True)
+            for unit in building.occupants[floor]
         ],
-        columns=["workplace_code", "floor", "lot", "to_floor", "vacates_floor", "has_room"],
+        columns=[*UNIT, "to_floor", "vacates_floor", "has_room"],
     )
 
 
@@ -113,33 +110,31 @@ def restack_plan(needs: DataFrame, floors: DataFrame, seating: DataFrame) -> Dat
     never split, stays in its building, and goes to a floor with room. ``has_room`` is false where a
     floor stays overfull, and null for floors missing from the register, whose units are left alone.
     """
-    lot = F.pmod(F.xxhash64("dept_l4"), LOTS_PER_FLOOR).alias("lot")
-    stack = F.floor(F.col("floor") / FLOORS_PER_STACK).alias("stack")
-    needs = materialize(needs.select("*", lot))
-    lots = (
-        needs.unionByName(seating.select(*FLOOR, lot, "seat_share"), allowMissingColumns=True)
-        .groupBy(*FLOOR, stack, "lot")
+    needs = materialize(needs)
+    seats = (
+        needs.unionByName(seating.select(*UNIT, "seat_share"), allowMissingColumns=True)
+        .groupBy(UNIT)
         .agg(
-            F.count("dept_l4").alias("units"),
+            F.expr("count(desks_needed) > 0 as is_allocated"),
             total("desks_needed").alias("desks_needed"),
             round_even(total("seat_share"), 6).alias("seat_share"),
         )
     )
     rent = F.expr("delivered_workstations * cost_per_workstation_month as rent")
-    floors = floors.select(*FLOOR, stack, "delivered_workstations", rent)
+    floors = floors.select(*FLOOR, "delivered_workstations", rent)
 
-    keys, tasks = ["workplace_code", "stack"], task_count(needs)
+    tasks = task_count(needs)
     placed = (
-        lots.repartition(tasks, *keys)
-        .groupBy(keys)
-        .cogroup(floors.repartition(tasks, *keys).groupBy(keys))
+        seats.repartition(tasks, "workplace_code")
+        .groupBy("workplace_code")
+        .cogroup(floors.repartition(tasks, "workplace_code").groupBy("workplace_code"))
         .applyInPandas(
-            task_function(_plan_stack),
-            "workplace_code string, floor bigint, lot bigint, to_floor bigint, "
+            task_function(_plan_building),
+            "dept_l4 string, workplace_code string, floor bigint, to_floor bigint, "
             "vacates_floor boolean, has_room boolean",
         )
     )
-    return lookup(needs, placed, [*FLOOR, "lot"], "left").selectExpr(
+    return lookup(needs, placed, UNIT, "left").selectExpr(
         "dept_l4",
         "workplace_code",
         "floor as from_floor",
@@ -152,7 +147,10 @@ def restack_plan(needs: DataFrame, floors: DataFrame, seating: DataFrame) -> Dat
 
 
 def floors_after_restack(plan: DataFrame, floors: DataFrame) -> DataFrame:
-    """Each registered floor before and after the plan, and the rent saved if it ends empty."""
+    """Each registered floor before and after the plan, and the rent saved if the plan empties it.
+
+    A floor that was empty before and stays so is no merit of the plan. Its rent is ``idle_rent``.
+    """
     use = (
         plan.selectExpr(
             "workplace_code",
@@ -164,6 +162,7 @@ def floors_after_restack(plan: DataFrame, floors: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(if(is_after, 0, desks_needed)) as desks_before"),
             F.expr("sum(if(is_after, desks_needed, 0)) as desks_after"),
+            F.expr("count_if(not is_after) as units_before"),
             F.expr("count_if(is_after) as units_after"),
             F.expr("count_if(is_moved and not is_after) as units_moved_out"),
         )
@@ -172,11 +171,13 @@ def floors_after_restack(plan: DataFrame, floors: DataFrame) -> DataFrame:
     return (
         floors.join(use, FLOOR, "left")
         .fillna(0, use.drop(*FLOOR).columns)
-        .withColumn("is_vacated", F.expr("units_after = 0"))
+        .withColumn("is_vacated", F.expr("units_before > 0 and units_after = 0"))
+        .withColumn("stays_empty", F.expr("units_before = 0 and units_after = 0"))
         .select(
             *use.columns,
             "delivered_workstations",
             "is_vacated",
             F.when(F.col("is_vacated"), rent).otherwise(0.0).alias("monthly_saving"),
+            F.when(F.col("stays_empty"), rent).otherwise(0.0).alias("idle_rent"),
         )
     )

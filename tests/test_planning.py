@@ -70,10 +70,39 @@ def test_restack_empties_a_floor_and_reunites_a_team(spark):
     plan = restack.restack_plan(needs, floors, seating)
     moves = plan.where("is_moved").select("dept_l4", "from_floor", "to_floor").collect()
     assert sorted(moves) == [("Otters", 3, 1), ("Voles", 3, 2)]
-    vacated = restack.floors_after_restack(plan, floors).where("is_vacated").collect()
-    assert sorted((row.floor, row.units_moved_out, row.monthly_saving) for row in vacated) == [
-        (3, 2, 25000.0),
-        (4, 0, 25000.0),
+    after = restack.floors_after_restack(plan, floors)
+    figures = ("floor", "units_moved_out", "is_vacated", "monthly_saving", "idle_rent")
+    assert sorted(after.select(*figures).collect()) == [
+        (1, 0, False, 0, 0),
+        (2, 0, False, 0, 0),
+        (3, 2, True, 25000.0, 0),
+        (4, 0, False, 0, 25000.0),
+    ]
+
+
+def test_restack_plans_each_unit_by_itself_over_the_whole_building(spark):
+    rows = [("Otters", "W1", 1, 44), ("Herons", "W1", 2, 44)]
+    rows += [("Team 13", "W1", 3, 5), ("Team 42", "W1", 3, 5)]
+    rows += [("Voles", "W2", 63, 5), ("Newts", "W2", 64, 5)]
+    rows += [("Voles", "W3", -1, 5), ("Newts", "W3", 1, 5)]
+    floors = [make.floor(workplace_code=code, floor=n) for code, n in {row[1:3] for row in rows}]
+    rows += [(f"Team {number}", "W4", number % 3, 1) for number in range(6000)]
+    floors += [
+        make.floor(workplace_code="W4", floor=level, delivered_workstations=desks)
+        for level, desks in enumerate((10, 3000, 3000))
+    ]
+    plan = restack.restack_plan(
+        literal_frame(spark, rows, NEEDS),
+        make.frame(spark, "estate_floor", floors),
+        make.frame(spark, "team_seating", []),
+    )
+    assert sorted(plan.groupBy("workplace_code", "to_floor").sum("desks_needed").collect()) == [
+        ("W1", 1, 49),
+        ("W1", 2, 49),
+        ("W2", 63, 10),
+        ("W3", -1, 10),
+        ("W4", 1, 3000),
+        ("W4", 2, 3000),
     ]
 
 
