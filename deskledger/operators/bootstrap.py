@@ -8,8 +8,6 @@ kind as for one. A scope's pairs are dealt into blocks that are resampled in sep
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,7 +16,9 @@ from pyspark.sql import functions as F
 from deskledger.functions.numbers import or_zero, ratio, total
 from deskledger.runtime import materialize, task_count, task_function
 
-PAIRS_PER_BLOCK = 2000
+# Fixed, so that a scope's draws depend on its own units and on nothing else.
+BLOCKS = 8
+_CELLS_AT_ONCE = 1 << 22
 SCOPE = ["scope_column", "scope_value"]
 
 
@@ -37,22 +37,22 @@ def _resample_block(block: pd.DataFrame, replicates: int) -> pd.DataFrame:
     )
     draws = split[:, list(head["blocks"]).index(head["block"])]
     own_generator = np.random.default_rng([head["seed"], head["block"] + 1])
-    frequencies = own_generator.multinomial(draws, block["units"] / block["units"].sum())
+    shares, desks = block["units"] / block["units"].sum(), block[["recoverable", "allocated"]]
+    portions = np.array_split(draws, 1 + replicates * len(block) // _CELLS_AT_ONCE)
+    sums = np.vstack([own_generator.multinomial(n, shares) @ desks.to_numpy() for n in portions])
     return pd.DataFrame(
         {
             "scope_column": head["scope_column"],
             "scope_value": head["scope_value"],
             "replicate": np.arange(replicates),
-            "recoverable": frequencies @ block["recoverable"].to_numpy(),
-            "allocated": frequencies @ block["allocated"].to_numpy(),
+            "recoverable": sums[:, 0],
+            "allocated": sums[:, 1],
         }
     )
 
 
 def _replicate_rates(pairs: DataFrame, replicates: int, seed: int) -> DataFrame:
-    most_pairs = pairs.groupBy(SCOPE).count().agg(F.max("count")).first()[0] or 1
-    block_count = math.ceil(most_pairs / PAIRS_PER_BLOCK)
-    dealt = pairs.withColumn("block", F.pmod(F.xxhash64("recoverable", "allocated"), block_count))
+    dealt = pairs.withColumn("block", F.pmod(F.xxhash64("recoverable", "allocated"), BLOCKS))
     layouts = (
         dealt.groupBy(*SCOPE, "block")
         .agg(F.sum("units").alias("units"))

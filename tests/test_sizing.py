@@ -84,9 +84,9 @@ def test_totals_of_an_empty_estate_are_zero(demand):
 UNIT_SCHEMA = "city string, recoverable_workstations bigint, allocated_workstations bigint"
 
 
-@pytest.mark.parametrize("pairs_per_block", [2000, 7])
-def test_interval_matches_plain_resampling(spark, monkeypatch, pairs_per_block):
-    monkeypatch.setattr(bootstrap, "PAIRS_PER_BLOCK", pairs_per_block)
+@pytest.mark.parametrize("blocks", [1, 8])
+def test_interval_matches_plain_resampling(spark, monkeypatch, blocks):
+    monkeypatch.setattr(bootstrap, "BLOCKS", blocks)
     generator = np.random.default_rng(5)
     allocated = generator.integers(0, 12, 150)
     recoverable = generator.integers(0, allocated + 1) * (generator.random(150) < 0.4)
@@ -113,6 +113,16 @@ def test_each_scope_is_resampled_by_itself(spark):
     ]
 
 
+def test_an_interval_ignores_how_large_other_scopes_are(spark):
+    def alder_beside(other_units):
+        rows = [("Alder", n % 7, 10 + n) for n in range(40)]
+        rows += [("Birch", 1, 1 + n) for n in range(other_units)]
+        units = literal_frame(spark, rows, UNIT_SCHEMA)
+        return min(bootstrap.scoped_recovery_intervals(units, ("city",), replicates=200).collect())
+
+    assert alder_beside(0) == alder_beside(2001)
+
+
 def test_interval_without_units_is_all_zeros(spark):
     no_units = literal_frame(spark, [], UNIT_SCHEMA)
     assert bootstrap.recovery_interval(no_units).first() == (0, 0, 0, 0)
