@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskledger.functions.literals import literal_frame
@@ -35,12 +35,31 @@ class Quality(NamedTuple):
     score: float | None
     baseline_score: float | None
 
+    @property
+    def higher_is_better(self) -> bool:
+        return self.metric != "mean_absolute_error"
+
+    @property
+    def beats_baseline(self) -> bool | None:
+        """Whether the model is strictly the better of the two; None if either has no score."""
+        if self.score is None or self.baseline_score is None:
+            return None
+        gain = self.score - self.baseline_score
+        return gain > 0 if self.higher_is_better else gain < 0
+
 
 class Learned(NamedTuple):
     predictions: DataFrame
     quality: Quality
 
 
+def scorecard(spark: SparkSession, qualities: Sequence[Quality]) -> DataFrame:
+    """One row per model, with the verdict on whether to prefer it to its baseline."""
+    rows = [(*one, one.higher_is_better, one.beats_baseline) for one in qualities]
+    verdict = "higher_is_better boolean, beats_baseline boolean"
+    return literal_frame(spark, rows, f"{QUALITY_SCHEMA}, {verdict}")
+
+
 def record_quality(store: Store, quality: Quality) -> None:
     logger.info("%s: %s on %d held-out rows is %s, against %s for the baseline", *quality)
     store.append(QUALITY_LOG, literal_frame(store.spark, [quality], QUALITY_SCHEMA))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskledger.functions.literals import literal_frame
 from deskledger.learning import absences, allocations, archetypes, bookings, forecast, training
 from deskledger.plans.estate import Estate
 from deskledger.sources.readers import read_truth
@@ -46,7 +45,7 @@ def predict_unused_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supervised model's held-out score beside its baseline's, to decide which to trust."""
+    """Each supervised model's held-out score beside its baseline's, and whether it beats it."""
     estate = Estate.open(spark, data_dir)
     audits = read_truth(spark, data_dir, "allocation_truth")
     models = (
@@ -56,7 +55,7 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         forecast.forecast_unit_demand(estate),
         bookings.predict_unused_bookings(estate),
     )
-    return literal_frame(spark, [model.quality for model in models], training.QUALITY_SCHEMA)
+    return training.scorecard(spark, [model.quality for model in models])
 
 
 def chronic_absence_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
