@@ -6,24 +6,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from deskledger.jobs.extract import DailyExtract
+from deskledger.jobs.extract import DailyExtract, stored_labels
 from deskledger.jobs.freshness import refresh_if_stale
+from deskledger.jobs.increments import GROWING_SOURCES, apply_increment
+from deskledger.jobs.load import load_convertible_sources
 from deskledger.jobs.refresh import STAGES, run_refresh
 from deskledger.jobs.restate import merge_tap_batch, start_extract
 from deskledger.jobs.warehouse import Warehouse
+from deskledger.jobs.weekly import run_weekly
 from deskledger.plans.estate import Estate
 from deskledger.quality.checks import CheckFailedError
 from deskledger.queries.catalogue import QUERIES
 from deskledger.runtime import build_session
 from deskledger.settings import Settings
-from deskledger.sources.readers import MissingSourceError, Sources, read_source
+from deskledger.sources.readers import MissingSourceError, Sources, is_delivered, read_source
 from deskledger.sources.store import Store
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
+from deskledger.streaming.base import TableJob
 from deskledger.streaming.bookings import LiveUnusedBookings
 from deskledger.streaming.doors import LiveFloorTraffic, LiveVisits
 from deskledger.streaming.ingest import TapIngest
@@ -44,6 +49,32 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     summary.show(vertical=True)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the raw tables, but keep the last good one where a value can't be converted."""
+    report = load_convertible_sources(args.input, Store(spark, args.output))
+    if faults := report.where("unconvertible_values > 0").collect():
+        found = (f"{row.source}.{row.column_name} ({row.first_bad_value!r})" for row in faults)
+        raise SystemExit(f"deskledger: refused because of {', '.join(sorted(found))}")
+
+
+def _weekly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Size, grade and report from the published warehouse, without loading or labelling."""
+    settings = args.settings or Settings()
+    settings = replace(settings, report_date=args.report_date or settings.report_date)
+    for name, value in run_weekly(spark, args.output, settings, args.truth).items():
+        print(f"{name}: {value}")
+
+
+def _increment(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the taps, leave requests and desk bookings in the input folder to the warehouse."""
+    delivered = [name for name in GROWING_SOURCES if is_delivered(spark, args.input, name)]
+    if not delivered:
+        raise MissingSourceError(f"{args.input} holds none of {', '.join(GROWING_SOURCES)}")
+    new_rows = {name: read_source(spark, args.input, name) for name in delivered}
+    is_new = apply_increment(spark, args.output, new_rows, args.settings)
+    print("applied" if is_new else "skipped: these rows were added before")
+
+
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check how fresh the published labels are, and refresh everything if they lag."""
     warehouse = Warehouse(Store(spark, args.output))
@@ -55,7 +86,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dates of the daily extract that are missing or out of date."""
     estate = Estate.open(spark, args.input, args.settings)
     extract = DailyExtract(Store(spark, args.output))
-    written = extract.backfill(estate.labelled_days, args.dates)
+    written = extract.backfill(stored_labels(estate.labelled_days), args.dates)
     print(f"dates written: {len(written)}")
 
 
@@ -74,6 +105,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job: continuously with --every, else until it has caught up."""
     store = Store(spark, Store(spark, args.output).path(f"live/{args.job}"))
     job = STREAM_JOBS[args.job](args.feed, store, Sources.open(spark, args.input), args.settings)
+    if args.compact and isinstance(job, TableJob):
+        job.table.compact()
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -104,13 +137,19 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        added.add_argument("--input", required=True, help="folder of the source extracts")
+        if run is not _weekly:
+            added.add_argument("--input", required=True, help="folder of the source extracts")
         added.add_argument("--output", required=run is not _query, help="folder to publish into")
-        if run is not _query:
+        if run not in (_query, _load):
             added.add_argument("--settings", type=_settings_file, help="TOML file of settings")
         return added
 
     command("refresh", _refresh).add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    command("load", _load)
+    command("increment", _increment)
+    weekly = command("weekly", _weekly)
+    weekly.add_argument("--report-date", type=date.fromisoformat)
+    weekly.add_argument("--truth", help="folder of the audits, if they were not loaded")
     poll = command("poll", _poll)
     poll.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     poll.set_defaults(stop_after=STAGES[-1])
@@ -122,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--feed", required=True, help="folder with a subfolder per streamed source")
     stream.add_argument("--every", help='time between batches, such as "5 minutes"')
+    stream.add_argument("--compact", action="store_true", help="first fold up the logged changes")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,12 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def on_dates(column: str, dates: Iterable[date]) -> Column:
+    """Whether a date or timestamp column falls on one of ``dates``."""
+    listed = ", ".join(f"date '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"cast({column} as date) in ({listed})" if listed else "false")
+
+
 def iso_year_week(day: Column | str) -> Column:
     """The ISO week as ``2026-W01``. The year is that of the week's Thursday."""
     year = F.year(F.date_add(week_start(day), 3)).cast("string")

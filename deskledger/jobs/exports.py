@@ -1,6 +1,7 @@
 """Small files for people and other tools: the city CSV, the grade and the truth summary.
 
-Each export is a folder holding one file, and each function returns what a reader of it gets.
+Each export is a folder holding one file, and each function returns what a reader of it gets. The
+content is computed in full before the earlier file is touched.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from deskledger.operators import grading, sizing
 from deskledger.operators.scenarios import under_each_estimator
 from deskledger.quality.checks import Check, record_checks
+from deskledger.runtime import materialize
 from deskledger.settings import PARAMETRIC, Settings
 from deskledger.sources.store import Store
 
@@ -47,7 +49,7 @@ _SUMMARY_SECTIONS = ["label", "cause", "city", "total"]
 
 
 def _write_document(store: Store, name: str, one_row: DataFrame) -> None:
-    one_row.write.mode("overwrite").json(store.path(name))
+    materialize(one_row).write.mode("overwrite").json(store.path(name))
 
 
 def _read_document(store: Store, name: str, schema: str) -> DataFrame:
@@ -57,7 +59,7 @@ def _read_document(store: Store, name: str, schema: str) -> DataFrame:
 def export_city_recovery(store: Store, units: DataFrame) -> DataFrame:
     """Publish each city's recoverable desks and their value, most desks first."""
     # Only the finished totals, one row per city, go through the single task.
-    cities = sizing.recovery_by_city(units).repartition(1)
+    cities = materialize(sizing.recovery_by_city(units)).coalesce(1)
     cities = cities.sortWithinPartitions(F.desc("recoverable_workstations"), "city")
     cities.write.mode("overwrite").options(**_CSV_DIALECT).csv(store.path(CITY_RECOVERY))
     return read_city_recovery(store)

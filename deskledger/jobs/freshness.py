@@ -34,7 +34,7 @@ def check_freshness(warehouse: Warehouse, as_of: date) -> Freshness | None:
     """The state of the published labels on ``as_of``; ``None`` if there is no warehouse yet."""
     if not warehouse.exists(LABELS):
         return None
-    latest = Period.spanning(warehouse.read(LABELS, "local_date date"), "local_date").last
+    latest = Period.spanning(warehouse.read(LABELS), "local_date").last
     if latest is None:
         return Freshness(as_of, None, None, "empty", "bootstrap")
     lag_days = (as_of - latest).days

@@ -1,56 +1,85 @@
-"""Loading the delivered extracts into raw tables."""
+"""Loading the delivered extracts into raw tables. No way of loading loses a delivered value."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deskledger.functions.literals import literal_frame
 from deskledger.quality.checks import Check, record_checks
-from deskledger.quality.schema import column_drift, conform
+from deskledger.quality.schema import column_drift, conform_keeping_rejects
 from deskledger.quality.values import is_invalid, stacked
-from deskledger.runtime import concurrently
-from deskledger.sources.landing import write_table
-from deskledger.sources.readers import Sources, expected_tables, read_as_delivered
+from deskledger.runtime import concurrently, materialize
+from deskledger.sources.deliveries import read_as_delivered
+from deskledger.sources.landing import laid_out
+from deskledger.sources.readers import Sources, expected_tables
 from deskledger.sources.schemas import SOURCES, TRUTH, TableSpec
-from deskledger.sources.store import Store
+from deskledger.sources.store import Store, clustered
 
 RAW_ZONE = "raw"
 TRUTH_ZONE = "truth"
 LOAD_REPORT = "audit/load_report"
-_REPORT_SCHEMA = (
+UNCONVERTIBLE_LOG = "audit/unconvertible_values"
+_REPORT = TableSpec(
     "source string, row_count bigint, partition_count bigint, invalid_rows bigint, "
     "repeated_keys bigint, passed boolean"
 )
 
 
+def _open(landing_dir: str, store: Store, names: Iterable[str]) -> dict[str, list[DataFrame]]:
+    spark, names = store.spark, list(names)
+    zones = [store.within(zone).location() for zone in (RAW_ZONE, TRUTH_ZONE)]
+    if Store(spark, landing_dir).location() in zones:
+        raise ValueError(f"loading into {store.root} would overwrite the input in {landing_dir}")
+    opened = concurrently(spark, lambda name: read_as_delivered(spark, landing_dir, name), names)
+    return dict(zip(names, opened, strict=True))
+
+
+def _conformed(name: str, layouts: list[DataFrame]) -> DataFrame:
+    spec = (SOURCES | TRUTH)[name]
+    return reduce(DataFrame.union, (conform_keeping_rejects(layout, spec) for layout in layouts))
+
+
+def _publish(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    def publish(name: str) -> None:
+        zone = store.within(TRUTH_ZONE if name in TRUTH else RAW_ZONE)
+        zone.publish(name, *laid_out(name, tables[name]))
+
+    concurrently(store.spark, publish, tables)
+
+
 def _findings(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Counts for one source in one pass. The only source without a key is the one filed by date."""
     groups = rows.groupBy(*(spec.key or ["local_date"])).agg(
-        F.count("*").alias("size"), F.count_if(is_invalid(spec)).alias("invalid")
+        F.count("*").alias("size"),
+        F.count_if(is_invalid(spec) | (F.size("unconverted") > 0)).alias("invalid"),
+        F.sum(F.size("unconverted")).alias("unconvertible"),
     )
     return groups.selectExpr(
         "coalesce(sum(size), 0) as row_count",
         "1L as partition_count" if spec.key else "count(*) as partition_count",
         "coalesce(sum(invalid), 0) as invalid_rows",
+        "coalesce(sum(unconvertible), 0) as unconvertible_values",
         "count_if(size > 1) as repeated_keys" if spec.key else "0L as repeated_keys",
     ).selectExpr("*", "invalid_rows = 0 and repeated_keys = 0 as passed")
 
 
-def _validate(tables: Mapping[str, DataFrame] | Sources) -> list[Row]:
+def _validate(tables: Mapping[str, DataFrame]) -> list[Row]:
     findings = {name: _findings(tables[name], spec) for name, spec in SOURCES.items()}
     return stacked(findings, "source").collect()
 
 
-def _checks(report: list[Row], deliveries: Mapping[str, DataFrame], blocking: bool) -> list[Check]:
+def _checks(report: list[Row], layouts: Mapping[str, list], blocking: bool) -> list[Check]:
     checks = []
     for row in report:
-        missing, extra = column_drift(deliveries[row.source], SOURCES[row.source])
+        drifts = [column_drift(layout, SOURCES[row.source]) for layout in layouts[row.source]]
         found = {
-            "missing_columns": len(missing),
-            "extra_columns": len(extra),
+            "missing_columns": len({name for missing, _ in drifts for name in missing}),
+            "extra_columns": len({name for _, extra in drifts for name in extra}),
+            "unconvertible_values": row.unconvertible_values,
             "invalid_rows": row.invalid_rows,
             "repeated_keys": row.repeated_keys,
         }
@@ -58,36 +87,101 @@ def _checks(report: list[Row], deliveries: Mapping[str, DataFrame], blocking: bo
     return checks
 
 
+def raw_table(store: Store, name: str) -> DataFrame:
+    """A loaded source with ``unconverted``; no rows if it has never been loaded."""
+    schema = f"{SOURCES[name].ddl}, unconverted map<string, string>"
+    return store.within(RAW_ZONE).read_or_empty(name, schema).drop("dt")
+
+
 def load_sources(landing_dir: str, store: Store, strict: bool = False) -> DataFrame:
     """Replace the raw tables with the deliveries in ``landing_dir`` and report on each source.
 
-    Every row is validated. By default all rows load whatever is found; with ``strict`` any finding
-    stops the job before a single table is replaced. Truth tables are optional and go to a zone of
-    their own, where no labelling or sizing code looks.
+    Every row is validated. By default all rows load whatever is found: a value that can't be given
+    its declared type makes its row invalid, and is kept as text in the row's ``unconverted``. With
+    ``strict`` any finding stops the job before a single table is replaced. Truth tables are
+    optional and go to a zone of their own, where no labelling or sizing code looks.
     """
-    spark = store.spark
-    raw, truth = Store(spark, store.path(RAW_ZONE)), Store(spark, store.path(TRUTH_ZONE))
-    if Store(spark, landing_dir).location() in (raw.location(), truth.location()):
-        raise ValueError(f"loading into {store.root} would overwrite the input in {landing_dir}")
-    specs = expected_tables(spark, landing_dir)
-    opened = concurrently(spark, lambda name: read_as_delivered(spark, landing_dir, name), specs)
-    deliveries = dict(zip(specs, opened, strict=True))
-    tables = {name: conform(deliveries[name], spec) for name, spec in specs.items()}
+    layouts = _open(landing_dir, store, expected_tables(store.spark, landing_dir))
+    tables = {name: _conformed(name, layouts[name]) for name in layouts}
     if strict:
-        record_checks(store, _checks(_validate(tables), deliveries, blocking=True), enforce=True)
+        record_checks(store, _checks(_validate(tables), layouts, blocking=True), enforce=True)
 
-    concurrently(
-        spark, lambda name: write_table(truth if name in TRUTH else raw, name, tables[name]), specs
-    )
-    report = _validate(raw_sources(store))
+    _publish(store, tables)
+    report = _validate({name: raw_table(store, name) for name in SOURCES})
     if not strict:
-        record_checks(store, _checks(report, deliveries, blocking=False))
-    store.replace(LOAD_REPORT, literal_frame(spark, report, _REPORT_SCHEMA))
+        record_checks(store, _checks(report, layouts, blocking=False))
+    rows = [[row[name] for name in _REPORT.types] for row in report]
+    store.publish(LOAD_REPORT, literal_frame(store.spark, rows, _REPORT.ddl))
     return load_report(store)
 
 
+def _record_unconvertible(
+    store: Store, tables: Mapping[str, DataFrame], enforce: bool
+) -> tuple[DataFrame, set[str]]:
+    """Log each unconvertible value as delivered. Gives the log's new rows and their sources."""
+    values = {
+        name: rows.selectExpr("explode(unconverted) as (column_name, value)")
+        for name, rows in tables.items()
+    }
+    found = materialize(stacked(values, "source").groupBy("source", "column_name", "value").count())
+    store.append(UNCONVERTIBLE_LOG, found.withColumn("checked_at", F.current_timestamp()))
+    counts = dict(found.groupBy("source").sum("count").collect())
+    checks = [Check.none_found("unconvertible_values", n, counts.get(n, 0), True) for n in tables]
+    record_checks(store, checks, enforce)
+    return found, set(counts)
+
+
+def load_convertible_sources(landing_dir: str, store: Store) -> DataFrame:
+    """Load the ten sources, but refuse whole any that holds a value which can't be converted.
+
+    A refused source keeps its earlier raw table; the others load whatever rules they break. The
+    result has a row per source and column, with what was found and what the raw table now holds.
+    """
+    layouts = _open(landing_dir, store, SOURCES)
+    tables = {name: _conformed(name, layouts[name]) for name in layouts}
+    found, refused = _record_unconvertible(store, tables, enforce=False)
+    _publish(store, {name: rows for name, rows in tables.items() if name not in refused})
+
+    def stored(name: str) -> DataFrame:
+        columns = SOURCES[name].types
+        nulls = ", ".join(f"'{column}', count_if({column} is null)" for column in columns)
+        counts = raw_table(store, name).selectExpr("count(*) as stored_rows", f"map({nulls}) as n")
+        return counts.selectExpr(
+            f"{name in refused} as is_refused",
+            "stored_rows",
+            "explode(n) as (column_name, stored_nulls)",
+        )
+
+    faults = found.groupBy("source", "column_name").agg(
+        F.sum("count").alias("unconvertible_values"), F.min("value").alias("first_bad_value")
+    )
+    outcomes = stacked({name: stored(name) for name in SOURCES}, "source")
+    return faults.join(outcomes, ["source", "column_name"], "right").fillna(0)
+
+
+def load_tap_feed(landing_dir: str, store: Store) -> DataFrame:
+    """Load a feed of taps whose files differ in layout, and return the raw table as read back.
+
+    Each row keeps ``dt``, the date of its folder or else of filing, and ``delivered_types``, the
+    type of each column in its file. A value that can't be converted stops the load.
+    """
+    name, spec = "badge_taps", SOURCES["badge_taps"]
+    folder_date = F.regexp_extract("_metadata.file_path", r"/dt=(\d{4}-\d\d-\d\d)/[^/]*$", 1)
+
+    def traced(layout: DataFrame) -> DataFrame:
+        types = F.create_map(*(F.lit(text) for column in layout.dtypes for text in column))
+        origin = folder_date.try_cast("date").alias("dt"), types.alias("delivered_types")
+        return conform_keeping_rejects(layout, spec, *origin)
+
+    taps = reduce(DataFrame.union, map(traced, _open(landing_dir, store, [name])[name]))
+    _record_unconvertible(store, {name: taps}, enforce=True)
+    raw, filed = store.within(RAW_ZONE), taps.withColumn("dt", F.coalesce("dt", "local_date"))
+    raw.publish(name, clustered(filed, "dt"), ["dt"])
+    return raw.read(name, f"{spec.ddl}, delivered_types map<string, string>, dt date")
+
+
 def load_report(store: Store) -> DataFrame:
-    return store.read(LOAD_REPORT, _REPORT_SCHEMA)
+    return store.read(LOAD_REPORT, _REPORT.ddl)
 
 
 def raw_sources(store: Store) -> Sources:

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskledger.functions.literals import literal_frame
-from deskledger.functions.numbers import money_total, total
-from deskledger.jobs import exports, load
-from deskledger.jobs.role_reports import RoleReports
-from deskledger.jobs.warehouse import LABELS, Warehouse
-from deskledger.operators import roles, sizing
+from deskledger.jobs import load
+from deskledger.jobs.warehouse import LABELS
+from deskledger.jobs.weekly import Reporting
 from deskledger.quality import audits
 from deskledger.quality.checks import blocking_failures, record_checks
-from deskledger.settings import PARAMETRIC, Settings
-from deskledger.sources.readers import delivery_fingerprint, is_delivered, read_truth
-from deskledger.sources.schemas import EMPLOYEE_DAY, TRUTH, TableSpec
+from deskledger.settings import Settings
+from deskledger.sources.readers import delivery_fingerprint
+from deskledger.sources.schemas import TableSpec
 from deskledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -34,17 +31,12 @@ SUMMARY = TableSpec(
 _ENTRY_SCHEMA = f"entry int, run_key string, stage string, outcome string, {SUMMARY.ddl}"
 
 
-class _Stages:
+class _Stages(Reporting):
     """Each stage reads what earlier ones published and returns its figures for the summary."""
 
     def __init__(self, input_dir: str, store: Store, settings: Settings) -> None:
+        super().__init__(store, settings)
         self.input_dir = input_dir
-        self.store = store
-        self.settings = settings
-        self.warehouse = Warehouse(store)
-
-    def _units(self) -> DataFrame:
-        return sizing.size_units(self.warehouse.demand(), self.settings.sizing)
 
     def load(self) -> dict:
         report = load.load_sources(self.input_dir, self.store, self.settings.strict_load)
@@ -64,37 +56,6 @@ class _Stages:
         observed = {check.name: check.observed for check in checks}
         return {**observed, "blocking_checks_passed": not blocking_failures(checks)}
 
-    def size(self) -> dict:
-        totals = exports.export_city_recovery(self.store, self._units()).agg(
-            total("recoverable_workstations").alias("recoverable_workstations"),
-            money_total("monthly_saving").alias("monthly_saving"),
-        )
-        return totals.first().asDict()
-
-    def grade(self) -> dict:
-        spark, zone = self.store.spark, self.store.path(load.TRUTH_ZONE)
-        if not all(is_delivered(spark, zone, name) for name in TRUTH):
-            logger.info("no audits have been loaded, so there is nothing to grade against")
-            return {}
-        day_truth = read_truth(spark, zone, "employee_day_truth").hint("merge")
-        grade = exports.export_grade(
-            self.store,
-            self.warehouse.read(LABELS).join(day_truth, EMPLOYEE_DAY),
-            self.warehouse.demand(),
-            read_truth(spark, zone, "allocation_truth"),
-            self.settings,
-        )
-        parametric = grade.where(F.col("estimator") == PARAMETRIC)
-        return parametric.select("label_accuracy", "within_tolerance").first().asDict()
-
-    def report(self) -> dict:
-        scopes = roles.scope_values(
-            self.warehouse.read("workplace_dimension"), self.warehouse.read("employee_dimension")
-        )
-        reports = RoleReports(self.store, self.settings.report_date or self.warehouse.period().last)
-        reports.publish(self._units(), scopes)
-        return {"reports": reports.index().count()}
-
 
 class _Journal:
     """The outcome of every stage ever attempted in an output folder, newest last."""
@@ -102,14 +63,14 @@ class _Journal:
     def __init__(self, store: Store, run_key: str) -> None:
         self._store = store
         self._run_key = run_key
-        newest_first = sorted(read_journal(store).collect(), key=lambda row: -row.entry)
-        self._entries = len(newest_first)
+        journal = read_journal(store)
+        foreign = F.max(F.when(F.col("run_key") != run_key, F.col("entry")).otherwise(-1))
+        self._entries, last_foreign = journal.agg(F.count("*"), foreign).first()
         # Anything older than another run's entry may have been overwritten by that run.
-        own = takewhile(lambda row: row.run_key == run_key, newest_first)
+        own = journal.where(F.col("entry") > F.lit(last_foreign)).where("outcome = 'completed'")
         self.completed = {
             row.stage: {name: row[name] for name in SUMMARY.types if row[name] is not None}
-            for row in own
-            if row.outcome == "completed"
+            for row in own.collect()
         }
 
     def record(self, stage: str, outcome: str, figures: dict | None = None) -> None:
@@ -145,7 +106,7 @@ def run_refresh(
     if not journal.completed:
         journal.record(STAGES[0], "started")
 
-    summary = dict.fromkeys(SUMMARY.types)
+    summary = {}
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
         figures = journal.completed.get(stage)
         if figures is None:
@@ -157,4 +118,4 @@ def run_refresh(
                 raise
             journal.record(stage, "completed", figures)
         summary |= figures
-    return literal_frame(spark, [list(summary.values())], SUMMARY.ddl)
+    return literal_frame(spark, [[summary.get(name) for name in SUMMARY.types]], SUMMARY.ddl)

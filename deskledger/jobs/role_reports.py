@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,10 +27,41 @@ def _filed(rows: DataFrame, scope_value: Column) -> DataFrame:
     return clustered(rows.withColumn("scope", _folder_name(scope_value)), "scope")
 
 
+def _read_part(folder: Store, part: str, role: Role) -> DataFrame:
+    return folder.read(f"{part}/role={role.name}", f"{role.ddl}, scope string")
+
+
+def _write_role(
+    folder: Store, profiles: DataFrame, scopes: DataFrame, preview_rows: int, role: Role
+) -> None:
+    def write(part: str, rows: DataFrame, order: list[Column | str]) -> None:
+        ordered = rows.sortWithinPartitions("scope", *order)
+        folder.replace(f"{part}/role={role.name}", ordered, ["scope"])
+
+    view, readers = roles.view(role, profiles), roles.readers(role, scopes)
+    rows = view.join(readers, role.scope() == F.col("scope_value"), "semi")
+    write("rows", _filed(rows, role.scope()), role.order())
+
+    # Spark cuts each task's rows down to the preview's length before it shuffles them.
+    position = F.row_number().over(Window.partitionBy("scope").orderBy(role.order()))
+    numbered = _read_part(folder, "rows", role).withColumn("position", position)
+    previews = numbered.where(F.col("position") <= preview_rows).drop("position")
+    write("previews", previews, role.order())
+
+    names = readers.select(_folder_name(F.col("scope_value")).alias("scope"))
+    unused = names.subtract(_read_part(folder, "rows", role).select("scope"))
+    unused = [row.scope for row in unused.collect()]
+    for part in ("rows", "previews"):
+        folder.add_empty_partitions(f"{part}/role={role.name}", view, "scope", unused)
+
+    headlines = roles.headlines(role, view, scopes).drop("role")
+    write("headlines", _filed(headlines, F.col("scope_value")), ["metric"])
+
+
 class RoleReports:
     """The reports of one date. Each reader's data lies in folders that can be shared on their own:
 
-    ``reports/report_date=D/{rows,previews,headlines}/role=R/scope=S``
+    ``reports/report_date=D/version=N/{rows,previews,headlines}/role=R/scope=S``
     """
 
     def __init__(self, store: Store, report_date: date | None) -> None:
@@ -39,43 +70,24 @@ class RoleReports:
         self._folder = f"reports/report_date={report_date or 'undated'}"
 
     def publish(self, profiles: DataFrame, scopes: DataFrame, preview_rows: int = 60) -> None:
-        """Replace this date's reports.
+        """Replace this date's reports, all at once.
 
         A row whose scope isn't in ``scopes`` goes nowhere. A scope without rows gets empty files.
         """
         profiles, scopes = materialize(profiles), materialize(scopes)
+        with self.store.new_version(self._folder) as folder:
+            concurrently(
+                self.store.spark,
+                partial(_write_role, self.store.within(folder), profiles, scopes, preview_rows),
+                roles.ROLES,
+            )
 
-        def publish_role(role: Role) -> None:
-            view, readers = roles.view(role, profiles), roles.readers(role, scopes)
-            rows = view.join(readers, role.scope() == F.col("scope_value"), "semi")
-            self._write("rows", role, _filed(rows, role.scope()), role.order())
-
-            # Spark cuts each task's rows down to the preview's length before it shuffles them.
-            position = F.row_number().over(Window.partitionBy("scope").orderBy(role.order()))
-            numbered = self._stored("rows", role).withColumn("position", position)
-            previews = numbered.where(F.col("position") <= preview_rows).drop("position")
-            self._write("previews", role, previews, role.order())
-
-            folders = readers.select(_folder_name(F.col("scope_value")).alias("scope"))
-            unused = folders.subtract(self._stored("previews", role).select("scope")).collect()
-            for part in ("rows", "previews"):
-                table = self._table(part, role)
-                self.store.empty_partitions(table, view, "scope", [row.scope for row in unused])
-
-            headlines = roles.headlines(role, view, scopes).drop("role")
-            self._write("headlines", role, _filed(headlines, F.col("scope_value")), ["metric"])
-
-        concurrently(self.store.spark, publish_role, roles.ROLES)
-
-    def _table(self, part: str, role: Role) -> str:
-        return f"{self._folder}/{part}/role={role.name}"
-
-    def _write(self, part: str, role: Role, rows: DataFrame, order: list[Column | str]) -> None:
-        ordered = rows.sortWithinPartitions("scope", *order)
-        self.store.replace(self._table(part, role), ordered, ["scope"])
+    def published(self) -> Store:
+        """The folder with the reports that are in force for this date."""
+        return self.store.within(self.store.current(self._folder))
 
     def _stored(self, part: str, role: Role) -> DataFrame:
-        return self.store.read(self._table(part, role), f"{role.ddl}, scope string")
+        return _read_part(self.published(), part, role)
 
     def _served(self, part: str, role: Role, scope_value: str | None) -> DataFrame:
         rows = self._stored(part, role)
@@ -84,7 +96,7 @@ class RoleReports:
         return role.serve(rows, scope_value)
 
     def _headlines(self) -> DataFrame:
-        return self.store.read(f"{self._folder}/headlines", _HEADLINE_SCHEMA)
+        return self.published().read("headlines", _HEADLINE_SCHEMA)
 
     def read(self, role: Role, scope_value: str | None = None) -> DataFrame:
         """One reader's rows. Only that reader's folder is opened."""

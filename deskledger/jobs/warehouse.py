@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.operators import labels, marts, sizing
+from deskledger.operators import labels, marts, revisions, sizing
+from deskledger.operators.local_time import UTC_DATES
 from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.operators.spans import IS_EFFECTIVE, assignment_days, leave_days, travel_days
 from deskledger.operators.timelines import roster_office_weekdays
@@ -16,14 +19,17 @@ from deskledger.period import Period
 from deskledger.plans.estate import Estate, KnownVisits
 from deskledger.plans.tap_history import TapHistory
 from deskledger.quality.checks import Check, record_checks
-from deskledger.quality.values import check_source_keys, check_source_values
-from deskledger.runtime import concurrently
+from deskledger.quality.values import check_source_keys, rule_violations, stacked
 from deskledger.settings import Settings
 from deskledger.sources.readers import Sources
 from deskledger.sources.schemas import EMPLOYEE_DAY, SOURCES
+from deskledger.sources.snapshots import Snapshot
 from deskledger.sources.store import Store
 
+FOLDER = "warehouse"
 LABELS = "label_employee_days"
+# Not part of a layer. It tells an increment which visits its taps can change.
+BADGE_CALENDARS = "badge_calendars"
 _STAGED_SOURCES = [name for name in SOURCES if name not in ("badge_taps", "team_seating")]
 LAYERS = {
     "staging": [*_STAGED_SOURCES, "roster_office_weekdays", "tap_business_dates"],
@@ -44,7 +50,6 @@ LAYERS = {
         "unit_daily_demand",
     ],
 }
-_LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 # Stored beside the labels, where they compress to almost nothing, so that no mart has to join the
 # whole panel back to the roster.
@@ -62,78 +67,142 @@ _LABEL_CONTEXT = [
 ]
 
 
+def sources_of(snapshot: Snapshot) -> Sources:
+    """The source rows that a state of the warehouse was made from."""
+    return Sources(snapshot.store.spark, snapshot.read)
+
+
+def _labels(estate: Estate) -> DataFrame:
+    return estate.labelled_days.select(labels.LABEL_COLUMNS + _LABEL_CONTEXT)
+
+
+def first_pass_labels(estate: Estate) -> DataFrame:
+    return estate.first_pass_days.select(*EMPLOYEE_DAY, "label_first_pass")
+
+
+def whole_period_tables(estate: Estate) -> dict[str, DataFrame]:
+    """The datasets in which any new date can change any row."""
+    return {
+        "reporting_calendar": marts.reporting_calendar(estate.spark, estate.period),
+        "weekday_patterns": estate.weekday_patterns,
+        LABELS: _labels(estate),
+    }
+
+
+def employee_dimension(snapshot: Snapshot) -> DataFrame:
+    return marts.employee_dimension(snapshot.read("hr_roster"), snapshot.read("weekday_patterns"))
+
+
+def daily_marts(days: DataFrame, sources: Sources) -> dict[str, DataFrame]:
+    return {
+        "segmentation_daily": marts.segmentation_daily(days),
+        "unit_daily_demand": marts.unit_daily_demand(days, sources["desk_allocation"]),
+    }
+
+
+def _staging_view(name: str, sources: Sources, history: TapHistory | None = None) -> DataFrame:
+    if name == "tap_business_dates":
+        history = history or TapHistory.of(sources, arrivals=False)
+        return history.dated_taps.select(*TAP_COLUMNS, "business_date")
+    if name == "roster_office_weekdays":
+        return roster_office_weekdays(sources["hr_roster"])
+    if name in IS_EFFECTIVE:
+        return sources[name].withColumn("is_effective", F.expr(IS_EFFECTIVE[name]))
+    return sources[name]
+
+
 class Warehouse:
-    """The published datasets. Staging is session views named ``staging_*``; the rest is Parquet."""
+    """The published datasets, which a build or an increment changes all at once or not at all.
+
+    Staging is views of the sources, whose location is stored, so any session can open them. The
+    other layers are Parquet.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
         self.spark = store.spark
 
+    def snapshot(self) -> Snapshot:
+        return Snapshot.latest(self.store, FOLDER)
+
+    def update(self) -> AbstractContextManager[Snapshot]:
+        return Snapshot.update(self.store, FOLDER)
+
     def exists(self, name: str) -> bool:
-        return self.store.exists(f"{_LAYER_OF[name]}/{name}")
+        return name in self.snapshot().tables
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        if _LAYER_OF[name] == "staging":
-            return self.spark.table(f"staging_{name}")
-        return self.store.read(f"{_LAYER_OF[name]}/{name}", schema)
+    def read(self, name: str) -> DataFrame:
+        if name in LAYERS["staging"]:
+            return _staging_view(name, sources_of(self.snapshot()))
+        return self.snapshot().read(name)
 
     def period(self) -> Period:
-        return Period.spanning(self.read("reporting_calendar", "date_day date"), "date_day")
+        return Period.spanning(self.read("reporting_calendar"), "date_day")
 
     def demand(self) -> DataFrame:
         return sizing.unit_demand(self.read("unit_daily_demand"))
 
+    def view_name(self, name: str) -> str:
+        """What a staging dataset is called in SQL. Each warehouse has names of its own."""
+        return f"staging_{zlib.crc32(self.store.location().encode()):08x}_{name}"
+
+    def register_views(self, history: TapHistory | None = None) -> None:
+        """Offer the staging layer, as it is now, to this session's SQL."""
+        sources = sources_of(self.snapshot())
+        for name in LAYERS["staging"]:
+            _staging_view(name, sources, history).createOrReplaceTempView(self.view_name(name))
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        with self.update() as draft:
+            draft.write(tables)
+
     def publish_labels(self, estate: Estate) -> None:
-        self._publish({LABELS: estate.labelled_days.select(labels.LABEL_COLUMNS + _LABEL_CONTEXT)})
+        self.publish({LABELS: _labels(estate)})
 
     def build(self, sources: Sources, settings: Settings | None = None) -> None:
-        """Replace every layer. Findings about the sources are recorded and don't stop the build."""
-        history = TapHistory.of(sources)
-        self._check_sources(sources)
-        self.publish_staging(sources, history)
-        self._publish(
-            {
-                "daily_presence": history.visits,
-                "leave_days": leave_days(self.read("leave_requests")),
-                "travel_days": travel_days(self.read("travel_bookings")),
-                "assignment_days": assignment_days(self.read("assignments")),
-                "workplace_dimension": marts.workplace_dimension(self.read("estate_floor")),
-            }
-        )
-        estate = Estate(sources, settings, KnownVisits(self.read("daily_presence"), history.period))
-        first_pass = estate.first_pass_days.select(*EMPLOYEE_DAY, "label_first_pass")
-        self._publish(
-            {
-                "reporting_calendar": marts.reporting_calendar(self.spark, estate.period),
-                "first_pass_labels": first_pass,
-                "weekday_patterns": estate.weekday_patterns,
-            }
-        )
-        self.publish_labels(estate)
-        days, patterns = self.read(LABELS), self.read("weekday_patterns")
-        self._publish(
-            {
-                "segmentation_daily": marts.segmentation_daily(days),
-                "unit_daily_demand": marts.unit_daily_demand(days, self.read("desk_allocation")),
-                "employee_dimension": marts.employee_dimension(self.read("hr_roster"), patterns),
-            }
-        )
-
-    def publish_staging(self, sources: Sources, history: TapHistory) -> None:
-        """Register the staging views. Call it again to use them in another session."""
-        views = {name: sources[name] for name in _STAGED_SOURCES}
-        for name, is_effective in IS_EFFECTIVE.items():
-            views[name] = views[name].withColumn("is_effective", F.expr(is_effective))
-        views["roster_office_weekdays"] = roster_office_weekdays(sources["hr_roster"])
-        views["tap_business_dates"] = history.dated_taps.select(*TAP_COLUMNS, "business_date")
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(f"staging_{name}")
+        """Replace every layer. Findings about the sources are recorded and don't stop the build.
+
+        The taps are scanned three times: to check them, to reduce them, and for early exits.
+        """
+        with self.update() as draft:
+            draft.tags.clear()
+            for name, spec in SOURCES.items():
+                if location := sources.location(name):
+                    draft.link(name, location, spec.ddl)
+            draft.write({name: sources[name] for name in SOURCES if not sources.location(name)})
+            sources = sources_of(draft)
+            history = self._checked_history(sources)
+            draft.write(
+                {
+                    "daily_presence": history.visits,
+                    BADGE_CALENDARS: revisions.badge_calendars(history.badge_days.rows),
+                    "leave_days": leave_days(sources["leave_requests"]),
+                    "travel_days": travel_days(sources["travel_bookings"]),
+                    "assignment_days": assignment_days(sources["assignments"]),
+                    "workplace_dimension": marts.workplace_dimension(sources["estate_floor"]),
+                }
+            )
+            visits = KnownVisits(draft.read("daily_presence"), history.period)
+            estate = Estate(sources, settings, visits)
+            first_pass = {"first_pass_labels": first_pass_labels(estate)}
+            draft.write(whole_period_tables(estate) | first_pass)
+            dimension = {"employee_dimension": employee_dimension(draft)}
+            draft.write(daily_marts(draft.read(LABELS), sources) | dimension)
+        self.register_views(history)
 
     def row_counts(self) -> DataFrame:
         """Rows per published dataset, and per layer under the name ``total``."""
+
+        def count(name: str) -> DataFrame:
+            if name == "tap_business_dates":
+                # Each of its taps is in exactly one visit, which spares dating them all again.
+                return self.read("daily_presence").selectExpr("coalesce(sum(tap_count), 0) as n")
+            return self.read(name).selectExpr("count(*) as n")
+
         counts = (
-            self.read(name).selectExpr(f"'{layer}' as layer", f"'{name}' as name", "count(*) as n")
-            for name, layer in _LAYER_OF.items()
+            count(name).selectExpr(f"'{layer}' as layer", f"'{name}' as name", "n")
+            for layer, names in LAYERS.items()
+            for name in names
         )
         return (
             reduce(DataFrame.union, counts)
@@ -142,15 +211,22 @@ class Warehouse:
             .selectExpr("layer", "coalesce(name, 'total') as dataset", "row_count")
         )
 
-    def _publish(self, tables: Mapping[str, DataFrame]) -> None:
-        def write(name: str) -> None:
-            self.store.replace(f"{_LAYER_OF[name]}/{name}", tables[name])
-
-        concurrently(self.spark, write, tables)
-
-    def _check_sources(self, sources: Sources) -> None:
-        values = check_source_values(sources).selectExpr(
-            "concat(column_name, '_', rule)", "source", "violations"
-        )
-        keys = check_source_keys(sources).selectExpr("'repeated_keys'", "dataset", "repeated_keys")
-        record_checks(self.store, [Check.none_found(*row) for row in values.union(keys).collect()])
+    def _checked_history(self, sources: Sources) -> TapHistory:
+        """Record what is wrong with the sources. The same pass finds the dates that have taps."""
+        scans = {
+            name: sources[name].select(
+                rule_violations(spec), F.expr(UTC_DATES if name == "badge_taps" else "array()")
+            )
+            for name, spec in SOURCES.items()
+        }
+        found = {name: rest for name, *rest in stacked(scans, "source").collect()}
+        checks = [
+            Check.none_found(f"{column}_{rule}", name, violations)
+            for name, (findings, _) in found.items()
+            for column, rule, violations in findings
+        ]
+        keys = check_source_keys(sources).select("dataset", "repeated_keys").collect()
+        checks += [Check.none_found("repeated_keys", *row) for row in keys]
+        record_checks(self.store, checks)
+        _, utc_dates = found["badge_taps"]
+        return TapHistory(sources["badge_taps"], sources["estate_floor"], utc_dates=utc_dates)

@@ -19,6 +19,15 @@ from deskledger.operators.labels import is_recurring
 from deskledger.settings import ESTIMATORS
 
 CALIBRATION_MULTIPLES = (1.0, 1.2, 1.4, 1.6, 1.8, 2.0)
+# All that accuracy, the confusion matrix and calibration read of the audited days.
+GRADED_COLUMNS = [
+    "truth_label",
+    "label",
+    "label_class",
+    "no_shows_in_window",
+    "office_days_in_window",
+    "team_no_show_rate",
+]
 
 
 def confusion_matrix(audited_days: DataFrame) -> DataFrame:

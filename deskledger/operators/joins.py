@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.functions.numbers import total
-
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
@@ -38,19 +36,3 @@ def lookup(
     if table_bytes is not None:
         table = table.hint("merge")
     return rows.select("*", key_hash).join(table, ["key_hash", *keys], how).drop("key_hash")
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: int = 32
-) -> DataFrame:
-    """An inner :func:`lookup` for stateful streams, in which adaptive execution is switched off.
-
-    The table is measured, and broadcast if it is small. Otherwise it is repeated ``salts`` times,
-    so that the rows of any one key can be dealt out to that many tasks.
-    """
-    (table_bytes,) = table.agg(total(row_bytes(*table.columns))).first()
-    if table_bytes <= BROADCAST_LIMIT_BYTES:
-        return lookup(rows, table, keys, table_bytes=table_bytes)
-    dealt = rows.withColumn("salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return lookup(dealt, repeated, [*keys, "salt"], table_bytes=table_bytes).drop("salt")

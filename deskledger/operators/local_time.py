@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskledger.period import Period
+from deskledger.functions.literals import literal_frame, literal_rows
+from deskledger.operators.joins import lookup
 from deskledger.sources.schemas import FLOOR
 
-# About 600 zone names exist, so the broadcast offset table can't pass 1.1 million narrow rows.
-OFFSET_TABLE_DAYS = 5 * 366
+# An aggregate of raw taps, for :func:`localize`.
+UTC_DATES = "collect_set(cast(tap_ts_utc as date))"
+_OFFSET_ROW_BYTES = 64
 
 
-def utc_offsets(floors: DataFrame, utc_dates: Period) -> DataFrame:
-    """Each zone's offset from UTC on the dates when its clocks don't change.
+def checked_zones(floors: DataFrame) -> list[str]:
+    """The register's time zones. Raises if one is unknown, whether or not anyone tapped there."""
+    is_known = "try_make_timestamp(2000, 1, 1, 0, 0, 0, timezone) is not null"
+    zones = floors.select("timezone").dropna().distinct().selectExpr("*", is_known).collect()
+    if unknown := sorted(zone for zone, known in zones if not known):
+        raise ValueError(f"the floor register names unknown time zones: {unknown}")
+    return [zone for zone, _ in zones]
+
+
+def _utc_offsets(spark: SparkSession, zones: list[str], utc_dates: Collection[date]) -> DataFrame:
+    """Each zone's offset from UTC on those of the dates when its clocks don't change.
 
     ``convert_timezone`` looks both zones up by name for every row, which costs more than all the
     other work on a tap together. Adding an offset from this table gives the same answer.
     """
-    dates = F.explode(F.sequence(*utc_dates.tail(OFFSET_TABLE_DAYS).bounds()))
     return (
-        floors.select("timezone")
-        .distinct()
-        .withColumn("utc_date", dates)
+        literal_frame(spark, zip(sorted(utc_dates)), "utc_date date")
+        .select("*", F.inline(literal_rows(zip(zones), "timezone string")))
         .selectExpr(
             "*",
             "cast(utc_date as timestamp_ntz) as day_start",
@@ -36,23 +46,21 @@ def utc_offsets(floors: DataFrame, utc_dates: Period) -> DataFrame:
     )
 
 
-def localize(
-    taps: DataFrame,
-    floors: DataFrame,
-    offsets: DataFrame | None = None,
-    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = DataFrame.join,
-) -> DataFrame:
+def localize(taps: DataFrame, floors: DataFrame, utc_dates: Collection[date] = ()) -> DataFrame:
     """Add ``tap_ts_local`` and the tapped floor's city, region and country.
 
     ``local_date`` becomes the date on the site's clock, and the date that the feed filed the tap
-    under is kept as ``filed_date``. Taps on floors missing from the register are dropped.
-    ``offsets`` (see :func:`utc_offsets`) only saves time: taps it lacks are converted one by one.
+    under is kept as ``filed_date``. Taps on floors missing from the register are dropped. Naming
+    the ``utc_dates`` that have taps only saves time; those of other dates are converted one by one.
     """
-    placed = join(taps, floors.select(*FLOOR, "timezone", "city", "region", "country"), FLOOR)
+    zones = checked_zones(floors)
+    placed = taps.join(floors.select(*FLOOR, "timezone", "city", "region", "country"), FLOOR)
     local_time = F.expr("convert_timezone('UTC', timezone, tap_ts_utc)")
-    if offsets is not None:
+    if utc_dates:
+        offsets = _utc_offsets(floors.sparkSession, zones, utc_dates)
+        size = len(zones) * len(utc_dates) * _OFFSET_ROW_BYTES
         placed = placed.selectExpr("*", "cast(tap_ts_utc as date) as utc_date")
-        placed = placed.join(F.broadcast(offsets), ["timezone", "utc_date"], "left")
+        placed = lookup(placed, offsets, ["timezone", "utc_date"], "left", size)
         local_time = F.coalesce(F.expr("tap_ts_utc + utc_offset"), local_time)
     return (
         placed.withColumns({"filed_date": F.col("local_date"), "tap_ts_local": local_time})

@@ -23,7 +23,8 @@ from deskledger.sources.schemas import EMPLOYEE_DAY
 
 # Anything else, a missing direction included, acts as an exit.
 IS_ENTRY = "direction <=> 'in'"
-_OPENS_WITH_EXIT = "not first_tap_ts <=> first_entry_ts"
+FIRST_ENTRY = f"min(if({IS_ENTRY}, tap_ts_local, null)) as first_entry_ts"
+OPENS_WITH_EXIT = "not first_tap_ts <=> first_entry_ts"
 
 TAP_COLUMNS = [
     "emp_id",
@@ -68,11 +69,14 @@ def _tap_summary(arrivals: bool) -> list[Column]:
     return summary
 
 
-def summarise_badge_days(local_taps: DataFrame, arrivals: bool = True) -> BadgeDays:
+def badge_day_rows(local_taps: DataFrame, arrivals: bool) -> DataFrame:
     """Reduce the taps. Leaving out the place of arrival spares a sort of all of them."""
-    first_entry = F.expr(f"min(if({IS_ENTRY}, tap_ts_local, null)) as first_entry_ts")
-    rows = materialize(local_taps.groupBy(EMPLOYEE_DAY).agg(first_entry, *_tap_summary(arrivals)))
-    carried = F.when(F.expr(_OPENS_WITH_EXIT), row_bytes(*EMPLOYEE_DAY, "first_tap_ts"))
+    return local_taps.groupBy(EMPLOYEE_DAY).agg(F.expr(FIRST_ENTRY), *_tap_summary(arrivals))
+
+
+def summarise_badge_days(local_taps: DataFrame, arrivals: bool = True) -> BadgeDays:
+    rows = materialize(badge_day_rows(local_taps, arrivals))
+    carried = F.when(F.expr(OPENS_WITH_EXIT), row_bytes(*EMPLOYEE_DAY, "first_tap_ts"))
     first, last, size = rows.agg(F.min("local_date"), F.max("local_date"), total(carried)).first()
     return BadgeDays(rows.where("emp_id is not null"), Period(first, last), size)
 
@@ -87,7 +91,7 @@ def business_dates(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
     entry_date = F.expr("if(first_entry_ts is not null, local_date, null)")
     carried = (
         days.rows.withColumn("carried_to", F.max(entry_date).over(earlier_days))
-        .where(_OPENS_WITH_EXIT)
+        .where(OPENS_WITH_EXIT)
         .select(*EMPLOYEE_DAY, "first_entry_ts", "carried_to")
     )
     business_date = F.when(F.expr("tap_ts_local >= first_entry_ts"), F.col("local_date"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deskledger.functions.dates import week_start
 from deskledger.functions.literals import literal_frame, literal_rows
 from deskledger.functions.numbers import money_total, quantile_of_sorted, ratio, round_even, total
+from deskledger.operators import ranking
 from deskledger.settings import PARAMETRIC, SizingPolicy
 from deskledger.sources.schemas import UNIT
 from deskledger.taxonomy import AVOIDABLE_COUNTS
@@ -170,6 +171,13 @@ def recovery_by_city(units: DataFrame) -> DataFrame:
     return recovery_by(units, ["city"]).drop("units_with_evidence")
 
 
+def top_cities(units: DataFrame, count: int = 6) -> DataFrame:
+    """The cities with the most recoverable desks, in order."""
+    figures = ("recoverable_workstations", "monthly_saving", "recovery_rate")
+    cities = recovery_by_city(units).select("city", *figures)
+    return ranking.top(cities, [F.desc("recoverable_workstations"), "city"], count)
+
+
 def recovery_totals(demand: DataFrame, *policies: SizingPolicy) -> DataFrame:
     """The whole estate in one row per policy. Demand is computed once for all of them."""
     scenarios = policy_frame(demand.sparkSession, policies)

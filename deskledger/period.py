@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def dates_in(rows: DataFrame, column: str) -> set[date]:
+    """The dates on which the values of a date or timestamp column fall."""
+    return set(rows.agg(F.collect_set(F.col(column).cast("date"))).first()[0])
+
+
 @dataclass(frozen=True)
 class Period:
     """Dates from ``first`` to ``last``, both included. Both are ``None`` in an empty period."""
@@ -39,6 +44,11 @@ class Period:
         """The last ``days`` dates, or all of them if there are fewer."""
         return self if len(self) <= days else Period(self.last - timedelta(days - 1), self.last)
 
+    def including(self, other: Period) -> Period:
+        """The shortest period that covers this one and another."""
+        ends = [day for day in (self.first, self.last, other.first, other.last) if day]
+        return Period(min(ends, default=None), max(ends, default=None))
+
     def bounds(self) -> tuple[Column, Column]:
         """Both ends as date literals; null for an empty period, so that nothing lies between."""
         return F.lit(self.first).cast("date"), F.lit(self.last).cast("date")

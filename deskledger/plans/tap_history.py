@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.operators import presence
-from deskledger.operators.local_time import localize, utc_offsets
+from deskledger.operators.local_time import UTC_DATES, localize
 from deskledger.period import Period
-from deskledger.runtime import core_count, materialize
 from deskledger.sources.readers import Sources
 
-FEW_SPLITS = 3
-
 
 class TapHistory:
     """Local times, business days and visits of a table of raw taps.
 
-    Pass ``arrivals=False`` when visits need not say where they began; that is cheaper.
+    Pass ``arrivals=False`` when visits need not say where they began; that is cheaper. Passing the
+    ``utc_dates`` that have taps, if they are known, spares a scan for them.
     """
 
-    def __init__(self, taps: DataFrame, floors: DataFrame, arrivals: bool = True) -> None:
+    def __init__(
+        self,
+        taps: DataFrame,
+        floors: DataFrame,
+        arrivals: bool = True,
+        utc_dates: Collection[date] | None = None,
+    ) -> None:
         self.taps = taps
         self.floors = floors
         self._arrivals = arrivals
+        self._utc_dates = utc_dates
 
     @classmethod
     def of(cls, sources: Sources, arrivals: bool = True) -> TapHistory:
@@ -36,35 +43,27 @@ class TapHistory:
 
     @cached_property
     def local_taps(self) -> DataFrame:
-        offsets = materialize(utc_offsets(self.floors, Period.spanning(self.taps, "tap_ts_utc")))
-        return localize(self.taps, self.floors, offsets)
+        if self._utc_dates is None:
+            (self._utc_dates,) = self.taps.selectExpr(UTC_DATES).first()
+        return localize(self.taps, self.floors, self._utc_dates)
 
     @cached_property
-    def _taps_to_reread(self) -> DataFrame:
-        """The local taps, for the two passes that business days take.
-
-        A large table is simply scanned twice. A small one would leave most cores idle both times,
-        so it is read once and shared out.
-        """
-        needed = [*presence.TAP_COLUMNS, "filed_date"]
-        if self.taps.rdd.getNumPartitions() > FEW_SPLITS:
-            return self.local_taps.select(needed)
-        shared_out = self.taps.repartition(core_count(self.taps.sparkSession), "local_date")
-        return materialize(localize(shared_out, self.floors).select(needed))
+    def _narrow_taps(self) -> DataFrame:
+        return self.local_taps.select(*presence.TAP_COLUMNS, "filed_date")
 
     @cached_property
-    def _badge_days(self) -> presence.BadgeDays:
-        return presence.summarise_badge_days(self._taps_to_reread, self._arrivals)
+    def badge_days(self) -> presence.BadgeDays:
+        return presence.summarise_badge_days(self._narrow_taps, self._arrivals)
 
     @property
     def period(self) -> Period:
         """The site-local dates from the first tap to the last."""
-        return self._badge_days.period
+        return self.badge_days.period
 
     @cached_property
     def dated_taps(self) -> DataFrame:
-        return presence.business_dates(self._taps_to_reread, self._badge_days)
+        return presence.business_dates(self._narrow_taps, self.badge_days)
 
     @cached_property
     def visits(self) -> DataFrame:
-        return presence.daily_presence(self._taps_to_reread, self._badge_days)
+        return presence.daily_presence(self._narrow_taps, self.badge_days)

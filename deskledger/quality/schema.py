@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,20 @@ _CONVERTIBLE_FROM = {
     "date": (T.StringType, *_TEMPORAL),
     "timestamp_ntz": (T.StringType, *_TEMPORAL),
 }
+# Spark would also take a bare year, drop the time from a date, and ignore an offset from UTC.
+_DAY = "^ *[+-]?[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}"
+_EXACT_TEXT = {
+    "date": f"{_DAY}([ T][0:.]+)? *$",
+    "timestamp_ntz": f"{_DAY}([ T][0-9:.]+( ?(Z|UTC|[+-]00(:?00)?))?)? *$",
+}
+
+
+def _from_instant(instant: str, declared: str) -> str:
+    """A zone-less timestamp as itself, or as its date if it is a midnight."""
+    converted = f"cast({instant} as {declared})"
+    if declared == "date":
+        return f"if(cast({converted} as timestamp_ntz) = {instant}, {converted}, null)"
+    return converted
 
 
 def _conversion(name: str, delivered: T.DataType, declared: str) -> str:
@@ -31,7 +45,11 @@ def _conversion(name: str, delivered: T.DataType, declared: str) -> str:
         from_nanos = f"if({name} between -3e16 and 3e16, null, {name} div 1000)"
         micros = from_nanos if delivered == T.LongType() else f"unix_micros({name})"
         instant = f"timestamp_ntz '1970-01-01' + ({micros}) * interval 1 microsecond"
-        return f"cast({instant} as {declared})"
+        return _from_instant(f"({instant})", declared)
+    if isinstance(delivered, T.TimestampNTZType) and declared == "date":
+        return _from_instant(name, declared)
+    if isinstance(delivered, T.StringType) and declared in _EXACT_TEXT:
+        return f"if({name} rlike '{_EXACT_TEXT[declared]}', try_cast({name} as {declared}), null)"
     if not isinstance(delivered, _CONVERTIBLE_FROM[declared]):
         return f"cast(null as {declared})"
     if declared == "bigint" and isinstance(delivered, T.FractionalType):
@@ -50,15 +68,26 @@ def _conversions(delivery: DataFrame, spec: TableSpec) -> dict[str, str]:
     }
 
 
-def conform(delivery: DataFrame, spec: TableSpec) -> DataFrame:
-    """Exactly the declared columns and types. What is missing or unconvertible becomes null."""
+def conform(delivery: DataFrame, spec: TableSpec, *also: Column) -> DataFrame:
+    """The declared columns and types, then ``also``. What is missing or unconvertible is null."""
     present = _conversions(delivery, spec)
-    return delivery.selectExpr(
-        *(
-            f"{present.get(name, f'cast(null as {declared})')} as {name}"
-            for name, declared in spec.types.items()
-        )
+    declared = (
+        F.expr(present.get(name, f"cast(null as {kind})")).alias(name)
+        for name, kind in spec.types.items()
+    )
+    return delivery.select(*declared, *also)
+
+
+def conform_keeping_rejects(delivery: DataFrame, spec: TableSpec, *also: Column) -> DataFrame:
+    """:func:`conform`, with each value that it nulls kept as text in the map ``unconverted``."""
+    nothing = "cast(map() as map<string, string>)"
+    rejects = (
+        f"if({name} is not null and {converted} is null, map('{name}', string({name})), {nothing})"
+        for name, converted in _conversions(delivery, spec).items()
+        if converted != name
     )
+    unconverted = F.expr(f"map_concat({', '.join([nothing, *rejects])}) as unconverted")
+    return conform(delivery, spec, unconverted, *also)
 
 
 def column_drift(delivery: DataFrame, spec: TableSpec) -> tuple[list[str], list[str]]:
@@ -70,14 +99,12 @@ def column_drift(delivery: DataFrame, spec: TableSpec) -> tuple[list[str], list[
 def check_schema(delivery: DataFrame, spec: TableSpec) -> DataFrame:
     """One row with all that is wrong with a delivery's shape. Every value is tried."""
     missing, extra = column_drift(delivery, spec)
-    failures = [
-        f"count_if({name} is not null and {converted} is null)"
+    failures = (
+        f"count({name}) - count({converted})"
         for name, converted in _conversions(delivery, spec).items()
-        if converted != name
-    ]
-    # A column stored under its declared type can't hold a bad value, so it needn't be read.
-    counted = delivery if failures else delivery.sparkSession.range(0, 1, 1, 1)
-    return counted.selectExpr(f"{' + '.join(failures) or '0L'} as uncoercible_values").select(
+    )
+    counted = delivery.selectExpr(f"{' + '.join(failures) or 'count(null)'} as uncoercible_values")
+    return counted.select(
         F.lit(",".join(missing)).alias("missing_columns"),
         F.lit(",".join(extra)).alias("extra_columns"),
         "uncoercible_values",

@@ -49,18 +49,20 @@ def is_invalid(spec: TableSpec) -> Column:
     return F.expr(f"({' or '.join(rule.broken_when for rule in value_rules(spec))}) is true")
 
 
-def check_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The violations of each of a table's rules, counted in one scan."""
+def rule_violations(spec: TableSpec) -> Column:
+    """An aggregate that lists each of a table's rules with the number of rows that break it."""
     findings = (
         f"struct('{rule.column}' as column_name, '{rule.name}' as rule, "
         f"count_if({rule.broken_when}) as violations)"
         for rule in value_rules(spec)
     )
-    return (
-        rows.selectExpr(f"array({', '.join(findings)}) as findings")
-        .selectExpr("inline(findings)")
-        .selectExpr("*", "violations = 0 as passed")
-    )
+    return F.expr(f"array({', '.join(findings)}) as findings")
+
+
+def check_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The violations of each of a table's rules, counted in one scan."""
+    findings = rows.select(rule_violations(spec)).selectExpr("inline(findings)")
+    return findings.selectExpr("*", "violations = 0 as passed")
 
 
 def check_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskledger.operators import bootstrap, marts, planning, ranking, restack, scenarios, sizing
+from deskledger.operators import bootstrap, marts, planning, restack, scenarios, sizing
 from deskledger.plans.estate import Estate
 from deskledger.settings import ESTIMATORS, PARAMETRIC, Settings, SizingPolicy
 from deskledger.sources.readers import read_source
@@ -80,9 +80,7 @@ def recovery_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_recovery_cities(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
     """The cities with the most recoverable desks."""
-    cities = sizing.recovery_by_city(Estate.open(spark, data_dir).units)
-    cities = cities.select("city", "recoverable_workstations", "monthly_saving", "recovery_rate")
-    return ranking.top(cities, [F.desc("recoverable_workstations"), "city"], count)
+    return sizing.top_cities(Estate.open(spark, data_dir).units, count)
 
 
 def behavioural_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +176,7 @@ def floor_restack_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restack_floor_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every floor before and after the restack plan, with the rent saved by emptying it."""
+    """Every floor before and after the restack plan, with the rent that the plan saves."""
     floors = read_source(spark, data_dir, "estate_floor")
     return restack.floors_after_restack(floor_restack_plan(spark, data_dir), floors)
 

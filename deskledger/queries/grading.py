@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskledger.functions.literals import literal_frame
 from deskledger.jobs import exports
 from deskledger.operators import grading, ranking, scenarios, sizing
 from deskledger.plans.estate import Estate
+from deskledger.quality.acceptance import AcceptanceBounds, acceptance_claims
+from deskledger.quality.checks import record_checks
 from deskledger.settings import PARAMETRIC, SizingPolicy
 from deskledger.sources.readers import read_truth
 from deskledger.sources.store import Store
@@ -73,3 +76,23 @@ def export_grade(spark: SparkSession, data_dir: str) -> DataFrame:
         read_truth(spark, data_dir, "allocation_truth"),
         estate.settings,
     )
+
+
+def acceptance_checks(
+    spark: SparkSession,
+    data_dir: str,
+    bounds: AcceptanceBounds | None = None,
+    enforce: bool = False,
+) -> DataFrame:
+    """Which claims about accuracy and plausibility hold. With enforce, any failure raises."""
+    estate = Estate.open(spark, data_dir)
+    claims = acceptance_claims(
+        _audited_days(estate, data_dir),
+        estate.demand,
+        read_truth(spark, data_dir, "allocation_truth"),
+        estate.settings,
+        bounds or AcceptanceBounds(),
+    )
+    record_checks(Store.scratch(spark, "audit"), claims, enforce)
+    rows = [(claim.name, claim.observed, claim.passed) for claim in claims]
+    return literal_frame(spark, rows, "claim string, observed double, passed boolean")

@@ -6,10 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskledger.operators import marts, occupancy
+from deskledger.operators import marts, occupancy, shared_desks
 from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.period import Period
 from deskledger.plans.tap_history import TapHistory
+from deskledger.quality.outages import feed_outages
+from deskledger.runtime import materialize
 from deskledger.settings import LabelRules
 from deskledger.sources.landing import write_table
 from deskledger.sources.readers import read_source, read_tap_folders
@@ -68,3 +70,21 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     history = TapHistory.open(spark, data_dir)
     threshold = LabelRules().short_visit_hours
     return occupancy.approx_dwell_quantiles(history.visits, history.floors, threshold)
+
+
+def shared_desk_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workplace's shared desks against daily bookings, real arrivals and walk-ins."""
+    history = TapHistory.open(spark, data_dir)
+    return shared_desks.shared_desk_demand(
+        materialize(history.visits.select("emp_id", "local_date", "tap_workplace")),
+        read_source(spark, data_dir, "desk_bookings"),
+        read_source(spark, data_dir, "hr_roster"),
+        marts.workplace_dimension(history.floors),
+        history.period,
+    )
+
+
+def tap_feed_outages(spark: SparkSession, data_dir: str, **limits: float) -> DataFrame:
+    """Days on which a site's taps missed their deadline, and who looked absent meanwhile."""
+    roster = read_source(spark, data_dir, "hr_roster")
+    return feed_outages(TapHistory.open(spark, data_dir).local_taps, roster, **limits)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.period import Period
@@ -58,18 +57,6 @@ def read_truth(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _read(Store(spark, root), name, TRUTH[name])
 
 
-def read_as_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table with whatever columns and types its files have, for checking and conforming."""
-    folder = Store(spark, root)
-    path = folder.path(locate(folder, name))
-    try:
-        return spark.read.option("mergeSchema", True).parquet(path).drop("dt")
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return _read(folder, name, (SOURCES | TRUTH)[name])
-
-
 def read_tap_folders(spark: SparkSession, root: str, filed: Period) -> DataFrame:
     """The taps in the ``dt=`` folders of a range of dates. No other folder's files are opened."""
     folder = Store(spark, root)
@@ -81,17 +68,29 @@ class Sources:
     """The ten extracts by name, each opened on first use.
 
     Labelling and sizing see their input only through this class, and it serves no truth table.
+    ``location`` gives the URI of a table that is exactly the content of some Parquet files.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        location: Callable[[str], str | None] = lambda name: None,
+    ) -> None:
         self.spark = spark
+        self.location = location
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Sources:
         """The Parquet extracts in a folder. For a catalog, use ``Sources(spark, spark.table)``."""
-        return cls(spark, lambda name: read_source(spark, root, name))
+        folder = Store(spark, root)
+        return cls(
+            spark,
+            lambda name: read_source(spark, root, name),
+            lambda name: folder.within(folder.current(locate(folder, name))).location(),
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SOURCES:
@@ -103,4 +102,8 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables swapped for others."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
+        return Sources(
+            self.spark,
+            lambda name: tables[name] if name in tables else self[name],
+            lambda name: None if name in tables else self.location(name),
+        )

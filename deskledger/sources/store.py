@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,17 @@ from deskledger.runtime import scratch_dir
 
 logger = logging.getLogger(__name__)
 
+# The file that is written last, and says that a folder is complete.
+SEAL = "_SEALED"
+
 
 @dataclass(frozen=True)
 class Store:
-    """Named tables below ``root``. A write touches its own table's folder and nothing beside it."""
+    """Named tables below ``root``. A write touches its own table's folder and nothing beside it.
+
+    A published table has a subfolder ``version=N`` for each time it was written. Readers get the
+    highest that is sealed, so a write that fails or is killed leaves the last good one in force.
+    """
 
     spark: SparkSession
     root: str
@@ -34,6 +43,9 @@ class Store:
             raise ValueError("a table needs a name")
         return f"{self.root.rstrip('/')}/{table}"
 
+    def within(self, folder: str) -> Store:
+        return Store(self.spark, self.path(folder))
+
     def _resolve(self, location: str) -> tuple:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -43,28 +55,92 @@ class Store:
         file_system, path = self._resolve(self.root)
         return file_system.makeQualified(path).toString()
 
-    def exists(self, table: str) -> bool:
-        file_system, path = self._resolve(self.path(table))
+    def _holds(self, name: str) -> bool:
+        file_system, path = self._resolve(self.path(name))
         return file_system.exists(path)
 
+    def _move(self, name: str, new_name: str) -> None:
+        file_system, target = self._resolve(self.path(new_name))
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(self._resolve(self.path(name))[1], target):
+            raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
+
+    def _discard(self, own_folder: str) -> None:
+        """Remove a folder that the calling method has only just made."""
+        file_system, path = self._resolve(self.path(own_folder))
+        file_system.delete(path, True)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        folder, slash, _ = name.rpartition("/")
+        unfinished = f"{folder}{slash}.{uuid.uuid4().hex}"
+        file_system, path = self._resolve(self.path(unfinished))
+        stream = file_system.create(path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self._move(unfinished, name)
+
+    def read_text(self, name: str) -> str:
+        file_system, path = self._resolve(self.path(name))
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def sealed(self, table: str, kind: str) -> list[int]:
+        """In ascending order, the numbers of a table's complete subfolders ``kind=N``."""
+        file_system, pattern = self._resolve(self.path(f"{table}/{kind}=*/{SEAL}"))
+        folders = (seal.getPath().getParent().getName() for seal in file_system.globStatus(pattern))
+        return sorted(int(folder.partition("=")[2]) for folder in folders)
+
+    def current(self, table: str) -> str:
+        """The folder with a table's rows: its latest version, or itself if it has no versions."""
+        versions = self.sealed(table, "version")
+        if versions or self._holds(f"{table}/version=1"):
+            return f"{table}/version={max(versions, default=0)}"
+        return table
+
+    def exists(self, table: str) -> bool:
+        return self._holds(self.current(table))
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(table))
+        return reader.parquet(self.path(self.current(table)))
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """A table, or no rows if it has not been written yet."""
-        if self.exists(table):
-            return self.read(table, schema)
-        return literal_frame(self.spark, [], schema).limit(0)
+        return self.read(table, schema) if self.exists(table) else no_rows(self.spark, schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of a table."""
+        """Write a new or working table in place. For one that has readers, use :meth:`publish`."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(table))
 
+    @contextmanager
+    def new_version(self, table: str) -> Iterator[str]:
+        """Name a new folder to write into, and make it the table's version if that succeeds."""
+        number = max(self.sealed(table, "version"), default=0) + 1
+        while self._holds(folder := f"{table}/version={number}"):
+            number += 1
+        made_here = folder if self._holds(table) else table
+        try:
+            yield folder
+        except Exception:
+            self._discard(made_here)
+            raise
+        self.write_text(f"{folder}/{SEAL}", "")
+
+    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of a table, all at once."""
+        with self.new_version(table) as folder:
+            self.replace(folder, rows, partition_by)
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone.
 
@@ -74,12 +150,40 @@ class Store:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path(table))
 
-    def empty_partitions(
-        self, table: str, like: DataFrame, column: str, values: Collection
+    def swap_partitions(self, table: str, rows: DataFrame, column: str, values: Collection) -> None:
+        """Replace the named partitions of a table whose folder other programs read directly.
+
+        The new ones are written outside that folder and moved in whole, so it never holds a
+        temporary file. The old ones are kept in ``<table>_history``. A value without rows is left
+        without a partition.
+        """
+        attempt = uuid.uuid4().hex
+        staging = f"_staging-{attempt}"
+        try:
+            self.replace(staging, rows, [column])
+            for partition in (f"{column}={value}" for value in values):
+                if self._holds(f"{table}/{partition}"):
+                    self._move(f"{table}/{partition}", f"{table}_history/{attempt}/{partition}")
+                if self._holds(f"{staging}/{partition}"):
+                    self._move(f"{staging}/{partition}", f"{table}/{partition}")
+        finally:
+            self._discard(staging)
+
+    def add_empty_partitions(
+        self, table: str, like: DataFrame, column: str, values: Sequence
     ) -> None:
-        """Leave the named partitions without rows. ``like`` supplies the table's columns."""
-        for value in values:
-            self.replace(f"{table}/{column}={value}", like.drop(column).limit(0))
+        """Give each value a partition with the columns of ``like`` and no rows, in one job."""
+        if values:
+            first, *others = (f"{table}/{column}={value}" for value in values)
+            self.replace(first, like.drop(column).limit(0))
+            files, source = self._resolve(self.path(first))
+            copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+            for _, target in (self._resolve(self.path(other)) for other in others):
+                copy(files, source, files, target, False, files.getConf())
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return literal_frame(spark, [], schema).limit(0)
 
 
 def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:

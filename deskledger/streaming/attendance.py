@@ -3,76 +3,65 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskledger import taxonomy
-from deskledger.operators.presence import IS_ENTRY
+from deskledger.functions.dates import on_dates
+from deskledger.jobs.visits import StoredCalendars
+from deskledger.operators.revisions import calendar_period, visit_dates
 from deskledger.period import Period
 from deskledger.plans.estate import Estate, KnownVisits
-from deskledger.sources.incremental import BatchLog, KeyedTable
-from deskledger.sources.schemas import EMPLOYEE_DAY, UNIT
-from deskledger.streaming.base import StreamJob
+from deskledger.runtime import materialize
+from deskledger.sources.incremental import KeyedTable
+from deskledger.sources.schemas import UNIT
+from deskledger.streaming.base import TableJob
 
 
-class _AttendanceJob(StreamJob):
+def _visits(calendars: DataFrame, period: Period, is_wanted: Column) -> KnownVisits:
+    days = calendars.where("emp_id is not null").selectExpr(
+        "emp_id", f"explode({visit_dates()}) as local_date", "0D as hours_present"
+    )
+    return KnownVisits(days.where(is_wanted), period)
+
+
+class _AttendanceJob(TableJob):
     """A job that needs to know who came on which business day, but not for how long.
 
-    A short visit holds a desk, and is no no-show, just like a full one. So instead of the taps only
-    a sighting is logged per badge and local date, noting whether it included an entry.
+    A short visit holds a desk, and is no no-show, just like a full one. So no tap is kept, but only
+    each badge's calendar, which also tells whose attendance a batch changed and on which dates.
     """
 
-    @property
-    def _sightings(self) -> BatchLog:
-        schema = "emp_id string, local_date date, has_entry boolean"
-        return BatchLog(self.store, "sightings", schema, "local_date")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        has_entry = F.expr(f"bool_or({IS_ENTRY}) as has_entry")
-        self._sightings.write(batch_id, batch.groupBy(EMPLOYEE_DAY).agg(has_entry))
-        if touched := Period.spanning(self._sightings.read(batch_id=batch_id), "local_date"):
-            self.refresh(touched.first, Period.spanning(self._sightings.read(), "local_date"))
+        if not self.table.includes(batch_id):
+            self.refresh(batch_id, StoredCalendars(self.store).add(batch_id, batch))
 
     @abstractmethod
-    def refresh(self, since: date, seen: Period) -> None:
-        """Update the table, given that presence may have changed from ``since`` onwards."""
-
-    def estate(self, period: Period) -> Estate:
-        """The estate over ``period``, as far as the taps so far show it."""
-        first_entry = F.min(F.expr("if(has_entry, local_date, null)")).over(
-            Window.partitionBy("emp_id")
-        )
-        # Exits belong to an earlier day's visit, unless the badge had never entered before.
-        visits = (
-            self._sightings.read()
-            .where("emp_id is not null")
-            .withColumn("first_entry_date", first_entry)
-            .where("has_entry or (first_entry_date < local_date) is not true")
-            .where(period.covers("local_date"))
-            .selectExpr(*EMPLOYEE_DAY, "0D as hours_present")
-            .distinct()
-        )
-        return Estate(self.sources, self.settings, KnownVisits(visits, period))
+    def refresh(self, batch_id: int, calendars: DataFrame) -> None:
+        """Update the table, given the calendars as they are after a batch."""
 
 
 class LiveUnitDemand(_AttendanceJob):
     """Desks in use per unit and day, flagging the days on which a unit outgrew its allocation."""
 
     @property
-    def _demand(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         schema = (
             "dept_l4 string, workplace_code string, floor bigint, local_date date, "
             "desks_consumed bigint, allocated_workstations bigint, is_over_allocation boolean"
         )
         return KeyedTable(self.store, "unit_demand", schema, [*UNIT, "local_date"], "local_date")
 
-    def refresh(self, since: date, seen: Period) -> None:
-        changeable = Period(since, seen.last)
+    def refresh(self, batch_id: int, calendars: DataFrame) -> None:
+        flipped = calendars.select(F.explode("flipped_dates")).distinct()
+        if not (dates := [day for (day,) in flipped.collect()]):
+            return
+        is_changed = on_dates("local_date", dates)
+        visits = _visits(calendars, Period(min(dates), max(dates)), is_changed)
         in_use = (
-            self.estate(changeable)
-            .desk_use.where(changeable.covers("local_date") & (F.col("desks_consumed") > 0))
+            Estate(self.sources, self.settings, visits)
+            .desk_use.where(is_changed & (F.col("desks_consumed") > 0))
             .selectExpr(
                 *UNIT,
                 "local_date",
@@ -81,28 +70,35 @@ class LiveUnitDemand(_AttendanceJob):
                 "desks_idle < 0 as is_over_allocation",
             )
         )
-        self._demand.revise(self._demand.read(since), in_use)
-
-    def current(self) -> DataFrame:
-        return self._demand.read()
+        self.table.revise(batch_id, self.table.read(dates), in_use)
 
 
 class LiveNoShowWatchList(_AttendanceJob):
     """Employees with at least one O2 day, withdrawn again if later evidence clears them.
 
-    Habits and team baselines span the whole period, so each batch relabels from all sightings.
+    Labels depend on a person's habits and their team's baseline, so a batch relabels the teams in
+    which someone's attendance changed. One that opens a new date moves every team's baseline, and
+    so relabels them all.
     """
 
     @property
-    def _watch_list(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         schema = (
             "emp_id string, dept_l4 string, o2_days bigint, first_o2_date date, last_o2_date date"
         )
         return KeyedTable(self.store, "watch_list", schema, ["emp_id"], "first_o2_date")
 
-    def refresh(self, since: date, seen: Period) -> None:
+    def refresh(self, batch_id: int, calendars: DataFrame) -> None:
+        period = calendar_period(calendars)
+        roster, listed = self.sources["hr_roster"], self.table.read()
+        if period == calendar_period(StoredCalendars(self.store).after(batch_id - 1)):
+            changed = roster.join(calendars.where("size(flipped_dates) > 0"), "emp_id", "left_semi")
+            teams = materialize(changed.select("dept_l4").distinct())
+            roster, listed = (rows.join(teams, "dept_l4", "left_semi") for rows in (roster, listed))
+            calendars = calendars.join(roster, "emp_id", "left_semi")
+        visits = _visits(calendars, period, period.covers("local_date"))
         flagged = (
-            self.estate(seen)
+            Estate(self.sources.replacing(hr_roster=roster), self.settings, visits)
             .labelled_days.where(F.col("label") == taxonomy.RECURRING_NO_SHOW)
             .groupBy("emp_id", "dept_l4")
             .agg(
@@ -111,7 +107,4 @@ class LiveNoShowWatchList(_AttendanceJob):
                 F.max("local_date").alias("last_o2_date"),
             )
         )
-        self._watch_list.revise(self._watch_list.read(), flagged)
-
-    def current(self) -> DataFrame:
-        return self._watch_list.read()
+        self.table.revise(batch_id, listed, flagged)

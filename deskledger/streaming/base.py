@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskledger.operators.local_time import localize
 from deskledger.settings import Settings
+from deskledger.sources.incremental import KeyedTable
 from deskledger.sources.readers import Sources
 from deskledger.sources.schemas import SOURCES
 from deskledger.sources.store import Store
@@ -28,7 +29,6 @@ class StreamJob(ABC):
     """
 
     feeds: ClassVar[tuple[str, ...]] = ("badge_taps",)
-    output_mode: ClassVar[str] = "append"
 
     def __init__(
         self,
@@ -66,8 +66,7 @@ class StreamJob(ABC):
         """Start or resume the job, for instance with ``processingTime="5 minutes"``."""
         writer = (
             self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.store.path("checkpoint"))
+            .writeStream.option("checkpointLocation", self.store.path("checkpoint"))
             .foreachBatch(self.apply)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -75,3 +74,15 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+
+class TableJob(StreamJob):
+    """A job whose result is one keyed table. Compact that now and then, while the job is idle."""
+
+    @property
+    @abstractmethod
+    def table(self) -> KeyedTable:
+        """Where the result is kept."""
+
+    def current(self) -> DataFrame:
+        return self.table.read()

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.operators.joins import lookup
+from deskledger.functions.numbers import total
+from deskledger.operators.joins import lookup, row_bytes
 from deskledger.operators.presence import IS_ENTRY
 from deskledger.operators.spans import IS_EFFECTIVE
-from deskledger.period import Period
 from deskledger.sources.incremental import BatchLog, KeyedTable
-from deskledger.streaming.base import StreamJob
+from deskledger.streaming.base import TableJob
 
 _PERSON_DAY = ["emp_id", "booking_date"]
 _EVENT_SCHEMA = "booking_id string, emp_id string, booking_date date, first_entry_ts timestamp_ntz"
 
 
-class LiveUnusedBookings(StreamJob):
+class LiveUnusedBookings(TableJob):
     """Every confirmed booking with its holder's first entry that day, if there has been one.
 
     A stream-to-stream outer join would need a watermark and so would drop late rows. Both sides
@@ -30,7 +30,7 @@ class LiveUnusedBookings(StreamJob):
         return BatchLog(self.store, "booking_events", _EVENT_SCHEMA, "booking_date")
 
     @property
-    def _bookings(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         schema = f"{_EVENT_SCHEMA}, is_unused boolean"
         return KeyedTable(self.store, "bookings", schema, ["booking_id"], "booking_date")
 
@@ -45,16 +45,11 @@ class LiveUnusedBookings(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         first_entry = F.min("tap_ts_local").alias("first_entry_ts")
         self._events.write(batch_id, batch.groupBy("booking_id", *_PERSON_DAY).agg(first_entry))
-        mentioned = self._events.read(batch_id=batch_id).select(_PERSON_DAY)
-        dates = Period.spanning(mentioned, "booking_date")
-        if not dates:
-            return
-        events = self._events.read(since=dates.first)
+        mentioned = self._events.read(batch_id=batch_id).select(_PERSON_DAY).distinct()
+        summary = F.collect_set("booking_date"), total(row_bytes(*_PERSON_DAY))
+        dates, size = mentioned.agg(*summary).first()
+        events = lookup(self._events.read(dates), mentioned, _PERSON_DAY, "left_semi", size)
         entries = events.groupBy(_PERSON_DAY).agg(F.min("first_entry_ts").alias("first_entry_ts"))
-        entries = entries.join(mentioned.distinct().hint("merge"), _PERSON_DAY)
-        bookings = events.where("booking_id is not null").drop("first_entry_ts").distinct()
+        bookings = events.select("booking_id", *_PERSON_DAY).dropna(subset="booking_id").distinct()
         settled = lookup(bookings, entries.hint("merge"), _PERSON_DAY)
-        self._bookings.upsert(settled.withColumn("is_unused", F.isnull("first_entry_ts")))
-
-    def current(self) -> DataFrame:
-        return self._bookings.read()
+        self.table.upsert(batch_id, settled.withColumn("is_unused", F.isnull("first_entry_ts")))

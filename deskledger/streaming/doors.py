@@ -3,49 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskledger.jobs.visits import VisitLedger
-from deskledger.operators.joins import salted_lookup
-from deskledger.operators.local_time import localize
 from deskledger.operators.occupancy import hourly_floor_traffic
+from deskledger.period import dates_in
+from deskledger.runtime import materialize
 from deskledger.sources.incremental import KeyedTable
 from deskledger.sources.schemas import FLOOR
-from deskledger.streaming.base import StreamJob
+from deskledger.streaming.base import TableJob
 
+_FLOOR_HOUR = [*FLOOR, "hour_start"]
 
-class LiveVisits(StreamJob):
+
+class LiveVisits(TableJob):
     """Each badge's visit per business day, revised or withdrawn when late taps say otherwise."""
 
+    @property
+    def table(self) -> KeyedTable:
+        return VisitLedger(self.store).visits
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         VisitLedger(self.store).merge(batch_id, batch)
 
-    def current(self) -> DataFrame:
-        return VisitLedger(self.store).visits.read()
-
 
-class LiveFloorTraffic(StreamJob):
+class LiveFloorTraffic(TableJob):
     """Entries and exits per floor and local hour.
 
-    Spark's state store keeps the running counts. A batch emits the new totals of the hours it
-    touched, rather than increments, so writing them twice does no harm.
+    The stream holds no state. A batch's counts are added to the stored ones of the hours that it
+    touches, and the table takes each batch only once.
     """
 
-    output_mode = "update"
-
     @property
-    def _traffic(self) -> KeyedTable:
+    def table(self) -> KeyedTable:
         schema = (
             "workplace_code string, floor bigint, hour_start timestamp_ntz, "
             "taps bigint, entries bigint, exits bigint"
         )
-        return KeyedTable(self.store, "floor_traffic", schema, [*FLOOR, "hour_start"], "hour_start")
-
-    def stream(self) -> DataFrame:
-        taps, floors = self.read_feed("badge_taps"), self.sources["estate_floor"]
-        return hourly_floor_traffic(localize(taps, floors, join=salted_lookup))
+        return KeyedTable(self.store, "floor_traffic", schema, _FLOOR_HOUR, "hour_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._traffic.upsert(batch)
-
-    def current(self) -> DataFrame:
-        return self._traffic.read()
+        added = materialize(hourly_floor_traffic(batch))
+        stored = self.table.read(dates_in(added, "hour_start"))
+        totals = (F.sum(name).alias(name) for name in added.drop(*_FLOOR_HOUR).columns)
+        touched = stored.join(added, _FLOOR_HOUR, "left_semi").unionByName(added)
+        self.table.upsert(batch_id, touched.groupBy(_FLOOR_HOUR).agg(*totals))

@@ -59,7 +59,6 @@ def configure(spark: SparkSession) -> Iterator:
 
 @pytest.fixture
 def as_if_huge(monkeypatch, configure) -> None:
-    """Make small input take the paths meant for large input: scan again, and broadcast nothing."""
-    monkeypatch.setattr("deskledger.plans.tap_history.FEW_SPLITS", 0)
+    """Make small input take the joins meant for large input, which broadcast nothing."""
     monkeypatch.setattr("deskledger.operators.joins.BROADCAST_LIMIT_BYTES", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

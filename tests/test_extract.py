@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from deskledger import Estate, LabelRules
+from deskledger import Estate, LabelRules, Store
 from deskledger.jobs import restate
-from deskledger.jobs.extract import EXTRACT, DailyExtract, describe_partitions
+from deskledger.jobs.extract import EXTRACT, DailyExtract, describe_partitions, stored_labels
 from deskledger.queries import publishing
 from deskledger.queries.duckdb_sql import statement
 from deskledger.runtime import materialize
@@ -60,10 +60,7 @@ def test_a_stopped_backfill_is_finished_by_the_next(store, days):
         assert pq.ParquetFile(file).read()["emp_id"].to_pylist() == ["ann", "bo", "cy"]
 
 
-def test_a_very_large_date_is_cut_into_files_that_follow_one_another(
-    store, days, monkeypatch, configure
-):
-    monkeypatch.setattr("deskledger.jobs.extract.MAX_ROWS_IN_ONE_TASK", 1)
+def test_a_very_large_date_is_cut_into_files_that_follow_one_another(store, days, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     extract = DailyExtract(store)
     extract.rewrite(days, [day(0)])
@@ -72,6 +69,21 @@ def test_a_very_large_date_is_cut_into_files_that_follow_one_another(
     assert [file["emp_id"].to_pylist() for file in files] == [["ann"], ["bo"], ["cy"]]
 
 
+def test_a_commit_reads_stored_labels_and_stages_outside_the_table(store, office, monkeypatch):
+    days, writes = stored_labels(office.labelled_days), {}
+
+    def record(self, table, rows, partition_by, replace=Store.replace):
+        writes[table] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(self, table, rows, partition_by)
+
+    monkeypatch.setattr(Store, "replace", record)
+    DailyExtract(store).backfill(days, dates_per_commit=6)
+    assert len(writes) == 2 and not any(table.startswith("extract") for table in writes)
+    for plan in writes.values():
+        assert "PushedFilters: [In(local_date" in plan
+        assert "Window" not in plan and "Generate" not in plan
+
+
 def test_a_change_to_any_value_makes_its_date_due(extract, days):
     one_row = (F.col("emp_id") == "bo") & (F.col("local_date") == day(3))
     changed = days.withColumn("dept_l3", F.when(one_row, "Moved").otherwise(F.col("dept_l3")))
@@ -92,8 +104,9 @@ def test_a_failed_write_keeps_the_previous_partition(extract, days):
         extract.rewrite(days.withColumn("label", failing), [day(2)])
     failing_late = days.withColumns({"label": failing, "dt": F.col("local_date")})
     with pytest.raises(Exception, match="disk full"):
-        extract.store.replace_partitions(extract.table, failing_late, ["dt"])
-    assert before <= files_of(extract)
+        extract.store.swap_partitions(extract.table, failing_late, "dt", [day(2)])
+    assert before == files_of(extract)
+    assert not list(Path(extract.store.root).rglob("*staging*"))
     assert_same_rows(extract.read(), days)
 
 

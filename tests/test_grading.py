@@ -1,11 +1,17 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from deskledger import taxonomy
+from deskledger import Estate, taxonomy
 from deskledger.functions.literals import literal_frame
+from deskledger.learning.training import Quality, scorecard
 from deskledger.operators import grading
+from deskledger.quality.acceptance import AcceptanceBounds
+from deskledger.quality.checks import CheckFailedError
+from deskledger.queries.grading import acceptance_checks
 from tests import builders as make
 
 UNITS = (
@@ -60,3 +66,20 @@ def test_recovery_error_covers_cities_known_to_one_side_only(spark, recovered, w
     assert dict(by_city.select("city", "error").collect()) == {"Alder": None, "Birch": -1.0}
     overall = grading.recovery_error(units, audits, tolerance=0.1)
     assert overall.where("estimator = 'parametric'").first().within_tolerance is within
+
+
+def test_the_rules_stay_close_to_the_audits(spark, data_dir, estate, monkeypatch):
+    monkeypatch.setattr(Estate, "open", lambda *_: estate)
+    floors = AcceptanceBounds(0.96, 0.93, min_recall=0.6, max_parametric_error=0.15)
+    with pytest.raises(CheckFailedError) as refusal:
+        acceptance_checks(spark, data_dir, replace(floors, max_saving_per_desk=101), enforce=True)
+    failed = {check.name for check in refusal.value.failures}
+    assert "saving_per_desk" in failed
+    assert not failed & {"class_accuracy", "label_accuracy", "parametric_error", "recall_P1"}
+
+
+def test_the_scorecard_knows_which_way_each_metric_points(spark):
+    scores = [("accuracy", 0.9, 0.8), ("accuracy", 0.8, 0.8), ("area_under_roc", None, 0.5)]
+    scores += [("mean_absolute_error", 0.9, 0.8), ("mean_absolute_error", 0.7, 0.8)]
+    card = scorecard(spark, [Quality("model", metric, 5, *pair) for metric, *pair in scores])
+    assert [row.beats_baseline for row in card.collect()] == [True, False, None, False, True]

@@ -6,7 +6,6 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from deskledger import Period, TapHistory, runtime
 from deskledger.operators import joins
@@ -86,14 +85,6 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, caps
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
 
 
-def test_salting_deals_one_key_out_to_several_tasks(spark, as_if_huge, configure):
-    configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(0, 1600, 1, 16).selectExpr("id div 2000 as floor")
-    joined = joins.salted_lookup(rows, spark.range(3).toDF("floor"), ["floor"])
-    per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
-    assert sum(per_task) == 1600 and max(per_task) <= 500
-
-
 def test_a_date_range_prunes_the_tap_folders(spark, store, plan_of):
     write_table(store, "badge_taps", make.frame(spark, "badge_taps", make.visits("ann", range(5))))
     taps = read_tap_folders(spark, store.root, Period(day(1), day(2)))

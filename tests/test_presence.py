@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from deskledger import Period, TapHistory
-from deskledger.operators.local_time import localize, utc_offsets
+from deskledger.operators.local_time import localize
 from deskledger.operators.occupancy import approx_distinct_badges
 from deskledger.queries import taps as queries
 from deskledger.queries.duckdb_sql import statement
@@ -94,8 +94,7 @@ def test_offset_table_never_changes_a_local_time(spark):
     taps = frame(spark, "badge_taps", erratic_taps(3))
     floors = frame(spark, "estate_floor", ZONED_FLOORS)
     some_dates = Period.spanning(taps, "tap_ts_utc").tail(7)
-    offsets = utc_offsets(floors, some_dates)
-    assert_same_rows(localize(taps, floors, offsets), localize(taps, floors))
+    assert_same_rows(localize(taps, floors, some_dates.dates()), localize(taps, floors))
 
 
 def test_dwell_ignores_a_clock_change_in_the_session_zone(spark, configure):
@@ -105,10 +104,13 @@ def test_dwell_ignores_a_clock_change_in_the_session_zone(spark, configure):
     assert (visit.first_tap_ts, visit.hours_present) == (skipped_hour, 3.5)
 
 
-def test_unknown_time_zone_fails_the_job(spark):
-    found = history(spark, [tap("ann", at(0, "09:00"))], [floor(timezone="Mars/Olympus")])
-    with pytest.raises(Exception, match="Mars/Olympus"):
-        found.local_taps.collect()
+@pytest.mark.parametrize("partitions", [3, 4])
+@pytest.mark.parametrize("tapped_floor", [1, 2])
+def test_unknown_time_zone_fails_the_job_at_every_size(spark, partitions, tapped_floor):
+    taps = frame(spark, "badge_taps", [tap("ann", at(0, "09:00"), floor=tapped_floor)] * 8)
+    floors = frame(spark, "estate_floor", [floor(), floor(floor=2, timezone="Mars/Olympus")])
+    with pytest.raises(ValueError, match="Mars/Olympus"):
+        TapHistory(taps.repartition(partitions), floors).visits.collect()
 
 
 def test_badge_estimates_are_close_to_exact_counts(spark, data_dir, duck):

@@ -46,6 +46,24 @@ def test_whole_numbers_that_are_not_nanoseconds_are_uncoercible(spark):
     assert check_schema(delivery, SPEC).first().uncoercible_values == 2
 
 
+def test_text_is_converted_only_where_nothing_is_cut_or_guessed(spark):
+    rows = [("2025-06-02 00:00", "2025-06-02T09:00:00.5Z"), ("2025", "2025-06-02 09:00:00+02:00")]
+    rows += [("2025-06-02 09:00", "09:00"), ("2025-02-30", "2025-06-02")]
+    delivery = literal_frame(spark, rows, "day string, seen string")
+    assert conform(delivery, SPEC).select("day", "seen").collect() == [
+        (day(0), at(0, "09:00:00.5")),
+        (None, None),
+        (None, None),
+        (None, at(0, "00:00")),
+    ]
+
+
+def test_the_schema_check_reads_columns_that_already_have_their_type(spark):
+    unreadable = spark.range(2).selectExpr("if(id = 1, raise_error('bad page'), id) as id")
+    with pytest.raises(Exception, match="bad page"):
+        check_schema(unreadable, SPEC).collect()
+
+
 def test_each_bad_value_breaks_exactly_one_rule(spark):
     rows = [
         make.seat(0.0),

@@ -58,12 +58,12 @@ def test_a_refresh_resumes_but_starts_afresh_on_new_input(spark, store, tmp_path
     landing = make.write_tables(tmp_path / "landing", tables)
     cli.main(["refresh", "--input", landing, "--output", store.root, "--stop-after", "build"])
     assert "source_rows" in capsys.readouterr().out
-    assert "is_effective" in spark.table("staging_desk_bookings").columns
-    built = data_files(store.path("marts"))
+    assert "is_effective" in spark.table(Warehouse(store).view_name("desk_bookings")).columns
+    built = data_files(store.path("warehouse"))
 
     summary = run_refresh(spark, landing, store.root).first()
     assert summary == (48, 0, 36, 0, 0, True, 6, 3000.0, None, None, 4)
-    assert data_files(store.path("marts")) == built
+    assert built and data_files(store.path("warehouse")) == built
     stages = "load build check size grade report".split()
     assert outcomes(store) == [(stage, "completed") for stage in stages]
 
@@ -86,7 +86,7 @@ def test_freshness_rebuilds_once_per_state(spark, store):
 
     def publish(*offsets):
         dates = literal_frame(spark, [[day(offset)] for offset in offsets], "local_date date")
-        store.replace(f"intermediate/{LABELS}", dates)
+        warehouse.publish({LABELS: dates})
 
     def poll():
         found = freshness.refresh_if_stale(warehouse, day(5), lambda: rebuilds.append(1))
@@ -105,7 +105,7 @@ def test_freshness_rebuilds_once_per_state(spark, store):
 def test_polling_stale_labels_starts_a_whole_refresh(spark, store, monkeypatch):
     runs = []
     monkeypatch.setattr(cli, "run_refresh", lambda *args: runs.append(args[1:]) or spark.range(1))
-    store.replace(f"intermediate/{LABELS}", literal_frame(spark, [[day(0)]], "local_date date"))
+    Warehouse(store).publish({LABELS: literal_frame(spark, [[day(0)]], "local_date date")})
     cli.main(["poll", "--input", "extracts", "--output", store.root, "--as-of", str(day(3))])
     assert runs == [("extracts", store.root, None, "report")]
 

@@ -50,7 +50,7 @@ def planner_scopes(spark, cities):
 
 
 def test_reports_keep_awkward_scope_values_apart(spark, store, profiles):
-    listed = [*AWKWARD_CITIES[:-1], "Nowhere"]
+    listed = [*AWKWARD_CITIES[:-1], "Nowhere", "Nowhere else"]
     reports = RoleReports(store, day(0))
     reports.publish(profiles, planner_scopes(spark, listed), preview_rows=3)
 
@@ -61,14 +61,14 @@ def test_reports_keep_awkward_scope_values_apart(spark, store, profiles):
     assert reports.read(SPACE_PLANNER, AWKWARD_CITIES[-1]).isEmpty()
     assert dict(reports.headlines(SPACE_PLANNER, "a/b=c").collect())["units"] == sizes["a/b=c"]
 
-    written = data_files(store.path(f"reports/report_date={day(0)}/rows/role=space_planner"))
+    written = data_files(reports.published().path("rows/role=space_planner"))
     assert len({file.parent for file in written}) == len(listed)
 
     best = sorted(row.recoverable_workstations for row in reports.read(EXECUTIVE).collect())[::-1]
     preview = reports.preview(EXECUTIVE).collect()
     assert [row.recoverable_workstations for row in preview] == best[:3]
     for role in (EXECUTIVE, SPACE_PLANNER):
-        files = data_files(store.path(f"reports/report_date={day(0)}/rows/role={role.name}"))
+        files = data_files(reports.published().path(f"rows/role={role.name}"))
         assert {tuple(pq.read_schema(file).names) for file in files} == {role.columns}
 
 

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from deskledger import Sources
+from deskledger import Sources, TapHistory
 from deskledger.functions.literals import literal_frame
+from deskledger.jobs.visits import VisitLedger
+from deskledger.operators.local_time import localize
 from deskledger.queries.duckdb_sql import statement
 from deskledger.sources.incremental import KeyedTable
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
@@ -76,6 +78,7 @@ def test_a_crashed_stream_resumes_to_the_batch_answer(spark, store, tmp_path, jo
         job.catch_up()
     job.catch_up()
     assert batches == [0, 1, 1]
+    assert not store.exists("checkpoint/state")
     assert not job.current().isEmpty()
     assert_same_rows(job.current(), duckdb_over(folder).sql(statement(expected)))
 
@@ -85,18 +88,63 @@ def test_a_late_entry_withdraws_a_published_visit(spark, store, tmp_path):
     deliver(job, "badge_taps", [tap("ann", at(7, "04:00"), "out"), tap("bo", at(-7, "09:00"))])
     job.catch_up()
     assert job.current().count() == 2
-    settled_week = data_files(store.path(f"visits/week={day(-7)}"))
+    first_files = data_files(store.path("visits"))
 
     deliver(job, "badge_taps", [tap("ann", at(6, "20:00"))])
     job.catch_up()
     visits = job.current().select("emp_id", "local_date", "hours_present").collect()
     assert sorted(visits) == [("ann", day(6), 8.0), ("bo", day(-7), 0.0)]
-    assert settled_week <= data_files(store.root)
+    assert first_files and first_files <= data_files(store.root)
 
 
 def test_a_revised_row_may_move_to_another_week(spark, store):
     schema = "id string, day date"
     table = KeyedTable(store, "table", schema, ["id"], "day")
-    table.upsert(literal_frame(spark, [("a", day(0)), ("b", day(7)), ("c", day(8))], schema))
-    table.revise(table.read(), literal_frame(spark, [("a", day(14)), ("b", day(7))], schema))
+    table.upsert(0, literal_frame(spark, [("a", day(0)), ("b", day(7)), ("c", day(8))], schema))
+    table.revise(1, table.read(), literal_frame(spark, [("a", day(14)), ("b", day(7))], schema))
     assert sorted(table.read().collect()) == [("a", day(14)), ("b", day(7))]
+
+    table.compact()
+    table.upsert(0, literal_frame(spark, [("repeated", day(0))], schema))
+    table.upsert(2, literal_frame(spark, [("d", day(8))], schema))
+    some_dates = table.read([day(0), day(8), day(14)])
+    assert sorted(some_dates.collect()) == [("a", day(14)), ("d", day(8))]
+
+
+def local_taps(spark, rows):
+    floors = make.frame(spark, "estate_floor", [make.floor()])
+    return localize(make.frame(spark, "badge_taps", rows), floors)
+
+
+def test_merging_a_day_reads_and_writes_that_day_only(spark, store):
+    badges, ledger = [f"b{number}" for number in range(20)], VisitLedger(store)
+    history = [row for badge in badges for row in make.visits(badge, range(84))]
+    ledger.merge(0, local_taps(spark, history + make.visits("dormant", [0])))
+    # The stored taps and visits are made unreadable on purpose, so that opening one would fail.
+    stored = data_files(store.path("tap_log")) | data_files(store.path("visits"))
+    for file in stored:
+        file.write_bytes(b"unreadable")
+
+    today = [row for badge in (*badges, "dormant") for row in make.visits(badge, [84])]
+    ledger.merge(2, local_taps(spark, today))
+    written = data_files(store.path("visits")) - stored
+    assert len(stored) >= 24 and sum(pq.read_metadata(file).num_rows for file in written) == 21
+    assert ledger.visits.read([day(84)]).count() == 21
+    with pytest.raises(ValueError, match="cannot follow batch 2"):
+        ledger.merge(1, local_taps(spark, today))
+
+
+def test_sparse_taps_in_any_order_merge_to_the_batch_answer(spark, store):
+    chance, ledger = random.Random(11), VisitLedger(store)
+    rows = [
+        tap(
+            f"b{chance.randrange(600)}",
+            at(chance.randrange(8), f"0{chance.randrange(3)}:00"),
+            chance.choice(["in", "out", "out"]),
+        )
+        for _ in range(5000)
+    ]
+    for batch in range(3):
+        ledger.merge(batch, local_taps(spark, rows[batch::3]))
+    whole = TapHistory.of(make.sources(spark, {"badge_taps": rows, "estate_floor": [make.floor()]}))
+    assert_same_rows(ledger.visits.read(), whole.visits)
