@@ -1,9 +1,9 @@
 """Employee timelines: everything known about a person's days, in one row.
 
 The employee-by-date panel is the largest dataset here, so it is never joined or shuffled. Each kind
-of evidence is folded into a set of dates, or a map from date to value, that holds at most one entry
-per calendar day. Joins and shuffles move these compact rows, and :func:`employee_days` unfolds the
-panel inside the task that consumes it.
+of evidence is folded into an array indexed by the days since the period began, so that reading one
+day costs the same however long the period is. Joins and shuffles move these compact rows, and
+:func:`employee_days` unfolds the panel inside the task that consumes it.
 
 Spark takes a collected array for a single element when it estimates sizes, so the joins here carry
 a ``merge`` hint that keeps it from broadcasting a side that grows with the roster.
@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType
 
 from deskledger.functions.dates import weekday_list
 from deskledger.operators import spans
@@ -23,7 +23,7 @@ from deskledger.period import Period
 from deskledger.sources.readers import Sources
 from deskledger.sources.schemas import EMPLOYEE_DAY, FLOOR
 
-# Each set of dates on a timeline, and the flag it turns into on a single day.
+# Each kind of date marked on a timeline, and the flag it turns into on a single day.
 _FLAGS = {
     "holiday_dates": "is_public_holiday",
     "leave_dates": "is_on_leave",
@@ -39,6 +39,23 @@ def roster_office_weekdays(roster: DataFrame) -> DataFrame:
     return roster.select("emp_id", weekdays.alias("team_weekday"))
 
 
+def _by_day(dates: Column, values: Column, first_date: Column) -> Column:
+    """Put each value at its date's distance from ``first_date``, with null on the days between.
+
+    The dates must be distinct and ascending, and none may precede ``first_date``.
+    """
+    previous = F.slice(F.array_prepend(dates, first_date - 1), 1, F.size(dates))
+    steps = F.zip_with(dates, previous, F.datediff)
+    runs = F.zip_with(steps, values, lambda step, value: F.array_insert(F.array(), step, value))
+    return F.flatten(runs)
+
+
+def _marked_days(date: Column, period: Period) -> Column:
+    """Aggregate dates of the period into an array by day that is true on each of them."""
+    dates = F.sort_array(F.collect_set(date))
+    return _by_day(dates, F.array_repeat(F.lit(True), F.size(dates)), period.bounds()[0])
+
+
 def _personal_dates(sources: Sources, period: Period) -> DataFrame:
     """Per employee, the period's dates of leave, travel, posting and desk booking."""
     bookings = sources["desk_bookings"].where(spans.IS_EFFECTIVE["desk_bookings"])
@@ -50,8 +67,11 @@ def _personal_dates(sources: Sources, period: Period) -> DataFrame:
         "booking_dates": bookings.withColumnRenamed("booking_date", "local_date"),
     }
     tagged = (rows.selectExpr(*EMPLOYEE_DAY, f"'{kind}' as kind") for kind, rows in days.items())
-    sets = (f"collect_set(if(kind = '{kind}', local_date, null)) as {kind}" for kind in days)
-    return reduce(DataFrame.union, tagged).groupBy("emp_id").agg(*map(F.expr, sets))
+    marked = (
+        _marked_days(F.expr(f"if(kind = '{kind}', local_date, null)"), period).alias(kind)
+        for kind in days
+    )
+    return reduce(DataFrame.union, tagged).groupBy("emp_id").agg(*marked)
 
 
 def employee_schedules(sources: Sources, period: Period) -> DataFrame:
@@ -60,7 +80,7 @@ def employee_schedules(sources: Sources, period: Period) -> DataFrame:
         sources["public_holidays"]
         .where(period.covers("holiday_date"))
         .groupBy("country")
-        .agg(F.expr("collect_set(holiday_date) as holiday_dates"))
+        .agg(_marked_days(F.col("holiday_date"), period).alias("holiday_dates"))
     )
     first_date, last_date = period.bounds()
     return (
@@ -84,14 +104,17 @@ def attach_daily_facts(timelines: DataFrame, facts: DataFrame, how: str = "left"
 
     Each of its other columns reappears on the unfolded days, null where a day has no fact.
     """
-
-    def by_date(name: str) -> Column:
-        # Both lists skip the same rows and are filled in the same order.
-        dates = F.collect_list(F.when(F.isnotnull(name), F.col("local_date")))
-        return F.map_from_arrays(dates, F.collect_list(name)).alias(name)
-
-    folded = facts.groupBy("emp_id").agg(*map(by_date, facts.drop(*EMPLOYEE_DAY).columns))
-    return timelines.join(folded.hint("merge"), "emp_id", how)
+    names = facts.drop(*EMPLOYEE_DAY).columns
+    in_order = F.sort_array(F.collect_list(F.struct("local_date", *names)))
+    folded = facts.groupBy("emp_id").agg(in_order.alias("facts"))
+    in_period = F.expr("filter(facts, fact -> fact.local_date between first_date and last_date)")
+    dates, first_date = F.col("facts.local_date"), F.col("first_date")
+    return (
+        timelines.join(folded.hint("merge"), "emp_id", how)
+        .withColumn("facts", in_period)
+        .withColumns({name: _by_day(dates, F.col("facts")[name], first_date) for name in names})
+        .drop("facts")
+    )
 
 
 def evidence_on_date(dated_timelines: DataFrame) -> DataFrame:
@@ -100,11 +123,12 @@ def evidence_on_date(dated_timelines: DataFrame) -> DataFrame:
         "weekday_mon0": "weekday(local_date)",
         "is_team_office_day": "array_contains(office_weekdays, weekday(local_date)) is true",
     }
+    day = "datediff(local_date, first_date)"
     for dates, flag in _FLAGS.items():
-        evidence[flag] = f"array_contains({dates}, local_date) is true"
-    for column in dated_timelines.schema:
-        if isinstance(column.dataType, MapType):
-            evidence[column.name] = f"`{column.name}`[local_date]"
+        evidence[flag] = f"get({dates}, {day}) is true"
+    for column in dated_timelines.drop("office_weekdays", *_FLAGS).schema:
+        if isinstance(column.dataType, ArrayType):
+            evidence[column.name] = f"get(`{column.name}`, {day})"
     days = dated_timelines.withColumns({name: F.expr(sql) for name, sql in evidence.items()})
     return days.drop(*_FLAGS, "first_date", "last_date")
 
