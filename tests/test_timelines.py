@@ -22,7 +22,8 @@ def test_evidence_lands_on_its_own_day_over_four_years(spark):
     facts = [(1460, 3.0, "east"), (-1, 9.0, "west"), (0, 1.0, None), (700, None, "north")]
     facts = [("ann", day(offset), *rest) for offset, *rest in [*facts, (1461, 9.0, "west")]]
     schedules = employee_schedules(make.sources(spark, tables), Period(day(0), day(1460)))
-    rows = employee_days(attach_daily_facts(schedules, literal_frame(spark, facts, FACTS))).collect()
+    timelines = attach_daily_facts(schedules, literal_frame(spark, facts, FACTS))
+    rows = employee_days(timelines).collect()
 
     def found(column):
         return {(r.emp_id, (r.local_date - day(0)).days): r[column] for r in rows if r[column]}
