@@ -8,11 +8,15 @@ Processing of String Similarity Join", 2013). The steps are:
 1. Copies of a text count as one.
 2. Every order begins with the shingles that one text alone has. A text whose whole prefix is of
    that kind links with nothing, which sets most of a corpus aside.
-3. Shingles held by exactly the same texts become one weighted token.
+3. Shingles held by exactly the same texts become one weighted token. Texts that are then alike in
+   tokens and size, such as one template filled in many ways, are twins, and one stands for all.
 4. Texts are grouped into blocks of bounded size. Two blocks meet in a tile if they share a prefix
    token under the rarest-first order, and each brings only the texts that do.
 5. A tile filters and verifies its pairs, and returns link counts and a spanning forest. A large
    group of near copies is thus spread over many tasks, and its pairs never become rows.
+
+Where links need not be counted, blocks that crowd around a token first meet only their neighbours.
+Each large group that this connects is a clan, and only pairs from different clans are left to try.
 """
 
 from __future__ import annotations
@@ -35,12 +39,14 @@ from deskledger.operators.components import connected_components
 from deskledger.operators.joins import lookup
 from deskledger.runtime import core_count
 
-# These three size the tasks. No result depends on them.
+# These four size and order the work. No result depends on them.
 SHINGLES_PER_BUCKET = 1_000_000
 TOKENS_PER_BLOCK = 1 << 16
 TEXTS_PER_BLOCK = 256
+CROWDED_BLOCKS = 32
 
 _SEVERAL_OWNERS = 0
+_NO_CLAN = -1
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
@@ -197,29 +203,73 @@ def _weighted_sets(contenders: DataFrame, rule: _Rule) -> DataFrame:
     start = F.struct(F.col("shared").alias("rest"), F.lit(0).alias("n"))
     prefix = F.slice("held.token", 1, F.aggregate("held.weight", start, step)["n"])
     sets = sets.withColumns({"tokens": F.col("held.token"), "weights": F.col("held.weight")})
-    return staged(sets.withColumn("prefix", prefix).drop("held", "shared"), "weighted-sets")
+    return staged(sets.withColumn("prefix", prefix).drop("held"), "weighted-sets")
+
 
+def _twins(sets: DataFrame, rule: _Rule) -> tuple[DataFrame, DataFrame]:
+    """Per text, the ``leader`` of its twins and its ``links`` with them; and the leaders' sets."""
+    likeness = F.concat_ws(" ", "size", F.col("tokens").cast("array<string>"))
+    is_mutual = rule.reaches(F.col("shared"), 2 * F.col("size") - F.col("shared"))
+    texts = sets.select("node", "copies", _digest(likeness), is_mutual.alias("is_mutual"))
+    leaders = texts.groupBy("digest").agg(F.min("node").alias("leader"), F.sum("copies").alias("n"))
+    twins = lookup(texts, leaders, ["digest"]).selectExpr(
+        "node", "leader", "n", "if(is_mutual, n - copies, 0) as links"
+    )
+    twins = staged(twins, "twins")
+    leading = twins.where("node = leader").selectExpr("node", "n as copies")
+    return twins.drop("n"), staged(sets.drop("copies", "shared").join(leading, "node"), "leaders")
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Give texts that share prefix tokens the same ``block``, splitting large groups."""
+
+def _anchors(sets: DataFrame) -> DataFrame:
+    """Per text, its ``room`` in a block, and the lowest text that shares a prefix token with it."""
     room = F.greatest(F.size("tokens"), F.lit(TOKENS_PER_BLOCK // TEXTS_PER_BLOCK))
     index = sets.select("node", room.alias("room"), F.explode("prefix").alias("token"))
     lowest = index.groupBy("token").agg(F.min("node").alias("anchor"))
     anchored = lookup(index, lowest, ["token"]).groupBy("node", "room").agg(F.min("anchor"))
-    anchored = staged(anchored.toDF("node", "room", "anchor"), "anchors")
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("room") / TOKENS_PER_BLOCK).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts")))
-    placed = lookup(anchored, parts, ["anchor"]).select("node", block.alias("block"))
-    return staged(sets.join(placed, "node"), "blocks")
-
-
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each text once for every block with which it shares a prefix token, its own included."""
-    index = sets.select("node", "block", F.explode("prefix").alias("token"))
-    meetings = index.groupBy("token").agg(F.collect_set("block").alias("blocks"), F.count("*"))
-    meetings = meetings.toDF("token", "blocks", "holders").where("holders > 1")
-    partners = F.array_distinct(F.flatten(F.collect_set("blocks")))
-    met = lookup(index, meetings, ["token"]).groupBy("node").agg(partners.alias("partners"))
+    return staged(anchored.toDF("node", "room", "anchor"), "anchors")
+
+
+def _blocks(sets: DataFrame, anchored: DataFrame) -> DataFrame:
+    """Give texts with the same anchor, and clan if any, one ``block``, splitting large groups."""
+    keys = anchored.drop("node", "room").columns
+    parts = anchored.groupBy(keys).agg(F.ceil(F.sum("room") / TOKENS_PER_BLOCK).alias("parts"))
+    block = F.xxhash64(*keys, F.pmod(F.xxhash64("node"), F.col("parts")))
+    placed = lookup(anchored, parts, keys).withColumn("block", block)
+    return staged(sets.join(placed.drop("room", "anchor", "parts"), "node"), "blocks")
+
+
+def _meetings(sets: DataFrame, block: Column | str = "block") -> DataFrame:
+    """Per token in the prefix of several texts, the ``blocks`` that they lie in."""
+    by_token = sets.withColumn("token", F.explode("prefix")).groupBy("token")
+    meetings = by_token.agg(F.collect_set(block).alias("blocks"), F.count("*").alias("holders"))
+    return meetings.where("holders > 1").drop("holders")
+
+
+def _meetings_of_neighbours(sets: DataFrame) -> DataFrame:
+    """Per crowded token and ``block`` that holds it, that block and the two beside it."""
+    crowds = _meetings(sets).where(F.size("blocks") > CROWDED_BLOCKS)
+    beside = "array_compact(array(get(crowd, at - 1), block, get(crowd, at + 1))) as blocks"
+    return crowds.select("token", F.sort_array("blocks").alias("crowd")).selectExpr(
+        "token", f"inline(transform(crowd, (block, at) -> struct(block, {beside})))"
+    )
+
+
+def _meetings_of_strangers(sets: DataFrame) -> DataFrame:
+    """Per token and ``clan`` that holds it, the ``blocks`` outside that clan which hold it too."""
+    outside = f"filter(blocks, other -> other.clan != clan or clan = {_NO_CLAN}).block as blocks"
+    return (
+        _meetings(sets, F.struct("clan", "block"))
+        .withColumn("clan", F.explode(F.array_distinct("blocks.clan")))
+        .selectExpr("token", "clan", outside)
+        .where("size(blocks) > 0")
+    )
+
+
+def _tiles(sets: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each text once for every block that ``meetings`` names for any of its prefix tokens."""
+    index = sets.withColumn("token", F.explode("prefix"))
+    partners = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners")
+    met = lookup(index, meetings, meetings.drop("blocks").columns).groupBy("node").agg(partners)
     return (
         sets.join(met, "node")
         .withColumn("partner", F.explode("partners"))
@@ -266,37 +316,76 @@ def _join_tile(tile: pa.Table, rule: _Rule) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _linked_texts(contenders: DataFrame, rule: _Rule) -> DataFrame:
-    """Per ``digest`` of a text that links with another: ``links``, and its group's ``keeper``."""
+def _forest(sets: DataFrame, meetings: DataFrame, rule: _Rule) -> DataFrame:
+    """Join the tiles of ``meetings``, giving ``node``, ``root`` and ``links`` per text and tile."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, rule)
 
-    tiles = _tiles(_blocks(_weighted_sets(contenders, rule))).groupBy("low", "high")
-    forest = staged(tiles.applyInArrow(join_tile, "node long, root long, links long"), "forest")
-    linked = (
+    tiles = _tiles(sets, meetings).groupBy("low", "high")
+    return staged(tiles.applyInArrow(join_tile, "node long, root long, links long"), "forest")
+
+
+def _with_clans(anchored: DataFrame, roots: DataFrame) -> DataFrame:
+    """Make each connected group that fills a block a ``clan``, with an anchor of its own."""
+    rooted = anchored.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = rooted.groupBy("root").agg(F.sum("room").alias("room"))
+    clans = groups.where(F.col("room") >= TOKENS_PER_BLOCK).selectExpr("root", "root as clan")
+    return lookup(rooted, clans, ["root"], "left").selectExpr(
+        "node", "room", "coalesce(clan, anchor) as anchor", f"coalesce(clan, {_NO_CLAN}) as clan"
+    )
+
+
+def _connected(forest: DataFrame) -> DataFrame:
+    """Each node of a forest once, with the ``root`` of its component and the sum of its links."""
+    return (
         forest.groupBy("node")
         .agg(F.sum("links").alias("links"))
-        .join(contenders.select("node", "digest", "first"), "node")
         .join(connected_components(forest.select("node", "root")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+        .selectExpr("node", "coalesce(root, node) as root", "links")
+    )
+
+
+def _join(sets: DataFrame, rule: _Rule, count_links: bool) -> DataFrame:
+    """Per text that links, its ``root`` and ``links``; a lower bound unless ``count_links``."""
+    anchored = _anchors(sets)
+    blocks = _blocks(sets, anchored)
+    if count_links or (neighbours := staged(_meetings_of_neighbours(blocks), "crowds")).isEmpty():
+        return _connected(_forest(blocks, _meetings(blocks), rule))
+    known = staged(_connected(_forest(blocks, neighbours, rule)), "known-groups")
+    blocks = _blocks(sets, staged(_with_clans(anchored, known.drop("links")), "clans"))
+    return _connected(known.union(_forest(blocks, _meetings_of_strangers(blocks), rule)))
+
+
+def _linked_texts(contenders: DataFrame, rule: _Rule, count_links: bool) -> DataFrame:
+    """Per ``digest`` of a text that links with another: ``links``, and its group's ``keeper``."""
+    twins, leaders = _twins(_weighted_sets(contenders, rule), rule)
+    joined = _join(leaders, rule, count_links).toDF("leader", "root", "others")
+    linked = (
+        lookup(twins, joined, ["leader"], "left")
+        .withColumn("root", F.coalesce("root", "leader"))
+        .withColumn("links", F.expr("links + coalesce(others, 0)"))
+        .where("links > 0")
+        .join(contenders.select("node", "digest", "first"), "node")
     )
-    linked = staged(linked, "linked-texts")
+    linked = staged(linked.select("digest", "first", "root", "links"), "linked-texts")
     keepers = linked.groupBy("root").agg(F.min("first").alias("keeper"))
     return lookup(linked, keepers, ["root"]).select("digest", "links", "keeper")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(text_of(), 256)).substr(1, 16).alias("digest")
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).substr(1, 16).alias("digest")
 
 
-def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+def _groups(
+    docs: DataFrame, threshold: float, shingle_words: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
     """Each document's digest and set size; and ``keeper`` and ``n_links`` per digest in a group."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and shingle_words be positive")
     rule = _Rule(Fraction(threshold).limit_denominator(10**6), shingle_words)
     owner = F.xxhash64(text_of()).alias("owner")
-    texts = docs.select("doc_id", _digest(), owner, text_of().alias("text"))
+    texts = docs.select("doc_id", _digest(text_of()), owner, text_of().alias("text"))
     members = staged(texts.withColumn("size", rule.set_size(F.col("text"))).drop("text"), "sizes")
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
     distinct = members.groupBy("digest", "owner", "size").agg(
@@ -305,18 +394,18 @@ def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> tuple[Data
     distinct = staged(distinct, "distinct-texts").withColumn("first", rank)
     grouped = (
         distinct.where("size > 0 and copies > 1")
-        .join(_linked_texts(_contenders(texts, distinct, rule), rule), "digest", "full")
+        .join(_linked_texts(_contenders(texts, distinct, rule), rule, count_links), "digest", "full")
         .selectExpr(
             "digest",
             "coalesce(keeper, first) as keeper",
             "coalesce(links, 0) + coalesce(copies, 1) - 1 as n_links",
         )
     )
-    return members, grouped
+    return members, grouped if count_links else grouped.drop("n_links")
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -326,16 +415,19 @@ def jaccard_components(
     ``threshold``. No link is missed: ``n_links`` counts them all, copies included, and
     ``component_id`` is the lowest id that links lead to, the document's own included.
 
+    Counting has to try every pair in a group of near copies that are not twins. Without
+    ``count_links`` there is no ``n_links``, and the same components are found without doing so.
+
     A text that is null or has no word has an empty set and links with nothing. Repeated rows are
     copies of one another. Ids are only carried along: a null one is never the lowest of a component
     that has another, and rows with the same id do not link because of it.
     """
-    members, grouped = _groups(docs, threshold, shingle_words)
+    members, grouped = _groups(docs, threshold, shingle_words, count_links)
     return lookup(members, grouped, ["digest"], "left").selectExpr(
         "doc_id",
         "size as n_shingles",
         "coalesce(keeper.doc_id, doc_id) as component_id",
-        "coalesce(n_links, 0) as n_links",
+        *(["coalesce(n_links, 0) as n_links"] if count_links else []),
     )
 
 
@@ -347,8 +439,9 @@ def drop_near_duplicates(
     Null ids come last, and between different texts of one id a digest decides. Documents without
     words are components of their own, and stay. Only documents in a group are shuffled.
     """
-    grouped = staged(_groups(docs, threshold, shingle_words)[1], "groups")
-    likely, alone = sieve(docs.select(whole_row(), _digest()), grouped, "digest")
+    _, grouped = _groups(docs, threshold, shingle_words, count_links=False)
+    grouped = staged(grouped, "groups")
+    likely, alone = sieve(docs.select(whole_row(), _digest(text_of())), grouped, "digest")
     likely = lookup(likely, grouped, ["digest"], "left")
     keepers = likely.where("keeper.digest = digest and keeper.doc_id <=> row.doc_id")
     ungrouped = alone.select("row").union(likely.where("keeper is null").select("row"))

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from deskledger.llm import jaccard, queries
+from deskledger.llm.frames import staged
 from deskledger.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -41,6 +42,47 @@ def test_every_link_is_found_when_groups_span_many_tiles(spark, monkeypatch, thr
     assert sorted(rows) == brute_force.jaccard_components(dict(enumerate(texts)), threshold, width)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Make blocks of eight texts, and record how many rows each set of tiles receives."""
+    monkeypatch.setattr(jaccard, "TEXTS_PER_BLOCK", 8)
+    monkeypatch.setattr(jaccard, "CROWDED_BLOCKS", 3)
+    counts, tiles = [], jaccard._tiles
+
+    def counted(sets, meetings):
+        rows = staged(tiles(sets, meetings), "tiles")
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    return counts
+
+
+def test_a_template_filled_in_many_ways_is_joined_once(spark, tile_rows):
+    rng = random.Random(3)
+    close, loose, apart = (prose(rng, 44) for _ in range(3))
+    texts = [f"{close} id{number % 90}" for number in range(100)]
+    # With eight words of their own, twins miss one another but link with the bare template.
+    for template in (loose, apart):
+        texts += [f"{template} {prose(rng, 8, vocabulary=10**9)}" for _ in range(100)]
+    texts.append(loose)
+    rows = jaccard_components(documents(spark, texts)).collect()
+    assert sorted(rows) == brute_force.jaccard_components(dict(enumerate(texts)))
+    assert len({row.component_id for row in rows}) == 102 and tile_rows == [2]
+
+
+def test_components_alone_are_exact_without_trying_every_pair_of_a_group(spark, tile_rows):
+    rng = random.Random(4)
+    base = prose(rng, 150)
+    crowd = [edited(rng, base, 2) for _ in range(1200)]
+    texts = crowd + [edited(rng, base, edits) for edits in range(6, 16)] + mixed_corpus()
+    rows = jaccard_components(documents(spark, texts), count_links=False).collect()
+    expected = brute_force.jaccard_components(dict(enumerate(texts)))
+    assert sorted(rows) == [row[:3] for row in expected]
+    rows_for_all_pairs = len(set(crowd)) ** 2 / jaccard.TEXTS_PER_BLOCK
+    assert len(tile_rows) == 2 and sum(tile_rows) < rows_for_all_pairs / 4
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rng = random.Random(1)
     long_text, short, other, own = prose(rng, 300_000), *(prose(rng, 60) for _ in range(3))
