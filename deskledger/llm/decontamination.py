@@ -4,6 +4,9 @@ A stretch of text that holds all but m of a passage's shingles holds one of any
 passage is indexed under the m + 1 that are rarest in the corpus. Their occurrences are joined to
 the index, bounds on length and position say where the passage could start, and each such stretch is
 verified word for word. Neither side is collected or broadcast, but for a bitmap of fixed size.
+
+A passage that many items share, such as an instruction, is indexed and verified once. Its items are
+joined in afterwards, and only where they are to be named.
 """
 
 from __future__ import annotations
@@ -40,10 +43,13 @@ class Contamination:
     docs: DataFrame
     _lengths: DataFrame
     _found: DataFrame
+    _items: DataFrame
 
     def matches(self) -> DataFrame:
         """Each stretch that holds a passage: ids, ``start`` word, ``length``, ``containment``."""
-        return self._found.distinct().select("doc.doc_id", "*").drop("doc", "n_words")
+        named = self._found.join(self._items, "passage")
+        stretches = named.select("doc", "item_id", "start", "length", "containment").distinct()
+        return stretches.select("doc.doc_id", "*").drop("doc")
 
     def _hits(self, min_share: float) -> DataFrame:
         share = Fraction(min_share).limit_denominator(10**6)
@@ -51,11 +57,8 @@ class Contamination:
         is_enough = F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator
         return (
             self._found.groupBy("doc", "n_words")
-            .agg(
-                F.size(F.array_distinct(words)).cast("long").alias("n_hit"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
-            .select("doc", "n_hit", "item_ids", is_enough.alias("contaminated"))
+            .agg(F.size(F.array_distinct(words)).cast("long").alias("n_hit"))
+            .select("doc", "n_hit", is_enough.alias("contaminated"))
         )
 
     def report(self, min_share: float = 0.05) -> DataFrame:
@@ -63,7 +66,10 @@ class Contamination:
 
         It is ``contaminated`` if words are hit, and they are at least ``min_share`` of all.
         """
-        return lookup(self._lengths, self._hits(min_share), ["doc"], "left").selectExpr(
+        item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        named = self._found.join(self._items, "passage").groupBy("doc").agg(item_ids)
+        hits = self._hits(min_share).join(named, "doc")
+        return lookup(self._lengths, hits, ["doc"], "left").selectExpr(
             "doc.doc_id",
             "n_words",
             "coalesce(n_hit, 0) as n_hit",
@@ -79,8 +85,8 @@ class Contamination:
         return unpacked(marked.where("contaminated is null"))
 
 
-def _passages(benchmark: DataFrame, window_words: int | None, shingle_words: int) -> DataFrame:
-    """Each window of each item: its ``words``, and its hashed shingles of ``width`` words."""
+def _windows(benchmark: DataFrame, window_words: int | None, shingle_words: int) -> DataFrame:
+    """Each window of each item: ``words``, their digest ``passage``, and their hashed shingles."""
 
     def split(texts: pa.Array) -> pa.Array:
         words = Words(texts, ALPHANUMERIC)
@@ -91,21 +97,21 @@ def _passages(benchmark: DataFrame, window_words: int | None, shingle_words: int
 
     item = per_slice(split, "words array<string>, tokens array<long>", text_of())
     length = F.least(F.size("item.words"), F.lit(window_words).cast("int"))
-    passages = (
+    windows = (
         benchmark.select("item_id", item.alias("item"))
         .withColumns({"length": length, "width": F.least(length, F.lit(shingle_words))})
         .where("length > 0")
         .withColumn("at", F.expr("explode(sequence(1, size(item.words) - length + 1))"))
         .selectExpr(
-            "monotonically_increasing_id() as passage",
             "item_id",
             "length",
             "width",
             "slice(item.words, at, length) as words",
             "slice(item.tokens, at, length - width + 1) as tokens",
         )
+        .withColumn("passage", F.unhex(F.sha2(F.array_join("words", " "), 256)).substr(1, 16))
     )
-    return staged(passages, "passages")
+    return staged(windows, "windows")
 
 
 def _token_bitmap(tokens: DataFrame) -> Broadcast:
@@ -151,7 +157,7 @@ def _prefix_index(docs: DataFrame, passages: DataFrame, widths: list[int]) -> Da
     )
     prefix = F.expr("slice(ordered, 1, size(ordered) - needed + 1)")
     index = passages.join(ordered, "passage").select("*", F.inline(prefix))
-    return staged(index.drop("passage", "tokens", "ordered", "uses"), "prefix-index")
+    return staged(index.drop("tokens", "ordered", "uses"), "prefix-index")
 
 
 def _probe(docs: DataFrame, index: DataFrame, longest: dict[int, int]) -> DataFrame:
@@ -198,7 +204,7 @@ def _verify(candidates: DataFrame, is_verbatim: bool) -> DataFrame:
         overlap = F.size(F.array_intersect(_shingle_set("words"), _shingle_set("stretch")))
         holds, containment = overlap >= F.col("needed"), overlap / F.size(_shingle_set("words"))
     found = stretches.where(holds).withColumns({"length": F.size("stretch"), "share": containment})
-    return found.selectExpr("doc", "n_words", "item_id", "start", "length", "share as containment")
+    return found.selectExpr("doc", "n_words", "passage", "start", "length", "share as containment")
 
 
 def find_contamination(
@@ -224,10 +230,13 @@ def find_contamination(
         raise ValueError("min_containment must lie in (0, 1], and numbers of words be positive")
     n_shingles = F.size(F.array_distinct("tokens")).cast("long")
     needed = F.ceil(n_shingles * share.numerator / share.denominator).cast("int")
-    passages = _passages(benchmark, window_words, shingle_words).withColumn("needed", needed)
+    windows = _windows(benchmark, window_words, shingle_words)
+    passages = windows.drop("item_id").dropDuplicates(["passage"]).withColumn("needed", needed)
+    passages = staged(passages, "passages")
     longest = dict(passages.groupBy("width").agg(F.max("length")).collect())
     index = _prefix_index(docs, passages, list(longest))
     probed = _probe(docs, index, longest)
     candidates = probed.select("doc", "n_words", F.inline("probes")).join(index, "token")
-    found = _verify(candidates, is_verbatim=min_containment is None)
-    return Contamination(docs, probed.select("doc", "n_words"), found)
+    found = staged(_verify(candidates, is_verbatim=min_containment is None), "matches")
+    items = staged(windows.select("passage", "item_id").distinct(), "passage-items")
+    return Contamination(docs, probed.select("doc", "n_words"), found, items)

@@ -65,6 +65,17 @@ def test_containment_of_whole_items_equals_a_test_of_every_stretch(spark):
     assert 0 < len({match[0] for match in expected}) < len(texts)
 
 
+def test_an_instruction_in_every_item_is_verified_once_per_document(spark):
+    rng = random.Random(6)
+    instruction = prose(rng, 15)
+    items = [(number, f"{instruction} question{number}") for number in range(200)]
+    texts = [f"{prose(rng, 20)} {instruction}" for _ in range(50)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items * 2))
+    assert found._found.count() == 3 * len(texts)
+    expected = [(key, 35, 15, list(range(200)), True) for key in range(50)]
+    assert sorted(found.report().collect()) == expected
+
+
 def test_either_table_may_be_empty(spark):
     no_items = find_contamination(documents(spark, ["a b"]), benchmark(spark, []))
     assert no_items.report().collect() == [(0, 2, 0, [], False)]
