@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,15 @@ class Store:
     def within(self, folder: str) -> Store:
         return Store(self.spark, self.path(folder))
 
+    @cached_property
+    def _hadoop(self) -> tuple:
+        """The root's file system and the class of its paths, which are slow to look up."""
+        new_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return new_path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration()), new_path
+
     def _resolve(self, location: str) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        file_system, new_path = self._hadoop
+        return file_system, new_path(location)
 
     def location(self) -> str:
         """The root as a full URI, the same however it was spelt."""
