@@ -3,6 +3,9 @@
 A rolling hash runs over the hashes of a text's non-blank lines, and a chunk ends wherever it is
 lower than just before and just after. Boundaries thus depend on nearby lines only: inside a
 repeated passage they fall in the same places, whatever precedes it.
+
+The ends of a passage lie in chunks that it shares with other text, and a passage of few lines may
+hold no whole chunk. So the shortest runs of lines that pass a number of words are chunks as well.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from deskledger.operators.joins import lookup
 
 
 def _passage(lines: Column, span: Column) -> Column:
-    return F.array_join(F.slice(lines, span["first"] + 1, span["last"] - span["first"] + 1), "\n")
+    numbers = F.sequence(span["first"], span["last"])
+    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
 
 def _span(first: Column, last: Column) -> Column:
@@ -62,8 +66,43 @@ def _chunk_ends(rolling: Column) -> Column:
     return F.filter(_indexes(rolling), ends_chunk)
 
 
-def _spans(lines: Column, window: int, long_line_words: int | None) -> Column:
-    """The first and last line of each chunk, and of each line that is long enough to be one."""
+def _long_runs(word_counts: Column, passage_words: int) -> Column:
+    """From each line, forwards and backwards, the shortest run of over ``passage_words`` words."""
+
+    def step(run: Column, index: Column) -> Column:
+        longer = F.struct((run["words"] + word_counts[index]).alias("words"), index.alias("end"))
+        return F.when(run["words"] > passage_words, run).otherwise(longer)
+
+    def run_towards(start: Column, limit: Column) -> Column:
+        def ends(run: Column) -> Column:
+            span = _span(F.least(start, run["end"]), F.greatest(start, run["end"]))
+            return F.when(run["words"] > passage_words, span)
+
+        empty = F.struct(F.lit(0).alias("words"), start.alias("end"))
+        return F.aggregate(F.sequence(start, limit), empty, step, ends)
+
+    def both_ways(_: Column, start: Column) -> Column:
+        ahead = F.least(start + passage_words, F.size(word_counts) - 1)
+        behind = F.greatest(start - passage_words, F.lit(0))
+        return F.array(run_towards(start, ahead), run_towards(start, behind))
+
+    return F.array_compact(F.flatten(F.transform(word_counts, both_ways)))
+
+
+def _distinct(spans: Column) -> Column:
+    """Each span once. They are compared as numbers, since structs would take quadratic time."""
+
+    def pack(span: Column) -> Column:
+        return F.shiftleft(span["first"].cast("long"), 32) + span["last"]
+
+    def unpack(ends: Column) -> Column:
+        return _span(F.shiftright(ends, 32).cast("int"), (ends % (1 << 32)).cast("int"))
+
+    return F.transform(F.array_distinct(F.transform(spans, pack)), unpack)
+
+
+def _spans(lines: Column, window: int, passage_words: int | None) -> Column:
+    """The first and last line of each chunk."""
 
     def chunks(filled: Column) -> Column:
         def between(ends: Column) -> Column:
@@ -76,50 +115,64 @@ def _spans(lines: Column, window: int, long_line_words: int | None) -> Column:
         rolling = let(hashes, lambda bound: _rolling(bound, window))
         return let(let(rolling, _chunk_ends), between)
 
-    def lines_like(pattern: str) -> Column:
-        return F.filter(_indexes(lines), lambda number: lines[number].rlike(pattern))
+    def with_long_runs(filled: Column) -> Column:
+        counts = F.transform(filled, lambda number: F.regexp_count(lines[number], F.lit("\\S+")))
+        runs = let(counts, lambda bound: _long_runs(bound, passage_words))
+        spans = F.transform(runs, lambda run: _span(filled[run["first"]], filled[run["last"]]))
+        return _distinct(F.concat(chunks(filled), spans))
 
-    spans = let(lines_like("\\S"), chunks)
-    if long_line_words is None:
-        return spans
-    long_lines = lines_like(f"^\\s*+(?:\\S++\\s++){{{long_line_words}}}\\S")
-    return F.concat(spans, F.transform(long_lines, lambda number: _span(number, number)))
+    non_blank = F.filter(_indexes(lines), lambda number: lines[number].rlike("\\S"))
+    return let(non_blank, chunks if passage_words is None else with_long_runs)
 
 
-def line_chunks(text: Column, window: int = 2, long_line_words: int | None = 50) -> Column:
+def line_chunks(text: Column, window: int = 2, passage_words: int | None = 50) -> Column:
     """A text's chunks: ``first`` and ``last`` line, from 0, and a ``fingerprint`` of the bytes."""
 
     def described(lines: Column) -> Column:
         return F.transform(
-            _spans(lines, window, long_line_words),
+            _spans(lines, window, passage_words),
             lambda span: span.withField("fingerprint", _fingerprint(_passage(lines, span))),
         )
 
     return let(F.split(text, "\n"), described)
 
 
+def _covering(chunks: DataFrame) -> DataFrame:
+    """Some of the chunks, which cover the same lines as all of them with little overlap.
+
+    Chunks of about one length that start within that length of each other all overlap, so the one
+    that starts first and the one that ends last stand for the others.
+    """
+    scale = F.expr("length(bin(last - first + 1)) - 1")
+    chunk = F.struct("first", "last", "fingerprint")
+    outermost = F.array(F.min(chunk), F.max_by(chunk, F.struct("last", "first")))
+    cells = chunks.groupBy("doc", scale, F.call_function("shiftright", F.col("first"), scale))
+    return cells.agg(F.array_distinct(outermost).alias("kept")).select("doc", F.inline("kept"))
+
+
 def _suspected_repeats(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per document, the chunks whose fingerprint occurs earlier, with the bytes found there."""
     place = F.struct("doc", "first", "last")
     earliest = chunks.groupBy("fingerprint").agg(F.min(place).alias("at"), F.count("*").alias("n"))
-    earliest = staged(earliest.where("n > 1").select("fingerprint", "at.*"), "first-chunks")
+    earliest = staged(earliest.where("n > 1").drop("n"), "first-chunks")
+    later = sparse_lookup(chunks, earliest, "fingerprint").where(place != F.col("at"))
+    later = staged(_covering(later), "later-chunks")
+    needed = earliest.join(later.select("fingerprint").distinct(), "fingerprint", "left_semi")
+    needed = staged(needed.select("fingerprint", "at.*"), "quoted-chunks")
 
-    wanted = earliest.groupBy("doc").agg(
+    wanted = needed.groupBy("doc").agg(
         F.collect_list(F.struct("fingerprint", "first", "last")).alias("spans")
     )
-    sources = sieve(texts, earliest, "doc")[0].dropDuplicates(["doc"]).join(wanted, "doc")
+    sources = sieve(texts, needed, "doc")[0].dropDuplicates(["doc"]).join(wanted, "doc")
     quoted = let(
         F.split("text", "\n"),
         lambda lines: F.transform(
             "spans", lambda span: span.withField("original", _passage(lines, span))
         ),
     )
-    originals = sources.select("doc", F.inline(quoted))
-    originals = originals.select("fingerprint", "original", place.alias("at"))
-
-    later = lookup(sieve(chunks, earliest, "fingerprint")[0], originals, ["fingerprint"])
+    originals = sources.select(F.inline(quoted)).select("fingerprint", "original")
     return (
-        later.where(place != F.col("at"))
+        lookup(later, originals.hint("merge"), ["fingerprint"])
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "last", "original")).alias("suspects"))
     )
@@ -138,15 +191,15 @@ def _without_repeats(lines: Column) -> Column:
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, long_line_words: int | None = 50
+    docs: DataFrame, window: int = 2, passage_words: int | None = 50
 ) -> DataFrame:
     """Cut every occurrence but the first of a repeated chunk out of ``text``.
 
     Adds ``removed_lines``, the numbers from 0 of the lines cut. A chunk has at least two non-blank
-    lines, and three on average; ``window`` is the number of lines in the rolling hash. A passage
-    that was never wrapped would escape, so a line of more than ``long_line_words`` words also
-    counts as a chunk by itself, unless that is None. Fingerprints only name suspects: a chunk goes
-    after its bytes have been compared with those of the first occurrence.
+    lines, and three on average; ``window`` is the number of lines in the rolling hash. A repeated
+    passage of whole lines with more than ``passage_words`` words is cut from end to end, wherever
+    the boundaries fall, unless that is None. Fingerprints only name suspects: a chunk goes after
+    its bytes have been compared with those of the first occurrence.
 
     The first occurrence is that with the lowest ``doc_id``, null ids coming last, and then the
     lowest line, so every distinct line of the corpus survives somewhere. Rows with the same id and
@@ -156,11 +209,11 @@ def remove_repeated_chunks(
     Only fingerprints and the documents that hold a repeat are shuffled. A chunk found in very many
     documents is reduced to its first place before the shuffle and is never gathered in one task.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if window < 1 or (passage_words is not None and passage_words < 0):
+        raise ValueError("window must be positive, and passage_words not negative")
     keyed = docs.select(whole_row(), document_key().alias("doc"))
     texts = keyed.select("doc", "row.text")
-    chunks = texts.select("doc", F.inline(line_chunks(F.col("text"), window, long_line_words)))
+    chunks = texts.select("doc", F.inline(line_chunks(F.col("text"), window, passage_words)))
     repeats = staged(_suspected_repeats(texts, staged(chunks, "line-chunks")), "repeated-chunks")
 
     outcome = F.when(F.isnotnull("suspects"), let(F.split("row.text", "\n"), _without_repeats))

@@ -22,7 +22,7 @@ def test_chunks_cover_a_text_and_resist_a_shift(spark):
     rng = random.Random(1)
     passage = lines(rng, 200)
     texts = ["\n".join(passage), "\n".join(lines(rng, 7) + passage), "one line", "a\n\n \nb\n"]
-    rows = documents(spark, texts).select(line_chunks(F.col("text"))).collect()
+    rows = documents(spark, texts).select(line_chunks(F.col("text"), passage_words=None)).collect()
     (plain,), (shifted,), (single,), (spaced,) = rows
     assert [line for one in plain for line in range(one.first, one.last + 1)] == list(range(200))
     assert all(one.last > one.first for one in plain) and len(plain) > 50
@@ -36,7 +36,21 @@ def test_the_first_occurrence_stays_and_single_short_lines_are_left_alone(spark)
     texts = [passage, passage, f"{paragraph}\nMenu\n{fifty}", f"{fifty}\nx\n{paragraph}\ny\nMenu"]
     docs = documents(spark, texts, [9, 4, 10, 11])
     assert cleaned(docs) == [passage, "", texts[2], f"{fifty}\nx\ny\nMenu"]
-    assert cleaned(docs, long_line_words=None) == [passage, "", *texts[2:]]
+    assert cleaned(docs, passage_words=None) == [passage, "", *texts[2:]]
+
+
+def test_a_passage_of_over_fifty_words_is_cut_whole_however_it_is_wrapped(spark):
+    rng = random.Random(3)
+    wrappings = [[51], [26, 25], [2, 60, 3], [30, 30, 10], [13] * 4, [1] * 51, [4] * 90]
+    wrappings += [[rng.randint(9, 40) for _ in range(6)] for _ in range(20)]
+    texts, expected = [], []
+    for wrapping in wrappings:
+        passage = rng.choice(["\n", "\n\n"]).join(prose(rng, words) for words in wrapping)
+        for copy in range(3):
+            before, after = lines(rng, rng.randrange(4)), lines(rng, rng.randrange(4))
+            texts.append("\n".join([*before, passage, *after]))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    assert cleaned(documents(spark, texts)) == expected
 
 
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
