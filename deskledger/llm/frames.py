@@ -26,6 +26,11 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def text_digest(text: Column) -> Column:
+    """Sixteen bytes, named ``digest``, that stand for a text."""
+    return F.unhex(F.sha2(text, 256)).substr(1, 16).alias("digest")
+
+
 def document_key() -> Column:
     """Tells documents apart even if ids repeat or are null. Sorts by id, with null ids last."""
     return F.struct(

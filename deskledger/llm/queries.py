@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskledger.llm.bpe import encode_texts, tokenizer_file
+from deskledger.llm.collocations import mine_collocations
 from deskledger.llm.decontamination import find_contamination
+from deskledger.llm.infilling import fill_in_middle, restored_text
 from deskledger.llm.jaccard import jaccard_components
 from deskledger.llm.language import fit_languages, identify_languages
 from deskledger.llm.licenses import scan_licenses
 from deskledger.llm.line_chunks import remove_repeated_chunks
 from deskledger.llm.line_rules import clean_lines, word_statistics
+from deskledger.llm.minhash import minhash_components
 from deskledger.llm.page_diff import extract_main_text
 from deskledger.llm.sharding import shuffle_into_shards
 from deskledger.llm.warc import read_archives, write_archives
@@ -161,3 +164,35 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed_lines)) as n_removed_lines",
         "coalesce(n_chars_before - length(text), 0) as n_removed_chars",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur 100 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang",
+        "rank",
+        "phrase",
+        "count as a",
+        "left_count as l",
+        "right_count as r",
+        "lang_words as n",
+        "score",
+    )
+
+
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by MinHash: similarity of 0.8 on four-word shingles."""
+    return minhash_components(_texts(spark, data_dir), threshold=0.8, shingle_words=4)
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of it before and after."""
+    return fill_in_middle(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
