@@ -25,7 +25,8 @@ _PROSE = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 _ENDS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Elements, and words in a class, id or role, that mark what stands around an article.
+# Elements that stand around an article, words that name such parts in a class, id or role, and
+# words that may stand beside those without changing what is named.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
@@ -33,6 +34,11 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_QUALIFIERS = frozenset(
+    "area articles bar block body bottom box button buttons container content form global icons "
+    "inner item items left link links list main page panel post posts primary right secondary "
+    "section signup site slot stories top unit wrap wrapper".split()
+)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -57,12 +63,21 @@ class _Element:
     tag: str = ""
     block: str = ""
     box: int = 0
-    furniture: tuple[int, ...] = ()
+    mark: int = 0
+    article: int = 0
     is_prose: bool = False
     is_unseen: bool = False
     in_link: bool = False
     in_main: bool = False
-    in_article: bool = False
+
+
+@dataclass(slots=True)
+class _Mark:
+    """An element that is tagged or named as furniture, and the nearest such one around it."""
+
+    tag: str = ""
+    parent: int = 0
+    depth: int = 0
 
 
 class _Block(NamedTuple):
@@ -71,10 +86,18 @@ class _Block(NamedTuple):
     is_mostly_links: bool
 
 
+def _names_furniture(name: str, in_story: bool) -> bool:
+    """Whether a whole name does, as ``site-footer`` does and ``has-comments`` does not."""
+    words = {word.lower() for word in _NAME_WORDS.findall(name)} - _QUALIFIERS
+    return bool(words) and words - _FURNITURE_WORDS <= (set() if in_story else {"header"})
+
+
 class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
+        self.marks = [_Mark()]
+        self.articles: dict[int, int] = {}
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
@@ -92,27 +115,31 @@ class _Parser(HTMLParser):
             self._open_tags[tag] += 1
 
     def _element(self, tag: str, attrs: dict, outer: _Element) -> _Element:
-        names = [attrs.get(name) or "" for name in ("class", "id", "role")] if attrs else []
-        words = {word.lower() for name in names for word in _NAME_WORDS.findall(name)}
+        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
+        if tag in _HEADINGS:
+            # A heading's id is made of its own words.
+            names = attrs.get("class") or ""
         is_page = tag in ("html", "body")
         is_article = tag == "article" or attrs.get("itemprop") == "articleBody"
-        is_own_header = outer.in_article or outer.in_main
-        is_furniture = not is_page and (
-            (tag in _FURNITURE_TAGS and not (tag == "header" and is_own_header))
-            or ("header" in words and not is_own_header)
-            or not _FURNITURE_WORDS.isdisjoint(words)
-        )
+        in_story = outer.article > 0 or outer.in_main
+        is_tagged = tag in _FURNITURE_TAGS and not (tag == "header" and in_story)
+        mark = outer.mark
+        if not is_page and (is_tagged or any(_names_furniture(n, in_story) for n in names.split())):
+            mark = len(self.marks)
+            self.marks.append(_Mark(tag, outer.mark, self.marks[outer.mark].depth + 1))
+        if is_article:
+            self.articles[self._opened] = mark
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         return _Element(
             tag=tag,
             block=tag if tag in _BLOCKS or tag in _UNSEEN else outer.block,
             box=self._opened if tag in ("article", "div", "main", "section") else outer.box,
-            furniture=(*outer.furniture[-7:], self._opened) if is_furniture else outer.furniture,
+            mark=mark,
+            article=self._opened if is_article else outer.article,
             is_prose=(tag in _PROSE or is_article) if tag in _BLOCKS else outer.is_prose,
             is_unseen=outer.is_unseen or tag in _UNSEEN or (is_hidden and not is_page),
             in_link=outer.in_link or (tag == "a" and "href" in attrs),
             in_main=outer.in_main or tag == "main" or attrs.get("role") == "main",
-            in_article=outer.in_article or is_article,
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,22 +164,49 @@ class _Parser(HTMLParser):
         pieces, self._pieces = self._pieces, []
         filled = [element for data, element in pieces if data.strip()]
         if filled:
-            element = min(filled, key=lambda one: len(one.furniture))
-            pieces = [piece for piece in pieces if piece[1].furniture == element.furniture]
+            element = min(filled, key=lambda one: self.marks[one.mark].depth)
+            pieces = [piece for piece in pieces if piece[1].mark == element.mark]
             text = " ".join("".join(data for data, _ in pieces).split())
             linked = sum(len(data.strip()) for data, inner in pieces if inner.in_link)
             self.blocks.append(_Block(text, element, 2 * linked > len(text)))
 
 
-def _wrappers(blocks: list[_Block]) -> set[int]:
-    """Elements named like furniture that hold the main heading and most of the page's text."""
-    headings = (block for block in blocks if block.element.block == "h1" or block.element.in_main)
-    suspects = {mark for block in headings for mark in block.element.furniture}
-    held: Counter[int] = Counter()
-    for block in blocks if suspects else ():
-        held.update(dict.fromkeys(block.element.furniture, len(block.text)))
-    whole = sum(len(block.text) for block in blocks)
-    return {mark for mark in suspects if 2 * held[mark] > whole}
+def _page_wrappers(page: _Parser) -> set[int]:
+    """Marks that hold the main heading and most of the text, and forms around a page's parts."""
+    held, has_heading = Counter(), set()
+    for block in page.blocks:
+        held[block.element.mark] += len(block.text)
+        if block.element.block == "h1" or block.element.in_main:
+            has_heading.add(block.element.mark)
+    has_parts = {*page.articles.values(), *(one.parent for one in page.marks if one.tag == "nav")}
+    for number in range(len(page.marks) - 1, 0, -1):
+        parent = page.marks[number].parent
+        held[parent] += held[number]
+        for holders in (has_heading, has_parts):
+            if number in holders:
+                holders.add(parent)
+    forms = {number for number in has_heading | has_parts if page.marks[number].tag == "form"}
+    return forms | {number for number in has_heading if 2 * held[number] > held[0]}
+
+
+def _around_the_article(page: _Parser) -> set[int]:
+    """The marks on and around the least marked, longest article.
+
+    It is taken for a comment or a teaser instead if the page has as much unmarked running text.
+    """
+    lengths, unmarked = Counter(), 0
+    for text, element, is_mostly_links in page.blocks:
+        if element.mark == page.articles.get(element.article):
+            lengths[element.article] += len(text)
+        if not (element.mark or is_mostly_links or element.block in _HEADINGS):
+            unmarked += len(text)
+    ranked = ((page.marks[mark].depth, -lengths[one], mark) for one, mark in page.articles.items())
+    _, shortness, mark = min(ranked, default=(0, 0, 0))
+    around = set()
+    while mark and -shortness > unmarked:
+        around.add(mark)
+        mark = page.marks[mark].parent
+    return around
 
 
 def page_lines(html: str) -> list[Line]:
@@ -166,14 +220,16 @@ def page_lines(html: str) -> list[Line]:
         parser.close()
     parser.end_block()
 
-    wrappers = _wrappers(parser.blocks)
+    spared, is_clear = _page_wrappers(parser) | _around_the_article(parser), [True]
+    for number, mark in enumerate(parser.marks[1:], 1):
+        is_clear.append(number in spared and is_clear[mark.parent])
 
     def standing(block: _Block) -> int:
         """From 0 for furniture and rows of links, by the body and main, up to 3 for an article."""
         element = block.element
-        if not wrappers.issuperset(element.furniture):
+        if not is_clear[element.mark]:
             return 0
-        return 3 if element.in_article else 0 if block.is_mostly_links else 1 + element.in_main
+        return 3 if element.article else 0 if block.is_mostly_links else 1 + element.in_main
 
     best = max([1, *map(standing, parser.blocks)])
     return [
@@ -181,7 +237,7 @@ def page_lines(html: str) -> list[Line]:
             block.text,
             standing(block) == best,
             block.element.box if block.element.is_prose else 0,
-            block.element.is_prose and block.element.in_article,
+            block.element.is_prose and block.element.article > 0,
         )
         for block in parser.blocks
     ]

@@ -6,7 +6,8 @@ have in common, in the same order, are that template, and what is left is each p
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from os.path import commonprefix
 
@@ -21,16 +22,27 @@ from deskledger.llm.html_lines import page_lines
 
 RANGES_PER_TASK = 8
 MAX_RANGES = 50_000
-# Only this much of a URL decides its place in the order, which bounds the size of a range's limits.
-MAX_URL_CHARS = 1000
-# A neighbour that has this share of a page's content is a copy of it, and shows no template.
-COPY_SHARE = 0.9
+# Only the limits of the ranges are cut to this length. Pages are ordered by their whole URL.
+LIMIT_CHARS = 1000
 
 _CONTENT_LINE = "struct<line int, text string, parent int, in_article boolean>"
 
 
 def _lcs_lengths(left: Sequence[int], right: Sequence[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
+    """The length of the longest common subsequence of ``left`` and each prefix of ``right``.
+
+    Where few pairs of lines are equal only those are visited, after Hunt and Szymanski. Otherwise
+    the table is filled row by row. Both give the same lengths.
+    """
+    places = defaultdict(list)
+    for place in reversed(range(len(right))):
+        places[right[place]].append(place)
+    if sum(len(places[value]) for value in left) <= len(left) * (1 + len(right) // 64):
+        ends: list[int] = []
+        for place in (place for value in left for place in places[value]):
+            length = bisect_left(ends, place)
+            ends[length : length + 1] = [place]
+        return np.searchsorted(ends, np.arange(len(right) + 1))
     values, lengths = np.array(right), np.zeros(len(right) + 1, np.int32)
     for value in left:
         extended = np.where(values == value, lengths[:-1] + 1, lengths[1:])
@@ -90,11 +102,10 @@ def _difference(page: dict, content: list[dict], *neighbours: dict | None) -> tu
     """The page's text, the neighbour used, the lines shared with it, and the lines deleted."""
     on_host = [one for one in neighbours if one and page["host"] and one["host"] == page["host"]]
     on_host.sort(key=lambda one: -len(commonprefix([one["path"], page["path"]])))
-    size = sum(len(line["text"]) for line in content)
     partner, shared = None, set()
     for neighbour in on_host:
         aligned = set(common_lines(page["hashes"], neighbour["hashes"]))
-        if sum(len(one["text"]) for one in content if one["line"] in aligned) <= COPY_SHARE * size:
+        if not content or any(one["line"] not in aligned for one in content):
             partner, shared = neighbour["url"], aligned
             break
     kept = _own_text(content, shared)
@@ -103,7 +114,7 @@ def _difference(page: dict, content: list[dict], *neighbours: dict | None) -> tu
 
 def _located(pages: DataFrame) -> DataFrame:
     """Pages with their ``host`` and ``path``, and a ``place`` that orders them by both."""
-    url = F.left(text_of("url"), F.lit(MAX_URL_CHARS))
+    url = text_of("url")
     parts = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#]*?)(?::\d*)?(/[^#]*|\?[^#]*|#|$)"
     host, path = F.lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
     place = F.concat_ws("\0", host, path, F.col("page_id").cast("string"))
@@ -111,8 +122,8 @@ def _located(pages: DataFrame) -> DataFrame:
     return packed.withColumns({"host": host, "path": path, "place": place})
 
 
-def _range_finder(located: DataFrame) -> Callable[[str], list[int]]:
-    """Maps a page's place to the ranges of the URL order that need it, its own range first.
+def _range_finder(located: DataFrame) -> Callable[[str, str], list[int]]:
+    """Maps a place and its digest to the ranges of the URL order that need it, its own first.
 
     The limits are pages drawn at random, so a host with many pages is spread over many ranges. The
     first and last page of each also go to the range beside it, where they are a neighbour. Every
@@ -120,16 +131,18 @@ def _range_finder(located: DataFrame) -> Callable[[str], list[int]]:
     """
     spark = located.sparkSession
     wanted = min(RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    drawn = located.select("place").orderBy(F.xxhash64("place")).limit(wanted).collect()
-    limits = spark.sparkContext.broadcast(sorted({row.place for row in drawn}))
+    shortened = located.selectExpr(f"left(place, {LIMIT_CHARS})", "xxhash64(place) as lot")
+    drawn = shortened.orderBy("lot").limit(wanted).collect()
+    limits = spark.sparkContext.broadcast(sorted({limit for limit, _ in drawn}))
     number = per_row(lambda place: bisect_right(limits.value, place), "int", F.col("place"))
-    ends = located.select("place", number.alias("range")).groupBy("range").agg(F.max("place"))
-    last_places = spark.sparkContext.broadcast(dict(ends.collect()))
+    digests = F.array(F.sha2(F.min("place"), 256), F.sha2(F.max("place"), 256))
+    by_range = located.select("place", number.alias("range")).groupBy("range")
+    ends = spark.sparkContext.broadcast(dict(by_range.agg(digests).collect()))
 
-    def ranges(place: str) -> list[int]:
+    def ranges(place: str, digest: str) -> list[int]:
         own = bisect_right(limits.value, place)
-        is_first = own > 0 and limits.value[own - 1] == place
-        return [own] + [own - 1] * is_first + [own + 1] * (last_places.value[own] == place)
+        first, last = ends.value[own]
+        return [own] + [own - 1] * (digest == first) + [own + 1] * (digest == last)
 
     return ranges
 
@@ -138,10 +151,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``: the page's own lines, in order, joined by single spaces.
 
     Pages are ordered by host, path with query, and id. Of the pages before and after one on its
-    host, that with the longer common path is its partner, the earlier on a tie, unless it is a copy
-    of the page; then the other is. Lines shared with the partner are deleted, except paragraphs in
-    a declared article or amid the page's own. Adverts, comments and menus often differ from page to
-    page, so lines that the markup marks as such, or puts outside the article, are deleted too.
+    host, that with the longer common path is its partner, the earlier on a tie, unless it leaves
+    the page no line of its own; then it is a copy, and the other is. All visible lines are aligned,
+    and the shared ones deleted, except paragraphs in a declared article or amid the page's own.
+
+    Adverts, comments and menus often differ from page to page. So a page's own lines go too if they
+    lie outside its article, or in an element that its tag or a whole class name, id or role marks
+    as such. The element that is or holds the article is never taken for one of those.
 
     Also adds ``partner_url``, ``n_shared_lines`` and ``n_deleted_lines``. A page that is alone on
     its host, or whose URL is null or names no host, has no partner and is cleaned by its markup
@@ -151,10 +167,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     located = _located(pages)
     ranges = _range_finder(located)
     parse = per_row(
-        lambda html, place: (*_parse(html), ranges(place)),
+        lambda html, *place: (*_parse(html), ranges(*place)),
         f"hashes array<long>, content array<{_CONTENT_LINE}>, ranges array<int>",
         text_of("html"),
         F.col("place"),
+        F.sha2("place", 256),
     )
     dealt = (
         located.withColumn("parsed", parse)
