@@ -6,7 +6,7 @@ the index, bounds on length and position say where the passage could start, and
 verified word for word. Neither side is collected or broadcast, but for a bitmap of fixed size.
 
 A passage that many items share, such as an instruction, is indexed and verified once. Its items are
-joined in afterwards, and only where they are to be named.
+joined in afterwards, only where they are to be named, and once for all passages that have the same.
 """
 
 from __future__ import annotations
@@ -51,6 +51,22 @@ class Contamination:
         stretches = named.select("doc", "item_id", "start", "length", "containment").distinct()
         return stretches.select("doc.doc_id", "*").drop("doc")
 
+    def _named_items(self) -> DataFrame:
+        """``doc`` and ``item_id``, once for each different set of items that the pair is in."""
+        hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")) for seed in (0, 1))
+        sets = self._items.groupBy("passage").agg(F.array(F.count("*"), *hashes).alias("item_set"))
+        sets = staged(sets, "item-sets")
+        found, items = (
+            lookup(rows, sets, ["passage"]).select("item_set", column).distinct()
+            for rows, column in ((self._found, "doc"), (self._items, "item_id"))
+        )
+        # This join's inputs are too small to look skewed, so a common set is split by hand.
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = found.withColumn("lane", F.pmod(F.xxhash64("doc"), F.lit(tasks)))
+        lanes = found.select("item_set", "lane").distinct().join(items, "item_set")
+        named = found.repartition(tasks, "item_set", "lane").join(lanes, ["item_set", "lane"])
+        return named.select("doc", "item_id")
+
     def _hits(self, min_share: float) -> DataFrame:
         share = Fraction(min_share).limit_denominator(10**6)
         words = F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)")))
@@ -67,7 +83,7 @@ class Contamination:
         It is ``contaminated`` if words are hit, and they are at least ``min_share`` of all.
         """
         item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-        named = self._found.join(self._items, "passage").groupBy("doc").agg(item_ids)
+        named = self._named_items().groupBy("doc").agg(item_ids)
         hits = self._hits(min_share).join(named, "doc")
         return lookup(self._lengths, hits, ["doc"], "left").selectExpr(
             "doc.doc_id",

@@ -92,3 +92,13 @@ def test_the_report_equals_a_search_for_every_window(spark, data_dir):
         expected.append((row.doc_id, n_words, n_hit, len(found), digest, verdict))
     assert sorted(queries.contamination_report(spark, data_dir).collect()) == sorted(expected)
     assert any(row[-1] for row in expected)
+
+
+def test_an_instruction_that_many_items_share_names_each_of_them_once_a_document(spark):
+    rng = random.Random(9)
+    instruction = prose(rng, 40)
+    items = [(number, f"{instruction} item{number} {prose(rng, 14)}") for number in range(60)]
+    texts = [f"{instruction} and {instruction} or {instruction} doc{n}" for n in range(50)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert found._named_items().count() == 60 * 50
+    assert {tuple(row.item_ids) for row in found.report().collect()} == {tuple(range(60))}
