@@ -75,7 +75,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard_components(_texts(spark, data_dir))
+    return jaccard_components(_texts(spark, data_dir), count_links=False)
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,5 +101,8 @@ def test_an_empty_table_has_no_components(spark):
 
 def test_the_report_equals_a_comparison_of_all_pairs(spark, data_dir):
     texts = by_id(spark, data_dir, "text")
+    expected = brute_force.jaccard_components(texts)
     rows = sorted(queries.near_duplicate_groups(spark, data_dir).collect())
-    assert rows == brute_force.jaccard_components(texts)
+    assert rows == [row[:3] for row in expected]
+    docs = queries.read_table(spark, data_dir, "documents")
+    assert sorted(jaccard_components(docs).collect()) == expected
