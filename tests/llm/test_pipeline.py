@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from deskledger.llm.bpe import tokenizer_file
 from deskledger.llm.frames import staged
-from tests.llm.corpora import assert_clashes_survive, with_clashes
+from tests.llm.corpora import assert_clashes_survive, documents, prose, with_clashes
 from tests.llm.test_language import speech
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
@@ -39,6 +39,7 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     }
     rows = [(key, text, lang, text and len(text)) for key, (lang, text) in texts.items()]
     docs = with_clashes(spark.createDataFrame([*rows, rows[3]], SCHEMA))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     columns, left = docs.dtypes, [*texts, 4]
     *filters, (_, encode) = corpus_pipeline.STAGES
     for (name, stage), dropped in zip(filters, ([7, 8], [2], [4, 5], [6]), strict=True):
@@ -58,6 +59,20 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     }
 
 
+def test_a_near_copy_goes_even_when_its_shared_lines_were_cut(spark, tmp_path):
+    rng = random.Random(2)
+    lines = [prose(rng, 60) for _ in range(6)]
+    near_copies = [[*lines[:at], f"{lines[at]} too", *lines[at + 1 :]] for at in (0, 3)]
+    quoting, stored_apart = [*lines[:2], prose(rng, 200)], prose(rng, 60)
+    texts = ["\n".join(some) for some in (lines, *near_copies, quoting, lines)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = documents(spark, [*texts[:4], stored_apart])
+    cut = staged(corpus_pipeline.cut_repeated_lines(spark, docs, str(tmp_path)), "cut")
+    assert [row.text.count("\n") for row in cut.orderBy("doc_id").collect()] == [5, 0, 0, 0, 0]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, cut, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3, 4]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path, question):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
