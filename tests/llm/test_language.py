@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -93,3 +95,33 @@ def test_held_out_documents_are_identified(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def gram_by_gram(model: LanguageModel, text: str) -> tuple[str, float]:
+    """The verdict of a three-language model, from its weights and a code written out by hand."""
+    words = re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+    data = b"   " + b" ".join(words) + b" "
+    grams = [data[end - size : end] for end in range(4, len(data) + 1) for size in (2, 3, 4)]
+    features = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 // 2**15 for gram in grams]
+    scale = min(48 / (len(data) - 3), 1)
+    margins = [scale * sum(float(bit[one]) for one in features) for bit in model.weights]
+    odds = []
+    for code, accuracy in zip([(-1, -1, -1), (1, -1, 1), (-1, 1, 1)], model.accuracy, strict=True):
+        losses = [math.log1p(math.exp(-bit * one)) for bit, one in zip(code, margins, strict=True)]
+        odds.append(math.exp(-3 * float(accuracy @ losses) / sum(accuracy)))
+    return model.languages[odds.index(max(odds))], max(odds) / sum(odds)
+
+
+def test_verdicts_equal_those_worked_out_gram_by_gram(spark, labelled):
+    rng, fitted = random.Random(5), fit_languages(labelled)
+    syllables = " ".join(SYLLABLES.values()).split()
+    texts = [", ".join(rng.choices(syllables, k=rng.randint(1, 40))).title() for _ in range(200)]
+    rows = identify_languages(documents(spark, texts), fitted).collect()
+    languages, scores = zip(*(gram_by_gram(fitted, text) for text in texts), strict=True)
+    assert tuple(row.lang_pred for row in rows) == languages and len(set(languages)) == 3
+    assert [row.score for row in rows] == pytest.approx(scores, abs=1e-4) and min(scores) < 0.6
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark):
+    undecided = LanguageModel(("aa", "bb"), np.zeros((1, 1 << 17)), np.ones((2, 1)))
+    assert identify_languages(documents(spark, ["x"]), undecided).first()[2:] == ("aa", 0.5, True)

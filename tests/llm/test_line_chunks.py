@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from deskledger.llm import line_chunks as module
 from deskledger.llm import queries
@@ -85,3 +87,43 @@ def test_the_report_equals_a_single_pass_that_remembers_every_chunk(spark, data_
     rows = sorted(queries.deduplicated_lines(spark, data_dir).collect())
     assert rows == expected and any(row.n_removed_lines for row in rows)
     assert all_lines <= {line for row in rows for line in row.text.split("\n")}
+
+
+def plain_chunks(rows: list[str], passage_words: int | None) -> set[tuple[int, int]]:
+    filled = [number for number, row in enumerate(rows) if row.strip()]
+    hashes = [0] + [xxh64_intdigest(rows[number].encode(), 42) for number in filled]
+    # Spark compares hashes as signed numbers, which flipping the top bit imitates.
+    rolling = [(hashes[at + 1] ^ hashes[at] << 1 ^ 2**63) % 2**64 for at in range(len(filled))]
+    spans, start = set(), 0
+    for at in range(1, len(filled)):
+        is_lowest = at < len(filled) - 2 and rolling[at] < min(rolling[at - 1], rolling[at + 1])
+        if is_lowest or at == len(filled) - 1:
+            spans.add((filled[start], filled[at]))
+            start = at + 1
+    for at in range(len(filled) if passage_words else 0):
+        for onwards in (filled[at:], filled[at::-1]):
+            words = 0
+            for number in onwards:
+                if (words := words + len(rows[number].split())) > passage_words:
+                    spans.add((min(filled[at], number), max(filled[at], number)))
+                    break
+    return spans
+
+
+@pytest.mark.parametrize("passage_words", [None, 20])
+def test_cuts_equal_those_of_one_pass_over_the_corpus(spark, passage_words):
+    rng = random.Random(12)
+    stock, texts = [*lines(rng, 30), "", " ", *lines(rng, 30)], []
+    for _ in range(120):
+        starts = rng.sample(range(len(stock)), 3)
+        parts = (stock[at : at + rng.randrange(12)] + lines(rng, rng.randrange(3)) for at in starts)
+        texts.append("\n".join(row for part in parts for row in part))
+    seen, expected = set(), []
+    for rows in (text.split("\n") for text in texts):
+        cut = set()
+        for first, last in sorted(plain_chunks(rows, passage_words)):
+            if (chunk := tuple(rows[first : last + 1])) in seen:
+                cut.update(range(first, last + 1))
+            seen.add(chunk)
+        expected.append("\n".join(row for number, row in enumerate(rows) if number not in cut))
+    assert cleaned(documents(spark, texts), passage_words=passage_words) == expected != texts

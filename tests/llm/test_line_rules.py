@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from deskledger.llm import queries
@@ -76,3 +78,17 @@ def test_the_report_counts_exactly_and_agrees_with_the_quality_labels(spark, dat
     judged = [row for row in rows if row.doc_id in labels and not row.base_failed]
     agreement = sum(row.kept == labels[row.doc_id] for row in judged) / len(judged)
     assert agreement == pytest.approx(1, abs=0.05)
+
+
+def test_verdicts_follow_from_lines_that_were_judged_by_hand(spark):
+    rng = random.Random(1)
+    choices = [*LINES, *[SENTENCE] * len(LINES)]
+    texts = [rng.choices(choices, k=rng.randint(1, 8)) for _ in range(500)]
+    expected = []
+    for lines in texts:
+        good = [line for line in lines if LINES[line] is None]
+        is_kept = bool("".join(good).strip()) and 10 * len("".join(good)) >= 7 * len("".join(lines))
+        expected.append(("\n".join(good), is_kept))
+    judged = clean_lines(documents(spark, list(map("\n".join, texts))))
+    assert judged.select("clean_text", "kept").collect() == expected
+    assert 100 < sum(is_kept for _, is_kept in expected) < 400
