@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.functions.numbers import ratio
-from deskledger.operators import class_mix, labels, marts, spans, timelines
+from deskledger.operators import clashes, class_mix, labels, marts, spans, timelines
 from deskledger.plans.estate import Estate
 from deskledger.plans.tap_history import TapHistory
 from deskledger.settings import LabelRules, Settings
@@ -133,3 +133,20 @@ def city_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance at every level of the organisation, each node set against its parent."""
     return class_mix.department_rollup(Estate.open(spark, data_dir).labelled_days)
+
+
+def absence_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clash between a person's leave, trips and postings, and the record that prevails."""
+    return clashes.absence_clashes(clashes.absences(Sources.open(spark, data_dir)))
+
+
+def bookings_during_absence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Desks that are booked for a day on which their holder is known to be away."""
+    sources = Sources.open(spark, data_dir)
+    return clashes.bookings_during_absence(sources["desk_bookings"], clashes.absences(sources))
+
+
+def visits_during_absence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits by people who were recorded as away, which use desks that no demand figure counts."""
+    estate = Estate.open(spark, data_dir)
+    return clashes.visits_during_absence(estate.history.visits, clashes.absences(estate.sources))
