@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SATURDAY = 5
+MICROSECOND = timedelta(microseconds=1)
+
+_EPOCH = "timestamp_ntz '1970-01-01'"
 
 
 def week_start(day: Column | str) -> Column:
@@ -43,6 +46,27 @@ def hours_between(start: str, end: str) -> Column:
     return F.expr(f"({minute_number(end)} - {minute_number(start)}) / 60")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one zone-less timestamp to another; ``timestamp_diff`` would add a zone."""
+    start, end = (F.col(one) if isinstance(one, str) else one for one in (start, end))
+    return F.call_function("div", end - start, F.lit(MICROSECOND))
+
+
+def epoch_micros(timestamp: Column | str) -> Column:
+    return micros_between(F.expr(_EPOCH), timestamp)
+
+
+def from_epoch_micros(micros: str) -> Column:
+    """The zone-less timestamp for a SQL expression of microseconds since 1970."""
+    return F.expr(f"{_EPOCH} + ({micros}) * interval 1 microsecond")
+
+
+def time_slot(timestamp: Column | str, width: timedelta) -> Column:
+    """Number the slots of a fixed ``width`` from 1970, with negative numbers before it."""
+    micros, size = epoch_micros(timestamp), F.lit(width // MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, size), size)
+
+
 def weekday_list(text: str) -> Column:
     """The distinct weekdays in a list such as ``"0, 2,4,"``; other pieces are ignored."""
     digits = F.regexp_extract_all(text, F.lit(r"(?:\A|,) *([0-6]) *(?=,|\z)"), 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,6 +16,13 @@ def dates_in(rows: DataFrame, column: str) -> set[date]:
     return set(rows.agg(F.collect_set(F.col(column).cast("date"))).first()[0])
 
 
+def dates_around(dates: Iterable[date], reach: timedelta) -> set[date]:
+    """The dates with an instant that lies within ``reach`` of one of ``dates``."""
+    days = math.ceil(reach / timedelta(days=1))
+    numbers = {day.toordinal() + step for day in dates for step in range(-days, days + 1)}
+    return {date.fromordinal(one) for one in numbers if 1 <= one <= date.max.toordinal()}
+
+
 @dataclass(frozen=True)
 class Period:
     """Dates from ``first`` to ``last``, both included. Both are ``None`` in an empty period."""
@@ -30,6 +39,13 @@ class Period:
         """The dates from the lowest to the highest value of a date or timestamp column."""
         return cls(*rows.agg(F.min(column).cast("date"), F.max(column).cast("date")).first())
 
+    @classmethod
+    def from_json(cls, ends: list[str]) -> Period:
+        return cls(*map(date.fromisoformat, ends))
+
+    def to_json(self) -> list[str]:
+        return [self.first.isoformat(), self.last.isoformat()] if self else []
+
     def __len__(self) -> int:
         return 0 if self.first is None else (self.last - self.first).days + 1
 

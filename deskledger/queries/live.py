@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskledger.operators.conflicts import CONFLICT_MINUTES
+from deskledger.operators.exits import HOURS_ALLOWED
+from deskledger.runtime import core_count
 from deskledger.sources.readers import Sources
 from deskledger.sources.store import Store
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
 from deskledger.streaming.base import StreamJob
 from deskledger.streaming.bookings import LiveUnusedBookings
+from deskledger.streaming.conflicts import LiveBadgeConflicts
 from deskledger.streaming.doors import LiveFloorTraffic, LiveVisits
+from deskledger.streaming.exits import LiveMissingExits
 from deskledger.streaming.ingest import TapIngest
 from deskledger.streaming.replay import replay
 
 
-def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str, **options) -> DataFrame:
     store = Store.scratch(spark, "stream")
-    return replay(job(store.path("feed"), store, Sources.open(spark, data_dir)))
+    return replay(job(store.path("feed"), store, Sources.open(spark, data_dir), **options))
 
 
 def stream_tap_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +52,19 @@ def stream_unused_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recurring_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of recurring no-shows, kept current as taps arrive."""
     return _replayed(LiveNoShowWatchList, spark, data_dir)
+
+
+def stream_missing_exits(
+    spark: SparkSession, data_dir: str, hours: float = HOURS_ALLOWED
+) -> DataFrame:
+    """Entries that no exit followed in time, kept current as taps arrive."""
+    options = {"hours": hours, "state_partitions": core_count(spark)}
+    return _replayed(LiveMissingExits, spark, data_dir, **options)
+
+
+def stream_badge_conflicts(
+    spark: SparkSession, data_dir: str, minutes: float = CONFLICT_MINUTES
+) -> DataFrame:
+    """Badges seen at two workplaces implausibly close in time, kept current as taps arrive."""
+    options = {"minutes": minutes, "state_partitions": core_count(spark)}
+    return _replayed(LiveBadgeConflicts, spark, data_dir, **options)

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskledger.operators import marts, occupancy, shared_desks
+from deskledger.operators import conflicts, exits, marts, occupancy, sessions, shared_desks
 from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.period import Period
 from deskledger.plans.tap_history import TapHistory
@@ -88,3 +88,32 @@ def tap_feed_outages(spark: SparkSession, data_dir: str, **limits: float) -> Dat
     """Days on which a site's taps missed their deadline, and who looked absent meanwhile."""
     roster = read_source(spark, data_dir, "hr_roster")
     return feed_outages(TapHistory.open(spark, data_dir).local_taps, roster, **limits)
+
+
+def missing_exits(
+    spark: SparkSession, data_dir: str, hours: float = exits.HOURS_ALLOWED
+) -> DataFrame:
+    """Entries that no exit followed in time, whose visits therefore look too short."""
+    return exits.missing_exits(TapHistory.open(spark, data_dir).local_taps, hours)
+
+
+def badge_conflicts(
+    spark: SparkSession, data_dir: str, minutes: float = conflicts.CONFLICT_MINUTES
+) -> DataFrame:
+    """Badges seen at two workplaces implausibly close in time, as shared or copied ones are."""
+    return conflicts.badge_conflicts(TapHistory.open(spark, data_dir).local_taps, minutes)
+
+
+def floor_use_periods(
+    spark: SparkSession, data_dir: str, gap_minutes: float = sessions.IDLE_MINUTES
+) -> DataFrame:
+    """Each floor's door activity as periods of use, with the idle gaps between them."""
+    return sessions.floor_use_periods(TapHistory.open(spark, data_dir).local_taps, gap_minutes)
+
+
+def floor_idle_time(
+    spark: SparkSession, data_dir: str, gap_minutes: float = sessions.IDLE_MINUTES
+) -> DataFrame:
+    """How much of the time each floor's doors stand quiet, and for how long at most."""
+    floors = read_source(spark, data_dir, "estate_floor")
+    return sessions.floor_idle_time(floor_use_periods(spark, data_dir, gap_minutes), floors)

@@ -10,18 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskledger.operators.local_time import localize
 from deskledger.settings import Settings
-from deskledger.sources.incremental import KeyedTable
+from deskledger.sources.incremental import BatchLog, KeyedTable
 from deskledger.sources.readers import Sources
 from deskledger.sources.schemas import SOURCES
 from deskledger.sources.store import Store
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_RULE = "rule.txt"
+
 
 class StreamJob(ABC):
     """Follows ``feed_dir/<source>`` folders of Parquet files and maintains tables in ``store``.
 
     Spark's checkpoint remembers which files make up each batch, and after a stop it delivers an
     unfinished batch again. Every handler gives the same tables when that happens, so no row is lost
-    or doubled. No job sets a watermark, because a tap counts however late it arrives.
+    or doubled. In every job, a tap counts however late it arrives.
 
     Args:
         sources: the tables that are not streamed.
@@ -86,3 +89,46 @@ class TableJob(StreamJob):
 
     def current(self) -> DataFrame:
         return self.table.read()
+
+
+class StatefulJob(TableJob):
+    """A job that holds recent rows in Spark's state, and logs what it needs to settle late ones.
+
+    Args:
+        state_partitions: the tasks that share the state, fixed when the job first starts. The
+            default is ``spark.sql.shuffle.partitions``.
+    """
+
+    def __init__(self, *args, state_partitions: int | None = None, **options) -> None:
+        super().__init__(*args, **options)
+        self.state_partitions = state_partitions or int(self.store.spark.conf.get(_PARTITIONS))
+
+    @property
+    @abstractmethod
+    def rule(self) -> str:
+        """The parameters that the state and the log depend on, in words."""
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job. It can't be resumed under another :attr:`rule`."""
+        if not self.store.exists(_RULE):
+            self.store.write_text(_RULE, self.rule)
+        if (stored := self.store.read_text(_RULE)) != self.rule:
+            raise ValueError(f"{self.store.root} looks for {stored}; start anew in another folder")
+        conf = self.store.spark.conf
+        before = conf.get(_PARTITIONS)
+        conf.set(_PARTITIONS, self.state_partitions)
+        try:
+            return super().start(**trigger)
+        finally:
+            conf.set(_PARTITIONS, before)
+
+    def record(self, log: BatchLog, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Log rows that derive from a batch, and read them back.
+
+        Spark updates its state while a batch is read, so that has to happen once in every attempt,
+        even in one that finds the rows logged already.
+        """
+        if batch_id in log.batches():
+            rows.write.format("noop").mode("append").save()
+        log.write(batch_id, rows)
+        return log.read(batch_id=batch_id)
