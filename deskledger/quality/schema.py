@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +12,8 @@ from pyspark.sql import types as T
 from deskledger.sources.schemas import TableSpec
 
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
-# For each declared type, the delivered types that can carry its values.
+# For each declared type, the delivered types that can carry its values. A plain number names no
+# unit of time, so it is never taken for an instant.
 _CONVERTIBLE_FROM = {
     "string": (T.AtomicType,),
     "bigint": (T.StringType, T.NumericType),
@@ -38,13 +42,8 @@ def _conversion(name: str, delivered: T.DataType, declared: str) -> str:
     """SQL for a column under its declared type, null wherever a value can't be converted."""
     if delivered.simpleString() == declared:
         return name
-    is_instant = isinstance(delivered, T.LongType | T.TimestampType)
-    if is_instant and declared in ("date", "timestamp_ntz"):
-        # Nanosecond Parquet timestamps arrive as whole numbers. A number that would land within
-        # a year of 1970 is in some other unit, and is refused rather than misread.
-        from_nanos = f"if({name} between -3e16 and 3e16, null, {name} div 1000)"
-        micros = from_nanos if delivered == T.LongType() else f"unix_micros({name})"
-        instant = f"timestamp_ntz '1970-01-01' + ({micros}) * interval 1 microsecond"
+    if isinstance(delivered, T.TimestampType) and declared in ("date", "timestamp_ntz"):
+        instant = f"timestamp_ntz '1970-01-01' + unix_micros({name}) * interval 1 microsecond"
         return _from_instant(f"({instant})", declared)
     if isinstance(delivered, T.TimestampNTZType) and declared == "date":
         return _from_instant(name, declared)
@@ -96,15 +95,22 @@ def column_drift(delivery: DataFrame, spec: TableSpec) -> tuple[list[str], list[
     return sorted(declared - delivered), sorted(delivered - declared)
 
 
-def check_schema(delivery: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row with all that is wrong with a delivery's shape. Every value is tried."""
-    missing, extra = column_drift(delivery, spec)
-    failures = (
-        f"count({name}) - count({converted})"
-        for name, converted in _conversions(delivery, spec).items()
-    )
-    counted = delivery.selectExpr(f"{' + '.join(failures) or 'count(null)'} as uncoercible_values")
-    return counted.select(
+def check_schema(delivery: DataFrame | Sequence[DataFrame], spec: TableSpec) -> DataFrame:
+    """One row with all that is wrong with a delivery's shape. Every value is tried.
+
+    Of a delivery in several layouts, a column is missing or extra if it is so in any of them.
+    """
+    layouts = [delivery] if isinstance(delivery, DataFrame) else delivery
+    drifts = [column_drift(layout, spec) for layout in layouts]
+    missing, extra = (sorted({name for drift in drifts for name in drift[side]}) for side in (0, 1))
+
+    def failures(layout: DataFrame) -> DataFrame:
+        conversions = _conversions(layout, spec).items()
+        counts = (f"count({name}) - count({converted})" for name, converted in conversions)
+        return layout.selectExpr(f"{' + '.join(counts) or 'count(null)'} as failures")
+
+    counted = reduce(DataFrame.union, map(failures, layouts))
+    return counted.selectExpr("sum(failures) as uncoercible_values").select(
         F.lit(",".join(missing)).alias("missing_columns"),
         F.lit(",".join(extra)).alias("extra_columns"),
         "uncoercible_values",

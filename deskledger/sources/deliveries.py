@@ -2,56 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from deskledger.runtime import task_function
+from deskledger.functions.dates import from_epoch_micros
+from deskledger.runtime import concurrently, core_count, task_function
+from deskledger.sources import footers
 from deskledger.sources.readers import locate
 from deskledger.sources.schemas import SOURCES, TRUTH
 from deskledger.sources.store import Store
 
 
-def _describe_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = (pa.BufferReader(b"PAR1" + footer) for footer in batch["footer"].to_pylist())
-        layouts = [str(sorted((c.name, str(c.type)) for c in pq.read_schema(f))) for f in files]
-        yield pa.record_batch({"path": batch["path"], "layout": pa.array(layouts, pa.string())})
+def file_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``layout`` of every file below a folder, from two short reads of each."""
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    listed = files.selectExpr("path", "_metadata.file_path as uri", "length")
+    describe = task_function(footers.describe_files)
+    return listed.coalesce(core_count(spark)).mapInArrow(describe, "path string, layout string")
 
 
-def _files_by_layout(spark: SparkSession, folder: str) -> list[list[str]]:
-    """Group a folder's Parquet files by the columns and types that their footers declare."""
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    # A file ends with its footer, the footer's length with the lowest byte first, and four more.
-    length_bytes = ", ".join(f"substring(content, -{back}, 1)" for back in (5, 6, 7, 8))
-    footer = f"substring(content, -8 - int(conv(hex(concat({length_bytes})), 16, 10))) as footer"
-    layouts = files.selectExpr("path", footer).mapInArrow(
-        task_function(_describe_footers), "path string, layout string"
-    )
-    groups = layouts.groupBy("layout").agg(F.collect_list("path")).collect()
-    return [paths for _, paths in sorted(groups)]
+def _paths_by_layout(folder: Store) -> dict[str, list[str]]:
+    """What to read for each layout: the folder itself if all its files agree, else single files."""
+    layouts = file_layouts(folder.spark, folder.root)
+    kinds = [layout for (layout,) in layouts.select("layout").distinct().collect()]
+    if len(kinds) <= 1 and None not in kinds:
+        return dict.fromkeys(kinds, [folder.root])
+    paths = defaultdict(list)
+    for path, layout in layouts.toLocalIterator(prefetchPartitions=True):
+        paths[layout].append(path)
+
+    def describe(path: str) -> Row:
+        size, read_at = folder.file_size(path), partial(folder.read_bytes, path)
+        return Row(path=path, layout=footers.read_layout(path, size, read_at))
+
+    for path, layout in concurrently(folder.spark, describe, paths.pop(None, [])):
+        paths[layout].append(path)
+    return paths
+
+
+def _read_layout(spark: SparkSession, layout: str, paths: list[str]) -> DataFrame:
+    rows = spark.read.parquet(*paths, recursiveFileLookup=True)
+    instants = {
+        name: from_epoch_micros(f"`{name}` div 1000 - int(`{name}` % 1000 < 0)")
+        for name in footers.nanosecond_columns(layout)
+        if name in rows.columns
+    }
+    return rows.withColumns(instants)
 
 
 def read_as_delivered(spark: SparkSession, root: str, name: str) -> list[DataFrame]:
     """A table with whatever columns and types its files have, as one DataFrame per layout.
 
-    Files that agree on types are read together, by column name. This sets the session to read
-    nanosecond timestamps, which Spark would otherwise refuse, as whole numbers.
+    Files whose footers declare the same columns and types are read together, by column name. A
+    column declared as nanosecond timestamps is cut down to the microsecond, in UTC, so any whole
+    number that is left really is one. This sets the session to open such files.
     """
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     folder = Store(spark, root)
     table = locate(folder, name)
-    path = folder.path(folder.current(table))
-    try:
-        return [spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)]
-    except (PySparkException, Py4JJavaError) as error:
-        if "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return [folder.read(table, (SOURCES | TRUTH)[name].ddl)]
-        if "CANNOT_MERGE" not in str(error):
-            raise
-    return [spark.read.parquet(*files) for files in _files_by_layout(spark, path)]
+    layouts = sorted(_paths_by_layout(folder.within(folder.current(table))).items())
+    opened = [_read_layout(spark, layout, paths) for layout, paths in layouts]
+    return opened or [folder.read(table, (SOURCES | TRUTH)[name].ddl)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 # The file that is written last, and says that a folder is complete.
 SEAL = "_SEALED"
 
+# By store, the data files that this process has written. No others are ever deleted.
+_own_files: dict[str, set[str]] = {}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -72,9 +76,9 @@ class Store:
         if not file_system.rename(self._resolve(self.path(name))[1], target):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
-    def _discard(self, own_folder: str) -> None:
-        """Remove a folder that the calling method has only just made."""
-        file_system, path = self._resolve(self.path(own_folder))
+    def _discard(self, own: str) -> None:
+        """Remove a file or folder that this process has made."""
+        file_system, path = self._resolve(self.path(own))
         file_system.delete(path, True)
 
     def write_text(self, name: str, text: str) -> None:
@@ -97,6 +101,52 @@ class Store:
         finally:
             stream.close()
 
+    def file_size(self, location: str) -> int:
+        file_system, path = self._resolve(location)
+        return file_system.getFileStatus(path).getLen()
+
+    def read_bytes(self, location: str, length: int, offset: int) -> bytes:
+        """A range of the file at a URI."""
+        file_system, path = self._resolve(location)
+        stream = file_system.open(path)
+        try:
+            stream.seek(offset)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
+    def data_files(self, folder: str) -> dict[str, int]:
+        """The size of each file below a folder that Spark would read, by its path in the store."""
+        file_system, path = self._resolve(self.path(folder))
+        files = {}
+        for status in file_system.listStatus(path):
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                inner = f"{folder}/{name}"
+                files |= {inner: status.getLen()} if status.isFile() else self.data_files(inner)
+        return files
+
+    def write_files(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> dict:
+        """Write a folder that must not exist yet, and give its :meth:`data_files`."""
+        rows.write.partitionBy(*partition_by).parquet(self.path(folder))
+        files = self.data_files(folder)
+        _own_files.setdefault(self.location(), set()).update(files)
+        return files
+
+    def discard_own_files(self, folder: str, sparing: Collection[str]) -> list[str]:
+        """Delete what :meth:`write_files` put below a folder in this process, and list it."""
+        own = _own_files.get(self.location(), set())
+        due = sorted(name for name in own if name.startswith(f"{folder}/") and name not in sparing)
+        deleted = list(filter(self._holds, due))
+        for name in deleted:
+            self._discard(name)
+        own.difference_update(due)
+        return deleted
+
+    def sealed_folder(self, location: str) -> str | None:
+        """The name of the folder at a URI, if it lies in this store and is sealed."""
+        folder = location.removeprefix(f"{self.location()}/")
+        return folder if folder != location and self._holds(f"{folder}/{SEAL}") else None
+
     def sealed(self, table: str, kind: str) -> list[int]:
         """In ascending order, the numbers of a table's complete subfolders ``kind=N``."""
         file_system, pattern = self._resolve(self.path(f"{table}/{kind}=*/{SEAL}"))
@@ -163,18 +213,34 @@ class Store:
         The new ones are written outside that folder and moved in whole, so it never holds a
         temporary file. The old ones are kept in ``<table>_history``. A value without rows is left
         without a partition.
+
+        The moves are noted in a journal before the first is made. If one fails, the earlier ones
+        are undone. If the process is killed, :meth:`finish_swap` makes the remaining ones.
         """
-        attempt = uuid.uuid4().hex
-        staging = f"_staging-{attempt}"
+        self.finish_swap(table)
+        swap = _Swap(self, table, uuid.uuid4().hex)
         try:
-            self.replace(staging, rows, [column])
-            for partition in (f"{column}={value}" for value in values):
-                if self._holds(f"{table}/{partition}"):
-                    self._move(f"{table}/{partition}", f"{table}_history/{attempt}/{partition}")
-                if self._holds(f"{staging}/{partition}"):
-                    self._move(f"{staging}/{partition}", f"{table}/{partition}")
+            self.replace(swap.staging, rows, [column])
+            swap.begin(sorted(f"{column}={value}" for value in values))
+            try:
+                swap.roll_forward()
+            except Exception:
+                if self._holds(swap.journal):
+                    swap.roll_back()
+                raise
         finally:
-            self._discard(staging)
+            if not self._holds(swap.journal):
+                self._discard(swap.staging)
+
+    def finish_swap(self, table: str) -> set[str]:
+        """Complete any interrupted swap and name its partitions. Only a table's writer may."""
+        journal = _Swap(self, table).journal
+        if not self._holds(journal):
+            return set()
+        logger.warning("finishing an interrupted swap of %s", self.path(table))
+        swap = _Swap(self, table, **json.loads(self.read_text(journal)))
+        swap.roll_forward()
+        return {source.rpartition("/")[2] for source, _ in swap.moves}
 
     def add_empty_partitions(
         self, table: str, like: DataFrame, column: str, values: Sequence
@@ -189,6 +255,61 @@ class Store:
                 copy(files, source, files, target, False, files.getConf())
 
 
+@dataclass
+class _Swap:
+    """The moves of one swap of partitions.
+
+    Each move has one end that nothing else uses, in the history or the staging folder. Looking
+    there tells whether it was made, so the journal is written once and either roll can be repeated.
+    """
+
+    store: Store
+    table: str
+    attempt: str = ""
+    moves: list[Sequence[str]] = field(default_factory=list)
+
+    @property
+    def journal(self) -> str:
+        return f"{self.table}_history/pending.json"
+
+    @property
+    def staging(self) -> str:
+        return f"_staging-{self.attempt}"
+
+    @property
+    def history(self) -> str:
+        return f"{self.table}_history/{self.attempt}"
+
+    def begin(self, partitions: Sequence[str]) -> None:
+        self.moves = [
+            (f"{source}/{partition}", f"{target}/{partition}")
+            for partition in partitions
+            for source, target in ((self.table, self.history), (self.staging, self.table))
+            if self.store._holds(f"{source}/{partition}")
+        ]
+        entry = {"attempt": self.attempt, "moves": self.moves}
+        self.store.write_text(self.journal, json.dumps(entry, indent=1))
+
+    def _is_made(self, source: str, target: str) -> bool:
+        if source.startswith(self.staging):
+            return not self.store._holds(source)
+        return self.store._holds(target)
+
+    def roll_forward(self) -> None:
+        if not self.store._holds(self.staging):
+            raise OSError(f"{self.store.path(self.journal)} needs {self.staging}, which is gone")
+        for source, target in self.moves:
+            if not self._is_made(source, target):
+                self.store._move(source, target)
+        self.store._move(self.journal, f"{self.history}/_committed.json")
+
+    def roll_back(self) -> None:
+        for source, target in reversed(self.moves):
+            if self._is_made(source, target):
+                self.store._move(target, source)
+        self.store._move(self.journal, f"{self.history}/_rolled_back.json")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return literal_frame(spark, [], schema).limit(0)
 

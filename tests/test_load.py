@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ import pytest
 from deskledger import cli
 from deskledger.jobs import load
 from deskledger.quality.checks import CheckFailedError
+from deskledger.quality.schema import check_schema
+from deskledger.sources import deliveries, footers
+from deskledger.sources.schemas import SOURCES
 from tests import builders as make
 from tests.builders import at, data_files, day
 
@@ -65,6 +69,48 @@ def test_tap_files_of_different_types_load_as_one_table(store, tmp_path, configu
     assert data_files(store.path(load.RAW_ZONE)) == loaded
 
 
+@pytest.mark.parametrize("executors_can_open", [True, False])
+def test_footers_alone_tell_nanoseconds_of_any_year_from_plain_numbers(
+    spark, tmp_path, configure, monkeypatch, executors_can_open
+):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    configure("spark.sql.sources.binaryFile.maxLength", "16")
+    if not executors_can_open:
+        layouts = deliveries.file_layouts
+        unread = ("path", "string(null) as layout")
+        monkeypatch.setattr(deliveries, "file_layouts", lambda *a: layouts(*a).selectExpr(*unread))
+    folder = tmp_path / "100% landed" / "badge_taps"
+    folder.mkdir(parents=True)
+    nanos = [300 * 10**9, -1, 1748854800000000999, -(2**63) + 1]
+    taps = make.arrow_table("badge_taps", [make.tap("ann", at(0, "09:00"))] * len(nanos))
+    kinds = {"naive": pa.timestamp("ns"), "zoned": pa.timestamp("ns", "UTC"), "plain": pa.int64()}
+    for name, kind in kinds.items():
+        table = taps.drop_columns(["tap_ts_utc", *["direction"] * (name == "plain")])
+        table = table.append_column("tap_ts_utc", pa.array(nanos, kind))
+        pq.write_table(table, folder / f"{name}.parquet")
+
+    opened = deliveries.read_as_delivered(spark, str(folder.parent), "badge_taps")
+    instants = [datetime(1970, 1, 1, 0, 5), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    instants += [at(0, "09:00"), datetime(1677, 9, 21, 0, 12, 43, 145224)]
+    values = [[row.tap_ts_utc for row in layout.collect()] for layout in opened]
+    assert sorted(values, key=repr) == [nanos, instants, instants]
+    assert check_schema(opened, SOURCES["badge_taps"]).first() == ("direction", "", 4, False)
+
+
+def test_a_layout_is_read_from_the_end_of_a_file(tmp_path):
+    pq.write_table(pa.table({"n": range(200_000)}), tmp_path / "large.parquet")
+    data, lengths = (tmp_path / "large.parquet").read_bytes(), []
+
+    def read_at(length: int, offset: int) -> bytes:
+        lengths.append(length)
+        return data[offset : offset + length]
+
+    assert "INT64" in footers.read_layout("large.parquet", len(data), read_at)
+    assert len(lengths) == 2 and sum(lengths) < len(data) / 1000
+    with pytest.raises(ValueError, match="cut.parquet is not a whole Parquet file"):
+        footers.read_layout("cut.parquet", len(data) - 1, read_at)
+
+
 def test_a_failed_or_killed_write_leaves_the_last_good_table(spark, store):
     failing = spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) as id")
     with pytest.raises(Exception, match="disk full"):

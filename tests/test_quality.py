@@ -35,14 +35,15 @@ def test_values_of_an_unrelated_type_are_uncoercible(spark):
     assert check_schema(delivery, SPEC).first() == ("", "", 3, False)
 
 
-@pytest.mark.parametrize("seen", ["1748854800000000123L", "timestamp '2025-06-02 11:00:00+02:00'"])
-def test_instants_are_conformed_to_utc_in_any_session_zone(spark, configure, seen):
+def test_instants_are_conformed_to_utc_in_any_session_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    assert conform(spark.sql(f"select {seen} as seen"), SPEC).first().seen == at(0, "09:00")
+    delivery = spark.sql("select timestamp '2025-06-02 11:00:00+02:00' as seen")
+    assert conform(delivery, SPEC).first().seen == at(0, "09:00")
 
 
-def test_whole_numbers_that_are_not_nanoseconds_are_uncoercible(spark):
-    delivery = spark.sql("select 1L as id, 20250602L as day, 1748854800000L as seen, '' as note")
+@pytest.mark.parametrize("seen", ["1748854800000L", "1748854800000000123L"])
+def test_whole_numbers_are_never_taken_for_times(spark, seen):
+    delivery = spark.sql(f"select 1L as id, 20250602L as day, {seen} as seen, '' as note")
     assert check_schema(delivery, SPEC).first().uncoercible_values == 2
 
 
