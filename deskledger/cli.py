@@ -16,10 +16,13 @@ from deskledger.jobs.extract import DailyExtract, stored_labels
 from deskledger.jobs.freshness import refresh_if_stale
 from deskledger.jobs.increments import GROWING_SOURCES, apply_increment
 from deskledger.jobs.load import load_convertible_sources
+from deskledger.jobs.maintenance import TARGET_FILE_BYTES, maintain
 from deskledger.jobs.refresh import STAGES, run_refresh
 from deskledger.jobs.restate import merge_tap_batch, start_extract
 from deskledger.jobs.warehouse import Warehouse
 from deskledger.jobs.weekly import run_weekly
+from deskledger.operators.conflicts import CONFLICT_MINUTES
+from deskledger.operators.exits import HOURS_ALLOWED
 from deskledger.plans.estate import Estate
 from deskledger.quality.checks import CheckFailedError
 from deskledger.queries.catalogue import QUERIES
@@ -30,9 +33,13 @@ from deskledger.sources.store import Store
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
 from deskledger.streaming.base import TableJob
 from deskledger.streaming.bookings import LiveUnusedBookings
+from deskledger.streaming.conflicts import LiveBadgeConflicts
 from deskledger.streaming.doors import LiveFloorTraffic, LiveVisits
+from deskledger.streaming.exits import LiveMissingExits
 from deskledger.streaming.ingest import TapIngest
 
+logger = logging.getLogger(__name__)
+
 STREAM_JOBS = {
     "ingest": TapIngest,
     "visits": LiveVisits,
@@ -40,6 +47,8 @@ STREAM_JOBS = {
     "unit-demand": LiveUnitDemand,
     "unused-bookings": LiveUnusedBookings,
     "no-shows": LiveNoShowWatchList,
+    "missing-exits": LiveMissingExits,
+    "badge-conflicts": LiveBadgeConflicts,
 }
 
 
@@ -75,6 +84,14 @@ def _increment(spark: SparkSession, args: argparse.Namespace) -> None:
     print("applied" if is_new else "skipped: these rows were added before")
 
 
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact the warehouse, expire its old states, and print the files that are no longer used."""
+    done = maintain(spark, args.output, args.keep, args.file_mb << 20)
+    logger.info("compacted %s, expired states %s", done.compacted_tables, done.expired_states)
+    for name in done.unneeded_files:
+        print(Store(spark, args.output).path(name))
+
+
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check how fresh the published labels are, and refresh everything if they lag."""
     warehouse = Warehouse(Store(spark, args.output))
@@ -104,7 +121,9 @@ def _merge_taps(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job: continuously with --every, else until it has caught up."""
     store = Store(spark, Store(spark, args.output).path(f"live/{args.job}"))
-    job = STREAM_JOBS[args.job](args.feed, store, Sources.open(spark, args.input), args.settings)
+    limits = {"missing-exits": {"hours": args.hours}, "badge-conflicts": {"minutes": args.minutes}}
+    sources, options = Sources.open(spark, args.input), limits.get(args.job, {})
+    job = STREAM_JOBS[args.job](args.feed, store, sources, args.settings, **options)
     if args.compact and isinstance(job, TableJob):
         job.table.compact()
     if args.every:
@@ -137,16 +156,19 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if run is not _weekly:
+        if run not in (_weekly, _maintain):
             added.add_argument("--input", required=True, help="folder of the source extracts")
         added.add_argument("--output", required=run is not _query, help="folder to publish into")
-        if run not in (_query, _load):
+        if run not in (_query, _load, _maintain):
             added.add_argument("--settings", type=_settings_file, help="TOML file of settings")
         return added
 
     command("refresh", _refresh).add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     command("load", _load)
     command("increment", _increment)
+    upkeep = command("maintain", _maintain)
+    upkeep.add_argument("--keep", type=int, default=2, help="how many states stay readable")
+    upkeep.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
     weekly = command("weekly", _weekly)
     weekly.add_argument("--report-date", type=date.fromisoformat)
     weekly.add_argument("--truth", help="folder of the audits, if they were not loaded")
@@ -161,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--feed", required=True, help="folder with a subfolder per streamed source")
     stream.add_argument("--every", help='time between batches, such as "5 minutes"')
+    stream.add_argument("--hours", type=float, default=HOURS_ALLOWED, help="for missing-exits")
+    stream.add_argument("--minutes", type=float, default=CONFLICT_MINUTES, help="for conflicts")
     stream.add_argument("--compact", action="store_true", help="first fold up the logged changes")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME")
     commands.add_parser("list", help="List the ready-made queries.")

@@ -5,12 +5,15 @@ from __future__ import annotations
 import zlib
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.operators import labels, marts, revisions, sizing
+from deskledger import taxonomy
+from deskledger.operators import label_book, labels, marts, revisions, sizing
+from deskledger.operators.joins import lookup
 from deskledger.operators.local_time import UTC_DATES
 from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.operators.spans import IS_EFFECTIVE, assignment_days, leave_days, travel_days
@@ -22,14 +25,17 @@ from deskledger.quality.checks import Check, record_checks
 from deskledger.quality.values import check_source_keys, rule_violations, stacked
 from deskledger.settings import Settings
 from deskledger.sources.readers import Sources
-from deskledger.sources.schemas import EMPLOYEE_DAY, SOURCES
+from deskledger.sources.schemas import DEPARTMENTS, EMPLOYEE_DAY, FLOOR, SOURCES, UNIT
 from deskledger.sources.snapshots import Snapshot
 from deskledger.sources.store import Store
 
 FOLDER = "warehouse"
 LABELS = "label_employee_days"
-# Not part of a layer. It tells an increment which visits its taps can change.
+# Not part of a layer. They tell an increment which visits and labels its rows can change.
 BADGE_CALENDARS = "badge_calendars"
+LABEL_BOOK = "label_book"
+# Every new date moves these, so they are joined to the labels only when those are read.
+TEAM_RATES = "team_rates"
 _STAGED_SOURCES = [name for name in SOURCES if name not in ("badge_taps", "team_seating")]
 LAYERS = {
     "staging": [*_STAGED_SOURCES, "roster_office_weekdays", "tap_business_dates"],
@@ -51,6 +57,28 @@ LAYERS = {
     ],
 }
 
+# The datasets that an increment revises row by row, and their keys, which begin with the date.
+KEYS = {
+    "leave_days": ["leave_date", "emp_id"],
+    "daily_presence": ["local_date", "emp_id"],
+    "first_pass_labels": ["local_date", "emp_id"],
+    LABELS: ["local_date", "emp_id"],
+    "segmentation_daily": ["local_date", *FLOOR, *DEPARTMENTS, "city", "region", "label"],
+    "unit_daily_demand": ["local_date", *UNIT],
+}
+# The column whose sum shows, beside the number of rows, that nothing was lost or doubled.
+_CONTROL_COLUMNS = {
+    "daily_presence": "tap_count",
+    "segmentation_daily": "employee_days",
+    "unit_daily_demand": "desks_consumed",
+}
+# The stored tables behind those datasets that are not simply one.
+_STORED_AS = {
+    "roster_office_weekdays": ["hr_roster"],
+    "tap_business_dates": ["badge_taps", "estate_floor"],
+    LABELS: [LABELS, TEAM_RATES],
+}
+
 # Stored beside the labels, where they compress to almost nothing, so that no mart has to join the
 # whole panel back to the roster.
 _LABEL_CONTEXT = [
@@ -65,6 +93,8 @@ _LABEL_CONTEXT = [
     "is_team_office_day",
     "is_public_holiday",
 ]
+_LABEL_COLUMNS = labels.LABEL_COLUMNS + _LABEL_CONTEXT
+STORED_LABEL_COLUMNS = [name for name in _LABEL_COLUMNS if name != "team_no_show_rate"]
 
 
 def sources_of(snapshot: Snapshot) -> Sources:
@@ -72,31 +102,26 @@ def sources_of(snapshot: Snapshot) -> Sources:
     return Sources(snapshot.store.spark, snapshot.read)
 
 
-def _labels(estate: Estate) -> DataFrame:
-    return estate.labelled_days.select(labels.LABEL_COLUMNS + _LABEL_CONTEXT)
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Sorted so that a read of a few dates can skip most of each file."""
+    return rows.sortWithinPartitions("local_date")
 
 
-def first_pass_labels(estate: Estate) -> DataFrame:
-    return estate.first_pass_days.select(*EMPLOYEE_DAY, "label_first_pass")
-
-
-def whole_period_tables(estate: Estate) -> dict[str, DataFrame]:
-    """The datasets in which any new date can change any row."""
+def _label_tables(estate: Estate) -> dict[str, DataFrame]:
+    rates = labels.team_no_show_rates(estate.attendance_records)
     return {
-        "reporting_calendar": marts.reporting_calendar(estate.spark, estate.period),
-        "weekday_patterns": estate.weekday_patterns,
-        LABELS: _labels(estate),
+        LABELS: _by_date(estate.labelled_days.select(STORED_LABEL_COLUMNS)),
+        TEAM_RATES: rates.select("dept_l4", "team_no_show_rate"),
     }
 
 
-def employee_dimension(snapshot: Snapshot) -> DataFrame:
-    return marts.employee_dimension(snapshot.read("hr_roster"), snapshot.read("weekday_patterns"))
-
-
-def daily_marts(days: DataFrame, sources: Sources) -> dict[str, DataFrame]:
+def daily_tables(days: DataFrame, sources: Sources) -> dict[str, DataFrame]:
+    """What follows from the stored labels of whole units on whole dates."""
+    first_pass = taxonomy.first_pass_of(F.col("label")).alias("label_first_pass")
     return {
         "segmentation_daily": marts.segmentation_daily(days),
         "unit_daily_demand": marts.unit_daily_demand(days, sources["desk_allocation"]),
+        "first_pass_labels": days.select(*EMPLOYEE_DAY, first_pass),
     }
 
 
@@ -111,19 +136,35 @@ def _staging_view(name: str, sources: Sources, history: TapHistory | None = None
     return sources[name]
 
 
+def _dataset(snapshot: Snapshot, name: str) -> DataFrame:
+    if name in LAYERS["staging"]:
+        return _staging_view(name, sources_of(snapshot))
+    rows = snapshot.read(name)
+    if name != LABELS or TEAM_RATES not in snapshot.tables:
+        return rows
+    # Grouping shows Spark that a team has one rate, so it skips the join if the rate isn't read.
+    rate = F.max("team_no_show_rate").alias("team_no_show_rate")
+    rates = snapshot.read(TEAM_RATES).groupBy("dept_l4").agg(rate)
+    rated = lookup(rows, rates, ["dept_l4"], "left").fillna({"team_no_show_rate": 0.0})
+    return rated.select(_LABEL_COLUMNS)
+
+
 class Warehouse:
     """The published datasets, which a build or an increment changes all at once or not at all.
 
-    Staging is views of the sources, whose location is stored, so any session can open them. The
-    other layers are Parquet.
+    Each of those publishes a new state. Pass ``state`` to read an earlier one than the latest.
+    Staging is views of the source rows, which the warehouse holds itself, so nothing that happens
+    to the input later changes it. The other layers are Parquet.
     """
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, state: int | None = None) -> None:
         self.store = store
         self.spark = store.spark
+        self.state = state
 
     def snapshot(self) -> Snapshot:
-        return Snapshot.latest(self.store, FOLDER)
+        latest = Snapshot.latest(self.store, FOLDER)
+        return latest if self.state is None else latest.at(self.state)
 
     def update(self) -> AbstractContextManager[Snapshot]:
         return Snapshot.update(self.store, FOLDER)
@@ -132,9 +173,11 @@ class Warehouse:
         return name in self.snapshot().tables
 
     def read(self, name: str) -> DataFrame:
-        if name in LAYERS["staging"]:
-            return _staging_view(name, sources_of(self.snapshot()))
-        return self.snapshot().read(name)
+        return _dataset(self.snapshot(), name)
+
+    def files(self, name: str) -> dict[str, int]:
+        """The data files behind a dataset, with their sizes."""
+        return self.snapshot().files(*_STORED_AS.get(name, [name]))
 
     def period(self) -> Period:
         return Period.spanning(self.read("reporting_calendar"), "date_day")
@@ -157,24 +200,31 @@ class Warehouse:
             draft.write(tables)
 
     def publish_labels(self, estate: Estate) -> None:
-        self.publish({LABELS: _labels(estate)})
+        """Replace the labels alone. No increment can follow until the next build."""
+        with self.update() as draft:
+            draft.tables.pop(LABEL_BOOK, None)
+            draft.write(_label_tables(estate))
 
     def build(self, sources: Sources, settings: Settings | None = None) -> None:
         """Replace every layer. Findings about the sources are recorded and don't stop the build.
 
-        The taps are scanned three times: to check them, to reduce them, and for early exits.
+        The sources are copied in, unless they are sealed raw tables of the same store. The taps are
+        then scanned three times: to check them, to reduce them, and for early exits.
         """
         with self.update() as draft:
             draft.tags.clear()
-            for name, spec in SOURCES.items():
-                if location := sources.location(name):
-                    draft.link(name, location, spec.ddl)
-            draft.write({name: sources[name] for name in SOURCES if not sources.location(name)})
+            draft.write(
+                {
+                    name: sources[name]
+                    for name, spec in SOURCES.items()
+                    if not draft.link(name, sources.location(name), spec.ddl)
+                }
+            )
             sources = sources_of(draft)
             history = self._checked_history(sources)
             draft.write(
                 {
-                    "daily_presence": history.visits,
+                    "daily_presence": _by_date(history.visits),
                     BADGE_CALENDARS: revisions.badge_calendars(history.badge_days.rows),
                     "leave_days": leave_days(sources["leave_requests"]),
                     "travel_days": travel_days(sources["travel_bookings"]),
@@ -184,31 +234,52 @@ class Warehouse:
             )
             visits = KnownVisits(draft.read("daily_presence"), history.period)
             estate = Estate(sources, settings, visits)
-            first_pass = {"first_pass_labels": first_pass_labels(estate)}
-            draft.write(whole_period_tables(estate) | first_pass)
-            dimension = {"employee_dimension": employee_dimension(draft)}
-            draft.write(daily_marts(draft.read(LABELS), sources) | dimension)
+            draft.write(
+                {
+                    **_label_tables(estate),
+                    "weekday_patterns": estate.weekday_patterns,
+                    "reporting_calendar": marts.reporting_calendar(self.spark, estate.period),
+                }
+            )
+            roster, days = sources["hr_roster"], draft.read(LABELS)
+            book = label_book.open_book(roster, days, estate.attendance_records, estate.period)
+            people = marts.employee_dimension(roster, draft.read("weekday_patterns"))
+            by_employee = {LABEL_BOOK: book, "employee_dimension": people}
+            draft.write(by_employee | daily_tables(days, sources))
+            draft.notes = {
+                "rules": asdict(estate.settings.rules),
+                "labelled": estate.period.to_json(),
+                "tapped": history.period.to_json(),
+            }
         self.register_views(history)
 
-    def row_counts(self) -> DataFrame:
-        """Rows per published dataset, and per layer under the name ``total``."""
+    def inventory(self) -> DataFrame:
+        """Per ``layer`` and ``dataset``, its ``row_count`` and, for three, a ``control_total``."""
+        snapshot = self.snapshot()
 
-        def count(name: str) -> DataFrame:
+        def figures(name: str) -> DataFrame:
+            count, column = "count(*)", _CONTROL_COLUMNS.get(name)
             if name == "tap_business_dates":
                 # Each of its taps is in exactly one visit, which spares dating them all again.
-                return self.read("daily_presence").selectExpr("coalesce(sum(tap_count), 0) as n")
-            return self.read(name).selectExpr("count(*) as n")
+                name, count = "daily_presence", "coalesce(sum(tap_count), 0)"
+            control = f"coalesce(sum({column}), 0)" if column else "bigint(null)"
+            rows = _dataset(snapshot, name)
+            return rows.selectExpr(f"{count} as row_count", f"{control} as control_total")
 
-        counts = (
-            count(name).selectExpr(f"'{layer}' as layer", f"'{name}' as name", "n")
+        listed = (
+            figures(name).selectExpr(f"'{layer}' as layer", f"'{name}' as dataset", "*")
             for layer, names in LAYERS.items()
             for name in names
         )
+        return reduce(DataFrame.union, listed)
+
+    def row_counts(self) -> DataFrame:
+        """Rows per published dataset, and per layer under the name ``total``."""
         return (
-            reduce(DataFrame.union, counts)
-            .groupingSets([["layer", "name"], ["layer"]], "layer", "name")
-            .agg(F.sum("n").alias("row_count"))
-            .selectExpr("layer", "coalesce(name, 'total') as dataset", "row_count")
+            self.inventory()
+            .groupingSets([["layer", "dataset"], ["layer"]], "layer", "dataset")
+            .agg(F.sum("row_count").alias("row_count"))
+            .fillna({"dataset": "total"})
         )
 
     def _checked_history(self, sources: Sources) -> TapHistory:

@@ -1,25 +1,36 @@
-"""Telling whether two sets of rows are equal without joining them."""
+"""Telling whether and where two sets of rows differ, without joining them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def content_digest(columns: Iterable[str]) -> Column:
-    """An aggregate of every value in ``columns``. It adds up row hashes, so order plays no part."""
+def row_hash(columns: Iterable[str]) -> str:
+    """SQL for a hash of a row that can be summed without overflow."""
     # A hash skips nulls, so where they are is hashed as well.
     values = ", ".join(f"{name}, {name} is null" for name in columns)
-    content = f"sum(cast(xxhash64({values}) as decimal(20, 0)))"
+    return f"cast(xxhash64({values}) as decimal(20, 0))"
+
+
+def content_digest(columns: Iterable[str]) -> Column:
+    """An aggregate of every value in ``columns``. It adds up row hashes, so order plays no part."""
+    content = f"sum({row_hash(columns)})"
     return F.expr(f"sha2(concat_ws(':', count(*), {content}), 256) as content_digest")
 
 
-def changed_dates(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> set[date]:
-    """The values of ``local_date`` for which two tables differ in the given ``columns``."""
-    sides = old.selectExpr(*columns, "0 as side").union(new.selectExpr(*columns, "1 as side"))
-    digests = sides.groupBy("side", "local_date").agg(content_digest(columns)).collect()
-    before, after = ({row[1:] for row in digests if row.side == side} for side in (0, 1))
-    return {day for day, _ in before ^ after}
+def changed_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per ``key`` on which two tables differ, the new row; or the old, without ``is_current``."""
+    rest = f"struct({', '.join(old.drop(*key).columns)})"
+    sides = old.selectExpr(*key, f"{rest} as old").unionByName(
+        new.selectExpr(*key, f"{rest} as new"), allowMissingColumns=True
+    )
+    return (
+        sides.groupBy(*key)
+        .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
+        .where("not old <=> new")
+        .selectExpr(*key, "coalesce(new, old) as row", "new is not null as is_current")
+        .select(*key, "row.*", "is_current")
+    )

@@ -7,7 +7,7 @@ who stays away far more often than their team does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskledger import taxonomy
@@ -81,12 +81,9 @@ def seated_together(timelines: DataFrame, tasks: int) -> DataFrame:
     return hashed.repartitionByRange(tasks, "unit_hash", "emp_id")
 
 
-def weekday_habits(first_pass_days: DataFrame, rules: LabelRules) -> DataFrame:
-    """Per employee and weekday, attendance on the days they could have come, and what it implies.
-
-    Weekend rows are kept, since some teams work weekends, but play no part in inferring a shift.
-    """
-    tallies = (
+def weekday_tallies(first_pass_days: DataFrame) -> DataFrame:
+    """Per employee and weekday, the days on which they could have come, came and stayed away."""
+    return (
         first_pass_days.where("is_available")
         .groupBy("emp_id", "dept_l4", "weekday_mon0", "is_team_office_day")
         .agg(
@@ -96,6 +93,13 @@ def weekday_habits(first_pass_days: DataFrame, rules: LabelRules) -> DataFrame:
         )
         .withColumnRenamed("is_team_office_day", "is_team_weekday")
     )
+
+
+def weekday_habits(tallies: DataFrame, rules: LabelRules) -> DataFrame:
+    """The :func:`weekday_tallies` with what they imply.
+
+    Weekend rows are kept, since some teams work weekends, but play no part in inferring a shift.
+    """
     employee = Window.partitionBy("emp_id")
     attended = F.when(F.col("weekday_mon0") < SATURDAY, F.col("weekday_attended_days"))
     total_attended = F.sum(attended).over(employee)
@@ -178,6 +182,14 @@ def _excuse_shifted_days(first_pass_days: DataFrame) -> DataFrame:
     return first_pass_days.withColumn("label", shifted.otherwise(label))
 
 
+def office_day_order() -> WindowSpec:
+    """An employee's expected office days by date, and apart from them all the other days."""
+    # Neither hash changes the groups. The first makes the sort compare numbers rather than ids,
+    # and the second lets the window use the partitions that `seated_together` made.
+    series = ["emp_id", "is_expected"]
+    return Window.partitionBy(F.xxhash64(*series), "unit_hash", *series).orderBy("local_date")
+
+
 def _count_recent_no_shows(days: DataFrame, window_days: int) -> DataFrame:
     """Count no-shows over each employee's latest expected office days; 0 on all other days."""
     label = F.col("label")
@@ -188,10 +200,7 @@ def _count_recent_no_shows(days: DataFrame, window_days: int) -> DataFrame:
             "is_no_show": label.isin(*taxonomy.MISSED),
         }
     )
-    # Neither hash changes the groups. The first makes the sort compare numbers rather than ids,
-    # and the second lets the window use the partitions that `seated_together` made.
-    series = ["emp_id", "is_expected"]
-    in_order = Window.partitionBy(F.xxhash64(*series), "unit_hash", *series).orderBy("local_date")
+    in_order = office_day_order()
     recent = in_order.rowsBetween(1 - window_days, Window.currentRow)
     sequence = F.when(F.col("is_expected"), F.row_number().over(in_order)).otherwise(0)
     return days.withColumns(
@@ -199,6 +208,20 @@ def _count_recent_no_shows(days: DataFrame, window_days: int) -> DataFrame:
     ).withColumn("office_days_in_window", F.expr(f"bigint(least(office_day_seq, {window_days}))"))
 
 
+def refine(first_pass_days: DataFrame, rules: LabelRules) -> DataFrame:
+    """Add ``label``, its class and the window counts, given excused weekdays and team rates."""
+    days = _count_recent_no_shows(_excuse_shifted_days(first_pass_days), rules.window_days)
+    label = F.col("label")
+    recurs = (label == taxonomy.NO_SHOW) & is_recurring(rules.min_no_shows, rules.baseline_multiple)
+    # O1 and O2 share a class. Deriving it first spares class-level reports the window.
+    return days.withColumns(
+        {
+            "label": F.when(recurs, taxonomy.RECURRING_NO_SHOW).otherwise(label),
+            "label_class": taxonomy.class_of(label),
+        }
+    )
+
+
 def label_days(
     timelines: DataFrame, records: DataFrame, rules: LabelRules, tasks: int
 ) -> DataFrame:
@@ -212,16 +235,6 @@ def label_days(
     timelines = lookup(timelines.join(shifts, "emp_id", "left"), baselines, ["dept_l4"], "left")
     timelines = seated_together(timelines.fillna({"team_no_show_rate": 0.0}), tasks)
 
-    days = _excuse_shifted_days(first_pass(employee_days(timelines), rules))
-    days = _count_recent_no_shows(days, rules.window_days)
-    label = F.col("label")
-    recurs = (label == taxonomy.NO_SHOW) & is_recurring(rules.min_no_shows, rules.baseline_multiple)
-    # O1 and O2 share a class. Deriving it first spares class-level reports the window.
-    days = days.withColumns(
-        {
-            "label": F.when(recurs, taxonomy.RECURRING_NO_SHOW).otherwise(label),
-            "label_class": taxonomy.class_of(label),
-        }
-    )
-    days = days.withColumn("label_reason", taxonomy.reason_for(label))
+    days = refine(first_pass(employee_days(timelines), rules), rules)
+    days = days.withColumn("label_reason", taxonomy.reason_for(F.col("label")))
     return days.drop("excused_weekday_bits", "unit_hash")

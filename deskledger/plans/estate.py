@@ -77,10 +77,13 @@ class Estate:
         return labels.first_pass(employee_days(timelines), self.settings.rules)
 
     @cached_property
-    def weekday_habits(self) -> DataFrame:
-        rules = self.settings.rules
+    def weekday_tallies(self) -> DataFrame:
         days = employee_days(self.timelines.repartition(self._tasks, "emp_id"))
-        return labels.weekday_habits(labels.first_pass(days, rules), rules)
+        return labels.weekday_tallies(labels.first_pass(days, self.settings.rules))
+
+    @cached_property
+    def weekday_habits(self) -> DataFrame:
+        return labels.weekday_habits(self.weekday_tallies, self.settings.rules)
 
     @cached_property
     def weekday_patterns(self) -> DataFrame:

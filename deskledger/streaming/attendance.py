@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskledger import taxonomy
 from deskledger.functions.dates import on_dates
+from deskledger.jobs.labels import LabelLedger
 from deskledger.jobs.visits import StoredCalendars
+from deskledger.operators import label_book
 from deskledger.operators.revisions import calendar_period, visit_dates
 from deskledger.period import Period
 from deskledger.plans.estate import Estate, KnownVisits
-from deskledger.runtime import materialize
 from deskledger.sources.incremental import KeyedTable
 from deskledger.sources.schemas import UNIT
 from deskledger.streaming.base import TableJob
@@ -76,9 +78,9 @@ class LiveUnitDemand(_AttendanceJob):
 class LiveNoShowWatchList(_AttendanceJob):
     """Employees with at least one O2 day, withdrawn again if later evidence clears them.
 
-    Labels depend on a person's habits and their team's baseline, so a batch relabels the teams in
-    which someone's attendance changed. One that opens a new date moves every team's baseline, and
-    so relabels them all.
+    The list is read off a book of labels, into which a batch enters its new dates and the days on
+    which it changes someone's attendance. No other day is labelled again unless a habit or a team's
+    baseline has moved far enough to change it.
     """
 
     @property
@@ -89,22 +91,12 @@ class LiveNoShowWatchList(_AttendanceJob):
         return KeyedTable(self.store, "watch_list", schema, ["emp_id"], "first_o2_date")
 
     def refresh(self, batch_id: int, calendars: DataFrame) -> None:
-        period = calendar_period(calendars)
-        roster, listed = self.sources["hr_roster"], self.table.read()
-        if period == calendar_period(StoredCalendars(self.store).after(batch_id - 1)):
-            changed = roster.join(calendars.where("size(flipped_dates) > 0"), "emp_id", "left_semi")
-            teams = materialize(changed.select("dept_l4").distinct())
-            roster, listed = (rows.join(teams, "dept_l4", "left_semi") for rows in (roster, listed))
-            calendars = calendars.join(roster, "emp_id", "left_semi")
-        visits = _visits(calendars, period, period.covers("local_date"))
-        flagged = (
-            Estate(self.sources.replacing(hr_roster=roster), self.settings, visits)
-            .labelled_days.where(F.col("label") == taxonomy.RECURRING_NO_SHOW)
-            .groupBy("emp_id", "dept_l4")
-            .agg(
-                F.count("*").alias("o2_days"),
-                F.min("local_date").alias("first_o2_date"),
-                F.max("local_date").alias("last_o2_date"),
-            )
-        )
-        self.table.revise(batch_id, listed, flagged)
+        period = self.settings.period or calendar_period(calendars)
+        flipped = calendars.select("emp_id", F.explode("flipped_dates").alias("local_date"))
+
+        def visits_on(dates: Collection[date]) -> DataFrame:
+            return _visits(calendars, period, on_dates("local_date", dates)).visits
+
+        ledger = LabelLedger(self.store, self.sources, self.settings.rules)
+        book = ledger.advance(batch_id, visits_on, flipped, period)
+        self.table.revise(batch_id, self.table.read(), label_book.recurring_no_shows(book))

@@ -39,7 +39,9 @@ LABELS = tuple(REASONS)
 CLASSES = ("attended", "planned", "optimizable")
 
 NOT_EMPLOYED = (NOT_YET_HIRED, HAS_LEFT)
+PRESENT = (ATTENDED, SHORT_VISIT)
 MISSED = (NO_SHOW, RECURRING_NO_SHOW, UNUSED_BOOKING)
+UNEXPLAINED = (NO_SHOW, RECURRING_NO_SHOW, SHIFTED_WEEK)
 
 # The column in which the unit-level tables count each optimizable label.
 AVOIDABLE_COUNTS = {
@@ -59,6 +61,20 @@ def class_of(label: Column) -> Column:
     )
 
 
+def first_pass_of(label: Column) -> Column:
+    """The label that a day had before its no-shows were refined."""
+    return F.when(label.isin(*UNEXPLAINED), NO_SHOW).otherwise(label)
+
+
 def reason_for(label: Column) -> Column:
     pairs = ", ".join(f"'{code}', '{reason}'" for code, reason in REASONS.items())
     return F.expr(f"map({pairs})")[label]
+
+
+def described(label: Column) -> dict[str, Column]:
+    """The published columns that follow from a label alone."""
+    return {
+        "label_class": class_of(label),
+        "label_reason": reason_for(label),
+        "consumed_desk": label.isin(*PRESENT),
+    }

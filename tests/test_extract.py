@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import shutil
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskledger import Estate, LabelRules, Store
+from deskledger.functions.literals import literal_frame
 from deskledger.jobs import restate
 from deskledger.jobs.extract import EXTRACT, DailyExtract, describe_partitions, stored_labels
 from deskledger.queries import publishing
@@ -110,6 +113,51 @@ def test_a_failed_write_keeps_the_previous_partition(extract, days):
     assert_same_rows(extract.read(), days)
 
 
+@pytest.mark.parametrize("fault", ["refused", "unconfirmed", "outage", "killed"])
+def test_a_fault_at_any_move_leaves_all_old_or_all_new_partitions(spark, store, monkeypatch, fault):
+    """Partition 0 is replaced, 1 emptied, 2 left alone and 3 new: six moves with the journal's."""
+    old, new = [(0, 0), (1, 1), (2, 2)], [(10, 0), (13, 3)]
+    store.replace("first/table", literal_frame(spark, old, "n int, part int"), ["part"])
+    move, outcomes = Store._move, []
+    for failing in range(6):
+        own, calls = store.within(str(failing)), count()
+        shutil.copytree(store.path("first"), own.root)
+
+        def faulty(self, *names, failing=failing, calls=calls):
+            number = next(calls)
+            is_faulty = number == failing or (number > failing and fault == "outage")
+            if not is_faulty or fault == "unconfirmed":
+                move(self, *names)
+            if is_faulty:
+                raise KeyboardInterrupt if fault == "killed" else OSError
+
+        with monkeypatch.context() as patch, pytest.raises((OSError, KeyboardInterrupt)):
+            patch.setattr(Store, "_move", faulty)
+            rows = literal_frame(spark, new, "n int, part int")
+            own.swap_partitions("table", rows, "part", [0, 1, 3])
+        was_pending = bool(own.finish_swap("table"))
+        assert not own.finish_swap("table") and not (was_pending and fault == "refused")
+        found = pq.read_table(own.path("table")).to_pylist()
+        outcomes.append(sorted((row["n"], row["part"]) for row in found))
+    assert all(outcome in (old, [(2, 2), *new]) for outcome in outcomes)
+    assert outcomes.count(old) == {"refused": 6, "unconfirmed": 4, "outage": 1, "killed": 1}[fault]
+
+
+def test_opening_the_extract_finishes_a_commit_that_was_killed(extract, days, monkeypatch):
+    def killed_before_moving_in(self, name, new_name, move=Store._move):
+        if name.startswith("_staging"):
+            raise KeyboardInterrupt
+        move(self, name, new_name)
+
+    fewer = days.where((F.col("local_date") != day(2)) | (F.col("emp_id") == "bo"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Store, "_move", killed_before_moving_in)
+        extract.rewrite(fewer, [day(2)])
+    reopened = DailyExtract(extract.store)
+    assert_same_rows(reopened.read(), fewer)
+    assert_same_rows(reopened.manifest(), describe_partitions(fewer))
+
+
 def test_a_date_without_rows_is_emptied(extract, days):
     remaining = days.where(F.col("local_date") != day(2))
     extract.rewrite(remaining, [day(2)])
@@ -140,6 +188,8 @@ def test_a_merge_that_is_stopped_and_repeated_equals_a_rebuild(store, office, da
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DailyExtract, "upsert", upsert_one_date_then_stop)
         merge(taps.where(is_late), 1)
+    with pytest.raises(ValueError, match="repeat it before batch 2"):
+        merge(taps.limit(0), 2)
     restated = set(merge(taps.where(is_late), 1).collect())
 
     assert_same_rows(extract.read(), days)

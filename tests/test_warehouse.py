@@ -12,6 +12,7 @@ from deskledger.jobs.warehouse import LAYERS, Warehouse
 from deskledger.jobs.weekly import run_weekly
 from deskledger.queries import publishing
 from deskledger.queries.duckdb_sql import statement
+from deskledger.sources.landing import ARRIVAL
 from deskledger.sources.readers import MissingSourceError
 from tests import builders as make
 from tests.builders import at, data_files, day
@@ -50,8 +51,9 @@ def test_an_increment_gives_what_a_rebuild_would(spark, warehouse, tmp_path, mon
     for name in (*LAYERS["intermediate"], *LAYERS["marts"], "tap_business_dates"):
         expected = duck.sql(statement(name))
         assert_same_rows(warehouse.read(name).select(expected.columns), expected)
-    rewritten = warehouse.snapshot().tables["unit_daily_demand"]["parts"][-1]["dates"]
-    assert rewritten == [str(day(offset)) for offset in (9, 10, 12, 13, 14)]
+    written = warehouse.files("unit_daily_demand").keys() ^ before.files("unit_daily_demand").keys()
+    rewritten = spark.read.parquet(*map(warehouse.store.path, written)).collect()
+    assert sorted(row.local_date for row in rewritten) == list(map(day, (9, 10, 12, 13, 14)))
 
     files = data_files(root)
     cli.main(command)
@@ -72,6 +74,8 @@ def test_a_warehouse_outlives_its_session_a_failed_build_and_weekly_runs(
 
     # The taps are made unreadable on purpose, so that opening them would fail.
     (tmp_path / "input" / "badge_taps.parquet").write_bytes(b"unreadable")
+    for name in warehouse.files("badge_taps"):
+        Path(warehouse.store.path(name)).write_bytes(b"unreadable")
     (tmp_path / "cautious.toml").write_text("[sizing]\nbuffer = 1.0")
     options = ["--settings", str(tmp_path / "cautious.toml"), "--report-date", str(day(14))]
     cli.main(["weekly", "--output", root, *options])
@@ -114,7 +118,7 @@ def test_each_state_of_the_sample_estate_equals_a_rebuild(spark, data_dir):
     for state, days_back in ((1, 5), (3, -9999)):
         duck = duckdb_over(data_dir)
         ((last,),) = duck.sql(f"select max(local_date) - ({days_back}) from badge_taps").fetchall()
-        for name, column in publishing.ARRIVAL.items():
+        for name, column in ARRIVAL.items():
             arrived = f"coalesce({column}::date <= date '{last}', true)"
             duck.read_parquet(f"{data_dir}/{name}.parquet").filter(arrived).create_view(name)
         expected = duck.sql(
