@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskledger.operators import bootstrap, marts, planning, restack, scenarios, sizing
+from deskledger.operators import bootstrap, marts, planning, restack, scenarios, shortfall, sizing
 from deskledger.plans.estate import Estate
 from deskledger.settings import ESTIMATORS, PARAMETRIC, Settings, SizingPolicy
 from deskledger.sources.readers import read_source
@@ -184,3 +184,10 @@ def restack_floor_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 def seating_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams tied together by shared floors, which must be planned together in a move."""
     return planning.seating_clusters(read_source(spark, data_dir, "team_seating"))
+
+
+def desk_shortfall_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each unit is to run out of desks, before and after it hands any back."""
+    estate = Estate.open(spark, data_dir)
+    roster = estate.sources["hr_roster"]
+    return shortfall.desk_shortfall_risk(estate.units, roster, estate.weekday_tallies)
