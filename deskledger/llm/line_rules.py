@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ _STOCK_PHRASES = (
 )
 
 
-def lacks_punctuation(line: Column) -> Column:
+def lacks_punctuation(line: Column, short_chars: int = SHORT_LINE_CHARS) -> Column:
     """A short line that does not end like a sentence, or a long one with no sentence end at all."""
-    return ~F.when(F.length(line) > SHORT_LINE_CHARS, line.rlike(_SENTENCE_END)).otherwise(
+    return ~F.when(F.length(line) > short_chars, line.rlike(_SENTENCE_END)).otherwise(
         line.rlike(f"(?:{_SENTENCE_END}|:)[\"'”’»)\\]\\s]*+$")
     )
 
@@ -53,17 +54,25 @@ def is_navigation(line: Column) -> Column:
     return is_menu | line.rlike(f"(?i)^\\s*+(?:{_CONTROLS})[\\s.…>»]*+$")
 
 
-def is_boilerplate(line: Column) -> Column:
+def is_boilerplate(line: Column, short_chars: int = SHORT_LINE_CHARS) -> Column:
     """A short line with a stock phrase."""
-    return (F.length(line) <= SHORT_LINE_CHARS) & F.lower(line).rlike(_STOCK_PHRASES)
+    return (F.length(line) <= short_chars) & F.lower(line).rlike(_STOCK_PHRASES)
 
 
-LINE_RULES: Mapping[str, LineRule] = {
-    "navigation": is_navigation,
-    "boilerplate": is_boilerplate,
-    "noisy_punctuation": has_noisy_punctuation,
-    "no_punctuation": lacks_punctuation,
-}
+def line_rules(short_chars: int = SHORT_LINE_CHARS) -> Mapping[str, LineRule]:
+    """The rules in order, taking a line of over ``short_chars`` characters for a paragraph.
+
+    Raise it to remove long consent banners too, and with them prose that mentions a stock phrase.
+    """
+    return {
+        "navigation": is_navigation,
+        "boilerplate": partial(is_boilerplate, short_chars=short_chars),
+        "noisy_punctuation": has_noisy_punctuation,
+        "no_punctuation": partial(lacks_punctuation, short_chars=short_chars),
+    }
+
+
+LINE_RULES = line_rules()
 
 
 def clean_lines(

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from deskledger.llm import queries
-from deskledger.llm.line_rules import clean_lines, word_statistics
+from deskledger.llm.line_rules import clean_lines, line_rules, word_statistics
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, by_id, documents, with_clashes
 
@@ -92,3 +92,9 @@ def test_verdicts_follow_from_lines_that_were_judged_by_hand(spark):
     judged = clean_lines(documents(spark, list(map("\n".join, texts))))
     assert judged.select("clean_text", "kept").collect() == expected
     assert 100 < sum(is_kept for _, is_kept in expected) < 400
+
+
+def test_the_length_from_which_a_line_is_a_paragraph_can_be_chosen(spark):
+    banner = documents(spark, [f"We use cookies{' and more' * 20}."])
+    assert clean_lines(banner).first().kept
+    assert not clean_lines(banner, line_rules(short_chars=400)).first().kept
