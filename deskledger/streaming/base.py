@@ -16,6 +16,7 @@ from deskledger.sources.schemas import SOURCES
 from deskledger.sources.store import Store
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _RULE = "rule.txt"
 
 
@@ -114,13 +115,17 @@ class StatefulJob(TableJob):
             self.store.write_text(_RULE, self.rule)
         if (stored := self.store.read_text(_RULE)) != self.rule:
             raise ValueError(f"{self.store.root} looks for {stored}; start anew in another folder")
+        # A query copies the settings as it starts. Timeouts fire in batches without new rows.
+        wanted = {_PARTITIONS: self.state_partitions, _EMPTY_BATCHES: True}
         conf = self.store.spark.conf
-        before = conf.get(_PARTITIONS)
-        conf.set(_PARTITIONS, self.state_partitions)
+        before = {key: conf.get(key) for key in wanted}
         try:
+            for key, value in wanted.items():
+                conf.set(key, value)
             return super().start(**trigger)
         finally:
-            conf.set(_PARTITIONS, before)
+            for key, value in before.items():
+                conf.set(key, value)
 
     def record(self, log: BatchLog, batch_id: int, rows: DataFrame) -> DataFrame:
         """Log rows that derive from a batch, and read them back.

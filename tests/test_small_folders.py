@@ -21,6 +21,14 @@ EMPTY_WITHOUT_ROWS = [
     "attribute_excess_desks",
     "regional_peer_benchmark",
     "reconcile_taps",
+    "absence_clashes",
+    "floor_use_periods",
+    "desk_shortfall_risk",
+    "stream_missing_exits",
+    "stream_badge_conflicts",
+    "stream_recurring_no_shows",
+    "merge_late_taps",
+    "incremental_refresh",
 ]
 
 
