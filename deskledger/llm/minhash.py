@@ -12,9 +12,9 @@ size, and only while they could still join two groups:
 1. Copies of a text count as one, and table keys are formed only from half keys that are shared.
 2. Texts whose buckets have the same lowest member are dealt into blocks, twice over if they fill
    several. Linking within each block connects most of a large group at a cost linear in its size.
-3. Buckets that now lie within one group are done. So is every text that shares too few shingles
-   with all other groups together, which empties the buckets that a common passage fills.
-4. Any two blocks that still share a bucket meet in a tile.
+3. A text that shares too few shingles with all other groups together is done. This empties the
+   buckets that a common passage fills.
+4. Any two blocks with a bucket in common that still holds several groups meet in a tile.
 """
 
 from __future__ import annotations
@@ -86,50 +86,51 @@ def _sketch(text: Column, width: int, banding: Banding) -> Column:
     return per_slice(sketch, "size long, halves array<long>", text)
 
 
-def _contested(postings: DataFrame, key: str) -> DataFrame:
-    """The postings whose key several groups hold, with the ``lowest`` of those groups."""
-    holders = postings.groupBy(key).agg(F.min("group").alias("lowest"), F.max("group").alias("top"))
-    keys = staged(holders.where("lowest < top").drop("top"), f"contested-{key}")
-    return sparse_lookup(postings, keys, key)
+def _contested(postings: DataFrame, key: str, holder: str) -> DataFrame:
+    """Each ``key`` that has several holders, with the ``lowest`` of them."""
+    holders = postings.groupBy(key).agg(F.min(holder).alias("lowest"), F.max(holder).alias("top"))
+    return holders.where("lowest < top").drop("top")
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """Each node with every ``bucket``, of any table, that also holds a node of another group."""
-    halves = nodes.selectExpr(
-        "node", "group", "size(halves) as n", "posexplode(halves) as (place, half)"
-    ).selectExpr("node", "group", "half", "2 * place < n as is_left")
+def _shared_halves(distinct: DataFrame) -> DataFrame:
+    """Per node, the ``lefts`` and ``rights`` that another has too. Without both it meets no one."""
+    node = ["node", "digest", "size"]
+    halves = distinct.selectExpr(*node, "size(halves) as n", "posexplode(halves) as (place, half)")
+    contested = staged(_contested(halves, "half", "node").select("half"), "contested-halves")
     shared = (
-        _contested(halves, "half")
-        .groupBy("node", "group")
+        sparse_lookup(halves, contested, "half")
+        .groupBy(node)
         .agg(
-            F.expr("collect_list(if(is_left, half, null)) as lefts"),
-            F.expr("collect_list(if(is_left, null, half)) as rights"),
+            F.expr("collect_list(if(2 * place < n, half, null)) as lefts"),
+            F.expr("collect_list(if(2 * place < n, null, half)) as rights"),
         )
-        .where("size(lefts) > 0 and size(rights) > 0")
     )
-    # A row unfolds into up to one per table, so its size understates the work.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = (
-        staged(shared, "shared-halves")
-        .repartition(tasks, "node")
-        .withColumn("left", F.explode("lefts"))
-        .select("node", "group", "left", F.explode("rights").alias("right"))
-        .select("node", "group", F.xxhash64("left", "right").alias("bucket"))
+    return staged(shared.where("size(lefts) > 0 and size(rights) > 0"), "shared-halves")
+
+
+def _in_tables(nodes: DataFrame, *carried: str) -> DataFrame:
+    """A row for each pair of a left and a right half key, which names a table and a ``bucket``."""
+    return (
+        nodes.select(*carried, "rights", F.explode("lefts").alias("left"))
+        .select(*carried, "left", F.explode("rights").alias("right"))
+        .select(*carried, F.xxhash64("left", "right").alias("bucket"))
     )
-    return _contested(keys, "bucket")
 
 
-def _anchors(buckets: DataFrame) -> DataFrame:
-    """Per node with a candidate in another group, the lowest group that it meets or is in."""
-    return staged(buckets.groupBy("node").agg(F.min("lowest").alias("anchor")), "anchors")
+def _candidates(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The nodes that meet another, with their text and, as ``anchor``, the lowest they meet."""
+    buckets = _in_tables(shared, "node")
+    met = lookup(buckets, _contested(buckets, "bucket", "node"), ["bucket"])
+    anchored = shared.join(met.groupBy("node").agg(F.min("lowest").alias("anchor")), "node")
+    likely, _ = sieve(texts.select("digest", "text"), shared, "digest")
+    return staged(likely.dropDuplicates(["digest"]).join(anchored, "digest"), "candidates")
 
 
 def _with_parts(nodes: DataFrame, key: str) -> DataFrame:
     """Add the number of blocks, ``parts``, that the nodes with the same ``key`` fill."""
     room = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // TEXTS_PER_BLOCK))
     parts = nodes.groupBy(key).agg(F.ceil(F.sum(room) / SHINGLES_PER_BLOCK).alias("parts"))
-    several = staged(parts.where("parts > 1"), "large-groups")
-    return sparse_lookup(nodes, several, key, "left").fillna({"parts": 1})
+    return lookup(nodes, parts.where("parts > 1"), [key], "left").fillna({"parts": 1})
 
 
 def _block(deal: Column) -> Column:
@@ -143,20 +144,22 @@ def _tiles_of_neighbours(nodes: DataFrame) -> DataFrame:
     return dealt.withColumn("tile", _block(F.col("deal")))
 
 
-def _tiles_of_strangers(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Every two blocks that share a bucket, unless they are parts of the same large group."""
+def _tiles_of_strangers(nodes: DataFrame) -> DataFrame:
+    """Every two blocks that share a bucket, unless both are of one large group, a ``clan``."""
     clan = F.when(F.col("parts") > 1, F.col("group"))
     nodes = _with_parts(nodes, "group").withColumn("clan", clan).drop("parts")
     nodes = nodes.withColumn("anchor", F.expr("coalesce(~clan, anchor)"))
     blocks = staged(_with_parts(nodes, "anchor").withColumn("block", _block(F.lit(0))), "blocks")
 
-    present = lookup(buckets, blocks.select("node", "block", "clan"), ["node"])
-    present = staged(present.select("bucket", "block", "clan").distinct(), "bucket-blocks")
+    groups = F.min("lowest").alias("lowest"), F.max("top").alias("top")
+    keys = _in_tables(blocks, "block", "clan", "group").selectExpr("*", "group lowest", "group top")
+    present = staged(keys.groupBy("bucket", "block", "clan").agg(*groups), "bucket-blocks")
     # The blocks of one clan only ever receive visits, so they are not even paired with each other.
-    hosts = present.groupBy("bucket").agg(F.mode("clan", deterministic=True).alias("host"))
-    visitors = lookup(present, hosts, ["bucket"]).where("(clan = host) is not true")
+    hosts = present.groupBy("bucket").agg(F.min("clan").alias("host"), *groups)
+    visitors = lookup(present, hosts.where("lowest < top").select("bucket", "host"), ["bucket"])
     seats = (
-        visitors.join(present.toDF("bucket", "other", "other_clan"), "bucket")
+        visitors.where("(clan = host) is not true")
+        .join(present.selectExpr("bucket", "block as other", "clan as other_clan"), "bucket")
         .where("(clan = other_clan) is not true")
         .selectExpr("least(block, other) as low", "greatest(block, other) as high")
         .distinct()
@@ -167,7 +170,7 @@ def _tiles_of_strangers(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _membership(sets: pa.ListArray) -> np.ndarray:
-    """A row of bits per set, with one bit for each shingle that several of the sets hold."""
+    """A row of bits per set, with one bit for each value that several of the sets hold."""
     _, numbers, holders = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
     is_shared = holders > 1
     chosen = is_shared[numbers]
@@ -182,11 +185,11 @@ def _link_tile(tile: pa.Table, threshold: Fraction, width: int) -> pa.Table:
     """Verify a tile's candidates. Gives each group that links with the lowest that it reaches."""
     sets = shingle_sets(tile["text"].combine_chunks(), width)
     sizes, bits = sets.value_lengths().to_numpy().astype(np.int64), _membership(sets)
-    halves = tile["halves"].combine_chunks().flatten().to_numpy().reshape(len(sets), 2, -1)
+    lefts, rights = (_membership(tile[side].combine_chunks()) for side in ("lefts", "rights"))
     groups = tile["group"].to_numpy()
     roots = groups.copy()
     for text in range(1, len(sets)):
-        share_a_bucket = (halves[:text] == halves[text]).any(axis=2).all(axis=1)
+        share_a_bucket = (lefts[:text] & lefts[text]).any(1) & (rights[:text] & rights[text]).any(1)
         candidates = np.flatnonzero(share_a_bucket & (roots[:text] != roots[text]))
         common = np.bitwise_count(bits[candidates] & bits[text]).sum(axis=1, dtype=np.int64)
         union = sizes[candidates] + sizes[text] - common
@@ -201,7 +204,7 @@ def _links(tiles: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold, width)
 
-    by_tile = tiles.select("tile", "group", "halves", "text").groupBy("tile")
+    by_tile = tiles.select("tile", "group", "lefts", "rights", "text").groupBy("tile")
     return staged(by_tile.applyInArrow(link_tile, "group long, root long"), "links")
 
 
@@ -211,30 +214,22 @@ def _able_to_link(nodes: DataFrame, threshold: Fraction, width: int) -> DataFram
     postings = nodes.withColumn("shingles", shingles).select(
         "node", "group", "size", F.explode("shingles").alias("shingle")
     )
-    shared = _contested(postings, "shingle").groupBy("node", "size").count()
+    contested = staged(_contested(postings, "shingle", "group").select("shingle"), "shingles")
+    shared = sparse_lookup(postings, contested, "shingle").groupBy("node", "size").count()
     is_enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
-    return staged(shared.where(is_enough).select("node"), "able-to-link")
-
-
-def _roots(texts: DataFrame, distinct: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """``node`` and ``root`` for each distinct text that links lead from to a lower one."""
-    alone = distinct.withColumn("group", F.col("node"))
-    met = alone.join(_anchors(_buckets(alone)), "node").drop("doc_id")
-    met = staged(met, "candidates")
-    once_each = sieve(texts.select("digest", "text"), met, "digest")[0].dropDuplicates(["digest"])
-    nodes = staged(once_each.join(met, "digest").drop("digest"), "candidate-texts")
-    roots = connected_components(_links(_tiles_of_neighbours(nodes), threshold, width))
-
-    nodes = sparse_lookup(nodes.drop("anchor"), roots, "node", "left")
-    nodes = nodes.withColumn("group", F.coalesce("root", "node")).drop("root")
-    unsettled = sparse_lookup(nodes, _anchors(_buckets(nodes)), "node")
-    nodes = sparse_lookup(nodes, _able_to_link(unsettled, threshold, width), "node")
-    nodes = staged(nodes, "unsettled-texts")
-    if nodes.isEmpty():
+    return staged(nodes.join(shared.where(is_enough), "node", "left_semi"), "unsettled-texts")
+
+
+def _roots(nodes: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """``node`` and ``root`` for each of the candidates that links lead from to a lower one."""
+    tiles = _tiles_of_neighbours(nodes.withColumn("group", F.col("node")))
+    roots = connected_components(_links(tiles, threshold, width))
+    grouped = nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    unsettled = _able_to_link(grouped, threshold, width)
+    if unsettled.isEmpty():
         return roots
-    buckets = _buckets(nodes)
-    tiles = _tiles_of_strangers(nodes.join(_anchors(buckets), "node"), buckets)
-    return connected_components(roots.union(_links(tiles, threshold, width)))
+    more = _links(_tiles_of_strangers(unsettled), threshold, width)
+    return roots if more.isEmpty() else connected_components(roots.union(more))
 
 
 def minhash_components(
@@ -264,18 +259,17 @@ def minhash_components(
     distinct = (
         members.where("size > 0")
         .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves"))
+        .agg(*map(F.expr, ("min(doc_id) doc_id", "count(*) copies", "first(halves) halves")))
         .withColumn("node", F.monotonically_increasing_id())
     )
     distinct = staged(distinct, "distinct-texts")
 
-    roots = _roots(texts, distinct, Fraction(threshold).limit_denominator(10**6), shingle_words)
-    rooted = distinct.join(roots, "node", "left").selectExpr(
-        "digest", "doc_id", "coalesce(root, node) as root"
-    )
-    lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    components = lookup(rooted, lowest, ["root"]).select("digest", "lowest")
-    return lookup(members, components, ["digest"], "left").selectExpr(
+    nodes = _candidates(texts, _shared_halves(distinct))
+    roots = _roots(nodes, Fraction(threshold).limit_denominator(10**6), shingle_words)
+    rooted = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("lowest"), F.sum("copies").alias("n"))
+    grouped = lookup(rooted, lowest.where("n > 1"), ["root"]).select("digest", "lowest")
+    return lookup(members, grouped, ["digest"], "left").selectExpr(
         "doc_id",
         "size as n_shingles",
         "coalesce(lowest, doc_id) as component_id",
