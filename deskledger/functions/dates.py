@@ -56,9 +56,8 @@ def epoch_micros(timestamp: Column | str) -> Column:
     return micros_between(F.expr(_EPOCH), timestamp)
 
 
-def from_epoch_micros(micros: str) -> Column:
-    """The zone-less timestamp for a SQL expression of microseconds since 1970."""
-    return F.expr(f"{_EPOCH} + ({micros}) * interval 1 microsecond")
+def from_epoch_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + micros * F.lit(MICROSECOND)
 
 
 def time_slot(timestamp: Column | str, width: timedelta) -> Column:

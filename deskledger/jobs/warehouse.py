@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from deskledger import taxonomy
 from deskledger.operators import label_book, labels, marts, revisions, sizing
 from deskledger.operators.joins import lookup
-from deskledger.operators.local_time import UTC_DATES
 from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.operators.spans import IS_EFFECTIVE, assignment_days, leave_days, travel_days
 from deskledger.operators.timelines import roster_office_weekdays
@@ -283,21 +282,14 @@ class Warehouse:
         )
 
     def _checked_history(self, sources: Sources) -> TapHistory:
-        """Record what is wrong with the sources. The same pass finds the dates that have taps."""
-        scans = {
-            name: sources[name].select(
-                rule_violations(spec), F.expr(UTC_DATES if name == "badge_taps" else "array()")
-            )
-            for name, spec in SOURCES.items()
-        }
-        found = {name: rest for name, *rest in stacked(scans, "source").collect()}
+        """Record what is wrong with the sources, and open their taps."""
+        scans = {name: sources[name].select(rule_violations(SOURCES[name])) for name in SOURCES}
         checks = [
             Check.none_found(f"{column}_{rule}", name, violations)
-            for name, (findings, _) in found.items()
+            for name, findings in stacked(scans, "source").collect()
             for column, rule, violations in findings
         ]
         keys = check_source_keys(sources).select("dataset", "repeated_keys").collect()
         checks += [Check.none_found("repeated_keys", *row) for row in keys]
         record_checks(self.store, checks)
-        _, utc_dates = found["badge_taps"]
-        return TapHistory(sources["badge_taps"], sources["estate_floor"], utc_dates=utc_dates)
+        return TapHistory.of(sources)

@@ -2,70 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskledger.functions.literals import literal_frame, literal_rows
-from deskledger.operators.joins import lookup
+from deskledger.functions.dates import epoch_micros, from_epoch_micros
 from deskledger.sources.schemas import FLOOR
 
-# An aggregate of raw taps, for :func:`localize`.
-UTC_DATES = "collect_set(cast(tap_ts_utc as date))"
-_OFFSET_ROW_BYTES = 64
+# Bounds the length of the generated code. Further zones take longer, and give the same times.
+_NAMED_ZONES = 24
 
 
 def checked_zones(floors: DataFrame) -> list[str]:
-    """The register's time zones. Raises if one is unknown, whether or not anyone tapped there."""
+    """The register's time zones, commonest first. Raises if one is unknown, even if unused."""
     is_known = "try_make_timestamp(2000, 1, 1, 0, 0, 0, timezone) is not null"
-    zones = floors.select("timezone").dropna().distinct().selectExpr("*", is_known).collect()
-    if unknown := sorted(zone for zone, known in zones if not known):
+    counted = floors.dropna(subset="timezone").groupBy("timezone").count()
+    zones = sorted(counted.selectExpr("-count", "timezone", is_known).collect())
+    if unknown := sorted(zone for _, zone, known in zones if not known):
         raise ValueError(f"the floor register names unknown time zones: {unknown}")
-    return [zone for zone, _ in zones]
+    return [zone for _, zone, _ in zones]
 
 
-def _utc_offsets(spark: SparkSession, zones: list[str], utc_dates: Collection[date]) -> DataFrame:
-    """Each zone's offset from UTC on those of the dates when its clocks don't change.
+def _local_micros(named_zones: list[str]) -> Column:
+    """The wall clock at ``instant``, in microseconds since 1970.
 
-    ``convert_timezone`` looks both zones up by name for every row, which costs more than all the
-    other work on a tap together. Adding an offset from this table gives the same answer.
+    Looking a zone up by name for every row costs more than all the other work on a tap together.
+    Spark does so only once for a constant, so the common zones each get a branch of their own.
     """
-    return (
-        literal_frame(spark, zip(sorted(utc_dates)), "utc_date date")
-        .select("*", F.inline(literal_rows(zip(zones), "timezone string")))
-        .selectExpr(
-            "*",
-            "cast(utc_date as timestamp_ntz) as day_start",
-            "cast(utc_date + 1 as timestamp_ntz) as day_end",
-        )
-        .selectExpr("*", "convert_timezone('UTC', timezone, day_start) - day_start as utc_offset")
-        .where("utc_offset = convert_timezone('UTC', timezone, day_end) - day_end")
-        .select("timezone", "utc_date", "utc_offset")
-    )
+    shifted = F.when(F.col("zone_number") == 0, F.from_utc_timestamp("instant", F.col("timezone")))
+    for number, zone in enumerate(named_zones, 1):
+        in_zone = F.expr(f"zone_number = {number}")
+        shifted = shifted.when(in_zone, F.from_utc_timestamp("instant", zone))
+    return F.unix_micros(shifted)
 
 
-def localize(taps: DataFrame, floors: DataFrame, utc_dates: Collection[date] = ()) -> DataFrame:
+def localize(taps: DataFrame, floors: DataFrame) -> DataFrame:
     """Add ``tap_ts_local`` and the tapped floor's city, region and country.
 
     ``local_date`` becomes the date on the site's clock, and the date that the feed filed the tap
-    under is kept as ``filed_date``. Taps on floors missing from the register are dropped. Naming
-    the ``utc_dates`` that have taps only saves time; those of other dates are converted one by one.
+    under is kept as ``filed_date``. Taps on floors missing from the register are dropped.
     """
-    zones = checked_zones(floors)
-    placed = taps.join(floors.select(*FLOOR, "timezone", "city", "region", "country"), FLOOR)
-    local_time = F.expr("convert_timezone('UTC', timezone, tap_ts_utc)")
-    if utc_dates:
-        offsets = _utc_offsets(floors.sparkSession, zones, utc_dates)
-        size = len(zones) * len(utc_dates) * _OFFSET_ROW_BYTES
-        placed = placed.selectExpr("*", "cast(tap_ts_utc as date) as utc_date")
-        placed = lookup(placed, offsets, ["timezone", "utc_date"], "left", size)
-        local_time = F.coalesce(F.expr("tap_ts_utc + utc_offset"), local_time)
+    zones = checked_zones(floors)[:_NAMED_ZONES]
+    number = F.array_position(F.lit(zones).cast("array<string>"), F.col("timezone"))
+    site = ["timezone", number.alias("zone_number"), "city", "region", "country"]
+    local_time = from_epoch_micros(_local_micros(zones))
     return (
-        placed.withColumns({"filed_date": F.col("local_date"), "tap_ts_local": local_time})
+        taps.join(floors.select(*FLOOR, *site), FLOOR)
+        .withColumn("instant", F.timestamp_micros(epoch_micros("tap_ts_utc")))
+        .withColumns({"filed_date": F.col("local_date"), "tap_ts_local": local_time})
         .withColumn("local_date", F.expr("cast(tap_ts_local as date)"))
-        .drop("timezone", "utc_date", "utc_offset")
+        .drop("timezone", "zone_number", "instant")
     )
 
 

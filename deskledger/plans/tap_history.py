@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.operators import presence
-from deskledger.operators.local_time import UTC_DATES, localize
+from deskledger.operators.local_time import localize
 from deskledger.period import Period
 from deskledger.sources.readers import Sources
 
@@ -17,21 +15,13 @@ from deskledger.sources.readers import Sources
 class TapHistory:
     """Local times, business days and visits of a table of raw taps.
 
-    Pass ``arrivals=False`` when visits need not say where they began; that is cheaper. Passing the
-    ``utc_dates`` that have taps, if they are known, spares a scan for them.
+    Pass ``arrivals=False`` when visits need not say where they began; that is cheaper.
     """
 
-    def __init__(
-        self,
-        taps: DataFrame,
-        floors: DataFrame,
-        arrivals: bool = True,
-        utc_dates: Collection[date] | None = None,
-    ) -> None:
+    def __init__(self, taps: DataFrame, floors: DataFrame, arrivals: bool = True) -> None:
         self.taps = taps
         self.floors = floors
         self._arrivals = arrivals
-        self._utc_dates = utc_dates
 
     @classmethod
     def of(cls, sources: Sources, arrivals: bool = True) -> TapHistory:
@@ -43,9 +33,7 @@ class TapHistory:
 
     @cached_property
     def local_taps(self) -> DataFrame:
-        if self._utc_dates is None:
-            (self._utc_dates,) = self.taps.selectExpr(UTC_DATES).first()
-        return localize(self.taps, self.floors, self._utc_dates)
+        return localize(self.taps, self.floors)
 
     @cached_property
     def _narrow_taps(self) -> DataFrame:

@@ -45,7 +45,7 @@ def _paths_by_layout(folder: Store) -> dict[str, list[str]]:
 def _read_layout(spark: SparkSession, layout: str, paths: list[str]) -> DataFrame:
     rows = spark.read.parquet(*paths, recursiveFileLookup=True)
     instants = {
-        name: from_epoch_micros(f"`{name}` div 1000 - int(`{name}` % 1000 < 0)")
+        name: from_epoch_micros(F.expr(f"`{name}` div 1000 - int(`{name}` % 1000 < 0)"))
         for name in footers.nanosecond_columns(layout)
         if name in rows.columns
     }

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +35,8 @@ class LiveMissingExits(StatefulJob):
     releases it as overdue, whether or not its badge taps again. So the state holds only the people
     who are inside now, and an entry that ends normally is never stored.
 
-    A key is a slot of time and one of a number of lanes, over which badges and workplaces are
-    hashed. A pass that all front desks share is thus spread over all keys.
+    A key is a day, or the time allowed if longer, and one of a number of lanes over which badges
+    and workplaces are hashed. A pass that all front desks share is thus spread over all keys.
 
     The state forgets, but no tap is too late. The first and last exit of each badge and slot are
     logged. An overdue entry is listed only if none of those closes it, and is withdrawn when one
@@ -67,26 +66,27 @@ class LiveMissingExits(StatefulJob):
         # Spark drops rows behind the watermark, but never those without an event time. So one copy
         # of each tap moves the watermark and goes no further, and the other has no event time.
         copies = F.explode(F.array(F.timestamp_micros("micros"), F.lit(None)))
-        own_slot = exits.slot_of("tap_ts_utc", self.allowed)
-        slots = F.explode(F.sequence(own_slot - F.expr("int(not is_entry)"), own_slot))
+        allowed = self.allowed // MICROSECOND
+        width = max(self.allowed, timedelta(days=1)) // MICROSECOND
+        slots = f"sequence((micros - if(is_entry, 0, {allowed})) div {width}, micros div {width})"
         lane = F.pmod(F.xxhash64(*BADGE_SITE), F.lit(self.state_partitions))
-        watch = partial(task_function(waiting_entries.watch), self.allowed // MICROSECOND)
+        watch = task_function(waiting_entries.watch)
         return (
             taps.withColumn("micros", epoch_micros("tap_ts_utc"))
             .withColumn("clock", copies)
             .withWatermark("clock", "0 seconds")
             .where("clock is null")
-            .select(*waiting_entries.COLUMNS, "is_entry", "clock", slots.alias("slot"))
-            .withColumn("lane", lane)
+            .select(*waiting_entries.COLUMNS, "is_entry", "clock", lane.alias("lane"))
+            .withColumn("slot", F.explode(F.expr(slots)))
             .groupBy("lane", "slot")
             .applyInPandasWithState(
-                lambda key, chunks, state: watch(chunks, state),
+                lambda key, chunks, state: watch(allowed, chunks, state),
                 waiting_entries.ENTRY_SCHEMA,
                 waiting_entries.STATE_SCHEMA,
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
             )
-            .select(*BADGE_SITE, "floor", from_epoch_micros("micros").alias("tap_ts_utc"))
+            .select(*BADGE_SITE, "floor", from_epoch_micros(F.col("micros")).alias("tap_ts_utc"))
         )
 
     def stream(self) -> DataFrame:

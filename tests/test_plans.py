@@ -96,3 +96,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "work")
+
+
+def test_visits_take_two_passes_over_the_taps(spark, data_dir, plan_of, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return runtime.materialize(rows)
+
+    monkeypatch.setattr("deskledger.operators.presence.materialize", recorded)
+    history = TapHistory.open(spark, data_dir)
+    unreadable = history.taps.where("raise_error(string(tap_ts_utc)) is null")
+    assert "tap_ts_local" in TapHistory(unreadable, history.floors).local_taps.columns
+    plans.append(plan_of(history.visits))
+    assert [plan.count("FileScan parquet [emp_id") for plan in plans] == [1, 1]

@@ -90,11 +90,14 @@ def test_visits_in_the_awkward_cases(spark):
     assert found.period == Period(day(0), day(5))
 
 
-def test_offset_table_never_changes_a_local_time(spark):
+def test_naming_a_zone_in_the_plan_never_changes_a_local_time(spark, monkeypatch):
     taps = frame(spark, "badge_taps", erratic_taps(3))
     floors = frame(spark, "estate_floor", ZONED_FLOORS)
-    some_dates = Period.spanning(taps, "tap_ts_utc").tail(7)
-    assert_same_rows(localize(taps, floors, some_dates.dates()), localize(taps, floors))
+    converted = "convert_timezone('UTC', timezone, tap_ts_utc) as tap_ts_local"
+    expected = taps.join(floors, ["workplace_code", "floor"]).selectExpr("tap_ts_utc", converted)
+    for named in (0, 1, 24):
+        monkeypatch.setattr("deskledger.operators.local_time._NAMED_ZONES", named)
+        assert_same_rows(localize(taps, floors).select(expected.columns), expected)
 
 
 def test_dwell_ignores_a_clock_change_in_the_session_zone(spark, configure):
