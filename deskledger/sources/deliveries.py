@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskledger.functions.dates import from_epoch_micros
 from deskledger.runtime import concurrently, core_count, task_function
@@ -33,11 +34,11 @@ def _paths_by_layout(folder: Store) -> dict[str, list[str]]:
     for path, layout in layouts.toLocalIterator(prefetchPartitions=True):
         paths[layout].append(path)
 
-    def describe(path: str) -> Row:
-        size, read_at = folder.file_size(path), partial(folder.read_bytes, path)
-        return Row(path=path, layout=footers.read_layout(path, size, read_at))
+    def describe(path: str) -> str:
+        return footers.read_layout(path, folder.file_size(path), partial(folder.read_bytes, path))
 
-    for path, layout in concurrently(folder.spark, describe, paths.pop(None, [])):
+    unread = paths.pop(None, [])
+    for path, layout in zip(unread, concurrently(folder.spark, describe, unread), strict=True):
         paths[layout].append(path)
     return paths
 
