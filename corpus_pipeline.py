@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from deskledger.llm.bpe import encode_texts, tokenizer_file
 from deskledger.llm.decontamination import find_contamination
 from deskledger.llm.frames import document_key, sieve, sparse_lookup, staged, unpacked, whole_row
-from deskledger.llm.jaccard import drop_near_duplicates, jaccard_components
+from deskledger.llm.jaccard import jaccard_components
 from deskledger.llm.language import fit_languages, has_letter, identify_languages
 from deskledger.llm.line_chunks import remove_repeated_chunks
 from deskledger.llm.queries import read_table
 from deskledger.operators.joins import lookup
-from deskledger.runtime import concurrently
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,41 +50,42 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return unpacked(cut.where(~is_changed | F.col("text").rlike("\\S")), **changes)
 
 
-def _copies_before_cutting(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The key, ``doc``, of each document whose uncut text is in a group with a lower id's."""
-    groups = jaccard_components(originals, count_links=False).where("n_shingles > 0")
-    groups = staged(groups.select("doc_id", "component_id").distinct(), "uncut-groups")
-    shared = groups.where("doc_id != component_id").select("component_id").distinct()
-    groups = staged(lookup(groups, shared, ["component_id"], "left_semi"), "uncut-copies")
-
-    def members(rows: DataFrame) -> DataFrame:
-        keyed = rows.select("doc_id", document_key().alias("doc"), "text")
-        return sieve(keyed, groups, "doc_id")[0].dropDuplicates(["doc"])
-
-    uncut = members(originals).selectExpr("doc_id", "text as uncut")
-    is_cut_from = F.size(F.array_except(F.split("text", "\n"), F.split("uncut", "\n"))) == 0
-    left = members(docs).join(uncut, "doc_id").where(is_cut_from).select("doc_id", "doc")
-    left = staged(left.join(groups, "doc_id"), "surviving-copies")
-    lowest = left.groupBy("component_id").agg(F.min("doc_id").alias("lowest"))
-    copies = lookup(left, lowest, ["component_id"]).where("doc_id != lowest")
-    return staged(copies.selectExpr("doc", "true as is_copy").distinct(), "later-copies")
+def _uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """For each document that has lost lines, its key, ``doc``, and the ``text`` that it had."""
+    now, before = (
+        rows.select("doc_id", document_key().alias("doc"), "text") for rows in (docs, originals)
+    )
+    changed = staged(now.drop("text").join(before.select("doc"), "doc", "left_anti"), "changed")
+    cut = sparse_lookup(now, changed.select("doc").distinct(), "doc").dropDuplicates(["doc"])
+    uncut = sieve(before, changed, "doc_id")[0].dropDuplicates(["doc"]).drop("doc")
+    is_cut_from = F.size(F.array_except(F.split("cut", "\n"), F.split("text", "\n"))) == 0
+    paired = cut.withColumnRenamed("text", "cut").join(uncut, "doc_id").where(is_cut_from)
+    return staged(paired.select("doc", "text"), "uncut-texts")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the lowest id. Texts without words all stay.
 
-    Cutting repeated lines removes the very lines that make a near copy like its original. So the
-    documents are grouped both as they are, and as they were in the folder's ``documents.parquet``,
-    and must be the lowest id left in both groups. One that has no id, or is not made of the lines
-    stored under its id, is judged only as it is. Of repeated rows with words, one stays.
+    Cutting repeated lines removes the very lines that make a near copy like its original. So a
+    document that was cut takes part twice, as it is and as the folder's ``documents.parquet`` has
+    it, and must be the lowest of both its groups. One that has no id, or is not made of the lines
+    stored under its id, is judged only as it is. Null ids come last, a hash decides between the
+    texts of one id, and of repeated rows with words one stays.
     """
-    steps = (
-        lambda: drop_near_duplicates(docs),
-        lambda: _copies_before_cutting(docs, read_table(spark, sf_dir, "documents")),
+    keyed = docs.select(whole_row(), document_key().alias("doc"))
+    uncut = _uncut_texts(docs, read_table(spark, sf_dir, "documents"))
+    versions = keyed.select("doc", "row.text").union(uncut).toDF("doc_id", "text")
+    verdicts = (
+        jaccard_components(versions, count_links=False)
+        .where("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("doc"))
+        .agg(F.expr("bool_and(component_id = doc_id) as stays"), F.count("*").alias("versions"))
     )
-    kept, copies = concurrently(spark, lambda step: step(), steps)
-    keyed = kept.select(whole_row(), document_key().alias("doc"))
-    return unpacked(sparse_lookup(keyed, copies, "doc", "left").where("is_copy is null"))
+    verdicts = staged(verdicts.where("not stays or versions > 1"), "verdicts")
+    likely, alone = sieve(keyed, verdicts, "doc")
+    likely = lookup(likely, verdicts, ["doc"], "left")
+    kept = likely.where("stays is null").union(likely.where("stays").dropDuplicates(["doc"]))
+    return unpacked(alone.select("row").union(kept.select("row")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
