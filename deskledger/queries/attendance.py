@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.functions.numbers import ratio
-from deskledger.operators import clashes, class_mix, labels, marts, spans, timelines
+from deskledger.operators import clashes, class_mix, labels, marts, spans, spells, timelines
 from deskledger.plans.estate import Estate
 from deskledger.plans.tap_history import TapHistory
 from deskledger.settings import LabelRules, Settings
@@ -150,3 +150,19 @@ def visits_during_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by people who were recorded as away, which use desks that no demand figure counts."""
     estate = Estate.open(spark, data_dir)
     return clashes.visits_during_absence(estate.history.visits, clashes.absences(estate.sources))
+
+
+def absence_spells(
+    spark: SparkSession, data_dir: str, max_gap_days: int = spells.MAX_GAP_DAYS
+) -> DataFrame:
+    """Each person's unbroken spells away, however many leaves, trips and postings make them up."""
+    return spells.absence_spells(clashes.absences(Sources.open(spark, data_dir)), max_gap_days)
+
+
+def lendable_desks(
+    spark: SparkSession, data_dir: str, min_days: int = spells.MIN_LENDING_DAYS
+) -> DataFrame:
+    """When each unit could lend out desks, because their holders are away for a long spell."""
+    sources = Sources.open(spark, data_dir)
+    away = clashes.absences(sources)
+    return spells.lendable_desks(away, sources["hr_roster"], sources["desk_allocation"], min_days)
