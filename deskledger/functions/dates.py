@@ -37,13 +37,18 @@ def hour_start(timestamp: str) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(timestamp))
 
 
-def hours_between(start: str, end: str) -> Column:
-    """Wall-clock hours between two zone-less timestamps, each cut down to the minute."""
+def minutes_between(start: str, end: str) -> Column:
+    """Wall-clock minutes between two zone-less timestamps, each cut down to the minute."""
 
     def minute_number(timestamp: str) -> str:
         return f"bigint({timestamp} - timestamp_ntz '0001-01-01') div 60"
 
-    return F.expr(f"({minute_number(end)} - {minute_number(start)}) / 60")
+    return F.expr(f"{minute_number(end)} - {minute_number(start)}")
+
+
+def hours_between(start: str, end: str) -> Column:
+    """:func:`minutes_between` in hours."""
+    return minutes_between(start, end) / 60
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskledger.operators import conflicts, exits, marts, occupancy, sessions, shared_desks
+from deskledger.operators import breaks, conflicts, exits, marts, occupancy, sessions, shared_desks
 from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.period import Period
 from deskledger.plans.tap_history import TapHistory
@@ -117,3 +117,15 @@ def floor_idle_time(
     """How much of the time each floor's doors stand quiet, and for how long at most."""
     floors = read_source(spark, data_dir, "estate_floor")
     return sessions.floor_idle_time(floor_use_periods(spark, data_dir, gap_minutes), floors)
+
+
+def visit_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a badge left and came back within one business day."""
+    return breaks.visit_breaks(TapHistory.open(spark, data_dir, arrivals=False).dated_taps)
+
+
+def net_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's hours without its breaks, and whether only they make it count as attendance."""
+    history = TapHistory.open(spark, data_dir, arrivals=False)
+    outside = breaks.visit_breaks(history.dated_taps)
+    return breaks.net_presence(history.visits, outside, LabelRules().short_visit_hours)
