@@ -22,6 +22,9 @@ EMPTY_WITHOUT_ROWS = [
     "regional_peer_benchmark",
     "reconcile_taps",
     "absence_clashes",
+    "absence_spells",
+    "lendable_desks",
+    "net_presence",
     "floor_use_periods",
     "desk_shortfall_risk",
     "stream_missing_exits",
