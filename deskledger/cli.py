@@ -125,7 +125,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     sources, options = Sources.open(spark, args.input), limits.get(args.job, {})
     job = STREAM_JOBS[args.job](args.feed, store, sources, args.settings, **options)
     if args.compact and isinstance(job, TableJob):
-        job.table.compact()
+        job.compact()
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='time between batches, such as "5 minutes"')
     stream.add_argument("--hours", type=float, default=HOURS_ALLOWED, help="for missing-exits")
     stream.add_argument("--minutes", type=float, default=CONFLICT_MINUTES, help="for conflicts")
-    stream.add_argument("--compact", action="store_true", help="first fold up the logged changes")
+    stream.add_argument("--compact", action="store_true", help="first merge the stored batches")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

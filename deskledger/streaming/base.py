@@ -81,16 +81,30 @@ class StreamJob(ABC):
 
 
 class TableJob(StreamJob):
-    """A job whose result is one keyed table. Compact that now and then, while the job is idle."""
+    """A job whose result is one keyed table."""
 
     @property
     @abstractmethod
     def table(self) -> KeyedTable:
         """Where the result is kept."""
 
+    @property
+    def logs(self) -> list[BatchLog]:
+        """Where the rows are kept that late arrivals are settled against."""
+        return []
+
     def current(self) -> DataFrame:
         return self.table.read()
 
+    def compact(self) -> None:
+        """Merge the folders that batches have added to the table and the logs, changing no row.
+
+        Every batch lists those folders, so do this now and then, while the job is not running. A
+        compaction that is stopped leaves the earlier folders in force.
+        """
+        for stored in (self.table, *self.logs):
+            stored.compact()
+
 
 class StatefulJob(TableJob):
     """A job that holds recent rows in Spark's state, and logs what it needs to settle late ones.

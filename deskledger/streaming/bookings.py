@@ -29,6 +29,10 @@ class LiveUnusedBookings(TableJob):
     def _events(self) -> BatchLog:
         return BatchLog(self.store, "booking_events", _EVENT_SCHEMA, "booking_date")
 
+    @property
+    def logs(self) -> list[BatchLog]:
+        return [self._events]
+
     @property
     def table(self) -> KeyedTable:
         schema = f"{_EVENT_SCHEMA}, is_unused boolean"

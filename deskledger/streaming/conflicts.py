@@ -53,6 +53,10 @@ class LiveBadgeConflicts(StatefulJob):
     def rule(self) -> str:
         return f"another workplace within {self.closeness.window}"
 
+    @property
+    def logs(self) -> list[BatchLog]:
+        return [self.sightings]
+
     @property
     def table(self) -> KeyedTable:
         return KeyedTable(self.store, "badge_conflicts", _CONFLICT_SCHEMA, SIGHTING, "tap_ts_utc")

@@ -9,7 +9,7 @@ from deskledger.jobs.visits import VisitLedger
 from deskledger.operators.occupancy import hourly_floor_traffic
 from deskledger.period import dates_in
 from deskledger.runtime import materialize
-from deskledger.sources.incremental import KeyedTable
+from deskledger.sources.incremental import BatchLog, KeyedTable
 from deskledger.sources.schemas import FLOOR
 from deskledger.streaming.base import TableJob
 
@@ -19,6 +19,10 @@ _FLOOR_HOUR = [*FLOOR, "hour_start"]
 class LiveVisits(TableJob):
     """Each badge's visit per business day, revised or withdrawn when late taps say otherwise."""
 
+    @property
+    def logs(self) -> list[BatchLog]:
+        return [VisitLedger(self.store).taps]
+
     @property
     def table(self) -> KeyedTable:
         return VisitLedger(self.store).visits

@@ -53,6 +53,10 @@ class LiveMissingExits(StatefulJob):
     def rule(self) -> str:
         return f"an exit within {self.allowed}"
 
+    @property
+    def logs(self) -> list[BatchLog]:
+        return [self._events]
+
     @property
     def table(self) -> KeyedTable:
         schema = (

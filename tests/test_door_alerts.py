@@ -167,3 +167,24 @@ def test_timely_sightings_are_joined_and_late_ones_are_settled_from_the_log(spar
     reader = spark.read.format("statestore").option("joinSide", "left")
     held = reader.load(job.store.path("checkpoint")).collect()
     assert [row.value.emp_id for row in held] == ["bo"]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [(LiveMissingExits, plain_missing_exits), (LiveBadgeConflicts, plain_conflicts)],
+)
+def test_late_taps_are_settled_against_a_compacted_log(open_job, job_type, expected):
+    job, rows = open_job(job_type, max_files_per_batch=1), dense_taps(7, size=600)
+    for delivery in range(3):
+        deliver(job, "badge_taps", rows[delivery::4])
+    job.catch_up()
+    (log,) = job.logs
+    assert len(log.batches()) > 2
+    replaced = make.data_files(job.store.path(log.table))
+
+    job.compact()
+    assert len(log.batches()) == 2
+    # The replaced files are made unreadable on purpose, so that opening one would fail.
+    for file in replaced:
+        file.write_bytes(b"unreadable")
+    assert listed_after(job, *rows[3::4]) == expected(rows) != []

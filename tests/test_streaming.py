@@ -15,7 +15,7 @@ from deskledger.functions.literals import literal_frame
 from deskledger.jobs.visits import VisitLedger
 from deskledger.operators.local_time import localize
 from deskledger.queries.duckdb_sql import statement
-from deskledger.sources.incremental import KeyedTable
+from deskledger.sources.incremental import BatchLog, BatchNotes, KeyedTable
 from deskledger.streaming.attendance import LiveNoShowWatchList, LiveUnitDemand
 from deskledger.streaming.bookings import LiveUnusedBookings
 from deskledger.streaming.doors import LiveFloorTraffic, LiveVisits
@@ -111,6 +111,39 @@ def test_a_revised_row_may_move_to_another_week(spark, store):
     assert sorted(some_dates.collect()) == [("a", day(14)), ("d", day(8))]
 
 
+def test_a_log_is_compacted_whole_or_not_at_all(spark, store, monkeypatch):
+    log, write = BatchLog(store, "log", "id string, day date", "day"), BatchLog.write
+    rows = [("a", day(0)), ("a", day(0)), ("b", day(7)), ("c", day(0))]
+    for batch, row in enumerate(rows[:3]):
+        log.write(batch, literal_frame(spark, [row], log.schema))
+
+    def stop_at_the_last(self, batch_id, batch):
+        if batch_id == 2:
+            raise SystemExit("killed with half a version written")
+        write(self, batch_id, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(BatchLog, "write", stop_at_the_last)
+        log.compact()
+    assert log.batches() == [0, 1, 2]
+
+    log.compact()
+    files = data_files(store.root)
+    log.compact()
+    assert log.batches() == [1, 2] and data_files(store.root) == files
+    assert log.read(batch_id=2).collect() == [(*rows[2], 2)]
+    log.write(3, literal_frame(spark, rows[3:], log.schema))
+    assert sorted(log.read().drop("batch").collect()) == rows
+    assert log.read([day(0)]).count() == 3
+
+
+def test_a_batch_finds_the_latest_note_before_it(store):
+    notes = BatchNotes(store, "notes")
+    for batch, text in ((1, "first"), (4, "second"), (4, "repeated")):
+        notes.write(batch, text)
+    assert [notes.before(batch) for batch in (0, 1, 4, 9)] == [None, None, "first", "second"]
+
+
 def local_taps(spark, rows):
     floors = make.frame(spark, "estate_floor", [make.floor()])
     return localize(make.frame(spark, "badge_taps", rows), floors)
