@@ -44,11 +44,13 @@ def localize(taps: DataFrame, floors: DataFrame) -> DataFrame:
     zones = checked_zones(floors)[:_NAMED_ZONES]
     number = F.array_position(F.lit(zones).cast("array<string>"), F.col("timezone"))
     site = ["timezone", number.alias("zone_number"), "city", "region", "country"]
-    local_time = from_epoch_micros(_local_micros(zones))
+    # No filter is pushed below a generator of its column. Each one that was would get a copy of all
+    # the branches, and the JVM interprets a method of over 8,000 bytes instead of compiling it.
+    local_time = F.explode_outer(F.array(from_epoch_micros(_local_micros(zones))))
     return (
         taps.join(floors.select(*FLOOR, *site), FLOOR)
         .withColumn("instant", F.timestamp_micros(epoch_micros("tap_ts_utc")))
-        .withColumns({"filed_date": F.col("local_date"), "tap_ts_local": local_time})
+        .select("*", F.col("local_date").alias("filed_date"), local_time.alias("tap_ts_local"))
         .withColumn("local_date", F.expr("cast(tap_ts_local as date)"))
         .drop("timezone", "zone_number", "instant")
     )

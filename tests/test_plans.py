@@ -6,6 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskledger import Period, TapHistory, runtime
 from deskledger.operators import joins
@@ -111,3 +112,18 @@ def test_visits_take_two_passes_over_the_taps(spark, data_dir, plan_of, monkeypa
     assert "tap_ts_local" in TapHistory(unreadable, history.floors).local_taps.columns
     plans.append(plan_of(history.visits))
     assert [plan.count("FileScan parquet [emp_id") for plan in plans] == [1, 1]
+
+
+@pytest.mark.parametrize("arrivals", [True, False])
+def test_the_passes_over_the_taps_stay_short_enough_to_be_compiled(
+    spark, estate, configure, capsys, arrivals
+):
+    zones = F.lit([f"Etc/GMT{hours:+d}" for hours in range(-14, 13)])
+    floors = estate.sources["estate_floor"].withColumn("timezone", F.explode(zones))
+    history = TapHistory(estate.sources["badge_taps"].where("floor < 0"), floors, arrivals)
+    configure("spark.sql.adaptive.enabled", "false")
+    one_day = history.local_taps.where("local_date = '2025-11-03' and hour(tap_ts_local) < 9")
+    for rows in (history.visits, history.dated_taps, one_day):
+        rows.select("*").explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) <= 8000
