@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskledger.functions.dates import hours_between
+from deskledger.functions.dates import epoch_micros, hours_between
 from deskledger.functions.numbers import total
 from deskledger.operators.joins import lookup, row_bytes
+from deskledger.operators.places import PLACE_BITS, Places
 from deskledger.period import Period
 from deskledger.runtime import materialize, task_count
 from deskledger.sources.schemas import EMPLOYEE_DAY
@@ -40,6 +41,8 @@ VISIT_SCHEMA = (
     "tap_count bigint, tap_workplace string, tap_floor bigint, hours_present double"
 )
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 @dataclass(frozen=True)
 class BadgeDays:
@@ -49,36 +52,44 @@ class BadgeDays:
         rows: those rows, checkpointed.
         period: the local dates spanned by all taps, those without a badge included.
         carried_bytes: the size of the keys of the days that open with an exit.
+        places: the floors, if the rows tell on which of them each day began.
     """
 
     rows: DataFrame
     period: Period
     carried_bytes: int
+    places: Places | None
 
 
-def _tap_summary(arrivals: bool) -> list[Column]:
+def _summarise(taps: DataFrame, keys: list[str], places: Places | None, *also: Column) -> DataFrame:
+    """Every aggregate is of fixed width, so that Spark need not sort the taps."""
     summary = [
+        *also,
         F.expr("min(tap_ts_local) as first_tap_ts"),
         F.expr("max(tap_ts_local) as last_tap_ts"),
         F.expr("count(*) as tap_count"),
     ]
-    if arrivals:
-        # The first entry if there is one, else the first exit.
-        tap = f"struct(not {IS_ENTRY} as is_exit, tap_ts_local, workplace_code, floor)"
-        summary.append(F.expr(f"min({tap}) as arrival"))
-    return summary
+    if places:
+        # The day's first entry if there is one, else its first exit; the lowest floor on a tie.
+        time_of_day = F.pmod(epoch_micros("tap_ts_local"), F.lit(_MICROS_PER_DAY))
+        turn = time_of_day + F.expr(f"if({IS_ENTRY}, 0, {_MICROS_PER_DAY})")
+        arrival = F.min(F.shiftleft(turn, PLACE_BITS) + F.col("place"))
+        summary.append((arrival % (1 << PLACE_BITS)).alias("place"))
+        taps = places.numbered(taps)
+    return taps.groupBy(keys).agg(*summary)
 
 
-def badge_day_rows(local_taps: DataFrame, arrivals: bool) -> DataFrame:
-    """Reduce the taps. Leaving out the place of arrival spares a sort of all of them."""
-    return local_taps.groupBy(EMPLOYEE_DAY).agg(F.expr(FIRST_ENTRY), *_tap_summary(arrivals))
+def badge_day_rows(local_taps: DataFrame, places: Places | None = None) -> DataFrame:
+    return _summarise(local_taps, EMPLOYEE_DAY, places, F.expr(FIRST_ENTRY))
 
 
-def summarise_badge_days(local_taps: DataFrame, arrivals: bool = True) -> BadgeDays:
-    rows = materialize(badge_day_rows(local_taps, arrivals))
+def summarise_badge_days(local_taps: DataFrame, floors: DataFrame | None = None) -> BadgeDays:
+    """Reduce the taps. For places of arrival, pass ``floors``: any table that names all theirs."""
+    places = None if floors is None else Places.of(floors)
+    rows = materialize(badge_day_rows(local_taps, places))
     carried = F.when(F.expr(OPENS_WITH_EXIT), row_bytes(*EMPLOYEE_DAY, "first_tap_ts"))
     first, last, size = rows.agg(F.min("local_date"), F.max("local_date"), total(carried)).first()
-    return BadgeDays(rows.where("emp_id is not null"), Period(first, last), size)
+    return BadgeDays(rows.where("emp_id is not null"), Period(first, last), size, places)
 
 
 def business_dates(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
@@ -103,18 +114,15 @@ def business_dates(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
     )
 
 
-def _legs(local_taps: DataFrame, days: BadgeDays, arrivals: bool) -> DataFrame:
+def _legs(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
     """Cut each badge-day at its first entry. A leg then belongs to exactly one business day."""
     split_days = days.rows.where("first_tap_ts < first_entry_ts")
     split_days = split_days.select(*EMPLOYEE_DAY, "first_entry_ts")
     exits = local_taps.where(f"not {IS_ENTRY}")
-    early_exits = (
-        lookup(exits, split_days, EMPLOYEE_DAY, table_bytes=days.carried_bytes)
-        .where("tap_ts_local < first_entry_ts")
-        .groupBy("emp_id", "first_entry_ts")
-        .agg(*_tap_summary(arrivals))
-        .selectExpr("*", "cast(first_entry_ts as date) as local_date", "false as has_entry")
-    )
+    exits = lookup(exits, split_days, EMPLOYEE_DAY, table_bytes=days.carried_bytes)
+    early_exits = _summarise(
+        exits.where("tap_ts_local < first_entry_ts"), ["emp_id", "first_entry_ts"], days.places
+    ).selectExpr("*", "cast(first_entry_ts as date) as local_date", "false as has_entry")
     rest_of_day = days.rows.withColumns(
         {
             "has_entry": F.expr("first_entry_ts is not null"),
@@ -128,9 +136,8 @@ def _legs(local_taps: DataFrame, days: BadgeDays, arrivals: bool) -> DataFrame:
 def daily_presence(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
     """One visit per badge and business day (as ``local_date``), with its times and dwell.
 
-    ``tap_workplace`` and ``tap_floor`` are included when ``days`` was summarised with arrivals.
+    ``tap_workplace`` and ``tap_floor`` are included when ``days`` was summarised with floors.
     """
-    arrivals = "arrival" in days.rows.columns
     in_order = Window.partitionBy("emp_id").orderBy("local_date", "has_entry")
     latest_entry_date = F.expr("max(if(has_entry, local_date, null))").over(
         in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -139,7 +146,7 @@ def daily_presence(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
     counted_before = F.when(
         F.lag("local_date").over(in_order) == F.col("local_date"), F.lag("tap_count").over(in_order)
     ).otherwise(0)
-    legs = _legs(local_taps, days, arrivals).withColumns(
+    legs = _legs(local_taps, days).withColumns(
         {
             "local_date": F.coalesce(latest_entry_date, "local_date"),
             "tap_count": F.col("tap_count") - counted_before,
@@ -150,8 +157,9 @@ def daily_presence(local_taps: DataFrame, days: BadgeDays) -> DataFrame:
         "max(last_tap_ts) as last_tap_ts",
         "sum(tap_count) as tap_count",
     ]
-    if arrivals:
-        summary.append("min_by(arrival.workplace_code, first_tap_ts) as tap_workplace")
-        summary.append("min_by(arrival.floor, first_tap_ts) as tap_floor")
+    if days.places:
+        summary.append("min_by(place, first_tap_ts) as place")
     visits = legs.groupBy(EMPLOYEE_DAY).agg(*map(F.expr, summary))
+    if days.places:
+        visits = days.places.named(visits, "tap_workplace", "tap_floor")
     return visits.withColumn("hours_present", hours_between("first_tap_ts", "last_tap_ts"))

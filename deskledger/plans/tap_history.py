@@ -41,7 +41,8 @@ class TapHistory:
 
     @cached_property
     def badge_days(self) -> presence.BadgeDays:
-        return presence.summarise_badge_days(self._narrow_taps, self._arrivals)
+        floors = self.floors if self._arrivals else None
+        return presence.summarise_badge_days(self._narrow_taps, floors)
 
     @property
     def period(self) -> Period:

@@ -99,7 +99,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "work")
 
 
-def test_visits_take_two_passes_over_the_taps(spark, data_dir, plan_of, monkeypatch):
+def test_visits_take_two_unsorted_passes_over_the_taps(spark, data_dir, plan_of, monkeypatch):
     plans = []
 
     def recorded(rows):
@@ -112,6 +112,7 @@ def test_visits_take_two_passes_over_the_taps(spark, data_dir, plan_of, monkeypa
     assert "tap_ts_local" in TapHistory(unreadable, history.floors).local_taps.columns
     plans.append(plan_of(history.visits))
     assert [plan.count("FileScan parquet [emp_id") for plan in plans] == [1, 1]
+    assert "Sort" not in plans[0] and not re.search("SortAggregate|ObjectHashAggregate", plans[1])
 
 
 @pytest.mark.parametrize("arrivals", [True, False])
