@@ -23,6 +23,7 @@ from deskledger.jobs.warehouse import Warehouse
 from deskledger.jobs.weekly import run_weekly
 from deskledger.operators.conflicts import CONFLICT_MINUTES
 from deskledger.operators.exits import HOURS_ALLOWED
+from deskledger.operators.sessions import IDLE_MINUTES
 from deskledger.plans.estate import Estate
 from deskledger.quality.checks import CheckFailedError
 from deskledger.queries.catalogue import QUERIES
@@ -37,6 +38,7 @@ from deskledger.streaming.conflicts import LiveBadgeConflicts
 from deskledger.streaming.doors import LiveFloorTraffic, LiveVisits
 from deskledger.streaming.exits import LiveMissingExits
 from deskledger.streaming.ingest import TapIngest
+from deskledger.streaming.periods import LiveUsePeriods
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +46,7 @@ STREAM_JOBS = {
     "ingest": TapIngest,
     "visits": LiveVisits,
     "floor-traffic": LiveFloorTraffic,
+    "use-periods": LiveUsePeriods,
     "unit-demand": LiveUnitDemand,
     "unused-bookings": LiveUnusedBookings,
     "no-shows": LiveNoShowWatchList,
@@ -121,7 +124,11 @@ def _merge_taps(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job: continuously with --every, else until it has caught up."""
     store = Store(spark, Store(spark, args.output).path(f"live/{args.job}"))
-    limits = {"missing-exits": {"hours": args.hours}, "badge-conflicts": {"minutes": args.minutes}}
+    limits = {
+        "missing-exits": {"hours": args.hours},
+        "badge-conflicts": {"minutes": args.minutes},
+        "use-periods": {"gap_minutes": args.gap_minutes},
+    }
     sources, options = Sources.open(spark, args.input), limits.get(args.job, {})
     job = STREAM_JOBS[args.job](args.feed, store, sources, args.settings, **options)
     if args.compact and isinstance(job, TableJob):
@@ -185,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='time between batches, such as "5 minutes"')
     stream.add_argument("--hours", type=float, default=HOURS_ALLOWED, help="for missing-exits")
     stream.add_argument("--minutes", type=float, default=CONFLICT_MINUTES, help="for conflicts")
+    stream.add_argument("--gap-minutes", type=float, default=IDLE_MINUTES, help="for use-periods")
     stream.add_argument("--compact", action="store_true", help="first merge the stored batches")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME")
     commands.add_parser("list", help="List the ready-made queries.")

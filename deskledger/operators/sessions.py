@@ -4,6 +4,9 @@
 So it is given little to do. Events are first reduced, map-side, to the first and last of each tick
 of time; a tick is no longer than the gap, so no session ends inside one. Sessions are then formed
 within chunks of ticks, and stitched across chunks from a single row per chunk.
+
+For taps that keep arriving, the periods of a floor are also offered as runs: stretches of a single
+UTC day without a longer pause. Runs merge in any order, without the taps that they were made of.
 """
 
 from __future__ import annotations
@@ -22,10 +25,21 @@ from deskledger.sources.schemas import FLOOR
 
 IDLE_MINUTES = 60
 TICKS_PER_CHUNK = 256
+FLOOR_DAY = [*FLOOR, "day"]
+RUN_SCHEMA = (
+    "workplace_code string, floor bigint, start_ts_utc timestamp_ntz, end_ts_utc timestamp_ntz, "
+    "start_ts_local timestamp_ntz, taps bigint"
+)
 
 _MICROS_PER_MINUTE = 60_000_000
 
 
+def checked_gap(gap: timedelta) -> timedelta:
+    if gap <= timedelta(0):
+        raise ValueError(f"the gap between sessions must be positive, not {gap}")
+    return gap
+
+
 def _session(start: str, previous_end: str) -> Column:
     return F.struct(F.col(start).alias("session_start"), F.col(previous_end).alias("previous_end"))
 
@@ -65,31 +79,36 @@ def _openings(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFra
     )
 
 
+def _stitched(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Add to each piece the ``session`` that it belongs to."""
+    inherited = F.when(F.isnull("previous_end"), F.col("opening"))
+    opened = pieces.join(_openings(pieces, keys, gap), [*keys, "chunk"])
+    return opened.withColumn("session", inherited.otherwise(_session("start", "previous_end")))
+
+
 def with_sessions(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """Add ``session_start``, and the ``previous_end`` of the key's session before, if it had one.
 
     A session ends when more than ``gap`` passes without an event. ``time`` is a zone-less
     timestamp. Events with a null key or time are left out, and the events are read twice.
     """
-    if gap <= timedelta(0):
-        raise ValueError(f"the gap between sessions must be positive, not {gap}")
-    ticked = events.withColumn("tick", time_slot(time, gap))
+    ticked = events.withColumn("tick", time_slot(time, checked_gap(gap)))
     pieces = materialize(_pieces(ticked, keys, time, gap))
     (size,) = pieces.agg(total(F.size("ticks").cast("long") * (row_bytes(*keys) + 24))).first()
-    inherited = F.when(F.isnull("previous_end"), F.col("opening"))
-    sessions = (
-        pieces.join(_openings(pieces, keys, gap), [*keys, "chunk"])
-        .withColumn("session", inherited.otherwise(_session("start", "previous_end")))
-        .select(*keys, F.explode("ticks").alias("tick"), "session.*")
-    )
+    sessions = _stitched(pieces, keys, gap)
+    sessions = sessions.select(*keys, F.explode("ticks").alias("tick"), "session.*")
     return lookup(ticked, sessions, [*keys, "tick"], table_bytes=size).drop("tick")
 
 
+def _with_idle_minutes(periods: DataFrame) -> DataFrame:
+    idle = micros_between("previous_end", "start_ts_utc") / _MICROS_PER_MINUTE
+    return periods.withColumn("idle_minutes", idle).drop("previous_end")
+
+
 def floor_use_periods(local_taps: DataFrame, gap_minutes: float = IDLE_MINUTES) -> DataFrame:
     """Each floor's runs of taps at most ``gap_minutes`` apart, and the idle time before each."""
     taps = local_taps.select(*FLOOR, "emp_id", "tap_ts_utc", "tap_ts_local")
-    idle = micros_between("previous_end", "start_ts_utc") / _MICROS_PER_MINUTE
-    return (
+    return _with_idle_minutes(
         with_sessions(taps, FLOOR, "tap_ts_utc", timedelta(minutes=gap_minutes))
         .groupBy(*FLOOR, F.col("session_start").alias("start_ts_utc"), "previous_end")
         .agg(
@@ -98,11 +117,54 @@ def floor_use_periods(local_taps: DataFrame, gap_minutes: float = IDLE_MINUTES)
             F.count("*").alias("taps"),
             F.count_distinct("emp_id").alias("badges"),
         )
-        .withColumn("idle_minutes", idle)
-        .drop("previous_end")
     )
 
 
+def with_day(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("day", F.col("start_ts_utc").cast("date"))
+
+
+def _united(runs: DataFrame, *keys: Column | str) -> DataFrame:
+    return runs.groupBy(*FLOOR, *keys).agg(
+        F.min("start_ts_utc").alias("start_ts_utc"),
+        F.max("end_ts_utc").alias("end_ts_utc"),
+        F.min_by("start_ts_local", "start_ts_utc").alias("start_ts_local"),
+        F.sum("taps").alias("taps"),
+    )
+
+
+def short_runs(local_taps: DataFrame, gap: timedelta) -> DataFrame:
+    """Reduce taps, map-side, to a row of ``RUN_SCHEMA`` for each floor, day and tick."""
+    instants = "tap_ts_utc as start_ts_utc", "tap_ts_utc as end_ts_utc"
+    single = local_taps.selectExpr(*FLOOR, *instants, "tap_ts_local as start_ts_local", "1 as taps")
+    tick = time_slot("start_ts_utc", gap).alias("tick")
+    return _united(with_day(single), "day", tick).drop("day", "tick")
+
+
+def daily_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge the runs of each floor and day that overlap, or lie at most ``gap`` apart."""
+    in_order = Window.partitionBy(FLOOR_DAY).orderBy("start_ts_utc")
+    reached = F.max("end_ts_utc").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (
+        with_day(runs)
+        .withColumn("follows_pause", F.col("start_ts_utc") > reached + F.lit(gap))
+        .withColumn("number", F.count_if("follows_pause").over(in_order))
+    )
+    return _united(numbered, "day", "number").drop("day", "number")
+
+
+def periods_of_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
+    """Join :func:`daily_runs` across midnight into :func:`floor_use_periods` without ``badges``."""
+    previous_end = F.lag("end_ts_utc").over(Window.partitionBy(FLOOR_DAY).orderBy("start_ts_utc"))
+    pieces = (
+        with_day(runs)
+        .withColumn("previous_end", previous_end)
+        .selectExpr("*", "day as chunk", "start_ts_utc as start", "end_ts_utc as end")
+    )
+    periods = _united(_stitched(pieces, FLOOR, gap), "session")
+    return _with_idle_minutes(periods.select("*", "session.previous_end")).drop("session")
+
+
 def floor_idle_time(periods: DataFrame, floors: DataFrame) -> DataFrame:
     """Every registered floor with how much of the time from its first tap to its last was idle."""
     in_use = F.sum(micros_between("start_ts_utc", "end_ts_utc"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.operators.conflicts import CONFLICT_MINUTES
 from deskledger.operators.exits import HOURS_ALLOWED
+from deskledger.operators.sessions import IDLE_MINUTES
 from deskledger.runtime import core_count
 from deskledger.sources.readers import Sources
 from deskledger.sources.store import Store
@@ -16,6 +17,7 @@ from deskledger.streaming.conflicts import LiveBadgeConflicts
 from deskledger.streaming.doors import LiveFloorTraffic, LiveVisits
 from deskledger.streaming.exits import LiveMissingExits
 from deskledger.streaming.ingest import TapIngest
+from deskledger.streaming.periods import LiveUsePeriods
 from deskledger.streaming.replay import replay
 
 
@@ -44,6 +46,13 @@ def stream_floor_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(LiveFloorTraffic, spark, data_dir)
 
 
+def stream_floor_use_periods(
+    spark: SparkSession, data_dir: str, gap_minutes: float = IDLE_MINUTES
+) -> DataFrame:
+    """Each floor's periods of use and idle gaps, lengthened and merged as taps arrive."""
+    return _replayed(LiveUsePeriods, spark, data_dir, gap_minutes=gap_minutes)
+
+
 def stream_unused_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked desks that nobody came for, kept current as bookings and taps arrive."""
     return _replayed(LiveUnusedBookings, spark, data_dir)

@@ -48,6 +48,17 @@ class StreamJob(ABC):
         self.settings = settings or Settings()
         self._options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
 
+    @property
+    def rule(self) -> str | None:
+        """The parameters that the stored rows depend on, in words, if there are any."""
+        return None
+
+    def _keep_to_rule(self) -> None:
+        if not self.store.exists(_RULE):
+            self.store.write_text(_RULE, self.rule)
+        if (stored := self.store.read_text(_RULE)) != self.rule:
+            raise ValueError(f"{self.store.root} looks for {stored}; start anew in another folder")
+
     def read_feed(self, source: str) -> DataFrame:
         reader = self.store.spark.readStream.schema(SOURCES[source].ddl)
         return reader.options(recursiveFileLookup=True, **self._options).parquet(
@@ -67,7 +78,12 @@ class StreamJob(ABC):
         """The maintained result as it is stored now."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job, for instance with ``processingTime="5 minutes"``."""
+        """Start or resume the job, for instance with ``processingTime="5 minutes"``.
+
+        It can't be resumed under another :attr:`rule`.
+        """
+        if self.rule:
+            self._keep_to_rule()
         writer = (
             self.stream()
             .writeStream.option("checkpointLocation", self.store.path("checkpoint"))
@@ -118,17 +134,7 @@ class StatefulJob(TableJob):
         super().__init__(*args, **options)
         self.state_partitions = state_partitions or int(self.store.spark.conf.get(_PARTITIONS))
 
-    @property
-    @abstractmethod
-    def rule(self) -> str:
-        """The parameters that the state and the log depend on, in words."""
-
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. It can't be resumed under another :attr:`rule`."""
-        if not self.store.exists(_RULE):
-            self.store.write_text(_RULE, self.rule)
-        if (stored := self.store.read_text(_RULE)) != self.rule:
-            raise ValueError(f"{self.store.root} looks for {stored}; start anew in another folder")
         # A query copies the settings as it starts. Timeouts fire in batches without new rows.
         wanted = {_PARTITIONS: self.state_partitions, _EMPTY_BATCHES: True}
         conf = self.store.spark.conf

@@ -1,17 +1,21 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from deskledger.operators import sessions
 from deskledger.operators.local_time import localize
+from deskledger.streaming.periods import LiveUsePeriods
 from tests import builders as make
 from tests.builders import at, tap
-from tests.test_door_alerts import dense_taps
+from tests.test_door_alerts import dense_taps, listed_after
+from tests.test_streaming import deliver
 
 ZONES = {(row["workplace_code"], row["floor"]): row["timezone"] for row in make.ZONED_FLOORS}
 
@@ -62,3 +66,66 @@ def test_no_taps_give_no_periods_and_the_gap_must_be_positive(spark):
     assert periods_of(spark, []).collect() == []
     with pytest.raises(ValueError, match="positive"):
         periods_of(spark, [], 0)
+
+
+@pytest.fixture
+def open_job(spark, store, tmp_path):
+    def opened(job_type=LiveUsePeriods, **options):
+        sources = make.sources(spark, {"estate_floor": make.ZONED_FLOORS})
+        return job_type(str(tmp_path / "feed"), store, sources, **options)
+
+    return opened
+
+
+def without_badges(periods: list[tuple]) -> list[tuple]:
+    return [(*period[:6], period[7]) for period in periods]
+
+
+@pytest.mark.parametrize("minutes", [0.5, 70, 3000])
+def test_runs_merged_in_any_order_give_the_periods_of_all_taps(spark, configure, minutes):
+    configure("spark.sql.session.timeZone", "Pacific/Chatham")
+    rows = dense_taps(8, size=500) + dense_taps(9, datetime(1969, 12, 30), 300)
+    rows += [tap("ann", at(days, "23:30")) for days in (0, 2, 5)]
+    gap, floors = timedelta(minutes=minutes), make.frame(spark, "estate_floor", make.ZONED_FLOORS)
+    early, late = (
+        sessions.short_runs(localize(make.frame(spark, "badge_taps", rows[half::2]), floors), gap)
+        for half in (0, 1)
+    )
+    runs = sessions.daily_runs(sessions.daily_runs(early, gap).unionByName(late), gap)
+    periods = sessions.periods_of_runs(runs, gap)
+    assert sorted(periods.collect()) == without_badges(tap_by_tap(rows, minutes))
+
+
+def test_a_late_tap_joins_two_long_periods_by_rewriting_one_day(open_job):
+    job = open_job()
+    rows = [tap("ann", at(0, "00:30") + timedelta(hours=hour)) for hour in range(1000)]
+    late = rows.pop(500)
+    assert [period.idle_minutes for period in listed_after(job, *rows)] == [None, 120]
+    assert listed_after(job, late) == without_badges(tap_by_tap([*rows, late], 60))
+    written = job.table.changed_keys(1).collect()
+    assert {key.start_ts_utc.date() for key in written} == {late["tap_ts_utc"].date()}
+    with pytest.raises(ValueError, match="start anew"):
+        open_job(gap_minutes=30).catch_up()
+
+
+def test_a_batch_that_is_delivered_again_counts_its_taps_once(open_job):
+    attempts = []
+
+    class CrashesOnce(LiveUsePeriods):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            attempts.append(batch_id)
+            if attempts == [0, 1]:
+                raise InterruptedError("stopped between the table and the checkpoint")
+
+    rows = dense_taps(10, size=900)
+    random.Random(10).shuffle(rows)
+    job = open_job(CrashesOnce, gap_minutes=20, max_files_per_batch=1)
+    on_unknown_floor = [tap("ann", at(0, "09:00"), floor=99)]
+    for delivery in (rows[::2], rows[1::2], on_unknown_floor):
+        deliver(job, "badge_taps", delivery)
+    with pytest.raises(StreamingQueryException, match="stopped between"):
+        job.catch_up()
+    job.catch_up()
+    assert attempts == [0, 1, 1, 2]
+    assert sorted(job.current().collect()) == without_badges(tap_by_tap(rows, 20))
