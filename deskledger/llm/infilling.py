@@ -24,6 +24,9 @@ from deskledger.llm.frames import text_of, with_fields
 LINE = r"[^\n]*\n|[^\n]+"
 WORD = r"\S+\s*|\s+"
 GRAPHEME = r"\X"
+# The matcher notes a way back from each repetition, and gives up after some millions of them. An
+# atomic group around each run of this many discards those notes, and keeps every capture.
+UNITS_PER_RUN = 4096
 
 _RESULT = "n_units long, form string, prefix_chars long, middle_chars long, output string"
 
@@ -93,10 +96,11 @@ def fill_in_middle(docs: DataFrame, how: Infilling = DEFAULT_INFILLING) -> DataF
 
     A null text is read as empty. Empty texts and those that hold a sentinel stay plain, as does one
     that the unit does not cover from end to end, whose ``n_units`` is null. A text of any length is
-    matched whole. A null id is hashed as an empty one, and repeated rows come out alike.
+    matched whole, in about 100 bytes of memory a unit. A null id is hashed as an empty one, and
+    repeated rows come out alike.
     """
     # A unit is never given back, so a text that cannot be covered fails in linear time.
-    units = regex.compile(f"((?>{how.unit}))*+")
+    units = regex.compile(f"(?>((?>{how.unit})){{1,{UNITS_PER_RUN}}})*+")
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     result = per_row(lambda *row: _transform(*row, units, how), _RESULT, key, text_of())
     return with_fields(docs, result)

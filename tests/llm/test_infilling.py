@@ -49,6 +49,21 @@ def test_cuts_equal_a_walk_over_the_lines_and_every_text_is_restored(spark):
     assert {row.form for row in rows} == {"plain", "psm", "spm"}
 
 
+@pytest.mark.parametrize("run", [1, 3])
+def test_the_length_of_a_run_changes_no_cut(spark, monkeypatch, run):
+    monkeypatch.setattr(infilling, "UNITS_PER_RUN", run)
+    texts = ["line\n" * count + rest for count in range(12) for rest in ("", "open")]
+    rows = transformed(documents(spark, texts))
+    expected = [line_by_line(*row) for row in enumerate(texts)]
+    assert [tuple(row[name] for name in RESULT) for row in rows] == expected
+
+
+def test_a_text_of_eight_million_lines_is_matched_whole(spark):
+    docs = spark.range(1).selectExpr("id as doc_id", "repeat('\\n', int(id) + 8000000) as text")
+    (row,) = transformed(docs)
+    assert tuple(row[name] for name in RESULT) == line_by_line(0, row.text)
+
+
 def test_rates_units_and_sentinels_can_be_chosen(spark):
     how = Infilling(infilling.WORD, 1, percent=60, spm_percent=25, sentinels=("[a]", "[b]", "[c]"))
     rows = transformed(documents(spark, [" one <P> three"] * 4000), how)
