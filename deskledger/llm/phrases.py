@@ -15,6 +15,7 @@ pruning, so that words are still shuffled for candidates only.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -33,11 +34,13 @@ from deskledger.llm.words import mix
 from deskledger.operators.joins import lookup, row_bytes
 
 UNKNOWN_LANGUAGE = "und"
-# These two size the work. No result depends on them.
+# These three size the work. No result depends on them.
 SHARD_BYTES = 16 << 20
+STRETCH_BYTES = 1 << 20
 TEXT_BYTES_PER_BUCKET = 2 << 20
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
+_PIECE_END = re.compile(b"[" + re.escape(_PIECE_ENDS) + b"]")
 _FOLDING = bytes.maketrans(b"\t" + _PIECE_ENDS, b" " + b"\n" * len(_PIECE_ENDS)).lower()
 _REPORT = "lang string, bucket long, hidden long, prints array<int>, surplus array<int>"
 
@@ -112,6 +115,25 @@ class _Shard:
         return pc.binary_join_element_wise(*words, " ")
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, with each long text cut after the ends of pieces, where no phrase lies."""
+    column = batch.schema.get_field_index("text")
+    field = batch.schema.field(column)
+    for part in slices(batch):
+        # Only its last text can make a slice long.
+        last = part.slice(part.num_rows - 1)
+        data, start = last["text"][0].as_buffer(), 0
+        if len(data) <= STRETCH_BYTES:
+            yield part
+            continue
+        yield part.slice(0, part.num_rows - 1)
+        while start < len(data):
+            piece_end = _PIECE_END.search(data, start + STRETCH_BYTES)
+            end = piece_end.end() if piece_end else len(data)
+            yield last.set_column(column, field, pa.array([bytes(data[start:end])], field.type))
+            start = end
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
     """Cut a partition into runs of about ``SHARD_BYTES``, and each run by language."""
 
@@ -120,7 +142,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
         return (_Shard(rows.filter(pc.equal(rows["lang"], one))) for one in rows["lang"].unique())
 
     held, size = [], 0
-    for part in (part for batch in batches for part in slices(batch)):
+    for part in (part for batch in batches for part in _stretches(batch)):
         held.append(part)
         size += part.nbytes
         if size >= SHARD_BYTES:
@@ -207,7 +229,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5)
     ``count`` includes overlapping occurrences, and ``lang_words`` counts all words of its language.
 
     A null ``lang`` is ``und``. Null and empty texts have no words, and repeated rows count each
-    time. A text longer than a shard is a shard of its own. No other column is read.
+    time. A long text is spread over several shards, and only a piece longer than a shard is
+    mined in one go. No other column is read.
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("min_count and max_words must be positive")

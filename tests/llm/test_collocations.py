@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskledger.llm import key_filter, phrases, queries
@@ -122,6 +123,20 @@ def test_a_text_longer_than_a_shard_counts_whole_and_with_overlaps(spark, monkey
     assert len(found) == 4 and sorted(found) == plain_collocations([(None, text)], 100, 100, 2000)
 
 
+def test_long_texts_are_spread_over_small_shards_and_lose_no_phrase(spark, monkeypatch):
+    monkeypatch.setattr("deskledger.llm.batches.SLICE_BYTES", 300)
+    monkeypatch.setattr(phrases, "STRETCH_BYTES", 300)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 4000)
+    book = " ".join(text for _, text in mixed_corpus()[:400])
+    rows = [("aa", book), ("bb", "a short one"), ("bb", f"{book}."), ("aa", "the end")]
+    assert sorted(mine_collocations(corpus(spark, rows), 20).select(COLUMNS).collect()) == (
+        plain_collocations(rows, 20, 100, 2000)
+    )
+    batch = pa.record_batch([*zip(*rows, strict=True), [1] * 4], ["lang", "text", "lang_bytes"])
+    sizes = [shard.bytes for shard in phrases._shards([batch])]
+    assert sum(sizes) == sum(len(text.encode()) for _, text in rows) and max(sizes) < 5000
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     n, a, left, right = 9 * 10**15 + 1, 10**15 - 1, 3 * 10**15, 3 * 10**15 - 3
     rows = [("aa", "x y", a, n), ("aa", "x", left, n), ("aa", "y", right, n)]
