@@ -25,7 +25,9 @@ EMPTY_WITHOUT_ROWS = [
     "absence_spells",
     "lendable_desks",
     "net_presence",
+    "daily_presence",
     "floor_use_periods",
+    "stream_floor_use_periods",
     "desk_shortfall_risk",
     "stream_missing_exits",
     "stream_badge_conflicts",
