@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskledger.functions.dates import MICROSECOND, time_slot
+from deskledger.functions.dates import MICROSECOND, from_epoch_micros, on_dates, time_slot
 from deskledger.functions.numbers import total
 from deskledger.operators import conflicts
 from deskledger.operators.conflicts import BADGE_BIN, CONFLICT_MINUTES, SIGHTING, STEPS_PER_BIN
@@ -15,8 +15,12 @@ from deskledger.operators.joins import lookup, row_bytes
 from deskledger.period import dates_around, dates_in
 from deskledger.runtime import materialize
 from deskledger.sources.incremental import BatchLog, KeyedTable
+from deskledger.sources.schemas import SOURCES
 from deskledger.streaming.base import StatefulJob
 
+# The most taps of a backlog that the join takes per state partition. No result depends on it.
+JOINED_BACKLOG_TAPS = 10_000
+
 _CONFLICT_SCHEMA = (
     "emp_id string, workplace_code string, tap_ts_utc timestamp_ntz, other_workplace string, "
     "other_ts_utc timestamp_ntz"
@@ -34,6 +38,9 @@ class LiveBadgeConflicts(StatefulJob):
     came behind the watermark or was not the first of its step. All sightings are logged, and the
     second path sorts those of every bin that holds both a new one and one without a receipt. So
     ``lateness`` moves work from one path to the other, and never changes the result.
+
+    A watermark moves only between batches, so the join would hold all of a backlog in its state. It
+    takes just the newest taps of those that wait as the job starts, and the others are sorted.
     """
 
     def __init__(
@@ -82,13 +89,27 @@ class LiveBadgeConflicts(StatefulJob):
         )
         return later.join(earlier, matches).select(*SIGHTING, "other_workplace", "other_ts_utc")
 
+    def _is_recent(self) -> Column:
+        """Whether a tap lies in or after those last hours of the feed that fit into the join."""
+        hour = time_slot("tap_ts_utc", timedelta(hours=1))
+        reader = self.store.spark.read.schema(SOURCES["badge_taps"].ddl)
+        landed = reader.parquet(self.feed.path("badge_taps"), recursiveFileLookup=True)
+        hours = landed.dropna(subset="tap_ts_utc").groupBy(hour).count().collect()
+        room = JOINED_BACKLOG_TAPS * self.state_partitions
+        for number, taps in sorted(hours, reverse=True):
+            if (room := room - taps) < 0:
+                return hour > number
+        return F.lit(True)
+
     def stream(self) -> DataFrame:
         seen = conflicts.sightings(super().stream())
-        return self._pairs(seen).unionByName(seen, allowMissingColumns=True)
+        pairs = self._pairs(seen.where(self._is_recent()))
+        return pairs.unionByName(seen, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         receipt = F.expr("bool_or(other_workplace <=> workplace_code) as was_joined")
-        seen = conflicts.nearest_conflicts(batch, receipt)
+        # Few sightings repeat, so sorting them to combine them before the shuffle would not pay.
+        seen = conflicts.nearest_conflicts(batch.repartition(*SIGHTING), receipt)
         seen = seen.withColumn("utc_date", F.col("tap_ts_utc").cast("date"))
         new = self.record(self.sightings, batch_id, seen)
         if self.table.includes(batch_id) or not (dates := dates_in(new, "utc_date")):
@@ -97,15 +118,29 @@ class LiveBadgeConflicts(StatefulJob):
         stored = self.table.read(dates)
         joined = new.where("other_workplace is not null").select(stored.columns)
         # More taps can only bring a sighting's conflict nearer, so the nearest one known is right.
-        known = stored.union(joined).union(self._settled(new, self.sightings.read(dates)))
+        known = stored.union(joined).union(self._settled(batch_id, self.sightings.read(dates)))
         self.table.revise(batch_id, stored, conflicts.nearest_conflicts(known))
 
-    def _settled(self, new: DataFrame, logged: DataFrame) -> DataFrame:
-        """The conflicts in the bins where the join may have missed one for a ``new`` sighting."""
-        binned = self.closeness.in_bins(logged)
-        bypassed = binned.where("not was_joined").select(BADGE_BIN).distinct()
-        touched = self.closeness.in_bins(new).select(BADGE_BIN).distinct()
-        bins = materialize(bypassed.join(touched, BADGE_BIN, "left_semi"))
+    def _settled(self, batch_id: int, logged: DataFrame) -> DataFrame:
+        """The conflicts in the bins where the join may have missed one for a batch's sighting.
+
+        A date is sorted whole if most of its sightings have just come and have no receipt, since
+        picking out their bins would cost more than it saves.
+        """
+        close, is_new = self.closeness, F.col("batch") == batch_id
+        is_backlog = 2 * F.count_if(is_new & ~F.col("was_joined")) > F.count("*")
+        backlog = [day for day, due in logged.groupBy("utc_date").agg(is_backlog).collect() if due]
+        bin_start = from_epoch_micros(F.col("bin") * (STEPS_PER_BIN * close.step // MICROSECOND))
+        binned = close.in_bins(logged).withColumn("bin_start", bin_start)
+        is_whole = on_dates("bin_start", backlog)
+
+        others = binned.where(~is_whole)
+        bins = materialize(others.where(is_new).select(BADGE_BIN).distinct())
         (size,) = bins.agg(total(row_bytes(*BADGE_BIN))).first()
-        reopened = lookup(binned.select(*SIGHTING, "bin"), bins, BADGE_BIN, "left_semi", size)
-        return conflicts.conflicts_in_bins(reopened, self.closeness)
+        reopened = (
+            lookup(others, bins, BADGE_BIN, "left_semi", size)
+            .withColumn("all_joined", F.bool_and("was_joined").over(Window.partitionBy(BADGE_BIN)))
+            .where("not all_joined")
+        )
+        due = binned.where(is_whole).select(*SIGHTING, "bin")
+        return conflicts.conflicts_in_bins(due.union(reopened.select(due.columns)), close)

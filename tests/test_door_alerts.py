@@ -188,3 +188,13 @@ def test_late_taps_are_settled_against_a_compacted_log(open_job, job_type, expec
     for file in replaced:
         file.write_bytes(b"unreadable")
     assert listed_after(job, *rows[3::4]) == expected(rows) != []
+
+
+def test_a_backlog_stays_out_of_the_join_and_loses_no_conflict(open_job, monkeypatch):
+    monkeypatch.setattr("deskledger.streaming.conflicts.JOINED_BACKLOG_TAPS", 50)
+    job, rows = open_job(LiveBadgeConflicts), dense_taps(11)
+    rows.sort(key=lambda row: row["tap_ts_utc"])
+    first = [row for number, row in enumerate(rows[:1000]) if number % 10]
+    assert listed_after(job, *first) == plain_conflicts(first)
+    assert 0 < job.sightings.read().where("was_joined").count() <= 100
+    assert listed_after(job, *rows[:1000:10], *rows[1000:]) == plain_conflicts(rows)
