@@ -102,3 +102,25 @@ def test_an_earlier_run_s_files_are_listed_but_not_deleted(spark, warehouse, mon
     cli.main(["maintain", "--output", warehouse.store.root, "--keep", "1"])
     assert set(map(Path, capsys.readouterr().out.split())) == earlier
     assert earlier < data_files(warehouse.store.root) and warehouse.snapshot().states() == [1]
+
+
+def test_a_table_too_large_to_sort_is_compacted_without_a_shuffle(warehouse, monkeypatch, capsys):
+    monkeypatch.setattr("deskledger.runtime.ROWS_PER_TASK", 5)
+    monkeypatch.setattr("deskledger.sources.snapshots.ROWS_PER_FILE", 20)
+
+    def explained(self, folder, rows, partition_by, write=Store.write_files):
+        rows.explain()
+        return write(self, folder, rows, partition_by)
+
+    before = content(warehouse.snapshot())
+    monkeypatch.setattr(Store, "write_files", explained)
+    maintain(warehouse.spark, warehouse.store.root)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan and "Sort" not in plan
+    assert content(warehouse.snapshot()) == before and len(warehouse.files("numbers")) == 2
+
+    revise(warehouse, [(1, 1), (30, 30)], [(1, -1), (100, 0)])
+    before = content(warehouse.snapshot())
+    maintain(warehouse.spark, warehouse.store.root)
+    assert content(warehouse.snapshot()) == before
+    assert not warehouse.snapshot().tables["numbers"].changes
