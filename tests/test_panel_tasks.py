@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import functions as F
 
 from deskledger import Estate
@@ -18,3 +20,8 @@ def test_a_task_labels_a_bounded_number_of_days(spark, monkeypatch):
     days = office(spark, 50 * spark.sparkContext.defaultParallelism).labelled_days
     sizes = days.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert max(size for _, size in sizes) <= 240
+
+
+def test_the_labelled_days_of_a_unit_follow_one_another(spark):
+    days = office(spark, 100).labelled_days.select("dept_l4", "label").collect()
+    assert len(list(groupby(row.dept_l4 for row in days))) == 7
