@@ -12,7 +12,7 @@ from deskledger.functions.dates import MICROSECOND, epoch_micros, from_epoch_mic
 from deskledger.functions.numbers import total
 from deskledger.operators import exits
 from deskledger.operators.exits import BADGE_SITE, BADGE_SLOT, HOURS_ALLOWED
-from deskledger.operators.joins import lookup, row_bytes
+from deskledger.operators.joins import row_bytes, sparse_lookup
 from deskledger.operators.presence import IS_ENTRY
 from deskledger.period import dates_around
 from deskledger.runtime import task_function
@@ -134,6 +134,7 @@ class LiveMissingExits(StatefulJob):
             .where("entry_taps is null")
             .withColumn("tap_ts_utc", F.explode(F.array("first_ts", "last_ts")))
         )
-        reach = lookup(exits.exit_reach(near, self.allowed), slots, BADGE_SLOT, "left_semi", size)
+        reach = exits.exit_reach(near, self.allowed)
+        reach = sparse_lookup(reach, slots, BADGE_SLOT, "left_semi", size)
         overdue = exits.overdue_entries(entries, reach, self.allowed, latest)
         self.table.revise(batch_id, self.table.read(dates), overdue)

@@ -10,6 +10,8 @@ from deskledger.streaming.base import StreamJob
 
 # The column that tells in which order a source's rows arrived.
 ARRIVAL = {"badge_taps": "local_date", "desk_bookings": "created_ts"}
+# Small files share a delivery out among the stream's tasks, without a shuffle.
+ROWS_PER_FILE = 100_000
 
 
 def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
@@ -22,6 +24,7 @@ def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
         for name, period in periods.items():
             days_in = F.datediff(ARRIVAL[name], period.bounds()[0])
             is_due = F.floor(days_in * deliveries / max(len(period), 1)) == delivery
-            job.feed.append(name, job.sources[name].where(is_due).hint("rebalance"))
+            writer = job.sources[name].where(is_due).write.mode("append")
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(job.feed.path(name))
         job.catch_up()
     return job.current()
