@@ -128,3 +128,19 @@ def test_the_passes_over_the_taps_stay_short_enough_to_be_compiled(
         rows.select("*").explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert max(map(int, sizes)) <= 8000
+
+
+def test_only_the_taps_of_days_that_open_with_an_exit_are_joined(spark, as_if_huge, monkeypatch):
+    joined = []
+
+    def counted(rows, *others, lookup=joins.lookup):
+        joined.append(rows.count())
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(joins, "lookup", counted)
+    night = [make.tap("bo", make.at(0, "22:00")), make.tap("bo", make.at(1, "06:00"), "out")]
+    taps = make.frame(spark, "badge_taps", make.visits("ann", range(5)) + night)
+    dated = TapHistory(taps, make.frame(spark, "estate_floor", [make.floor()]), False).dated_taps
+    assert joined == [1]
+    assert [row.business_date for row in dated.where("emp_id = 'bo'").collect()] == [day(0)] * 2
+    assert dated.count() == 12
