@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskledger.functions.dates import on_dates
 from deskledger.functions.numbers import total
-from deskledger.operators.joins import lookup, row_bytes
+from deskledger.operators.joins import row_bytes, sparse_lookup
 from deskledger.operators.local_time import localize, on_unknown_floors
+from deskledger.period import dates_in
 from deskledger.quality.values import is_invalid
 from deskledger.runtime import concurrently, materialize
 from deskledger.sources.schemas import SOURCES
@@ -65,12 +67,20 @@ class TapIngest(StreamJob):
 
         concurrently(self.store.spark, write, tables)
 
+    def _accepted_before(self, taps: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier batches' copies of ``taps``. One late tap does not shuffle its whole date."""
+        dates = sorted(dates_in(taps, "local_date"))
+        could_match = F.col("local_date").isin(dates) & (F.col("batch") < batch_id)
+        earlier = self.accepted().where(could_match)
+        is_late = on_dates("local_date", dates_in(earlier, "local_date"))
+        late = materialize(taps.where(is_late).select(_TAP).distinct())
+        (size,) = late.agg(total(row_bytes(*_TAP))).first()
+        return sparse_lookup(earlier.select(_TAP), late, _TAP, "left_semi", size)
+
     def _mark_repeats(self, local_taps: DataFrame, batch_id: int) -> DataFrame:
         """Add ``is_repeat``: false for one copy of each tap that no earlier batch accepted."""
         taps = materialize(local_taps.withColumn("copy", F.monotonically_increasing_id()))
-        dates = [row.local_date for row in taps.select("local_date").distinct().collect()]
-        could_match = F.col("local_date").isin(dates) & (F.col("batch") < batch_id)
-        earlier = self.accepted().where(could_match)
+        earlier = self._accepted_before(taps, batch_id)
         contested = materialize(
             taps.select(*_TAP, "copy")
             .union(earlier.selectExpr(*_TAP, "-1L"))
@@ -79,7 +89,7 @@ class TapIngest(StreamJob):
             .where("copies > 1")
         )
         (size,) = contested.agg(total(row_bytes(*contested.columns))).first()
-        return lookup(taps, contested, _TAP, "left", size).selectExpr(
+        return sparse_lookup(taps, contested, _TAP, "left", size).selectExpr(
             *local_taps.columns, "(copy > first_copy) is true as is_repeat"
         )
 
