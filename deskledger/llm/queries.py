@@ -81,14 +81,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str, partitions: int = 256) -> DataFrame:
     """Each document's place in a uniform shuffle into 16 shards with equal numbers of rows.
 
+    The texts themselves are shuffled, and are measured as they arrive in their shards.
     ``partitions``, 2,048 at most, is the number of parts in which the rows are permuted.
     """
     data = "binary(coalesce(text, ''))"
-    described = _texts(spark, data_dir).selectExpr(
-        "doc_id", f"length({data}) + 1L as size", f"crc32({data}) as text_crc32"
-    )
-    return shuffle_into_shards(described, SHARDS, partitions=partitions).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' as law", "shard", "slot", "int(null) as grown_shard"
+    return shuffle_into_shards(_texts(spark, data_dir), SHARDS, partitions=partitions).selectExpr(
+        "doc_id",
+        f"length({data}) + 1L as size",
+        f"crc32({data}) as text_crc32",
+        "'rows' as law",
+        "shard",
+        "slot",
+        "int(null) as grown_shard",
     )
 
 
