@@ -6,7 +6,8 @@ share w of that language's text. So:
 1. Each shard, a run of texts that fits in a task's memory, is mined completely at that support.
 2. The locally frequent phrases are united, as fingerprints. A phrase is no candidate if it would
    fall short even with as many occurrences as every shard that left it out could have hidden.
-3. All candidates are counted in all shards by their words, and the counts are added up.
+3. All candidates are counted in all shards by their words, and the counts are added up: first
+   within each of a few tasks per core, so that a phrase is not sent off once for every shard.
 
 Fingerprints only ever add candidates, so the counts are exact. Beyond s shards the local support
 is 1. Step 2 then exchanges a fingerprint for each distinct phrase of each shard and does all the
@@ -32,12 +33,15 @@ from deskledger.llm.frames import staged, text_of
 from deskledger.llm.key_filter import broadcast_filter, may_hold
 from deskledger.llm.words import mix
 from deskledger.operators.joins import lookup, row_bytes
+from deskledger.runtime import core_count
 
 UNKNOWN_LANGUAGE = "und"
-# These three size the work. No result depends on them.
+# These size the work. No result depends on them.
 SHARD_BYTES = 16 << 20
 STRETCH_BYTES = 1 << 20
 TEXT_BYTES_PER_BUCKET = 2 << 20
+TALLY_BYTES = 32 << 20
+COUNTING_TASKS_PER_CORE = 2
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _PIECE_END = re.compile(b"[" + re.escape(_PIECE_ENDS) + b"]")
@@ -201,11 +205,33 @@ def _candidates(reports: DataFrame, min_count: int) -> DataFrame:
     return reports.groupBy("lang", "bucket").applyInArrow(unite, "key long")
 
 
+def _added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each phrase's counts, handing the sums on early if they fill half of ``TALLY_BYTES``."""
+
+    def sums(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(parts).group_by(["lang", "phrase"], use_threads=False)
+        summed = groups.aggregate([("count", "sum")]).select(["lang", "phrase", "count_sum"])
+        return summed.rename_columns(parts[0].schema.names).to_batches()
+
+    held, size = [], 0
+    for part in counts:
+        held.append(part)
+        size += part.nbytes
+        if size >= TALLY_BYTES:
+            held = sums(held)
+            size = sum(one.nbytes for one in held)
+            if 2 * size >= TALLY_BYTES:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from sums(held)
+
+
 def _exact_counts(texts: DataFrame, candidates: DataFrame, max_words: int) -> DataFrame:
     """Every candidate's ``count``, and each language's number of words under the empty phrase."""
     cells = broadcast_filter(candidates, "key")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
 
             def is_candidate(_: np.ndarray, prints: np.ndarray, own: _Shard = shard) -> np.ndarray:
@@ -217,7 +243,11 @@ def _exact_counts(texts: DataFrame, candidates: DataFrame, max_words: int) -> Da
                 langs = pa.repeat(shard.lang, len(found.counts))
                 yield pa.record_batch([langs, shard.spell(found), found.counts], names)
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, count long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _added_up(count_by_shard(batches))
+
+    runs = texts.coalesce(COUNTING_TASKS_PER_CORE * core_count(texts.sparkSession))
+    counted = runs.mapInArrow(count, "lang string, phrase string, count long")
     return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 

@@ -161,3 +161,13 @@ def test_the_report_agrees_with_its_statement(spark, data_dir, duck):
     found = queries.phrase_collocations(spark, data_dir)
     assert not found.isEmpty()
     assert_same_rows(found, duck.sql(statement("phrase_collocations")))
+
+
+@pytest.mark.parametrize(("tally_bytes", "rows"), [(1 << 20, 3), (500, 3), (1, 120)])
+def test_a_task_sends_a_phrase_once_while_its_tally_has_room(monkeypatch, tally_bytes, rows):
+    monkeypatch.setattr(phrases, "TALLY_BYTES", tally_bytes)
+    shard = {"lang": ["en", "en", "de"], "phrase": ["a", "a b", "a"], "count": [3, 2, 1]}
+    sent = pa.Table.from_batches(phrases._added_up([pa.record_batch(shard)] * 40)).to_pylist()
+    totals = sum((Counter({(row["lang"], row["phrase"]): row["count"]}) for row in sent), Counter())
+    assert totals == {("en", "a"): 120, ("en", "a b"): 80, ("de", "a"): 40}
+    assert len(sent) == rows
