@@ -228,3 +228,18 @@ def test_manifest_counts_agree_with_the_daily_class_mix(spark, data_dir, duck):
     counts = manifest.drop("row_count", "content_digest")
     counts = counts.toDF("local_date", "attended", "planned", "optimizable")
     assert_same_rows(counts, duck.sql(statement("daily_class_mix")))
+
+
+def test_the_tasks_that_order_an_extract_grow_with_its_rows(spark, store, days, monkeypatch):
+    monkeypatch.setattr("deskledger.runtime.ROWS_PER_TASK", 50)
+    size = 200 * spark.sparkContext.defaultParallelism
+    ids = F.explode(F.expr(f"transform(sequence(1, {size}), number -> string(number))"))
+    many = materialize(days.where(F.col("local_date") == day(0)).limit(1).withColumn("emp_id", ids))
+    extract = DailyExtract(store)
+    for write in (lambda: extract.rewrite(many, [day(0)]), lambda: extract.upsert(many.limit(3))):
+        write()
+        files = [pq.ParquetFile(file).read()["emp_id"] for file in sorted(files_of(extract))]
+        assert max(map(len, files)) <= 100
+        written = [one for file in files for one in file.to_pylist()]
+        assert written == sorted(map(str, range(1, size + 1)))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
