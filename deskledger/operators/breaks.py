@@ -7,7 +7,7 @@ therefore never makes anyone look less present than they were.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskledger.functions.dates import epoch_micros, minutes_between
@@ -16,6 +16,40 @@ from deskledger.operators.presence import IS_ENTRY
 from deskledger.runtime import materialize
 from deskledger.sources.schemas import EMPLOYEE_DAY
 
+# The days of a badge with more taps are each spread over several tasks. No result depends on it.
+BUSY_BADGE_TAPS = 50_000
+
+
+def _instants(taps: DataFrame) -> DataFrame:
+    return taps.groupBy(*EMPLOYEE_DAY, "tap_ts_local").agg(
+        F.expr("if(every(direction <=> 'out'), min(workplace_code), null) as left_workplace"),
+        F.expr(f"min(if({IS_ENTRY}, workplace_code, null)) as back_workplace"),
+    )
+
+
+def _entries_by_day(taps: DataFrame) -> DataFrame:
+    """Each instant of entry with the instant before it, from one shuffle of whole badge-days."""
+    in_order = Window.partitionBy(EMPLOYEE_DAY).orderBy("tap_ts_local")
+    instants = _instants(taps.dropna(subset=EMPLOYEE_DAY).repartition(*EMPLOYEE_DAY))
+    return instants.select(
+        *EMPLOYEE_DAY,
+        F.lag("tap_ts_local").over(in_order).alias("left_ts"),
+        F.lag("left_workplace").over(in_order).alias("left_workplace"),
+        F.col("tap_ts_local").alias("back_ts"),
+        "back_workplace",
+    ).where("back_workplace is not null and left_ts is not null")
+
+
+def _entries_by_chunk(taps: DataFrame) -> DataFrame:
+    """The same for days of any size, at the price of several shuffles."""
+    instants = materialize(_instants(taps))
+    before = instants.selectExpr(*EMPLOYEE_DAY, "tap_ts_local as left_ts", "left_workplace")
+    entries = instants.where("back_workplace is not null").selectExpr(
+        *EMPLOYEE_DAY, "tap_ts_local as back_ts", "back_workplace"
+    )
+    times = epoch_micros("back_ts") - 1, epoch_micros("left_ts")
+    return as_of_join(entries, before, EMPLOYEE_DAY, *times)
+
 
 def visit_breaks(dated_taps: DataFrame) -> DataFrame:
     """One row per break within a badge's business day, which is returned as ``local_date``.
@@ -25,19 +59,11 @@ def visit_breaks(dated_taps: DataFrame) -> DataFrame:
     are for a visit's hours. Of simultaneous taps, the lowest workplace is named.
     """
     taps = dated_taps.withColumn("local_date", F.col("business_date"))
-    instants = materialize(
-        taps.groupBy(*EMPLOYEE_DAY, "tap_ts_local").agg(
-            F.expr("if(every(direction <=> 'out'), min(workplace_code), null) as left_workplace"),
-            F.expr(f"min(if({IS_ENTRY}, workplace_code, null)) as back_workplace"),
-        )
-    )
-    before = instants.selectExpr(*EMPLOYEE_DAY, "tap_ts_local as left_ts", "left_workplace")
-    entries = instants.where("back_workplace is not null").selectExpr(
-        *EMPLOYEE_DAY, "tap_ts_local as back_ts", "back_workplace"
-    )
-    times = epoch_micros("back_ts") - 1, epoch_micros("left_ts")
+    counted = taps.groupBy("emp_id").count()
+    busy = F.broadcast(materialize(counted.where(F.col("count") > BUSY_BADGE_TAPS)))
     return (
-        as_of_join(entries, before, EMPLOYEE_DAY, *times)
+        _entries_by_day(taps.join(busy, "emp_id", "left_anti"))
+        .unionByName(_entries_by_chunk(taps.join(busy, "emp_id", "left_semi")))
         .where("left_workplace is not null")
         .select(*EMPLOYEE_DAY, "left_ts", "left_workplace", "back_ts", "back_workplace")
         .withColumn("break_minutes", minutes_between("left_ts", "back_ts"))

@@ -85,3 +85,21 @@ def test_only_time_proven_to_be_outside_is_taken_off_a_visit(spark):
         ("ties", day(0), 8.0, 0, 0, 8.0, False),
         ("twice", day(0), 8.0, 1, 30, 7.5, False),
     ]
+
+
+def test_only_busy_badges_take_the_as_of_join_and_the_breaks_are_the_same(spark, monkeypatch):
+    rows, joined = make.erratic_taps(5), []
+
+    def recorded(left, *others):
+        joined.append({row.emp_id for row in left.collect()})
+        return as_of_join(left, *others)
+
+    monkeypatch.setattr("deskledger.operators.breaks.as_of_join", recorded)
+    floors = make.frame(spark, "estate_floor", make.ZONED_FLOORS)
+    taps = materialize(TapHistory(make.frame(spark, "badge_taps", rows), floors).dated_taps)
+    found = []
+    for most in (0, 100):
+        monkeypatch.setattr("deskledger.operators.breaks.BUSY_BADGE_TAPS", most)
+        found.append(sorted(visit_breaks(taps).collect()))
+    assert found[0] == found[1] and len({row.emp_id for row in found[0]}) > 1
+    assert joined[0] > joined[1] == {"pass"}
