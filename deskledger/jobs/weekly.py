@@ -12,12 +12,12 @@ from deskledger.functions.numbers import money_total, total
 from deskledger.jobs import exports
 from deskledger.jobs.load import TRUTH_ZONE
 from deskledger.jobs.role_reports import RoleReports
-from deskledger.jobs.warehouse import LABELS, Warehouse
+from deskledger.jobs.warehouse import Warehouse
 from deskledger.operators import class_mix, grading, roles, scenarios, sizing
 from deskledger.runtime import concurrently, materialize
 from deskledger.settings import PARAMETRIC, Settings
 from deskledger.sources.readers import is_delivered, read_truth
-from deskledger.sources.schemas import EMPLOYEE_DAY, TRUTH
+from deskledger.sources.schemas import TRUTH
 from deskledger.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -49,9 +49,7 @@ class Reporting:
         if not all(is_delivered(spark, self._truth_dir, name) for name in TRUTH):
             logger.info("no audits have been loaded, so there is nothing to grade against")
             return None
-        truth = read_truth(spark, self._truth_dir, "employee_day_truth").hint("merge")
-        audited = self.warehouse.read(LABELS).join(truth, EMPLOYEE_DAY)
-        return materialize(audited.select(grading.GRADED_COLUMNS))
+        return self.warehouse.graded_days(read_truth(spark, self._truth_dir, "employee_day_truth"))
 
     def _units(self) -> DataFrame:
         return sizing.size_units(self._demand, self.settings.sizing)
