@@ -46,7 +46,8 @@ def _conformed(name: str, layouts: list[DataFrame]) -> DataFrame:
 def _publish(store: Store, tables: Mapping[str, DataFrame]) -> None:
     def publish(name: str) -> None:
         zone = store.within(TRUTH_ZONE if name in TRUTH else RAW_ZONE)
-        zone.publish(name, *laid_out(name, tables[name]))
+        with laid_out(name, tables[name]) as layout:
+            zone.publish(name, *layout)
 
     concurrently(store.spark, publish, tables)
 
