@@ -14,7 +14,7 @@ from deskledger.operators.joins import lookup
 from deskledger.operators.spans import IS_EFFECTIVE
 from deskledger.period import Period
 from deskledger.plans.estate import Estate
-from deskledger.runtime import materialize
+from deskledger.runtime import materialize, task_count
 from deskledger.sources.schemas import EMPLOYEE_DAY
 
 # The rates are smoothed towards a typical value, so that a first booking has one too.
@@ -30,11 +30,15 @@ _INPUTS = [
 ]
 
 
-def _track_records(bookings: DataFrame, visits: DataFrame, held_out: Period) -> DataFrame:
+def _track_records(
+    bookings: DataFrame, visits: DataFrame, held_out: Period, tasks: int
+) -> DataFrame:
     """Per booked person-day: whether they came, and what they had done on earlier, known days."""
     days = (
         bookings.selectExpr(*EMPLOYEE_DAY, "true as booked", "false as came")
+        .distinct()
         .union(visits.selectExpr(*EMPLOYEE_DAY, "false", "true"))
+        .repartition(tasks, "emp_id")
         .groupBy(EMPLOYEE_DAY)
         .agg(F.bool_or("booked").alias("booked"), F.bool_or("came").alias("came"))
         .withColumn("is_known", ~held_out.covers("local_date"))
@@ -66,9 +70,11 @@ def _examples(estate: Estate, held_out: Period) -> DataFrame:
     )
     first_date, first_held_out = estate.period.bounds()[0], held_out.bounds()[0]
     office_weekdays = weekday_list("team_scheduled_weekdays")
+    roster = estate.sources["hr_roster"]
+    tasks = task_count(roster, roster.count() * len(estate.period) // 2)
     person_days = (
-        _track_records(bookings, estate.history.visits, held_out)
-        .join(estate.sources["hr_roster"].hint("merge"), "emp_id", "left")
+        _track_records(bookings, estate.history.visits, held_out, tasks)
+        .join(roster.hint("merge"), "emp_id", "left")
         .withColumns(
             {
                 "days_known": F.datediff(F.least("local_date", first_held_out), first_date),

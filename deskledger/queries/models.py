@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskledger.learning import absences, allocations, archetypes, bookings, forecast, training
-from deskledger.plans.estate import Estate
+from deskledger.plans.estate import Estate, KnownVisits
+from deskledger.runtime import concurrently, materialize
 from deskledger.sources.readers import read_truth
+from deskledger.sources.schemas import EMPLOYEE_DAY
 from deskledger.sources.store import Store
 
 
@@ -44,18 +46,29 @@ def predict_unused_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(bookings.predict_unused_bookings(Estate.open(spark, data_dir)))
 
 
+def _shared(opened: Estate) -> Estate:
+    """The estate, with the datasets that several models start from worked out once."""
+    visits = materialize(opened.history.visits.select(*EMPLOYEE_DAY, "hours_present"))
+    estate = Estate(opened.sources, opened.settings, KnownVisits(visits, opened.history.period))
+    estate.desk_use = materialize(estate.desk_use)
+    steps = (lambda: materialize(estate.demand), lambda: estate.attendance_records)
+    estate.demand, _ = concurrently(estate.spark, lambda step: step(), steps)
+    return estate
+
+
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supervised model's held-out score beside its baseline's, and whether it beats it."""
-    estate = Estate.open(spark, data_dir)
+    estate = _shared(Estate.open(spark, data_dir))
     audits = read_truth(spark, data_dir, "allocation_truth")
-    models = (
-        absences.learn_absence_cause(estate, read_truth(spark, data_dir, "employee_day_truth")),
-        allocations.learn_excess_cause(estate, audits),
-        allocations.learn_required_desks(estate, audits),
-        forecast.forecast_unit_demand(estate),
-        bookings.predict_unused_bookings(estate),
+    day_truth = read_truth(spark, data_dir, "employee_day_truth")
+    lessons = (
+        lambda: absences.learn_absence_cause(estate, day_truth),
+        lambda: allocations.learn_excess_cause(estate, audits),
+        lambda: allocations.learn_required_desks(estate, audits),
+        lambda: forecast.forecast_unit_demand(estate),
+        lambda: bookings.predict_unused_bookings(estate),
     )
-    return training.scorecard(spark, [model.quality for model in models])
+    return training.scorecard(spark, concurrently(spark, lambda learn: learn().quality, lessons))
 
 
 def chronic_absence_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
