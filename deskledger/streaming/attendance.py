@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from deskledger.functions.dates import on_dates
 from deskledger.jobs.labels import LabelLedger
 from deskledger.jobs.visits import StoredCalendars
-from deskledger.operators import label_book
+from deskledger.operators import label_book, labels, marts
 from deskledger.operators.revisions import calendar_period, visit_dates
+from deskledger.operators.timelines import employee_schedules, evidence_on_date
 from deskledger.period import Period
-from deskledger.plans.estate import Estate, KnownVisits
+from deskledger.plans.estate import KnownVisits
+from deskledger.runtime import task_count
 from deskledger.sources.incremental import KeyedTable
 from deskledger.sources.schemas import UNIT
 from deskledger.streaming.base import TableJob
@@ -55,15 +57,26 @@ class LiveUnitDemand(_AttendanceJob):
         )
         return KeyedTable(self.store, "unit_demand", schema, [*UNIT, "local_date"], "local_date")
 
+    def _attended_days(self, calendars: DataFrame, dates: list[date]) -> DataFrame:
+        """The first-pass labels of those who came on ``dates``. Nobody else can take a desk."""
+        came = F.array_intersect(F.expr(visit_dates()), F.lit(dates)).alias("came")
+        visitors = calendars.select("emp_id", came).hint("merge")
+        schedules = employee_schedules(self.sources, Period(min(dates), max(dates)))
+        tasks = task_count(calendars, calendars.count() * len(dates) // 4)
+        seated = labels.seated_together(schedules.join(visitors, "emp_id"), tasks)
+        days = seated.selectExpr(
+            "* except (came)", "explode(came) as local_date", "0D as hours_present"
+        )
+        return labels.first_pass(evidence_on_date(days), self.settings.rules)
+
     def refresh(self, batch_id: int, calendars: DataFrame) -> None:
         flipped = calendars.select(F.explode("flipped_dates")).distinct()
         if not (dates := [day for (day,) in flipped.collect()]):
             return
-        is_changed = on_dates("local_date", dates)
-        visits = _visits(calendars, Period(min(dates), max(dates)), is_changed)
+        days = self._attended_days(calendars, dates)
         in_use = (
-            Estate(self.sources, self.settings, visits)
-            .desk_use.where(is_changed & (F.col("desks_consumed") > 0))
+            marts.unit_desk_use(days, self.sources["desk_allocation"])
+            .where("desks_consumed > 0")
             .selectExpr(
                 *UNIT,
                 "local_date",

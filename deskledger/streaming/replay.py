@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskledger.period import Period
+from deskledger.runtime import core_count, scans_split
 from deskledger.streaming.base import StreamJob
 
 # The column that tells in which order a source's rows arrived.
@@ -20,11 +21,15 @@ def replay(job: StreamJob, deliveries: int = 3) -> DataFrame:
     The job is stopped after each delivery and resumed from its checkpoint for the next.
     """
     periods = {name: Period.spanning(job.sources[name], ARRIVAL[name]) for name in job.feeds}
+    # A delivery may lie in a small part of the files, which should still keep all cores busy.
+    spark = job.store.spark
+    tasks = deliveries * core_count(spark)
     for delivery in range(deliveries):
         for name, period in periods.items():
             days_in = F.datediff(ARRIVAL[name], period.bounds()[0])
             is_due = F.floor(days_in * deliveries / max(len(period), 1)) == delivery
             writer = job.sources[name].where(is_due).write.mode("append")
-            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(job.feed.path(name))
+            with scans_split(spark, tasks):
+                writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(job.feed.path(name))
         job.catch_up()
     return job.current()
