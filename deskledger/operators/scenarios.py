@@ -49,14 +49,8 @@ def sizing_by_history_length(
 ) -> DataFrame:
     """The estate's totals as they would have stood after each week, under both estimators."""
     weeks = len(period.mondays())
-    histories_with_day = F.sequence(period.week_number("local_date"), F.lit(weeks))
-    # Days are repeated only after the shuffle, so all history lengths share one exchange.
-    days = (
-        unit_days.where("is_demand_eligible_day")
-        .repartition(*UNIT)
-        .withColumn("history_weeks", F.explode(histories_with_day))
-    )
-    demand = sizing.demand_statistics(days, [*UNIT, *sizing.UNIT_ATTRIBUTES, "history_weeks"])
+    days = unit_days.where("is_demand_eligible_day").repartition(*UNIT)
+    demand = sizing.demand_after_each_week(days, [*UNIT, *sizing.UNIT_ATTRIBUTES], period)
     scenarios = literal_frame(
         unit_days.sparkSession,
         product(range(1, weeks + 1), ESTIMATORS),
