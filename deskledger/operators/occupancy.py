@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskledger.functions.dates import hour_start, iso_year_week, week_start
+from deskledger.functions.dates import (
+    epoch_micros,
+    from_epoch_micros,
+    hour_start,
+    iso_year_week,
+    week_start,
+)
 from deskledger.sources.schemas import FLOOR
 
 # Keeping the 2^13 lowest hashes gives a standard error near 1%, and exact counts below that many.
 SKETCH_BITS = 13
 QUANTILE_ACCURACY = 1000
+# A spell of 2^32 microseconds lasts about 72 minutes.
+_SPELL_BITS = 32
 
 
 def deliveries_per_site(filed_taps: DataFrame) -> DataFrame:
@@ -32,46 +40,49 @@ def hourly_floor_traffic(local_taps: DataFrame) -> DataFrame:
     )
 
 
-def floor_peak_occupancy(visits: DataFrame, floors: DataFrame) -> DataFrame:
+def floor_peak_occupancy(
+    visits: DataFrame, floors: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """The most people on each floor at one instant of each business day, and when.
 
-    A running count of arrivals and departures is taken within each hour, and then offset by the net
-    change of the hours before, so even the busiest floor's day is shared among many tasks.
+    A running count of arrivals and departures is taken within spells of about an hour, and then
+    offset by the net change of the spells before, so even the busiest floor's day is shared among
+    many ``tasks``. Their number is by default left to Spark.
     """
     floor_day = [*FLOOR, "local_date"]
-    instants = (
-        visits.selectExpr(
-            "tap_workplace as workplace_code",
-            "tap_floor as floor",
-            "local_date",
-            "stack(2, first_tap_ts, 1, 0, last_tap_ts, 0, 1) as (instant, arrivals, departures)",
-        )
-        .groupBy(*floor_day, "instant")
-        .agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
-        .withColumn("hour", hour_start("instant"))
-    )
-    within_hour = Window.partitionBy(*floor_day, "hour").orderBy("instant")
-    # Those who leave at an instant are still there during it.
-    present = F.expr("sum(arrivals - departures)").over(within_hour) + F.col("departures")
-    hours = (
-        instants.withColumn("present", present)
-        .groupBy(*floor_day, "hour")
+    keys = [*floor_day, "spell"]
+    # A move is twice its instant, plus one for leaving: those who leave at an instant are still
+    # there during it.
+    both = F.array(2 * epoch_micros("first_tap_ts"), 2 * epoch_micros("last_tap_ts") + 1)
+    place = F.col("tap_workplace").alias("workplace_code"), F.col("tap_floor").alias("floor")
+    moves = visits.select(*place, "local_date", F.explode(both).alias("move"))
+    moves = moves.withColumn("spell", F.shiftright("move", _SPELL_BITS + 1))
+    moves = moves.repartition(tasks, *keys) if tasks else moves.repartition(*keys)
+    # The hashes change no group. They make the sorts compare numbers rather than codes.
+    in_spell = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("move")
+    in_spell = in_spell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    across_spells = Window.partitionBy(F.xxhash64(*floor_day), *floor_day).orderBy("spell")
+    fullest = f"shiftleft(-present, {_SPELL_BITS})"
+    spells = (
+        moves.selectExpr("*", "1 - 2 * (move & 1) as step", "shiftright(move, 1) as instant")
+        .withColumn("present", F.sum("step").over(in_spell))
+        .groupBy(keys)
         .agg(
-            F.expr("sum(arrivals) as visits"),
-            F.expr("sum(arrivals - departures) as change"),
+            F.expr("count_if(step > 0) as visits"),
+            F.expr("sum(step) as change"),
             F.expr("max(present) as present"),
-            F.expr("min_by(instant, struct(-present, instant)) as instant"),
+            F.expr(f"min_by(instant, {fullest} + instant) as instant"),
         )
     )
-    across_hours = Window.partitionBy(floor_day).orderBy("hour")
-    already_there = F.sum("change").over(across_hours) - F.col("change")
+    already_there = F.sum("change").over(across_spells) - F.col("change")
     return (
-        hours.withColumn("present", F.col("present") + already_there)
+        (spells.repartition(tasks, *floor_day) if tasks else spells)
+        .withColumn("present", F.col("present") + already_there)
         .groupBy(floor_day)
         .agg(
             F.expr("sum(visits) as visits"),
             F.expr("max(present) as peak_present"),
-            F.expr("min_by(instant, struct(-present, instant)) as peak_ts"),
+            from_epoch_micros(F.expr(f"min_by(instant, {fullest} + spell)")).alias("peak_ts"),
         )
         .join(floors.select(*FLOOR, "delivered_workstations"), FLOOR)
         .selectExpr("*", "peak_present > delivered_workstations as is_over_capacity")

@@ -11,7 +11,7 @@ from deskledger.operators.presence import TAP_COLUMNS
 from deskledger.period import Period
 from deskledger.plans.tap_history import TapHistory
 from deskledger.quality.outages import feed_outages
-from deskledger.runtime import materialize
+from deskledger.runtime import materialize, task_count
 from deskledger.settings import LabelRules
 from deskledger.sources.landing import write_table
 from deskledger.sources.readers import read_source, read_tap_folders
@@ -57,7 +57,8 @@ def reporting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def floor_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most people on each floor at once per day, against the desks built there."""
     history = TapHistory.open(spark, data_dir)
-    return occupancy.floor_peak_occupancy(history.visits, history.floors)
+    tasks = task_count(history.badge_days.rows, history.badge_days.count)
+    return occupancy.floor_peak_occupancy(history.visits, history.floors, tasks)
 
 
 def approx_distinct_badges(spark: SparkSession, data_dir: str) -> DataFrame:
