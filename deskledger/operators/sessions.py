@@ -5,6 +5,9 @@ So it is given little to do. Events are first reduced, map-side, to the first an
 of time; a tick is no longer than the gap, so no session ends inside one. Sessions are then formed
 within chunks of ticks, and stitched across chunks from a single row per chunk.
 
+Joining sessions back to their events takes several shuffles, which only a crowded floor needs. The
+taps of all others are shuffled once, by chunk, and just the periods at a chunk's ends move again.
+
 For taps that keep arriving, the periods of a floor are also offered as runs: stretches of a single
 UTC day without a longer pause. Runs merge in any order, without the taps that they were made of.
 """
@@ -20,11 +23,13 @@ from pyspark.sql import functions as F
 from deskledger.functions.dates import MICROSECOND, micros_between, time_slot
 from deskledger.functions.numbers import ratio, total
 from deskledger.operators.joins import lookup, row_bytes
-from deskledger.runtime import materialize
+from deskledger.runtime import core_count, materialize, scans_split, sorting_tasks
 from deskledger.sources.schemas import FLOOR
 
 IDLE_MINUTES = 60
 TICKS_PER_CHUNK = 256
+# A chunk with more taps than this is not left to a single task.
+CROWDED_CHUNK_TAPS = 200_000
 FLOOR_DAY = [*FLOOR, "day"]
 RUN_SCHEMA = (
     "workplace_code string, floor bigint, start_ts_utc timestamp_ntz, end_ts_utc timestamp_ntz, "
@@ -105,11 +110,10 @@ def _with_idle_minutes(periods: DataFrame) -> DataFrame:
     return periods.withColumn("idle_minutes", idle).drop("previous_end")
 
 
-def floor_use_periods(local_taps: DataFrame, gap_minutes: float = IDLE_MINUTES) -> DataFrame:
-    """Each floor's runs of taps at most ``gap_minutes`` apart, and the idle time before each."""
-    taps = local_taps.select(*FLOOR, "emp_id", "tap_ts_utc", "tap_ts_local")
-    return _with_idle_minutes(
-        with_sessions(taps, FLOOR, "tap_ts_utc", timedelta(minutes=gap_minutes))
+def _crowded_periods(taps: DataFrame, gap: timedelta) -> DataFrame:
+    """The periods of floors with any number of taps in a chunk."""
+    return (
+        with_sessions(taps, FLOOR, "tap_ts_utc", gap)
         .groupBy(*FLOOR, F.col("session_start").alias("start_ts_utc"), "previous_end")
         .agg(
             F.max("tap_ts_utc").alias("end_ts_utc"),
@@ -120,6 +124,81 @@ def floor_use_periods(local_taps: DataFrame, gap_minutes: float = IDLE_MINUTES)
     )
 
 
+def _chunk_runs(chunked: DataFrame, gap: timedelta, tasks: int) -> DataFrame:
+    """The runs of taps within each chunk. Its first and last are ``at_edge``, with ``emp_ids``."""
+    # A clock's offset compresses far better than a second timestamp.
+    offset = micros_between("tap_ts_utc", "tap_ts_local").alias("offset")
+    keys, time = [*FLOOR, "chunk"], F.col("tap_ts_utc")
+    # The hashes change no group. They make the sorts compare numbers rather than codes.
+    in_order = Window.partitionBy("chunk_hash", *keys).orderBy(time)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = F.when(F.isnull("before") | (time > F.col("before") + F.lit(gap)), time)
+    return (
+        chunked.select(*keys, offset, time, "emp_id")
+        .repartition(tasks, *keys)
+        .withColumn("chunk_hash", F.xxhash64(*keys))
+        .withColumns({"before": F.lag(time).over(in_order), "after": F.lead(time).over(in_order)})
+        .withColumn("start_ts_utc", F.max(begins).over(so_far))
+        .groupBy(F.xxhash64(*FLOOR, "start_ts_utc").alias("run_hash"), *keys, "start_ts_utc")
+        .agg(
+            F.expr("min(if(before < start_ts_utc, before, null)) as previous_end"),
+            F.max(time).alias("end_ts_utc"),
+            F.expr("min(if(tap_ts_utc = start_ts_utc, offset, null)) as offset"),
+            F.count("*").alias("taps"),
+            F.collect_set("emp_id").alias("emp_ids"),
+            F.expr("bool_or(before is null or after is null) as at_edge"),
+        )
+        .withColumns(
+            {
+                "start_ts_local": F.col("start_ts_utc") + F.col("offset") * F.lit(MICROSECOND),
+                "badges": F.expr("bigint(size(emp_ids))"),
+                "emp_ids": F.expr("if(at_edge, emp_ids, null)"),
+            }
+        )
+        .drop("run_hash", "offset")
+    )
+
+
+def _chunked_periods(chunked: DataFrame, gap: timedelta, tap_count: int) -> DataFrame:
+    """The periods of floors whose chunks each fit into a task."""
+    spark = chunked.sparkSession
+    tasks = max(sorting_tasks(tap_count), core_count(spark))
+    with scans_split(spark, tasks // 4):
+        runs = materialize(_chunk_runs(chunked, gap, tasks))
+    edges = runs.where("at_edge").selectExpr("*", "start_ts_utc as start", "end_ts_utc as end")
+    session = F.col("session.session_start").alias("start_ts_utc"), "session.previous_end"
+    joined = (
+        _stitched(edges, FLOOR, gap)
+        .select("*", F.posexplode_outer("emp_ids").alias("position", "emp_id"))
+        .groupBy(*FLOOR, *session)
+        .agg(
+            F.max("end").alias("end_ts_utc"),
+            F.min_by("start_ts_local", "start").alias("start_ts_local"),
+            F.expr("sum(if(position > 0, 0, taps)) as taps"),
+            F.count_distinct("emp_id").alias("badges"),
+        )
+    )
+    return joined.union(runs.where("not at_edge").select(joined.columns))
+
+
+def floor_use_periods(local_taps: DataFrame, gap_minutes: float = IDLE_MINUTES) -> DataFrame:
+    """Each floor's runs of taps at most ``gap_minutes`` apart, and the idle time before each."""
+    gap = checked_gap(timedelta(minutes=gap_minutes))
+    chunk = F.floor(time_slot("tap_ts_utc", gap) / TICKS_PER_CHUNK).alias("chunk")
+    taps = local_taps.select(*FLOOR, "emp_id", "tap_ts_utc", "tap_ts_local", chunk)
+    taps = taps.dropna(subset=[*FLOOR, "tap_ts_utc"])
+    sizes = taps.groupBy(*FLOOR, "chunk").count().groupBy(FLOOR)
+    sizes = materialize(sizes.agg(F.sum("count").alias("taps"), F.max("count").alias("most")))
+    is_crowded = F.col("most") > CROWDED_CHUNK_TAPS
+    tap_count, any_crowded = sizes.agg(total("taps"), F.bool_or(is_crowded)).first()
+    if not any_crowded:
+        return _with_idle_minutes(_chunked_periods(taps, gap, tap_count))
+    crowded = F.broadcast(sizes.where(is_crowded).select(FLOOR))
+    quiet, busy = (taps.join(crowded, FLOOR, how) for how in ("left_anti", "left_semi"))
+    periods = _chunked_periods(quiet, gap, tap_count)
+    return _with_idle_minutes(periods.unionByName(_crowded_periods(busy.drop("chunk"), gap)))
+
+
 def with_day(runs: DataFrame) -> DataFrame:
     return runs.withColumn("day", F.col("start_ts_utc").cast("date"))
 
